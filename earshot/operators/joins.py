@@ -1,0 +1,60 @@
+"""Equi-joins that stay balanced when one key, such as a guest account, owns much of a table."""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from earshot.sources.sizes import fits_broadcast
+
+# A key is hot from this share of the rows, so there are never more than 1,000 hot keys.
+HOT_SHARE = 0.001
+
+_JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
+
+
+def lookup_join(
+    rows: DataFrame,
+    other: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
+    """The result of `rows.join(other, on, how)`, without sending a hot key to a single task.
+
+    If `other` is under the broadcast threshold, Spark broadcasts it and `rows` is not shuffled.
+    Otherwise one pass over the key columns finds the hot keys, null included. Their rows are
+    salted with the number of the partition they come from, and their partners in `other` are
+    copied to every salt. Such a salt also separates identical rows, and a retried task gives
+    each row the salt it had before.
+
+    `keys_like` is a cheaper table with the same hot keys as `rows`, to be searched in its place;
+    a stream cannot be searched, and is salted only if one is given.
+    Filter `rows` before the join: Spark moves no filter across the salt.
+    """
+    if how not in _JOIN_TYPES:
+        raise ValueError(f"Join type must be one of {_JOIN_TYPES}, not {how!r}.")
+    keys = [on] if isinstance(on, str) else list(on)
+    searched = rows if keys_like is None else keys_like
+    if searched.isStreaming or fits_broadcast(other):
+        return rows.join(other, keys, how)
+
+    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    hashes = searched.selectExpr(f"{key_hash} AS key_hash")
+    hot = hashes.stat.freqItems(["key_hash"], HOT_SHARE).first()[0]
+    if not hot:
+        return rows.join(other, keys, how)
+
+    is_hot = F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in hot)})")
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    all_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    salted = rows.withColumn("_salt", own_salt)
+    copied = other.withColumn("_salt", F.explode(all_salts))
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """Stack tables by column name. A column that a table lacks is null in its rows."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)

@@ -1,0 +1,110 @@
+"""Ranking and sequencing that never sort a whole group in one task."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from earshot.sources.storage import materialize
+
+# Sorted rows are handled in blocks of 2 ** BLOCK_BITS neighbours.
+BLOCK_BITS = 16
+
+
+def preview(rows: DataFrame, n: int = 5) -> DataFrame:
+    """The first rows by all columns from left to right, nulls last: the same ones on every run."""
+    return rows.orderBy(*(F.col(name).asc_nulls_last() for name in rows.columns)).limit(n)
+
+
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The row of each key that is greatest by the `order` columns, nulls lowest.
+
+    Each task reduces its own rows first, so a hot key reaches the shuffle once per task. The
+    remaining columns break ties.
+    """
+    rest = [name for name in rows.columns if name not in (*keys, *order)]
+    latest = rows.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("_latest"))
+    return latest.select(*keys, "_latest.*").select(*rows.columns)
+
+
+def top_ranked(
+    rows: DataFrame, order: Sequence[Column | str], k: int, within: Sequence[str] = ()
+) -> DataFrame:
+    """The first `k` rows, overall or of each group, with their `rank`.
+
+    Each task keeps its own first `k` before the shuffle.
+    """
+    if not within:
+        rows = rows.orderBy(*order).limit(k)
+    return rank_few(rows, order, within).where(F.col("rank") <= k)
+
+
+def rank_few(
+    rows: DataFrame, order: Sequence[Column | str], within: Sequence[str] = ()
+) -> DataFrame:
+    """Add `rank` from 1 to a table of bounded size, such as one row per category or product."""
+    window = Window.partitionBy(*within).orderBy(*order)
+    return rows.withColumn("rank", F.row_number().over(window))
+
+
+def rank_within(
+    rows: DataFrame, group: str, order: Sequence[Column | str], output: str
+) -> DataFrame:
+    """Number the rows of each group from 1, however large the groups are.
+
+    After one range sort, a row's number is its offset in its block plus the group's rows in the
+    earlier blocks. Only one summary row per block and group passes through a window.
+    """
+    placed = _in_blocks(rows, [group, *order], rows.columns)
+    earlier = Window.partitionBy("_group").orderBy("_of_block")
+    rows_before = F.sum("_rows").over(earlier) - F.col("_rows")
+    offsets = (
+        placed.groupBy(F.col(group).alias("_group"), F.col("_block").alias("_of_block"))
+        .agg(F.count("*").alias("_rows"), F.min("_position").alias("_first"))
+        .select("_group", "_of_block", (rows_before - F.col("_first") + 1).alias("_shift"))
+    )
+    same_block = F.col(group).eqNullSafe(F.col("_group")) & (F.col("_block") == F.col("_of_block"))
+    number = F.col("_position") + F.col("_shift")
+    return placed.join(offsets, same_block).select(*rows.columns, number.alias(output))
+
+
+def with_next(
+    rows: DataFrame,
+    group: str,
+    order: Sequence[Column | str],
+    keep: Sequence[str],
+    value: str,
+    output: str,
+) -> DataFrame:
+    """The columns `group` and `keep`, with the `value` of the group's next row as `output`.
+
+    This is `lead` for groups of any size. Most rows find their successor in their own block. The
+    last row of a group's block takes the first value of the group's next block, if there is one.
+    """
+    columns = list(dict.fromkeys([group, *keep]))
+    placed = _in_blocks(rows, [group, *order], list(dict.fromkeys([*columns, value])))
+    opening = F.struct("_position", group, value)
+    openers = placed.groupBy("_block").agg(F.min(opening).alias("_opener"))
+    # One row per block: each block learns the row that follows its last one.
+    following = openers.select(
+        "_block", F.lead("_opener").over(Window.orderBy("_block")).alias("_following")
+    )
+    in_block = F.lead(opening).over(Window.partitionBy("_block").orderBy("_position"))
+    successor = F.coalesce("_next", "_following")
+    next_value = F.when(successor[group].eqNullSafe(F.col(group)), successor[value])
+    return (
+        placed.withColumn("_next", in_block)
+        .join(following, "_block")
+        .select(*columns, next_value.alias(output))
+    )
+
+
+def _in_blocks(rows: DataFrame, order: Sequence[Column | str], keep: Sequence[str]) -> DataFrame:
+    """Sort across the cluster and store each row with a `_position` that grows in that order.
+
+    Positions are consecutive within a `_block`. They are stored because they depend on how this
+    particular sort was split.
+    """
+    position = F.monotonically_increasing_id().alias("_position")
+    placed = materialize(rows.orderBy(*order).select(*keep, position))
+    return placed.withColumn("_block", F.shiftright("_position", BLOCK_BITS))

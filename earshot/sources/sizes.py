@@ -1,0 +1,40 @@
+"""Decisions that depend on how large Spark estimates a DataFrame to be."""
+
+from pyspark.sql import DataFrame
+
+from earshot.sources.storage import materialize
+
+# Compressed text below this size is read faster than another task is started.
+_MIN_BYTES_PER_TASK = 128 * 1024
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size estimate, which starts from the sizes of the files read."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are under `spark.sql.autoBroadcastJoinThreshold`."""
+    return estimated_bytes(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
+
+
+def with_known_size(rows: DataFrame) -> DataFrame:
+    """Store a selective result whose estimate is large, so that a join can see if it is small."""
+    return rows if fits_broadcast(rows) else materialize(rows)
+
+
+def spread(rows: DataFrame, size: int | None = None) -> DataFrame:
+    """Share a small input among the cores ahead of heavy work on each row.
+
+    An input large enough to give every core a split of its own is returned as it is, unshuffled.
+    A stream has no estimate, so its `size` must be given.
+    """
+    size = estimated_bytes(rows) if size is None else size
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = size // max(_sql_settings(rows).filesOpenCostInBytes(), 1) + 1
+    tasks = min(cores, size // _MIN_BYTES_PER_TASK)
+    return rows.repartition(tasks) if tasks >= 2 * splits else rows
+
+
+def _sql_settings(rows: DataFrame):
+    return rows.sparkSession._jsparkSession.sessionState().conf()

@@ -1,0 +1,107 @@
+"""Folders on any file system that Spark can reach, and scratch space shared by the cluster."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+_GLOB_CHARACTERS = "\\*?[]{}"
+
+
+class Folder:
+    """A path on the file system that its scheme names: local, HDFS or an object store."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rpartition("/")[2]
+
+    def uri(self) -> str:
+        """The absolute path, with its scheme."""
+        files, path = self._resolve(self.path)
+        return files.makeQualified(path).toString()
+
+    def exists(self) -> bool:
+        """Whether a file or folder is at this path."""
+        files, path = self._resolve(self.path)
+        return files.exists(path)
+
+    def is_file(self) -> bool:
+        """Whether the path is a single file."""
+        files, path = self._resolve(self.path)
+        return files.isFile(path)
+
+    def create(self) -> None:
+        """Create the folder and its parents, if absent."""
+        files, path = self._resolve(self.path)
+        files.mkdirs(path)
+
+    def pattern(self, pattern: str) -> str:
+        """A glob pattern under this folder, in which the folder's own name is taken literally."""
+        escaped = "".join(f"\\{c}" if c in _GLOB_CHARACTERS else c for c in self.path)
+        return f"{escaped}/{pattern}"
+
+    def glob(self, pattern: str) -> list[str]:
+        """The paths under this folder that match the pattern, relative to it and sorted."""
+        files, path = self._resolve(self.pattern(pattern))
+        depth = pattern.count("/") + 1
+        found = (status.getPath().toString() for status in files.globStatus(path) or ())
+        return sorted("/".join(match.split("/")[-depth:]) for match in found)
+
+    def _resolve(self, location: str):
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(location)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+class OwnFolder(Folder):
+    """A folder made by this very object. No other kind of folder can be removed."""
+
+    def __init__(self, parent: Folder, name: str):
+        super().__init__(parent.spark, (parent / name).path)
+        if self.exists():
+            raise FileExistsError(self.path)
+        self.create()
+
+    def remove(self) -> None:
+        """Remove the folder and what it holds."""
+        files, path = self._resolve(self.path)
+        files.delete(path, True)
+
+    def remove_on_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        files, path = self._resolve(self.path)
+        files.deleteOnExit(path)
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    """Make a new folder that every executor can reach and that lasts until the application ends."""
+    folder = OwnFolder(Folder(spark, _shared_root(spark)), f"earshot-{purpose}-{uuid.uuid4().hex}")
+    folder.remove_on_exit()
+    return folder
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into scratch Parquet and read them back.
+
+    Unlike a cache this survives the loss of an executor, and it tells Spark their true size.
+    """
+    path = (scratch_folder(rows.sparkSession, "rows") / "data").path
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if context.master.startswith("local"):
+        return tempfile.gettempdir()
+    raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
