@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 LINE_END = "\n"
 
 _PADDING = " \t\r"
-_AGENT_LINE_OR_CALLER_TAG = r"(?di)\n[ \t]*(?:agent:.*|customer:)"
+_AGENT_LINE_OR_CALLER_TAG = r"(?di:[ \t]*(?:agent:.*|customer:))"
 
 # Words with the spaces between them, or a line break. The ASCII characters are listed one by
 # one because Java tests such a list with a table lookup, well ahead of its Unicode classes.
@@ -27,14 +27,19 @@ def strip_padding(text: Column) -> Column:
 
 def caller_text(transcript: Column) -> Column:
     """The transcript with agent lines emptied and caller tags removed. Untagged lines stay."""
-    return F.regexp_replace(F.concat(F.lit("\n"), transcript), _AGENT_LINE_OR_CALLER_TAG, "\n")
+    lines = F.concat(F.lit("\n"), transcript)
+    return F.regexp_replace(lines, rf"\n{_AGENT_LINE_OR_CALLER_TAG}", "\n")
 
 
 def words(text: Column) -> Column:
     """Lower-cased runs of letters, digits and apostrophes, with `LINE_END` after each line."""
-    runs = F.regexp_extract_all(F.concat(text, F.lit(LINE_END)), F.lit(_WORD_RUN), 0)
-    spaced = F.replace(F.array_join(runs, " "), F.lit("’"), F.lit("'"))
-    return F.array_remove(F.split(F.lower(spaced), " "), "")
+    return _words(F.concat(text, F.lit("\n")), f"({_WORD_RUN})")
+
+
+def caller_words(transcript: Column) -> Column:
+    """The same as `words(caller_text(transcript))`, in one pass over the text."""
+    lines = F.concat(F.lit("\n"), transcript, F.lit("\n"))
+    return _words(lines, rf"({_WORD_RUN})(?:(?<=\n){_AGENT_LINE_OR_CALLER_TAG})?")
 
 
 def name_words(name: Column) -> Column:
@@ -86,6 +91,11 @@ def turns(transcript: Column) -> Column:
     return F.transform(_trimmed_pieces(transcript), turn)
 
 
+def _words(lines: Column, pattern: str) -> Column:
+    runs = F.array_join(F.regexp_extract_all(lines, F.lit(pattern), 1), " ")
+    return F.array_remove(F.split(F.lower(F.replace(runs, F.lit("’"), F.lit("'"))), " "), "")
+
+
 def _trimmed_pieces(text: Column) -> Column:
     lines = F.transform(F.split(text, "\n"), strip_padding)
     return F.array_remove(lines, "")

@@ -16,21 +16,21 @@ FEATURES = {
 }
 
 
-def standardized_features(insights: DataFrame) -> DataFrame:
-    """Each customer's `FEATURES` as z-scores. A feature that never varies is 0."""
-    raw = materialize(insights.selectExpr("customer_id", *(f"{e} {n}" for n, e in FEATURES.items())))
-    moments = raw.agg(*(F.struct(F.avg(n), F.stddev_pop(n)).alias(n) for n in FEATURES)).first()
-    scores = {}
-    for name in FEATURES:
-        mean, deviation = moments[name]
-        scores[name] = (F.col(name) - mean) / deviation if _varies(mean, deviation) else F.lit(0.0)
-    return raw.withColumns(scores)
-
-
 def segment_customers(insights: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
-    """The standardized features with each customer's `segment`, numbered from 0."""
-    points = standardized_features(insights)
-    if points.isEmpty():
+    """Each customer's `FEATURES` as z-scores, and their `segment`, numbered from 0.
+
+    A feature that never varies is 0.
+    """
+    features = (f"{expression} AS {name}" for name, expression in FEATURES.items())
+    raw = materialize(insights.selectExpr("customer_id", *features))
+    moments = raw.agg(*(F.struct(F.avg(n), F.stddev_pop(n)).alias(n) for n in FEATURES)).first()
+    scores = {
+        name: (F.col(name) - mean) / deviation
+        for name, (mean, deviation) in moments.asDict().items()
+        if _varies(mean, deviation)
+    }
+    points = raw.withColumns({name: scores.get(name, F.lit(0.0)) for name in FEATURES})
+    if not scores:
         return points.withColumn("segment", F.lit(0))
     vectors = points.withColumn("features", array_to_vector(F.array(*FEATURES)))
     means = KMeans(k=segments, maxIter=50, tol=0.01, seed=seed, predictionCol="segment")

@@ -44,12 +44,13 @@ class FuzzyProductRule:
         rows = rows.withColumn("_keys", F.expr(f"flatten(transform(_runs, run -> {keys}))"))
         rows = self._halves.find(rows, "_keys", "_near")
 
-        run = "_runs[int((near.position - 1) div 2)]"
-        compared = f"""transform(_near, near -> struct(
-            {run}.position,
-            -{run}.span,
-            levenshtein({run}.spelling, near.entry.spelling, 1) AS edits,
-            near.entry.product_name AS product_name))"""
+        run = "_runs[int(i div 2)]"
+        compared = f"""flatten(array_compact(transform(_near, (names, i) ->
+            transform(names, name -> struct(
+                {run}.position,
+                -{run}.span,
+                levenshtein({run}.spelling, name.spelling, 1) AS edits,
+                name.product_name AS product_name)))))"""
         rows = compute_once(rows, _best=f"array_min(filter({compared}, pair -> pair.edits >= 0))")
         return rows.selectExpr(
             "* EXCEPT (_runs, _keys, _near, _best)", "_best.product_name", "_best.edits"
@@ -58,7 +59,8 @@ class FuzzyProductRule:
     def _runs_around(self, anchors: str) -> str:
         """The distinct runs that the anchors suggest, and every word if a name has only one."""
         base = (self._longest or 0) + 1
-        codes = f"transform({anchors}, a -> (a.position - a.entry.shift) * {base}L + a.entry.span)"
+        codes = f"""flatten(array_compact(transform({anchors}, (found, i) ->
+            transform(found, anchor -> (i + 1 - anchor.shift) * {base}L + anchor.span))))"""
         if self._shortest == 1:
             codes = f"concat({codes}, transform({CALLER_WORDS}, (w, i) -> (i + 1) * {base}L + 1))"
         position, span = f"int(code div {base})", f"int(code % {base})"

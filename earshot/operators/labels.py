@@ -26,8 +26,8 @@ Labeller = Callable[[DataFrame], DataFrame]
 
 def with_caller_words(calls: DataFrame, transcript: Column | None = None) -> DataFrame:
     """Add `CALLER_WORDS`, the word array of the caller's lines."""
-    spoken = text.caller_text(F.col("transcript") if transcript is None else transcript)
-    return calls.withColumn(CALLER_WORDS, text.words(spoken))
+    spoken = text.caller_words(F.col("transcript") if transcript is None else transcript)
+    return calls.withColumn(CALLER_WORDS, spoken)
 
 
 def label_calls(
@@ -52,23 +52,20 @@ class SentimentRule:
     """
 
     def __init__(self, lexicon: DataFrame):
-        sign = "CASE kind WHEN 'positive' THEN 1 WHEN 'negative' THEN -1 WHEN 'negator' THEN 0 END"
-        signed = lexicon.selectExpr("word AS phrase", f"{sign} AS sign")
-        self._words = PhraseList(signed.where("sign IS NOT NULL"))
+        role = "CASE kind WHEN 'positive' THEN 'p' WHEN 'negative' THEN 'n' ELSE '!' END AS role"
+        cues = lexicon.where("kind IN ('positive', 'negative', 'negator')")
+        line_end = lexicon.sparkSession.sql(f"VALUES ('{text.LINE_END}', '/')")
+        self._words = PhraseList(cues.selectExpr("word AS phrase", role).union(line_end))
 
     def __call__(self, rows: DataFrame) -> DataFrame:
-        gap = "cue.position - other.position"
-        negated = f"""exists(
-            slice(_cues, greatest(i + 1 - {NEGATION_REACH}, 1), {NEGATION_REACH}),
-            other -> CASE WHEN other.entry.sign = 0 AND {gap} > 0 AND {gap} <= {NEGATION_REACH} THEN
-                NOT array_contains(slice({CALLER_WORDS}, other.position, {gap}), '{text.LINE_END}')
-            END)"""
-        signs = f"transform(_cues, (cue, i) -> cue.entry.sign * if({negated}, -1, 1))"
+        # The call is reduced to one character per word: "not very good" becomes "/!.p/".
+        each = "transform(_roles, found -> get(found, 0).role)"
+        roles = F.expr(f"coalesce(array_join({each}, '', '.'), '')")
         rows = compute_once(
-            self._words.find(rows, CALLER_WORDS, "_cues").withColumn("_cues", F.expr(signs)),
-            positive_cues="bigint(size(filter(_cues, sign -> sign > 0)))",
-            negative_cues="bigint(size(filter(_cues, sign -> sign < 0)))",
-            _spoke=CALLER_SPOKE,
+            self._words.find(rows, CALLER_WORDS, "_roles").withColumn("_roles", roles),
+            positive_cues=_count_cues("p", "n"),
+            negative_cues=_count_cues("n", "p"),
+            _spoke="btrim(_roles, '/') <> ''",
         )
 
         label = f"""CASE
@@ -82,7 +79,14 @@ class SentimentRule:
             F.expr("greatest(positive_cues + negative_cues, 1)"),
         )
         labels = {"overall_sentiment": F.expr(label), "sentiment_polarity": polarity}
-        return rows.withColumns(labels).drop("_cues", "_spoke")
+        return rows.withColumns(labels).drop("_roles", "_spoke")
+
+
+def _count_cues(side: str, opposite: str) -> str:
+    """Count the side's cues that are not negated and the opposite cues that are."""
+    negated = f"![^/]{{1,{NEGATION_REACH}}}"
+    pattern = f"[pn](?:(?<={side})(?<!{negated})|(?<={opposite})(?<={negated}))"
+    return f"bigint(regexp_count(_roles, '{pattern}'))"
 
 
 class CategoryRule:
@@ -97,11 +101,12 @@ class CategoryRule:
 
     def __call__(self, rows: DataFrame) -> DataFrame:
         by_label = """transform(
-            array_distinct(_cues.entry.place),
-            place -> filter(_cues.entry, cue -> cue.place = place))"""
+            array_distinct(_cues.place), place -> filter(_cues, cue -> cue.place = place))"""
         standings = f"""sort_array(transform({by_label}, found ->
             struct(-size(found) AS deficit, found[0].place AS place, found[0].label AS label)))"""
-        rows = compute_once(self._cues.find(rows, CALLER_WORDS, "_cues"), _standings=standings)
+        rows = self._cues.find(rows, CALLER_WORDS, "_cues")
+        rows = rows.withColumn("_cues", F.flatten(F.array_compact("_cues")))
+        rows = compute_once(rows, _standings=standings)
         return rows.selectExpr(
             "* EXCEPT (_cues, _standings)",
             "get(_standings, 0).label AS call_category",
@@ -142,9 +147,8 @@ class ProductRule:
         self._names = PhraseList(products.select(phrase, "product_name", "product_category"))
 
     def __call__(self, rows: DataFrame) -> DataFrame:
-        first = """array_min(transform(_mentions, mention -> struct(
-            mention.position, -length(mention.entry.phrase), mention.entry AS entry))).entry"""
-        rows = compute_once(self._names.find(rows, CALLER_WORDS, "_mentions"), _product=first)
+        rows = self._names.find(rows, CALLER_WORDS, "_named")
+        rows = compute_once(rows, _first="get(flatten(array_compact(_named)), 0)")
         return rows.selectExpr(
-            "* EXCEPT (_mentions, _product)", "_product.product_name", "_product.product_category"
+            "* EXCEPT (_named, _first)", "_first.product_name", "_first.product_category"
         )

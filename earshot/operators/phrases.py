@@ -4,15 +4,16 @@ Sentiment words, category cues and product names are all matched here.
 """
 
 import json
+import re
 import zlib
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterable
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from earshot.functions.text import LINE_END
 from earshot.operators.joins import lookup_join
 from earshot.sources.storage import materialize
 
@@ -20,6 +21,8 @@ from earshot.sources.storage import materialize
 INLINE_ENTRIES = 20_000
 INLINE_CHARACTERS = 4_000_000
 
+_ENTRIES_PER_BUCKET = 8
+
 
 def compute_once(rows: DataFrame, **expressions: str) -> DataFrame:
     """Add costly SQL expressions as columns that Spark evaluates once per row.
@@ -40,100 +43,99 @@ class PhraseList:
 
     def __init__(self, entries: DataFrame):
         self._entries = entries.where("phrase <> ''")
-        head = [row.asDict() for row in self._entries.take(INLINE_ENTRIES + 1)]
-        fits = len(head) <= INLINE_ENTRIES and len(str(head)) <= INLINE_CHARACTERS
-        self._inline = head if fits else None
+        head = self._entries.take(INLINE_ENTRIES + 1)
+        fits = len(head) <= INLINE_ENTRIES and len(json.dumps(head)) <= INLINE_CHARACTERS
+        self._inline = [row.asDict() for row in sorted(head)] if fits else None
 
     def find(self, rows: DataFrame, words: str, output: str) -> DataFrame:
-        """Add `output`: an array with a struct of `position` and `entry` for every match.
+        """Add `output`, which has for each word the array of entries whose phrase begins there.
 
-        Positions count from 1 and ascend. Overlapping matches are all included.
+        An entry is a struct of the other columns. Longer phrases come first, then the lesser
+        entry. Where no phrase begins, the array is null or empty.
         """
         if self._inline is None:
             return self._find_by_join(rows, words, output)
-        starts = f"""array_remove(
-            transform({words}, (word, i) -> if({_value_in("_lengths", "word")} IS NULL, 0, i + 1)),
-            0)"""
-        candidates = f"""transform(
-            {_value_in("_lengths", f"element_at({words}, position)")},
-            n -> {_phrase_at(words, "position", "n")})"""
-        entries = f"""flatten(array_compact(
-            transform({candidates}, phrase -> {_value_in("_entries", "phrase")})))"""
-        matches = f"""flatten(transform({starts}, position ->
-            transform({entries}, entry -> struct(position AS position, entry AS entry))))"""
-        return self._with_inline(rows, output, f"coalesce({matches}, array())")
+        rows = rows.withColumn("_buckets", self._buckets)
+        return rows.withColumn(output, F.expr(self._find_inline(words))).drop("_buckets")
 
     def blank_out(self, rows: DataFrame, words: str, output: str) -> DataFrame:
-        """Add `output`: the word array with null in place of each word that is itself listed."""
+        """Add `output`: the word array with null in place of each word that is a listed phrase."""
         if self._inline is None:
-            listed = f"array_contains({output}.entry.phrase, word)"
-            blanked = F.expr(f"transform({words}, word -> if({listed}, NULL, word))")
-            return self._find_by_join(rows, words, output).withColumn(output, blanked)
-        listed = f"{_value_in('_entries', 'word')} IS NOT NULL"
-        blanked = f"transform({words}, word -> if({listed}, NULL, word))"
-        return self._with_inline(rows, output, blanked)
-
-    def _with_inline(self, rows: DataFrame, output: str, expression: str) -> DataFrame:
-        rows = rows.withColumns(self._dictionaries).withColumn(output, F.expr(expression))
-        return rows.drop(*self._dictionaries)
+            rows = self._find_by_join(rows, words, output)
+            listed = f"array_contains({output}[i].phrase, word)"
+        else:
+            listed = _among("word", {entry["phrase"] for entry in self._inline})
+        blanked = f"transform({words}, (word, i) -> if({listed}, NULL, word))"
+        return rows.withColumn(output, F.expr(blanked))
+
+    def _find_inline(self, words: str) -> str:
+        """Most words cost one hash probe: only a word that begins some phrase is looked into."""
+
+        def entries_of(phrase: str) -> str:
+            return f"get(_buckets, int(crc32(binary({phrase})) % {self._bucket_count}))[{phrase}]"
+
+        phrases = {entry["phrase"] for entry in self._inline}
+        lengths = sorted({phrase.count(" ") + 1 for phrase in phrases}, reverse=True)
+        if lengths in ([], [1]):
+            found = entries_of("word")
+        else:
+            runs = f"array({', '.join(_run(words, length) for length in lengths)})"
+            listed = f"filter({runs}, run -> {_among('run', phrases)})"
+            found = f"flatten(transform({listed}, run -> {entries_of('run')}))"
+        openers = _among("word", {phrase.partition(" ")[0] for phrase in phrases})
+        return f"transform({words}, (word, i) -> if({openers}, {found}, NULL))"
+
+    @property
+    def _bucket_count(self) -> int:
+        return len(self._inline) // _ENTRIES_PER_BUCKET + 1
 
     @cached_property
-    def _dictionaries(self) -> dict[str, Column]:
-        """The lengths of the phrases that each word begins, and the entries of each phrase."""
-        lengths, entries = defaultdict(set), defaultdict(list)
+    def _buckets(self) -> Column:
+        """The entries by phrase, as a constant.
+
+        Spark searches a map from end to end, so they are dealt by checksum into many small maps.
+        """
+        buckets = [defaultdict(list) for _ in range(self._bucket_count)]
         for entry in self._inline:
-            parts = entry["phrase"].split(" ")
-            lengths[parts[0]].add(len(parts))
-            entries[entry["phrase"]].append(entry)
-        return {
-            "_lengths": _dictionary({word: sorted(n) for word, n in lengths.items()}, "int"),
-            "_entries": _dictionary(entries, self._entries.schema.simpleString()),
-        }
+            phrase = entry["phrase"]
+            buckets[zlib.crc32(phrase.encode()) % len(buckets)][phrase].append(entry)
+        payload = StructType([field for field in self._entries.schema if field.name != "phrase"])
+        layout = f"array<map<string,array<{payload.simpleString()}>>>"
+        return F.from_json(F.lit(json.dumps(buckets)), layout)
 
     def _find_by_join(self, rows: DataFrame, words: str, output: str) -> DataFrame:
         if rows.isStreaming:
             raise ValueError("A vocabulary of this size must be matched batch by batch.")
         longest = self._entries.selectExpr("max(size(split(phrase, ' ')))").first()[0]
-        runs = f"""flatten(transform({words}, (word, i) -> transform(
-            sequence(1, {longest}),
-            n -> struct(i + 1 AS position, {_phrase_at(words, "i + 1", "n")} AS phrase))))"""
+        runs = ", ".join(_run(words, length) for length in range(longest, 0, -1))
 
-        # Equal texts are matched once, so a group is never larger than one text's matches.
+        # Equal texts are matched once, so a group is never larger than one text.
         keyed = rows.withColumn("_text", F.unhex(F.sha2(F.array_join(words, " "), 256)))
         candidates = (
             keyed.select("_text", words)
             .distinct()
-            .selectExpr("_text", f"inline({runs})")
-            .where(~F.col("phrase").contains(LINE_END))
+            .selectExpr("_text", f"posexplode(transform({words}, (word, i) -> array({runs})))")
+            .selectExpr("_text", "pos AS position", "posexplode(col) AS (brevity, phrase)")
         )
         entries = self._entries.selectExpr("phrase", "struct(*) AS entry")
+        found = "sort_array(collect_list(struct(brevity, entry)) FILTER (WHERE entry IS NOT NULL))"
         matches = (
-            lookup_join(candidates, entries, "phrase", "inner")
+            lookup_join(candidates, entries, "phrase")
+            .groupBy("_text", "position")
+            .agg(F.expr(f"if(count(entry) > 0, {found}.entry, NULL) AS found"))
             .groupBy("_text")
-            .agg(F.sort_array(F.collect_list(F.struct("position", "entry"))).alias(output))
-        )
-        return (
-            lookup_join(keyed, materialize(matches), "_text")
-            .withColumn(output, F.coalesce(output, F.array()))
-            .drop("_text")
+            .agg(F.expr(f"sort_array(collect_list(struct(position, found))).found AS {output}"))
         )
+        return lookup_join(keyed, materialize(matches), "_text").select(*rows.columns, output)
 
 
-def _dictionary(lists: Mapping[str, list], element_type: str) -> Column:
-    """A constant from which `_value_in` reads the list of a key.
-
-    Spark searches a map from end to end, so the keys are dealt by checksum into many tiny maps.
-    """
-    buckets: list[dict[str, list]] = [{} for _ in range(max(len(lists), 1))]
-    for key, values in lists.items():
-        buckets[zlib.crc32(key.encode()) % len(buckets)][key] = values
-    return F.from_json(F.lit(json.dumps(buckets)), f"array<map<string,array<{element_type}>>>")
-
-
-def _value_in(dictionary: str, key: str) -> str:
-    bucket = f"get({dictionary}, int(crc32(binary({key})) % size({dictionary})))"
-    return f"try_element_at({bucket}, {key})"
+def _run(words: str, length: int) -> str:
+    """The phrase of this length that begins with `word` at index `i`; null past the end."""
+    following = "".join(f", ' ', get({words}, i + {step})" for step in range(1, length))
+    return f"concat(word{following})" if following else "word"
 
 
-def _phrase_at(words: str, position: str, length: str) -> str:
-    return f"array_join(slice({words}, {position}, {length}), ' ')"
+def _among(value: str, texts: Iterable[str]) -> str:
+    escaped = (re.sub(r"['\\$]", lambda m: f"\\u{ord(m[0]):04x}", text) for text in sorted(texts))
+    literals = ", ".join(f"'{text}'" for text in escaped)
+    return f"{value} IN ({literals})" if literals else "false"

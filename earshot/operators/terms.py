@@ -24,7 +24,8 @@ class ContentWords:
 
     def __init__(self, lexicon: DataFrame, products: DataFrame):
         in_names = products.select(F.explode(text.name_words(F.col("product_name"))))
-        self._excluded = PhraseList(lexicon.select("word").union(in_names).toDF("phrase").distinct())
+        excluded = lexicon.select(F.col("word").alias("phrase")).union(in_names)
+        self._excluded = PhraseList(excluded.distinct())
 
     def __call__(self, rows: DataFrame) -> DataFrame:
         distinct = F.array_distinct(F.array_compact(CONTENT_WORDS))
@@ -33,8 +34,7 @@ class ContentWords:
     def in_place(self, rows: DataFrame, output: str) -> DataFrame:
         """Add `output`: the caller words with null in place of each that is not a content word."""
         eligible = F.transform(
-            output,
-            lambda word: F.when((F.length(word) >= MIN_CONTENT_LENGTH) & ~word.rlike(r"\p{N}"), word),
+            output, lambda word: F.when(word.rlike(rf"\A\P{{N}}{{{MIN_CONTENT_LENGTH},}}\z"), word)
         )
         return self._excluded.blank_out(rows, CALLER_WORDS, output).withColumn(output, eligible)
 

@@ -72,7 +72,7 @@ def approx_spend_quantiles(spark: SparkSession, data: Data) -> DataFrame:
     """Estimate the median and the high quantiles of purchase amounts by tier and trend."""
     tables = Tables.of(spark, data)
     by = ["loyalty_tier", "sentiment_trend"]
-    return estimates.spend_quantiles(tables.purchases, tables.insights(), by)
+    return estimates.spend_quantiles(tables.purchases, tables.insights(category=False), by)
 
 
 def approx_frequent_complaint_phrases(spark: SparkSession, data: Data) -> DataFrame:

@@ -1,26 +1,26 @@
 """Jobs that query the named metrics. Their keyword arguments take any names or synonyms."""
 
-import operator
 from collections.abc import Mapping, Sequence
 from datetime import date
-from functools import reduce
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from earshot.plans.tables import Data, Tables
-from earshot.schemas import CALL_COLUMNS
-from earshot.semantic import model
-from earshot.semantic.model import CALL_METRICS, CUSTOMER_METRICS
-from earshot.semantic.view import Filters, SemanticView, between, condition, mentions
+from earshot.semantic.model import CALL_METRICS, CUSTOMER_METRICS, CUSTOMERS, DIMENSIONS
+from earshot.semantic.requests import Filters, between, mentions
 
 ALL_METRICS = CALL_METRICS + CUSTOMER_METRICS
 
-_CALL_DIMENSIONS = tuple(
-    d.name for d in model.DIMENSIONS if d.table == model.CALLS and d.name != "transcript"
+_CALL_DIMENSIONS = (
+    "call_category",
+    "overall_sentiment",
+    "call_date",
+    "customer_name",
+    "region",
+    "loyalty_tier",
 )
-_CUSTOMER_DIMENSIONS = tuple(d.name for d in model.DIMENSIONS if d.table == model.CUSTOMERS)
+_CUSTOMER_DIMENSIONS = tuple(d.name for d in DIMENSIONS if d.table == CUSTOMERS)
 _REFUNDS_SINCE_2025 = MappingProxyType(
     {"call_date": between(date(2025, 1, 1)), "transcript": mentions("refund")}
 )
@@ -52,7 +52,7 @@ def metrics_by_call_dimension(
     where: Filters | None = None,
 ) -> DataFrame:
     """Break call metrics down by each call dimension in turn, in one pass."""
-    return _call_view(Tables.of(spark, data), where).each_dimension(metrics, dimensions, where)
+    return Tables.of(spark, data).view().each_dimension(metrics, dimensions, where)
 
 
 def metrics_filtered(
@@ -63,7 +63,7 @@ def metrics_filtered(
     where: Filters = _REFUNDS_SINCE_2025,
 ) -> DataFrame:
     """Slice call metrics; by default by region and tier, for calls since 2025 about refunds."""
-    return _call_view(Tables.of(spark, data), where).query(metrics, by, where)
+    return Tables.of(spark, data).view().query(metrics, by, where)
 
 
 def metrics_by_customer_dimension(
@@ -74,8 +74,7 @@ def metrics_by_customer_dimension(
     where: Filters | None = None,
 ) -> DataFrame:
     """Break customer metrics down by each customer dimension in turn, in one pass."""
-    view = SemanticView(insights=Tables.of(spark, data).insights())
-    return view.each_dimension(metrics, dimensions, where)
+    return Tables.of(spark, data).view().each_dimension(metrics, dimensions, where)
 
 
 def call_metrics_by_customer_trend(spark: SparkSession, data: Data) -> DataFrame:
@@ -108,10 +107,3 @@ def metrics_with_subtotals(
 ) -> DataFrame:
     """Tabulate all metrics by region and category, with subtotals that count each customer once."""
     return Tables.of(spark, data).view().breakdowns(ALL_METRICS, groupings)
-
-
-def _call_view(tables: Tables, where: Filters | None) -> SemanticView:
-    """A view of the calls in which those that a filter on raw columns rejects are never labelled."""
-    named = {model.resolve(n, model.DIMENSIONS, model.CALLS).name: v for n, v in (where or {}).items()}
-    tests = [condition(F.col(name), named[name]) for name in named if name in CALL_COLUMNS]
-    return SemanticView(tables.enriched(reduce(operator.and_, tests) if tests else None))

@@ -3,6 +3,7 @@
 `as_of` is the day that "this month" and "recent" refer to; by default, that of the latest call.
 """
 
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,10 @@ from pyspark.sql import functions as F
 from earshot.functions.periods import RECENT_DAYS, in_month, is_recent
 from earshot.operators.ordering import preview
 from earshot.plans.tables import Data, Tables
-from earshot.semantic import reports
+from earshot.schemas import CALL_COLUMNS
+from earshot.semantic import questions, reports
+from earshot.semantic.model import CALLS, VocabularyError
+from earshot.semantic.requests import Request
 
 
 def lowest_sentiment_category(spark: SparkSession, data: Data) -> DataFrame:
@@ -82,3 +86,30 @@ def preview_rows(
     ids = [row.call_id for row in preview(tables.calls.select("call_id"), n).collect()]
     reach = F.col("call_id") <= ids[-1] if ids and None not in ids else None
     return preview(tables.enriched(reach), n)
+
+
+def answer_free_text_question(
+    spark: SparkSession,
+    data: Data,
+    question: str = "What are the most common complaints this month?",
+    as_of: date | None = None,
+    interpret: Callable[[str, Sequence[str]], questions.Reading] = questions.interpret,
+) -> DataFrame:
+    """Answer a plain-English question through the named metrics and dimensions.
+
+    `interpret` maps the question and the category names to a `Reading`. The built-in one knows
+    keywords only; a language model can take its place.
+    """
+    tables = Tables.of(spark, data)
+    reading = interpret(question, tables.category_names)
+    if reading.period and as_of is None:
+        as_of = reports.latest_day(tables.calls)
+    if not reading.summarize:
+        return questions.tabulate(reading, tables.view(), as_of)
+
+    request = Request.by_name(["total_calls"], where=reading.filters(as_of))
+    if request.tables != {CALLS}:
+        raise VocabularyError("Calls to summarize can be chosen by call dimensions only.")
+    product = request.touches("product_name")
+    calls = tables.enriched(request.condition(CALLS, CALL_COLUMNS), product=product)
+    return reports.summary(calls.where(request.condition(CALLS)), tables.content)

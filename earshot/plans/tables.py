@@ -16,13 +16,17 @@ from earshot.operators.labels import (
     label_calls,
 )
 from earshot.operators.terms import ContentWords
-from earshot.schemas import ENRICHED_COLUMNS
+from earshot.schemas import CALL_COLUMNS, ENRICHED_COLUMNS
+from earshot.semantic.model import CALLS, CUSTOMERS
+from earshot.semantic.requests import Request
 from earshot.semantic.view import SemanticView
-from earshot.sources.dataset import Dataset
+from earshot.sources.dataset import Dataset, check_sources
 from earshot.sources.sizes import estimated_bytes, spread
 from earshot.sources.storage import materialize
 from earshot.sources.warehouse import CUSTOMER_INSIGHTS, ENRICHED_CALLS, Warehouse
 
+MAX_CATEGORY_NAMES = 1_000
+
 
 class Tables:
     """The tables of a data folder. Those that `warehouse` has stored are read from it instead.
@@ -44,6 +48,12 @@ class Tables:
         stored = self._stored(f"raw.{name}")
         return self.dataset.table(name) if stored is None else stored
 
+    def require(self, *names: str) -> None:
+        """Raise `SourceError` unless these input tables exist with their declared columns."""
+        found = {name: self._stored(f"raw.{name}") for name in names}
+        found.update({name: self.dataset.as_written(name) for name in names if found[name] is None})
+        check_sources(found)
+
     @cached_property
     def calls(self) -> DataFrame:
         """The raw calls."""
@@ -74,6 +84,14 @@ class Tables:
             F.mode("product_category", deterministic=True).alias("product_category")
         )
 
+    @cached_property
+    def category_names(self) -> list[str]:
+        """The categories in their listed order."""
+        rows = self["call_categories"].orderBy("category_id").take(MAX_CATEGORY_NAMES + 1)
+        if len(rows) > MAX_CATEGORY_NAMES:
+            raise ValueError(f"This job takes at most {MAX_CATEGORY_NAMES} categories.")
+        return list(dict.fromkeys(row.category for row in rows))
+
     @cached_property
     def sentiment(self) -> SentimentRule:
         """The sentiment rule with this dataset's lexicon."""
@@ -108,38 +126,61 @@ class Tables:
     ) -> DataFrame:
         """The enriched calls that meet a condition on the raw call columns.
 
-        A job that does not use the category says so and is spared the work.
+        A job that does not use the category says so; the column may then be left null.
         """
         stored = self._stored(ENRICHED_CALLS)
-        calls = self.transcripts if stored is None else stored
+        calls = self.transcripts if stored is None else stored.select(*ENRICHED_COLUMNS)
         calls = calls if where is None else calls.where(where)
-        extras = [self.product] if product else []
+        extras = {"product_name": self.product} if product else {}
         if stored is not None:
-            rows = label_calls(calls, *extras)
+            rows = label_calls(calls, *extras.values())
         else:
-            rules = self.rules if category else [self.sentiment]
-            rows = enrich(calls, self.customers, [*rules, *extras])
-        available = rows.columns
-        return rows.select(*(c for c in (*ENRICHED_COLUMNS, "product_name") if c in available))
+            rules = [self.sentiment, self.category if category else _no_category]
+            rows = enrich(calls, self.customers, [*rules, *extras.values()])
+        return rows.select(*ENRICHED_COLUMNS, *extras)
 
-    def insights(self, enriched: DataFrame | None = None) -> DataFrame:
-        """The customer insights, computed from `enriched` if that is at hand."""
+    def insights(self, category: bool = True) -> DataFrame:
+        """The customer insights. Without `category`, their two categories may be left null."""
         stored = self._stored(CUSTOMER_INSIGHTS)
         if stored is not None:
             return stored
-        return customer_insights(self.enriched() if enriched is None else enriched, self.purchases)
+        return customer_insights(self.enriched(category=category), self.purchases)
+
+    def both(
+        self, category: bool = True, product: bool = False, text: bool = True
+    ) -> tuple[DataFrame, DataFrame]:
+        """The enriched calls and the insights, for which the calls are labelled only once.
+
+        Without `text` the transcripts may be left null, and with them which call is the latest.
+        """
+        enriched = self.enriched(category=category, product=product)
+        insights = self._stored(CUSTOMER_INSIGHTS)
+        if insights is None:
+            if self._stored(ENRICHED_CALLS) is None:
+                enriched = materialize(enriched if text else _without(enriched, "transcript"))
+            insights = customer_insights(enriched, self.purchases)
+        return enriched, insights
 
     def view(self) -> SemanticView:
-        """Both derived tables. They share the enriched rows, which are therefore stored first."""
-        enriched = self._stored(ENRICHED_CALLS)
-        enriched = materialize(self.enriched()) if enriched is None else enriched
-        return SemanticView(enriched, self.insights(enriched))
+        """The semantic view. Where nothing is stored, each request derives just what it reads."""
+        return SemanticView(self._derive_for)
 
     def text_stream(self, name: str, files_per_batch: int | None) -> DataFrame:
         """A table of text as a stream, shared among the cores while the table is small."""
         size = estimated_bytes(self.dataset.table(name))
         return spread(self.dataset.stream(name, files_per_batch), size)
 
+    def _derive_for(self, request: Request) -> dict[str, DataFrame]:
+        topics = ("latest_call_category", "last_negative_category")
+        category = request.touches("call_category", *topics)
+        product = request.touches("product_name")
+        if request.tables == {CUSTOMERS}:
+            return {CUSTOMERS: self.insights(category)}
+        if request.tables == {CALLS}:
+            return {CALLS: self.enriched(request.condition(CALLS, CALL_COLUMNS), category, product)}
+        text = request.touches("transcript", "sentiment_trend", "latest_call_sentiment", *topics)
+        return dict(zip((CALLS, CUSTOMERS), self.both(category, product, text), strict=True))
+
     def _stored(self, table: str) -> DataFrame | None:
         if self._warehouse is None or not self._warehouse.has(table):
             return None
@@ -147,3 +188,11 @@ class Tables:
 
 
 Data = str | Tables
+
+
+def _no_category(rows: DataFrame) -> DataFrame:
+    return _without(rows, "call_category")
+
+
+def _without(rows: DataFrame, column: str) -> DataFrame:
+    return rows.withColumn(column, F.lit(None).cast("string"))

@@ -74,6 +74,8 @@ def _one_if(condition: Column) -> Column:
 
 
 # The names and synonyms that requests may use. `customers` is the insights table: callers only.
+# Names are shared, so group by `customer_id` to tell people apart. `product_name` can be used
+# where the calls have been labelled with their product.
 TABLES = (
     Term(CALLS, CALLS, ("calls", "call transcripts", "support calls", "interactions")),
     Term(CUSTOMERS, CUSTOMERS, ("customer insights", "customer summary")),
@@ -86,6 +88,8 @@ DIMENSIONS = (
     Dimension("region", CALLS, ("area", "geography")),
     Dimension("loyalty_tier", CALLS, ("tier", "membership level")),
     Dimension("transcript", CALLS),
+    Dimension("customer_id", CALLS),
+    Dimension("product_name", CALLS, ("product",)),
     Dimension("customer_name_insight", CUSTOMERS, ("customer", "client name"), "customer_name"),
     Dimension("sentiment_trend", CUSTOMERS, ("trend", "direction")),
     Dimension("latest_call_category", CUSTOMERS),

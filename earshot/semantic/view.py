@@ -1,53 +1,20 @@
 """Querying the enriched calls and the customer insights by metric and dimension names."""
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.scores import sentiment_score
-from earshot.operators.joins import lookup_join
-from earshot.semantic.model import (
-    CALLS,
-    CUSTOMERS,
-    DIMENSIONS,
-    METRICS,
-    TABLES,
-    Dimension,
-    Metric,
-    VocabularyError,
-    resolve,
-)
-
-# Maps a dimension's name to a value, a list of values, or a function from its column to a test.
-Filters = Mapping[str, object]
+from earshot.operators.joins import lookup_join, union_all
+from earshot.semantic.model import CALLS, CUSTOMERS, DIMENSIONS, VocabularyError
+from earshot.semantic.requests import Filters, Request
 
 GROUPED_BY = "grouped_by"
 
-
-def mentions(phrase: str) -> Callable[[Column], Column]:
-    """A filter for text that contains the phrase anywhere, in any case."""
-    return lambda column: F.lower(column).contains(phrase.lower())
-
-
-def between(first: object = None, last: object = None) -> Callable[[Column], Column]:
-    """A filter for values from `first` to `last`, both included. Either may be left open."""
-
-    def test(column: Column) -> Column:
-        low = column.isNotNull() if first is None else column >= F.lit(first)
-        return low if last is None else low & (column <= F.lit(last))
-
-    return test
-
-
-def condition(column: Column, wanted: object) -> Column:
-    """The test that one entry of `Filters` stands for."""
-    if callable(wanted):
-        return wanted(column)
-    values = list(wanted) if isinstance(wanted, list | tuple | set) else [wanted]
-    listed = column.isin([value for value in values if value is not None])
-    return listed | column.isNull() if None in values else listed
+# Gives, by table name, at least the tables and columns that a request reads.
+TableSource = Callable[[Request], Mapping[str, DataFrame]]
 
 
 class SemanticView:
@@ -55,11 +22,15 @@ class SemanticView:
 
     Every metric is computed at the grain of its own table. When customer metrics are grouped or
     filtered by call dimensions, a customer counts once in each group in which they have a call.
-    Either table may be left out if no request needs it.
     """
 
-    def __init__(self, calls: DataFrame | None = None, insights: DataFrame | None = None):
-        self._tables = {CALLS: calls, CUSTOMERS: insights}
+    def __init__(self, source: TableSource):
+        self._source = source
+
+    @classmethod
+    def over(cls, enriched: DataFrame, insights: DataFrame) -> "SemanticView":
+        """A view of two tables that are at hand."""
+        return cls(lambda _: {CALLS: enriched, CUSTOMERS: insights})
 
     def query(
         self,
@@ -70,25 +41,10 @@ class SemanticView:
     ) -> DataFrame:
         """The metrics for each combination of the `by` dimensions; null is a value like any other.
 
-        Names may be synonyms, and the output bears the proper names. A synonym that both tables
-        use is settled by `table`, or else by the table of the metrics.
+        Names may be synonyms. The output bears the proper names.
         """
         return self.breakdowns(metrics, {"all": by}, where, table).drop(GROUPED_BY)
 
-    def each_dimension(
-        self, metrics: Sequence[str], dimensions: Sequence[str], where: Filters | None = None
-    ) -> DataFrame:
-        """The metrics by each dimension in turn, as rows of `dimension` and `dimension_value`."""
-        home = _common_table([resolve(name, METRICS) for name in metrics])
-        names = list(dict.fromkeys(resolve(name, DIMENSIONS, home).name for name in dimensions))
-        result = self.breakdowns(metrics, {name: [name] for name in names}, where)
-        value = F.coalesce(*(F.col(name).cast("string") for name in names))
-        return result.select(
-            F.col(GROUPED_BY).alias("dimension"),
-            value.alias("dimension_value"),
-            *result.columns[len(names) + 1 :],
-        )
-
     def breakdowns(
         self,
         metrics: Sequence[str],
@@ -97,74 +53,38 @@ class SemanticView:
         table: str | None = None,
     ) -> DataFrame:
         """Several named groupings in one pass. `grouped_by` names the grouping of each row."""
-        chosen = list(dict.fromkeys(resolve(name, METRICS) for name in metrics))
-        if not chosen:
-            raise VocabularyError("Ask for at least one metric.")
-        home = resolve(table, TABLES).name if table else _common_table(chosen)
-        sets = {
-            label: list(dict.fromkeys(resolve(name, DIMENSIONS, home) for name in names))
-            for label, names in groupings.items()
-        }
-        filters = [(resolve(name, DIMENSIONS, home), v) for name, v in (where or {}).items()]
-
-        dimensions = list(dict.fromkeys(d for members in sets.values() for d in members))
-        only = _common_table([*chosen, *dimensions, *(dimension for dimension, _ in filters)])
-        names = {label: [d.name for d in members] for label, members in sets.items()}
-        if only is None:
-            return self._across_grains(chosen, dimensions, names, filters)
-        rows = _filtered(self._with_dimensions(only), filters, only)
-        return _aggregate(rows, names, [metric.aggregate() for metric in chosen])
+        return self._answer(Request.by_name(metrics, groupings, where, table))
+
+    def each_dimension(
+        self, metrics: Sequence[str], dimensions: Sequence[str], where: Filters | None = None
+    ) -> DataFrame:
+        """The metrics by each dimension in turn, as rows of `dimension` and `dimension_value`."""
+        request = Request.by_name(metrics, {"all": dimensions}, where)
+        result = self._answer(replace(request, groupings={d.name: [d] for d in request.dimensions}))
+        value = F.coalesce(*(F.col(d.name).cast("string") for d in request.dimensions))
+        return result.select(
+            F.col(GROUPED_BY).alias("dimension"),
+            value.alias("dimension_value"),
+            *(metric.name for metric in request.metrics),
+        )
 
     def facts(self) -> DataFrame:
         """Each call's `sentiment_score` beside its customer's average, `avg_sentiment_fact`."""
+        tables = self._source(Request.by_name(["avg_sentiment", "total_customers"]))
         score = sentiment_score().cast("decimal(2,1)").alias("sentiment_score")
-        calls = self._table(CALLS).select("call_id", "customer_id", "call_date", score)
-        joined = with_insights(calls, self._table(CUSTOMERS), ["avg_sentiment_score"])
+        calls = tables[CALLS].select("call_id", "customer_id", "call_date", score)
+        joined = with_insights(calls, tables[CUSTOMERS], ["avg_sentiment_score"])
         return joined.withColumnRenamed("avg_sentiment_score", "avg_sentiment_fact")
 
-    def _across_grains(
-        self,
-        metrics: list[Metric],
-        dimensions: list[Dimension],
-        groupings: dict[str, list[str]],
-        filters: list[tuple[Dimension, object]],
-    ) -> DataFrame:
-        """Reduce the calls to one row per customer and group, so the join cannot multiply."""
-        of_calls = [metric for metric in metrics if metric.table == CALLS]
-        of_customers = [metric for metric in metrics if metric.table == CUSTOMERS]
-        partials = {name: part for metric in of_calls for name, part in metric.partials().items()}
-        values = {f"_{metric.name}": metric.value() for metric in of_customers}
-
-        calls = _filtered(self._with_dimensions(CALLS), filters, CALLS)
-        reduced = calls.groupBy("customer_id", *(d.name for d in dimensions if d.table == CALLS))
-        reduced = reduced.agg(F.count("*"), *(part.alias(n) for n, part in partials.items()))
-        customers = self._with_dimensions(CUSTOMERS).select(
-            "customer_id",
-            *{d.name for d in [*dimensions, *dict(filters)] if d.table == CUSTOMERS},
-            *(value.alias(name) for name, value in values.items()),
-        )
-        rows = lookup_join(reduced, customers, "customer_id", keys_like=calls)
-        rows = _filtered(rows, filters, CUSTOMERS)
-
-        finals = [
-            metric.from_partials() if metric in of_calls else metric.aggregate(F.col(f"_{metric.name}"))
-            for metric in metrics
-        ]
-        if len(groupings) == 1 or not of_customers:
-            return _aggregate(rows, groupings, finals)
-        carried = [F.sum(name).alias(name) for name in partials]
-        carried += [F.max(name).alias(name) for name in values]
-        once_per_group = _aggregate(rows, groupings, carried, within=["customer_id"])
-        return once_per_group.groupBy(GROUPED_BY, *(d.name for d in dimensions)).agg(*finals)
-
-    def _with_dimensions(self, table: str) -> DataFrame:
-        renamed = {d.source: d.name for d in DIMENSIONS if d.table == table and d.source}
-        return self._table(table).withColumnsRenamed(renamed)
-
-    def _table(self, name: str) -> DataFrame:
-        if self._tables[name] is None:
-            raise VocabularyError(f"This view was made without the table {name}.")
-        return self._tables[name]
+    def _answer(self, request: Request) -> DataFrame:
+        if not request.groupings:
+            raise VocabularyError("Ask for at least one grouping.")
+        tables = {name: _named(rows, name) for name, rows in self._source(request).items()}
+        if len(request.tables) > 1:
+            return _across_grains(request, tables[CALLS], tables[CUSTOMERS])
+        (table,) = request.tables
+        rows = tables[table].where(request.condition(table))
+        return _aggregate(rows, request, [metric.aggregate() for metric in request.metrics])
 
 
 def with_insights(calls: DataFrame, insights: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -173,35 +93,76 @@ def with_insights(calls: DataFrame, insights: DataFrame, columns: Sequence[str])
     return joined.select(*calls.columns, *columns)
 
 
-def _common_table(terms: Sequence[Dimension | Metric]) -> str | None:
-    tables = {term.table for term in terms}
-    return tables.pop() if len(tables) == 1 else None
-
-
-def _filtered(rows: DataFrame, filters: list[tuple[Dimension, object]], table: str) -> DataFrame:
-    tests = (condition(F.col(d.name), wanted) for d, wanted in filters if d.table == table)
-    return reduce(lambda kept, test: kept.where(test), tests, rows)
+def _named(rows: DataFrame, table: str) -> DataFrame:
+    """The table with its columns under their dimension names."""
+    return rows.withColumnsRenamed(
+        {d.source: d.name for d in DIMENSIONS if d.table == table and d.source}
+    )
+
+
+def _across_grains(request: Request, calls: DataFrame, insights: DataFrame) -> DataFrame:
+    """Reduce the calls to one row per customer and group first, so that the join cannot multiply."""
+    partials, values, finals = {}, {}, []
+    for metric in request.metrics:
+        if metric.table == CALLS:
+            partials.update(metric.partials())
+            finals.append(metric.from_partials())
+        else:
+            values[f"_{metric.name}"] = metric.value()
+            finals.append(metric.aggregate(F.col(f"_{metric.name}")))
+
+    reduced = (
+        calls.where(request.condition(CALLS))
+        .groupBy("customer_id", *(d.name for d in request.dimensions if d.table == CALLS))
+        .agg(F.count("*"), *(partial.alias(name) for name, partial in partials.items()))
+    )
+    customers = insights.select(
+        "customer_id",
+        *(d.name for d in request.touched if d.table == CUSTOMERS),
+        *(value.alias(name) for name, value in values.items()),
+    )
+    # Every dimension but the transcript leaves a hot customer with a bounded number of rows.
+    if any(d.name == "transcript" for d in request.dimensions):
+        rows = lookup_join(reduced, customers, "customer_id", keys_like=calls)
+    else:
+        rows = reduced.join(customers, "customer_id", "left")
+    rows = rows.where(request.condition(CUSTOMERS))
+    if len(request.groupings) == 1 or not values:
+        return _aggregate(rows, request, finals)
+
+    # In a coarser grouping a customer has several of these rows, which are merged again.
+    merged = [F.sum(name).alias(name) for name in partials]
+    merged += [F.max(name).alias(name) for name in values]
+    rows = rows.withColumn("_customer", F.col("customer_id"))
+    once_per_group = _aggregate(rows, request, merged, within=["_customer"])
+    # A row without values makes a grand total appear even when there are no calls.
+    blanks = (
+        calls.sparkSession.range(1, numPartitions=1).select(F.lit(label).alias(GROUPED_BY))
+        for label, members in request.groupings.items()
+        if not members
+    )
+    names = [d.name for d in request.dimensions]
+    return union_all([once_per_group, *blanks]).groupBy(GROUPED_BY, *names).agg(*finals)
 
 
 def _aggregate(
-    rows: DataFrame,
-    groupings: Mapping[str, Sequence[str]],
-    values: Sequence[Column],
-    within: Sequence[str] = (),
+    rows: DataFrame, request: Request, values: Sequence[Column], within: Sequence[str] = ()
 ) -> DataFrame:
-    """Aggregate by grouping sets, each extended by `within`, and put the set's name first."""
-    columns = list(dict.fromkeys(name for names in groupings.values() for name in names))
-    if len(groupings) == 1:
+    """Aggregate by the request's groupings, each extended by `within`, and name them first."""
+    columns = [d.name for d in request.dimensions]
+    sets = {label: [d.name for d in members] for label, members in request.groupings.items()}
+    if len(sets) == 1:
         grouped = rows.groupBy(*within, *columns).agg(*values)
-        return grouped.select(F.lit(next(iter(groupings))).alias(GROUPED_BY), "*")
+        return grouped.select(F.lit(next(iter(sets))).alias(GROUPED_BY), "*")
 
     def grouping_id(names: Sequence[str]) -> int:
         return sum(1 << bit for bit, column in enumerate(reversed(columns)) if column not in names)
 
-    labels = {grouping_id(names): label for label, names in groupings.items()}
-    if len(labels) < len(groupings):
+    labels = {grouping_id(names): label for label, names in sets.items()}
+    if len(labels) < len(sets):
         raise VocabularyError("Two groupings have the same dimensions.")
     label = F.coalesce(*(F.when(F.grouping_id() == code, name) for code, name in labels.items()))
-    sets = [[*within, *names] for names in groupings.values()]
-    grouped = rows.groupingSets(sets, *within, *columns).agg(label.alias(GROUPED_BY), *values)
-    return grouped.selectExpr(GROUPED_BY, f"* EXCEPT ({GROUPED_BY})")
+    grouped = rows.groupingSets([[*within, *names] for names in sets.values()], *within, *columns)
+    return grouped.agg(label.alias(GROUPED_BY), *values).selectExpr(
+        GROUPED_BY, f"* EXCEPT ({GROUPED_BY})"
+    )

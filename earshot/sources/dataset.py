@@ -1,5 +1,7 @@
 """A folder of input tables, each a Parquet file or folder called `<table>.parquet`."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot import schemas
@@ -43,21 +45,27 @@ class Dataset:
             return reader.parquet(self.folder.pattern("{" + location.name + "}"))
         return reader.parquet(location.path)
 
-    def require(self, *names: str) -> None:
-        """Raise `SourceError` unless each table exists and has its declared columns and types."""
-        problems = []
-        for name in names:
-            if not self.has(name):
-                if name not in _STARTER_TABLES:
-                    problems.append(f"table {name} is missing")
-                continue
-            stored = dict(self.spark.read.parquet(self._location(name).path).dtypes)
-            for field in schemas.TABLES[name]:
-                declared, found = field.dataType.simpleString(), stored.get(field.name, "missing")
-                if found != declared:
-                    problems.append(f"{name}.{field.name} should be {declared} but is {found}")
-        if problems:
-            raise SourceError(f"In {self.folder.path}: {'; '.join(problems)}.")
+    def as_written(self, name: str) -> DataFrame | None:
+        """A table with the schema that its files really have; None if there is no such table."""
+        if self.has(name):
+            return self.spark.read.parquet(self._location(name).path)
+        return self.table(name) if name in _STARTER_TABLES else None
 
     def _location(self, name: str) -> Folder:
         return self.folder / f"{name}.parquet"
+
+
+def check_sources(tables: Mapping[str, DataFrame | None]) -> None:
+    """Raise `SourceError` unless each named table exists with its declared columns and types."""
+    problems = []
+    for name, rows in tables.items():
+        if rows is None:
+            problems.append(f"table {name} is missing")
+            continue
+        types = dict(rows.dtypes)
+        for field in schemas.TABLES[name]:
+            declared, found = field.dataType.simpleString(), types.get(field.name, "missing")
+            if found != declared:
+                problems.append(f"{name}.{field.name} should be {declared} but is {found}")
+    if problems:
+        raise SourceError("; ".join(problems))

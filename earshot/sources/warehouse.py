@@ -135,9 +135,9 @@ class Warehouse:
         paths = ((folder / name).path for name in folder.glob("*") if _PART_NAME.fullmatch(name))
         return [path for path in paths if path not in current]
 
-    def checkpoint_path(self, stream: str) -> str:
+    def checkpoint(self, stream: str) -> Folder:
         """Where a stream that writes to this warehouse keeps its progress."""
-        return (self.root / "checkpoints" / stream).path
+        return self.root / "checkpoints" / stream
 
     def new_model_path(self, model: str) -> str:
         """An unused folder for the next version of a trained model."""

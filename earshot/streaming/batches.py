@@ -1,6 +1,6 @@
 """Starting streams whose micro-batches are written to a warehouse exactly once."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -33,17 +33,24 @@ def start(
     handle: BatchHandler,
     warehouse: Warehouse,
     refresh: Refresh,
+    fills: Sequence[str] = (),
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Start or resume the named stream, whose checkpoint lies in the warehouse.
 
     After a failure Spark replays the last batch with the same rows. The warehouse ignores a batch
     name that it already has, so a handler may write to several tables and stop between any two.
+
+    `fills` names the tables that the stream builds up from nothing. A first start refuses to add
+    to one that exists, since the stream would deliver rows that it already holds.
     """
+    checkpoint = warehouse.checkpoint(name)
+    if not checkpoint.exists() and (taken := [table for table in fills if warehouse.has(table)]):
+        raise FileExistsError(f"The stream {name} has no checkpoint, yet {taken[0]} exists.")
     trigger = {"availableNow": True} if refresh.drain else {"processingTime": refresh.interval}
     return (
         stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", warehouse.checkpoint_path(name))
+        .option("checkpointLocation", checkpoint.path)
         .trigger(**trigger)
         .foreachBatch(lambda rows, number: handle(rows, f"{name}_{number}"))
         .start()

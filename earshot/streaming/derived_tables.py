@@ -26,6 +26,9 @@ from earshot.sources.warehouse import (
 )
 from earshot.streaming.batches import EVERY_MINUTE, Refresh, interleave, separate, start
 
+CALL_LOG = "raw.applied_call_changes"
+CUSTOMER_LOG = "raw.applied_customer_changes"
+
 _LABELLED_COLUMNS = CALL_COLUMNS + LABEL_COLUMNS
 
 
@@ -42,7 +45,7 @@ def start_enriching(
         enriched = enrich(rows, customers, labellers).select(*ENRICHED_COLUMNS)
         warehouse.append(ENRICHED_CALLS, batch, enriched)
 
-    return start(calls, "enrich", append, warehouse, refresh)
+    return start(calls, "enrich", append, warehouse, refresh, [ENRICHED_CALLS])
 
 
 def start_keeping_fresh(
@@ -82,7 +85,8 @@ def start_keeping_fresh(
         warehouse.replace(CUSTOMER_INSIGHTS, insights)
 
     inputs = interleave({"calls": calls, "customers": customers, "purchases": purchases})
-    return start(inputs, "keep_fresh", update, warehouse, refresh)
+    fills = [RAW_CUSTOMERS, RAW_PURCHASES, LABELLED_CALLS, ENRICHED_CALLS]
+    return start(inputs, "keep_fresh", update, warehouse, refresh, fills)
 
 
 def prepare_for_changes(
@@ -120,13 +124,13 @@ def start_applying_changes(
         return warehouse.append(log, batch, not_superseded(changes, seen, key))
 
     def change_customers(changes: DataFrame, batch: str) -> None:
-        winners = log_winners(changes, "raw.applied_customer_changes", "customer_id", batch)
+        winners = log_winners(changes, CUSTOMER_LOG, "customer_id", batch)
         ids = winners.select("customer_id")
         warehouse.upsert(RAW_CUSTOMERS, batch, upserted_rows(winners), "customer_id", ids)
         _revise_profiles(warehouse, batch, ids)
 
     def change_calls(changes: DataFrame, batch: str) -> None:
-        winners = log_winners(changes, "raw.applied_call_changes", "call_id", batch)
+        winners = log_winners(changes, CALL_LOG, "call_id", batch)
         ids = winners.select("call_id")
         known = lookup_join(warehouse.read(LABELLED_CALLS), ids, "call_id", "left_semi")
         labelled = label_new_text(upserted_rows(winners), known, labellers).drop("text_is_new")
@@ -142,7 +146,7 @@ def start_applying_changes(
             change_calls(new["calls"], batch)
 
     inputs = interleave({"calls": call_changes, "customers": customer_changes})
-    return start(inputs, "apply_changes", apply, warehouse, refresh)
+    return start(inputs, "apply_changes", apply, warehouse, refresh, [CALL_LOG, CUSTOMER_LOG])
 
 
 def _revise_profiles(warehouse: Warehouse, batch: str, customer_ids: DataFrame) -> None:

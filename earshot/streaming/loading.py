@@ -21,4 +21,5 @@ def start_loading(
         for feed in FEEDS:
             warehouse.append(f"raw.{feed}", batch, accepted_rows(records, verdicts, feed))
 
-    return start(staged_files, "load_files", load, warehouse, refresh)
+    fills = [LOAD_HISTORY, *(f"raw.{feed}" for feed in FEEDS)]
+    return start(staged_files, "load_files", load, warehouse, refresh, fills)

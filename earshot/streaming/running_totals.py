@@ -47,7 +47,7 @@ def start_daily_metrics(
     def store(rows: DataFrame, _: str) -> None:
         warehouse.replace(DAILY_CALL_METRICS, rows)
 
-    return start(metrics, "daily_metrics", store, warehouse, refresh, "complete")
+    return start(metrics, "daily_metrics", store, warehouse, refresh, output_mode="complete")
 
 
 def start_customer_trend(
@@ -63,4 +63,4 @@ def start_customer_trend(
             warehouse.upsert(CUSTOMER_TREND, batch, rows, "customer_id")
 
     trends = customer_trend(label_calls(calls, sentiment))
-    return start(trends, "customer_trend", store, warehouse, refresh, "update")
+    return start(trends, "customer_trend", store, warehouse, refresh, [CUSTOMER_TREND], "update")
