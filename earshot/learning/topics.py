@@ -1,60 +1,73 @@
-"""Call topics found without labels, by online LDA (Hoffman, Blei and Bach, NIPS 2010)."""
+"""Call topics found without labels, as a mixture of word distributions.
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+A support call is short and mostly about one thing, which suits a mixture with one topic per call
+better than LDA. It is fitted by classification EM (Celeux and Govaert, 1992): a naive Bayes
+model is trained on the current topics and then reassigns them, several times over.
+"""
+
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.operators.joins import lookup_join
 from earshot.operators.ordering import top_ranked
+from earshot.operators.phrases import PhraseList
 from earshot.operators.terms import CONTENT_WORDS, each_content_word
-from earshot.sources.sizes import with_known_size
 from earshot.sources.storage import materialize
 
-VOCABULARY_SIZE = 5_000
+HASHED_FEATURES = 1 << 14
+SEED_WORDS = 1_000
 TERMS_PER_TOPIC = 5
 
 
-def assign_topics(
-    labelled: DataFrame, topics: int = 10, steps: int = 12, seed: int = 1
-) -> DataFrame:
-    """Give each `call_id` row its likeliest `topic_id` and that topic's `topic_terms`.
+def assign_topics(labelled: DataFrame, topics: int = 10, passes: int = 3) -> DataFrame:
+    """Give each `call_id` row a `topic_id` and that topic's `topic_terms`.
 
-    `labelled` must carry `CONTENT_WORDS`; both results are null where there are none. Training
-    takes `steps` mini-batches that together are as large as the corpus.
+    `labelled` must carry `CONTENT_WORDS`; both results are null where there are none. Each pass
+    reads the distinct sets of words, weighted by their number of calls.
     """
-    corpus = materialize(
-        labelled.select("call_id", F.coalesce(CONTENT_WORDS, F.array()).alias(CONTENT_WORDS))
-    )
-    commonest = each_content_word(corpus).groupBy("word").count().orderBy(F.desc("count"), "word")
-    vocabulary = [row.word for row in commonest.take(VOCABULARY_SIZE)]
-    if not vocabulary:
+    words = F.sort_array(F.coalesce(CONTENT_WORDS, F.array())).alias(CONTENT_WORDS)
+    corpus = materialize(labelled.select("call_id", words))
+    size = F.array_size(CONTENT_WORDS)
+    word_sets = materialize(corpus.where(size > 0).groupBy(CONTENT_WORDS).count())
+    if word_sets.isEmpty():
         return corpus.selectExpr("call_id", "int(NULL) AS topic_id", "string(NULL) AS topic_terms")
 
-    has_content = F.array_size(CONTENT_WORDS) > 0
-    counted = CountVectorizerModel.from_vocabulary(vocabulary, CONTENT_WORDS, "features")
-    documents = counted.transform(corpus)
-    model = LDA(
-        k=topics, maxIter=steps, subsamplingRate=1 / steps, learningOffset=1.0, seed=seed
-    ).fit(documents.where(has_content))
+    hashing = HashingTF(inputCol=CONTENT_WORDS, outputCol="features", numFeatures=HASHED_FEATURES)
+    # Every call has the same say, however many words it has.
+    weighted = hashing.transform(word_sets).withColumn("weight", F.col("count") / size)
+    assigned = _starting_topics(weighted, topics)
+    bayes = NaiveBayes(predictionCol="topic_id", weightCol="weight")
+    for _ in range(passes):
+        model = bayes.fit(assigned.selectExpr("features", "weight", "double(topic_id) AS label"))
+        assigned = model.transform(weighted)
 
-    weights = vector_to_array("topicDistribution")
-    likeliest = (F.array_position(weights, F.array_max(weights)) - 1).cast("int")
-    assigned = model.transform(documents).withColumn("topic_id", F.when(has_content, likeliest))
-    assigned = materialize(assigned.select("call_id", "topic_id", CONTENT_WORDS))
-    descriptions = with_known_size(describe_topics(assigned))
-    described = lookup_join(assigned.drop(CONTENT_WORDS), descriptions, "topic_id")
-    return described.select("call_id", "topic_id", "topic_terms")
+    calls = model.transform(hashing.transform(corpus))
+    calls = calls.select("call_id", F.when(size > 0, F.col("topic_id")).alias("topic_id"))
+    described = lookup_join(calls, materialize(describe_topics(assigned)), "topic_id")
+    return described.selectExpr("call_id", "int(topic_id) AS topic_id", "topic_terms")
 
 
-def describe_topics(assigned: DataFrame) -> DataFrame:
+def describe_topics(word_sets: DataFrame) -> DataFrame:
     """Each topic's most typical words: those both common in it and rare outside it."""
-    calls = F.col("count")
-    counts = each_content_word(assigned, "topic_id").groupBy("topic_id", "word").count()
-    scored = counts.withColumn(
-        "typicality", calls * (calls / F.sum(calls).over(Window.partitionBy("word")))
+    calls = F.col("calls")
+    scored = (
+        each_content_word(word_sets, "topic_id", "count")
+        .groupBy("topic_id", "word")
+        .agg(F.sum("count").alias("calls"))
+        .withColumn("typicality", calls * (calls / F.sum(calls).over(Window.partitionBy("word"))))
     )
     best = top_ranked(scored, [F.desc("typicality"), "word"], TERMS_PER_TOPIC, ["topic_id"])
     terms = F.expr("listagg(word, ', ') WITHIN GROUP (ORDER BY rank) AS topic_terms")
     return best.groupBy("topic_id").agg(terms)
+
+
+def _starting_topics(word_sets: DataFrame, topics: int) -> DataFrame:
+    """Deal the commonest words out to the topics, and let each call follow its commonest word."""
+    words = each_content_word(word_sets, "count")
+    counts = words.groupBy("word").agg(F.sum("count").alias("calls"))
+    commonest = top_ranked(counts, [F.desc("calls"), "word"], SEED_WORDS)
+    seeds = PhraseList(commonest.selectExpr("word AS phrase", "rank"))
+    best_rank = F.coalesce(F.array_min(F.flatten(F.array_compact("_seeds")))["rank"], F.lit(0))
+    return seeds.find(word_sets, CONTENT_WORDS, "_seeds").withColumn("topic_id", best_rank % topics)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from earshot.operators.joins import lookup_join
 from earshot.operators.labels import Labeller, label_calls
 from earshot.schemas import CALL_COLUMNS, ENRICHED_COLUMNS, LABEL_COLUMNS, PROFILE_COLUMNS
-from earshot.sources.sizes import with_known_size
+from earshot.sources.sizes import fits_broadcast
 
 
 def attach_profile(
@@ -60,24 +60,27 @@ def refresh_enriched(
 ) -> DataFrame:
     """Bring an enriched table up to date with the changed `calls` and `customers`.
 
-    `changed_calls` and `changed_customers` list the ids that were touched. All other rows of
-    `previous` are carried over as they are; only the touched calls are joined again, and of those
-    only new text is labelled. The result equals a fresh build, with `text_is_new` added.
+    The result equals a fresh build, with `text_is_new` added, but only new text is labelled.
+    `changed_calls` and `changed_customers` list the ids that were touched. When these lists are
+    small and the table is not, all other rows are carried over from `previous` without a shuffle.
     """
-    call_ids = _marked(changed_calls, "call_id", "_call_changed")
-    customer_ids = _marked(changed_customers, "customer_id", "_customer_changed")
-    touched = F.expr("_call_changed IS NOT NULL OR _customer_changed IS NOT NULL")
-
-    def mark(rows: DataFrame) -> DataFrame:
-        marked = lookup_join(rows, call_ids, "call_id")
-        return lookup_join(marked, customer_ids, "customer_id", keys_like=rows)
-
-    previous = mark(previous)
-    known = with_known_size(previous.where(touched).select(*CALL_COLUMNS, *LABEL_COLUMNS))
-    relabelled = label_new_text(mark(calls).where(touched).select(*CALL_COLUMNS), known, labellers)
-    carried = previous.where(~touched).select(*ENRICHED_COLUMNS, F.lit(False).alias("text_is_new"))
-    return carried.unionByName(attach_profile(relabelled, customers, keys_like=calls))
-
-
-def _marked(rows: DataFrame, key: str, flag: str) -> DataFrame:
-    return rows.select(key).distinct().withColumn(flag, F.lit(True))
+    call_ids = changed_calls.select("call_id")
+    customer_ids = changed_customers.select("customer_id")
+
+    def rebuilt(some_calls: DataFrame, known: DataFrame) -> DataFrame:
+        rows = attach_profile(label_new_text(some_calls, known, labellers), customers, some_calls)
+        return rows.select(*ENRICHED_COLUMNS, "text_is_new")
+
+    if fits_broadcast(previous) or not (fits_broadcast(call_ids) and fits_broadcast(customer_ids)):
+        return rebuilt(calls, previous)
+
+    def marked(rows: DataFrame) -> DataFrame:
+        for ids in (call_ids, customer_ids):
+            (key,) = ids.columns
+            rows = rows.join(ids.distinct().withColumn(f"_{key}", F.lit(True)), key, "left")
+        return rows
+
+    touched = F.expr("coalesce(_call_id, _customer_id, false)")
+    carried = marked(previous).where(~touched).selectExpr(*ENRICHED_COLUMNS, "false AS text_is_new")
+    touched_calls = marked(calls).where(touched).select(*CALL_COLUMNS)
+    return carried.union(rebuilt(touched_calls, marked(previous).where(touched)))

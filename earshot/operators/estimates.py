@@ -38,7 +38,10 @@ def distinct_callers(labelled: DataFrame) -> DataFrame:
     return (
         monthly.withColumn("period", periods)
         .groupBy("call_category", "period")
-        .agg(*(F.hll_sketch_estimate(F.hll_union_agg(c)).alias(c) for c in ("callers", "complainers")))
+        .agg(
+            F.hll_sketch_estimate(F.hll_union_agg("callers")).alias("callers"),
+            F.hll_sketch_estimate(F.hll_union_agg("complainers")).alias("complainers"),
+        )
     )
 
 
@@ -77,7 +80,10 @@ def frequent_phrases(rows: DataFrame, length: int = 3, min_share: float = 0.001)
     )
     return (
         sketches.groupBy(F.lit("all").alias("scope"))
-        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("total").alias("total"))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
+            F.sum("total").alias("total"),
+        )
         .selectExpr("total", f"inline(approx_top_k_estimate(sketch, {most}))")
         .where(F.col("count") / F.col("total") >= min_share)
         .selectExpr("item AS phrase", "count AS occurrences")

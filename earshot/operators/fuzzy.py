@@ -64,7 +64,8 @@ class FuzzyProductRule:
         if self._shortest == 1:
             codes = f"concat({codes}, transform({CALLER_WORDS}, (w, i) -> (i + 1) * {base}L + 1))"
         position, span = f"int(code div {base})", f"int(code % {base})"
-        runs = f"""transform(filter(array_distinct({codes}), code -> code >= {base}), code -> struct(
+        within_text = f"filter(array_distinct({codes}), code -> code >= {base})"
+        runs = f"""transform({within_text}, code -> struct(
             {position} AS position,
             {span} AS span,
             array_join(slice({CALLER_WORDS}, {position}, {span}), ' ') AS spelling))"""
@@ -73,7 +74,8 @@ class FuzzyProductRule:
 
 def _halves(spelling: str, width: str, span: str) -> str:
     """Two one-word keys: the parts of `spelling` that line up with the halves of a run so wide."""
-    parts = (f"left({spelling}, int({width} div 2))", f"right({spelling}, int(({width} + 1) div 2))")
+    head, tail = f"int({width} div 2)", f"int(({width} + 1) div 2)"
+    parts = (f"left({spelling}, {head})", f"right({spelling}, {tail})")
     keys = (
         f"concat_ws('|', {span}, {width}, {side}, replace({part}, ' ', '_'))"
         for side, part in enumerate(parts)

@@ -4,7 +4,7 @@ Everything here, the latest call included, is an aggregate that tasks can comput
 each table is read once and shuffled once, and a hot customer costs one row per task.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -20,8 +20,6 @@ from earshot.schemas import PROFILE_COLUMNS, TOTAL
 # The latest call is the greatest by these columns, nulls lowest. Ids need not follow dates.
 CALL_ORDER = ("call_date", "call_id", "transcript")
 
-SPEND_COLUMNS = ("total_transactions", "total_spend", "avg_spend_per_txn", "last_purchase_date")
-
 
 def latest_call(*columns: str, among: Column | None = None) -> Column:
     """Aggregate: a struct of `CALL_ORDER` and `columns` from the latest call that meets `among`."""
@@ -67,12 +65,12 @@ def call_rollup(enriched: DataFrame) -> DataFrame:
 
 
 def customer_insights(enriched: DataFrame, purchases: DataFrame) -> DataFrame:
-    """One row per caller: the call rollup beside their spending, which is null if they never bought."""
+    """One row per caller: the call rollup beside their spending, null if they never bought."""
     return call_rollup(enriched).join(spend_rollup(purchases), "customer_id", "left")
 
 
 def polarity_insights(enriched: DataFrame, purchases: DataFrame) -> DataFrame:
-    """The customer table built on numeric sentiment, where a bad call is one with polarity below 0."""
+    """The customer table built on numeric sentiment, where a bad call has a polarity below 0."""
     polarity = F.col("sentiment_polarity")
     rolled = _by_customer(enriched).agg(
         F.count("*").alias("total_calls"),
@@ -139,7 +137,7 @@ def trend_history(enriched: DataFrame) -> DataFrame:
     ).select("*", _sentiment_trend("latest_call_sentiment"))
 
 
-def _by_customer(rows: DataFrame):
+def _by_customer(rows: DataFrame) -> GroupedData:
     return rows.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
 
 

@@ -3,13 +3,15 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.sources.sizes import fits_broadcast
 
-# A key is hot from this share of the rows, so there are never more than 1,000 hot keys.
-HOT_SHARE = 0.001
+# Keys are counted in this many hash slots per shuffle partition, however many keys there are.
+_SLOTS_PER_PARTITION = 256
+# A slot is cut into pieces of at most this part of an average partition.
+_PIECES_PER_PARTITION = 4
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
@@ -26,12 +28,12 @@ def lookup_join(
     If `other` is under the broadcast threshold, Spark broadcasts it and `rows` is not shuffled.
     Otherwise one pass over the key columns finds the hot keys, null included. Their rows are
     salted with the number of the partition they come from, and their partners in `other` are
-    copied to every salt. Such a salt also separates identical rows, and a retried task gives
+    copied to each salt. Such a salt also separates identical rows, and a retried task gives
     each row the salt it had before.
 
     `keys_like` is a cheaper table with the same hot keys as `rows`, to be searched in its place;
-    a stream cannot be searched, and is salted only if one is given.
-    Filter `rows` before the join: Spark moves no filter across the salt.
+    a stream cannot be searched, and is salted only if one is given. Filter `rows` before the
+    join, because Spark moves no filter across the salt.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"Join type must be one of {_JOIN_TYPES}, not {how!r}.")
@@ -39,22 +41,32 @@ def lookup_join(
     searched = rows if keys_like is None else keys_like
     if searched.isStreaming or fits_broadcast(other):
         return rows.join(other, keys, how)
-
-    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    hashes = searched.selectExpr(f"{key_hash} AS key_hash")
-    hot = hashes.stat.freqItems(["key_hash"], HOT_SHARE).first()[0]
-    if not hot:
+    salts = _salt_count(searched, keys)
+    if salts is None:
         return rows.join(other, keys, how)
 
-    is_hot = F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in hot)})")
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
-    all_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    salted = rows.withColumn("_salt", own_salt)
-    copied = other.withColumn("_salt", F.explode(all_salts))
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name. A column that a table lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+
+
+def _salt_count(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """The number of salts that a row's key needs, or None if no key needs more than one.
+
+    Fewer than `_PIECES_PER_PARTITION` slots per partition can be hot, which bounds the list.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slot = F.pmod(F.xxhash64(*keys), F.lit(partitions * _SLOTS_PER_PARTITION))
+    sizes = rows.groupBy(slot.alias("slot")).count()
+    share = F.col("count") / sizes.agg(F.sum("count")).scalar()
+    pieces = F.ceil(share * partitions * _PIECES_PER_PARTITION).alias("pieces")
+    hot = sizes.select("slot", pieces).where("pieces > 1").collect()
+    if not hot:
+        return None
+    pieces_by_slot = F.expr(f"map({', '.join(f'{row.slot}L, {row.pieces}' for row in hot)})")
+    return F.coalesce(F.try_element_at(pieces_by_slot, slot), F.lit(1))

@@ -1,4 +1,4 @@
-"""Judging, typing and profiling the records of delivered CSV files.
+"""Validating, typing and profiling the records of delivered CSV files.
 
 The input is the record table of `earshot.sources.deliveries`. Fields bind by position to the
 declared columns of their feed, and a file with any bad record loads nothing.
@@ -11,6 +11,8 @@ from pyspark.sql.types import DateType, DecimalType, LongType, StringType, Struc
 from earshot.functions.csv_text import has_form, parse_value, split_fields, unquote
 from earshot.operators.joins import lookup_join
 from earshot.schemas import FEEDS
+from earshot.sources.sizes import with_known_size
+from earshot.sources.storage import materialize
 
 # A type is inferred for a column when at least this many tenths of its values fit it.
 INFERENCE_TENTHS = 9
@@ -53,7 +55,8 @@ def accepted_rows(records: DataFrame, verdicts: DataFrame, feed: str) -> DataFra
         if field.dataType != StringType():
             value = value.try_cast(field.dataType)
         values.append(value.alias(field.name))
-    return _with_fields(lookup_join(data, rejected, "file_name", "left_anti")).select(*values)
+    accepted = lookup_join(data, with_known_size(rejected), "file_name", "left_anti")
+    return _with_fields(accepted).select(*values)
 
 
 def infer_columns(records: DataFrame) -> DataFrame:
@@ -63,16 +66,6 @@ def infer_columns(records: DataFrame) -> DataFrame:
     decimal and date that nearly all of its values fit. Only records as wide as their own file's
     header are used.
     """
-    parsed = _with_fields(records).withColumn("width", F.array_size("fields"))
-    headers = parsed.where("record_no = 0")
-    names = (
-        headers.select("feed", F.posexplode("fields").alias("position", "name"))
-        .groupBy("feed", "position", F.expr("coalesce(lower(name), '') AS name"))
-        .count()
-        .groupBy("feed", "position")
-        .agg(F.expr("min_by(name, struct(-count, name)) AS column_name"))
-    )
-
     value = F.col("value")
     fits = {
         "bigint": parse_value(value, LongType()).isNotNull(),
@@ -80,37 +73,43 @@ def infer_columns(records: DataFrame) -> DataFrame:
         "date": parse_value(value, DateType()).isNotNull(),
         "string": value.isNotNull(),
     }
-    # Counting by file and width first lets the header join run on a few rows per file.
-    tallies = (
-        parsed.where("record_no > 0")
-        .select("file_name", "feed", "width", F.posexplode("fields").alias("position", "value"))
-        .groupBy("file_name", "feed", "width", "position")
+    # One pass over the text leaves a few rows per file, and the rest of the work is on those.
+    header = F.expr("if(record_no = 0, coalesce(lower(value), ''), NULL) AS header")
+    per_file = materialize(
+        _with_fields(records)
+        .selectExpr("*", "size(fields) AS width", "posexplode_outer(fields) AS (position, value)")
+        .dropna(subset="position")
+        .groupBy("file_name", "feed", "width", "position", header)
         .agg(*(F.count_if(test).alias(kind) for kind, test in fits.items()))
-        .join(headers.select("file_name", "width"), ["file_name", "width"], "left_semi")
+    )
+    headers = per_file.dropna(subset="header")
+    names = (
+        headers.groupBy("feed", "position", "header")
+        .count()
+        .groupBy("feed", "position")
+        .agg(F.expr("min_by(header, struct(-count, header)) AS column_name"))
+    )
+    tallies = (
+        per_file.where("header IS NULL")
+        .join(headers.where("position = 0"), ["file_name", "width"], "left_semi")
         .groupBy("feed", "position")
         .agg(*(F.sum(kind).alias(kind) for kind in fits))
     )
 
-    filled = F.col("string")
-    choices = [
-        F.when(
-            (filled > 0) & (F.col(kind) * 10 >= filled * INFERENCE_TENTHS) | F.lit(kind == "string"),
-            F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("fitting")),
-        )
-        for kind in fits
-    ]
-    chosen = F.coalesce(*choices)
-    return (
-        names.join(tallies, ["feed", "position"], "left")
-        .fillna(0, list(fits))
-        .select(
-            "feed",
-            (F.col("position") + 1).alias("column_no"),
-            "column_name",
-            chosen["kind"].alias("inferred_type"),
-            filled.alias("filled_values"),
-            (filled - chosen["fitting"]).alias("misfit_values"),
-        )
+    def choice(kind: str, fitting: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), fitting.alias("fitting"))
+
+    filled = F.coalesce("string", F.lit(0))
+    enough = F.greatest(filled * INFERENCE_TENTHS, F.lit(1))
+    fitting = (F.when(10 * F.col(kind) >= enough, choice(kind, F.col(kind))) for kind in fits)
+    chosen = F.coalesce(*fitting, choice("string", filled))
+    return names.join(tallies, ["feed", "position"], "left").select(
+        "feed",
+        (F.col("position") + 1).alias("column_no"),
+        "column_name",
+        chosen["kind"].alias("inferred_type"),
+        filled.alias("filled_values"),
+        (filled - chosen["fitting"]).alias("misfit_values"),
     )
 
 

@@ -29,7 +29,8 @@ def null_rows(rows: DataFrame, column: str) -> DataFrame:
 
 def null_profile(rows: DataFrame, key: str) -> DataFrame:
     """The nulls of every column, counted in one pass. Only nulls in the key fail."""
-    counts = rows.selectExpr("count(*) AS total_rows", *(f"count({c}) AS {c}" for c in rows.columns))
+    filled = (F.count(name).alias(name) for name in rows.columns)
+    counts = rows.agg(F.count("*").alias("total_rows"), *filled)
     is_key, nulls = F.col("column_name") == key, F.col("total_rows") - F.col("filled")
     return counts.unpivot("total_rows", rows.columns, "column_name", "filled").select(
         "column_name",
@@ -61,7 +62,7 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
 
 
 def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match a one-column table of keys, which is usually far smaller than it looks."""
+    """The rows that match a one-column table of keys. If the keys are few, no row is shuffled."""
     return lookup_join(rows, with_known_size(keys), keys.columns, "left_semi")
 
 
@@ -120,7 +121,8 @@ def low_activity(
 
 def tier_activity(customers: DataFrame, purchases: DataFrame) -> DataFrame:
     """Purchases per customer in each loyalty tier, and whether that beats the tier just below."""
-    members = customers.select("customer_id", "loyalty_tier").dropna(subset="customer_id").distinct()
+    known = customers.dropna(subset="customer_id")
+    members = known.select("customer_id", "loyalty_tier").distinct()
     tiers = (
         _with_count(members, purchases, "purchase_count")
         .groupBy("loyalty_tier")

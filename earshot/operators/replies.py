@@ -26,7 +26,7 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     parsed = compute_once(replies, _json=f"try_parse_json({sealed})")
 
     def by_task(template: str) -> str:
-        cases = (f"WHEN '{task}' THEN {template.format(path)}" for task, path in LABEL_PATHS.items())
+        cases = (f"WHEN '{task}' THEN {template.format(LABEL_PATHS[task])}" for task in LABEL_PATHS)
         return f"CASE task {' '.join(cases)} END"
 
     # The variant parser also refuses an object with a repeated field, which is valid JSON. The
@@ -47,7 +47,7 @@ def parse_replies(replies: DataFrame) -> DataFrame:
 
 def distinct_replies(replies: DataFrame) -> DataFrame:
     """One parsed row per reply. Parsing first keeps the bodies out of the shuffle."""
-    return parse_replies(replies).select("reply_id", "call_id", "task", "status", "label").distinct()
+    return parse_replies(replies).drop("replied_at").distinct()
 
 
 def latest_labels(replies: DataFrame) -> DataFrame:

@@ -52,7 +52,7 @@ def score_with(
 def write_with(
     briefs: DataFrame, load_writer: Callable[[], Writer], instruction: str = SUMMARY_INSTRUCTION
 ) -> DataFrame:
-    """Replace each `brief` by the model's `summary`. A prompt ends with the brief on its own line."""
+    """Replace each `brief` by the model's `summary`. The brief is the last line of its prompt."""
 
     def write(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         writer = load_writer()

@@ -8,6 +8,7 @@ from earshot.operators.enrichment import attach_profile
 from earshot.operators.replies import TASK_COLUMNS, distinct_replies
 from earshot.plans.tables import Data, Tables
 from earshot.schemas import FEED_KEYS, LOYALTY_TIERS, REGIONS, SENTIMENTS
+from earshot.sources.storage import materialize
 from earshot.sources.warehouse import Target, Warehouse
 
 
@@ -47,10 +48,14 @@ def check_accepted_values(spark: SparkSession, data: Data) -> DataFrame:
 def check_unique_key(spark: SparkSession, data: Data) -> DataFrame:
     """Find repeated keys in the raw and enriched tables, telling copies from conflicting rows."""
     tables = Tables.of(spark, data)
-    found = {name: quality.key_repeats(tables[name], key) for name, key in FEED_KEYS.items()}
+    found = {n: quality.key_repeats(tables[n], FEED_KEYS[n]) for n in ("customers", "purchases")}
+    # An id that repeats in the raw calls repeats in the enriched ones, so one search serves both.
+    repeated = quality.repeated_keys(attach_profile(tables.calls, tables.customers), "call_id")
+    suspects = materialize(quality.rows_with_keys(tables.calls, repeated))
     # Labels follow from the transcript, so they cannot make two enriched rows differ.
-    profiled = attach_profile(tables.calls, tables.customers)
-    found["enriched_calls"] = quality.key_repeats(profiled, "call_id")
+    enriched = attach_profile(suspects, tables.customers)
+    found["call_transcripts"] = quality.describe_repeats(suspects, "call_id")
+    found["enriched_calls"] = quality.describe_repeats(enriched, "call_id")
     return quality.stack(found, "table_name")
 
 

@@ -13,9 +13,10 @@ from earshot import schemas
 from earshot.operators.loading import accepted_rows, bad_records, file_verdicts, infer_columns
 from earshot.operators.quality import row_counts
 from earshot.plans.tables import Data, Tables
-from earshot.sources.csv_files import read_csv, write_csv
+from earshot.sources.csv_files import read_csv
 from earshot.sources.deliveries import folder_records, staged_records
 from earshot.sources.sizes import spread
+from earshot.sources.storage import materialize
 from earshot.sources.warehouse import LOAD_HISTORY, Target, Warehouse
 
 log = logging.getLogger(__name__)
@@ -62,7 +63,7 @@ def load_call_transcripts(spark: SparkSession, data: Data, target: Target = None
 
 
 def load_sanity_report(spark: SparkSession, data: Data, target: Target = None) -> DataFrame:
-    """Load all three feeds, show a sample of each and count what was staged, rejected and stored."""
+    """Load all three feeds, show a sample of each, and count their files and rows."""
     stored, verdicts = load_feeds(Tables.of(spark, data), Warehouse.at(spark, target))
     for rows in stored.values():
         rows.show(3)
@@ -87,9 +88,9 @@ def csv_infer_schema(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def csv_export(spark: SparkSession, data: Data, target: Target = None) -> DataFrame:
-    """Write the calls to `exports/call_transcripts` as CSV, and return them as read back."""
-    folder = (Warehouse.at(spark, target).root / "exports" / "call_transcripts").path
-    write_csv(Tables.of(spark, data).transcripts, folder, schemas.CALL_COLUMNS)
+    """Replace the CSV export `call_transcripts` with the calls, and return them as read back."""
+    calls = Tables.of(spark, data).transcripts
+    folder = Warehouse.at(spark, target).export_csv("call_transcripts", calls, schemas.CALL_COLUMNS)
     return read_csv(spark, folder, schemas.CALLS)
 
 
@@ -101,8 +102,7 @@ def _load_one(spark: SparkSession, data: Data, target: Target, feed: str) -> Dat
 def _records(tables: Tables, feeds: Sequence[str]) -> DataFrame:
     dataset = tables.dataset
     if dataset.has("staged_files"):
-        records = staged_records(spread(dataset.table("staged_files")))
-    else:
-        only_feed = feeds[0] if len(feeds) == 1 else None
-        records = folder_records(dataset.spark, dataset.folder.path, only_feed)
-    return records.where(F.col("feed").isin(*feeds))
+        files = dataset.table("staged_files").where(F.col("feed").isin(*feeds))
+        return staged_records(spread(files))
+    # Putting lines together takes a shuffle, which the passes over the records should not repeat.
+    return materialize(folder_records(dataset.spark, dataset.folder.path, feeds))

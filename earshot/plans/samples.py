@@ -31,7 +31,7 @@ def synth_calls(spark: SparkSession, data: Data, seed: int = 0) -> DataFrame:
 def write_sample_feeds(
     customers: DataFrame, products: DataFrame, folder: str, seed: int = 0
 ) -> DataFrame:
-    """Write invented customers with their purchases and calls as CSV feeds; count what was written."""
+    """Write invented customers with their purchases and calls as CSV feeds, and count the rows."""
     spark = customers.sparkSession
     feeds = {
         "customers": customers,

@@ -3,7 +3,9 @@ WITH latest AS (
     SELECT call_id, task, label
     FROM parsed_replies JOIN model_replies USING (reply_id, call_id, task)
     WHERE status = 'ok'
-    QUALIFY row_number() OVER (PARTITION BY call_id, task ORDER BY replied_at DESC, reply_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY call_id, task ORDER BY replied_at DESC, reply_id DESC
+    ) = 1
 )
 SELECT
     e.* EXCLUDE (overall_sentiment, call_category),

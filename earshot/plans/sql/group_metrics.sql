@@ -1,5 +1,5 @@
 -- uses: customer_insights
--- All eight metrics for each `cell` of a table `calls_in_cells`, which a user of this file supplies.
+-- All eight metrics for each `cell` of `calls_in_cells`, which a user of this file supplies.
 SELECT * FROM (
     SELECT
         cell,

@@ -1,4 +1,5 @@
-SELECT table_name, customer_id, count(*) AS orphan_rows, min(day) AS first_date, max(day) AS last_date
+SELECT
+    table_name, customer_id, count(*) AS orphan_rows, min(day) AS first_date, max(day) AS last_date
 FROM (
     SELECT 'call_transcripts' AS table_name, customer_id, call_date AS day FROM call_transcripts
     UNION ALL

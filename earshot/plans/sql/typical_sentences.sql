@@ -15,7 +15,11 @@ WITH weights AS (
         unnest(regexp_extract_all(lower(replace(sentence, '’', '''')), '[\p{L}\p{N}'']+')) AS word
     FROM sentences
 ), scored AS (
-    SELECT call_category, sentence, list(word ORDER BY word) AS subject, sum(weight) / count(*) AS score
+    SELECT
+        call_category,
+        sentence,
+        list(word ORDER BY word) AS subject,
+        sum(weight) / count(*) AS score
     FROM sentence_words JOIN weights USING (call_category, word)
     GROUP BY ALL HAVING count(*) >= 3
 )

@@ -1,5 +1,7 @@
 WITH spoken AS (
-    SELECT transcript, unnest(regexp_extract_all(lower(replace(transcript, '’', '''')), '[\p{L}\p{N}'']+')) AS word
+    SELECT
+        transcript,
+        unnest(regexp_extract_all(lower(replace(transcript, '’', '''')), '[\p{L}\p{N}'']+')) AS word
     FROM (SELECT DISTINCT transcript FROM call_transcripts)
 ), scores AS (
     SELECT transcript, sum(coalesce(strength, 0))::BIGINT AS model_score

@@ -8,6 +8,7 @@ minute, until it is stopped.
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.plans.tables import Data, Tables
+from earshot.sources.deliveries import landing_files
 from earshot.sources.warehouse import (
     CUSTOMER_INSIGHTS,
     ENRICHED_CALLS,
@@ -22,9 +23,12 @@ from earshot.streaming.batches import DRAIN, Refresh
 def stream_load_files(
     spark: SparkSession, data: Data, target: Target = None, refresh: Refresh = DRAIN
 ) -> DataFrame:
-    """Load each staged file once as it lands, and return the load history."""
+    """Load each CSV file once as it is staged or lands in the folder; return the load history."""
     tables, warehouse = Tables.of(spark, data), Warehouse.at(spark, target)
-    files = tables.text_stream("staged_files", refresh.files_per_batch)
+    if tables.dataset.has("staged_files"):
+        files = tables.text_stream("staged_files", refresh.files_per_batch)
+    else:
+        files = landing_files(spark, tables.dataset.folder.path, refresh.files_per_batch)
     loading.start_loading(files, warehouse, refresh).awaitTermination()
     return warehouse.read(LOAD_HISTORY).drop("staged_records")
 
@@ -43,7 +47,7 @@ def stream_enrich(
 def stream_keep_tables_fresh(
     spark: SparkSession, data: Data, target: Target = None, refresh: Refresh = DRAIN
 ) -> DataFrame:
-    """Keep both derived tables fresh as calls, customers and purchases arrive; return the insights."""
+    """Keep both derived tables fresh as all three inputs grow, and return the insights."""
     tables, warehouse = Tables.of(spark, data), Warehouse.at(spark, target)
     derived_tables.start_keeping_fresh(
         _calls(tables, refresh),

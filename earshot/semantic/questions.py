@@ -109,7 +109,7 @@ def interpret(question: str, categories: Sequence[str]) -> Reading:
 
 
 def tabulate(reading: Reading, view: SemanticView, as_of: date | None) -> DataFrame:
-    """The table that answers a reading. A ranking is sorted by the first metric, the answer first."""
+    """The table that answers a reading. A ranking is sorted by its first metric."""
     result = view.query(reading.metrics, reading.by, reading.filters(as_of))
     if reading.order is None:
         return result

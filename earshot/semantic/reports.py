@@ -27,7 +27,8 @@ def latest_day(rows: DataFrame, column: str = "call_date") -> date | None:
 def categories_by_sentiment(enriched: DataFrame) -> DataFrame:
     """Every category, ranked from the lowest average sentiment."""
     metrics = ["total_calls", "avg_sentiment"]
-    rows = enriched.dropna(subset="call_category").groupBy("call_category").agg(*aggregates(*metrics))
+    categorized = enriched.dropna(subset="call_category")
+    rows = categorized.groupBy("call_category").agg(*aggregates(*metrics))
     ranked = rank_few(rows, ["avg_sentiment", "call_category"])
     return ranked.select("call_category", "rank", *metrics)
 
@@ -99,7 +100,8 @@ def summary(enriched: DataFrame, content: ContentWords) -> DataFrame:
 
 def at_risk(insights: DataFrame) -> DataFrame:
     """The customers who have complained and are trending down, ranked by spend in their region."""
-    flagged = insights.where("sentiment_trend = 'TRENDING DOWN' AND negative_call_count > 0").select(
+    flagged = insights.where("sentiment_trend = 'TRENDING DOWN' AND negative_call_count > 0")
+    flagged = flagged.select(
         "customer_id",
         "customer_name",
         "region",

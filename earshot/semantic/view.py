@@ -101,7 +101,7 @@ def _named(rows: DataFrame, table: str) -> DataFrame:
 
 
 def _across_grains(request: Request, calls: DataFrame, insights: DataFrame) -> DataFrame:
-    """Reduce the calls to one row per customer and group first, so that the join cannot multiply."""
+    """Reduce the calls to one row per customer and group first, so the join cannot multiply."""
     partials, values, finals = {}, {}, []
     for metric in request.metrics:
         if metric.table == CALLS:

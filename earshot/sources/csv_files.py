@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from earshot.sources.storage import Folder
+from earshot.sources.storage import MARK_SUCCESS, Folder
 
 # One header record; quotes are doubled inside quoted fields; white space is part of a value.
 _FORMAT = {
@@ -31,11 +31,11 @@ def write_csv(rows: DataFrame, folder: str, columns: Sequence[str] | None = None
     """Write the chosen columns, in order, to a folder of CSV files with upper-case headers.
 
     Columns whose names start with an underscore are internal and left out. Line breaks inside
-    text are written as LF. The folder must be new, empty or an earlier export, which is replaced.
+    text are written as LF. The folder must be new or empty; `Warehouse.export_csv` keeps an export
+    that can be replaced.
     """
-    strangers = [name for name in Folder(rows.sparkSession, folder).glob("*") if not _is_ours(name)]
-    if strangers:
-        raise FileExistsError(f"{folder} holds {strangers[0]}, which is not part of an export.")
+    if Folder(rows.sparkSession, folder).glob("*"):
+        raise FileExistsError(f"The folder {folder} is not empty.")
 
     types = dict(rows.dtypes)
     chosen = [name for name in columns or rows.columns if not name.startswith("_")]
@@ -44,12 +44,7 @@ def write_csv(rows: DataFrame, folder: str, columns: Sequence[str] | None = None
         for name in chosen
     ]
     exported = rows.select(*values).toDF(*(name.upper() for name in chosen))
-    writer = exported.write.options(**_FORMAT, maxRecordsPerFile=RECORDS_PER_FILE)
+    writer = exported.write.options(**_FORMAT, **MARK_SUCCESS, maxRecordsPerFile=RECORDS_PER_FILE)
     # A lone null field is quoted, or its record would be an empty line, which readers skip.
     missing = '""' if len(chosen) == 1 else ""
-    writer.csv(folder, mode="overwrite", lineSep="\n", nullValue=missing, emptyValue=missing)
-
-
-def _is_ours(name: str) -> bool:
-    part = name.lstrip(".").startswith("part-") and ".csv" in name
-    return part or name in ("_SUCCESS", "._SUCCESS.crc", "_temporary")
+    writer.csv(folder, mode="append", lineSep="\n", nullValue=missing, emptyValue=missing)

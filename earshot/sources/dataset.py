@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from earshot import schemas
 from earshot.sources.starter_vocabulary import starter_categories, starter_lexicon
@@ -34,11 +35,7 @@ class Dataset:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream: the files that it has now, then each file that is added to it."""
-        reader = self.spark.readStream.schema(schemas.TABLES[name])
-        # By default Spark passes over a file that is a week older than the newest it has seen.
-        reader = reader.option("maxFileAge", "36500d")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = file_stream(self.spark, files_per_batch).schema(schemas.TABLES[name])
         location = self._location(name)
         if location.is_file():
             # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
@@ -55,6 +52,12 @@ class Dataset:
         return self.folder / f"{name}.parquet"
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader that takes up every new file. By default Spark passes over those a week old."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def check_sources(tables: Mapping[str, DataFrame | None]) -> None:
     """Raise `SourceError` unless each named table exists with its declared columns and types."""
     problems = []

@@ -4,11 +4,14 @@ The columns are `file_name`, `feed`, `record_no` and `record`. The header is rec
 has a row, even an empty file; such a row has a null number and record.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.csv_text import count_quotes, split_records
 from earshot.operators.joins import union_all
+from earshot.sources.dataset import file_stream
 from earshot.sources.storage import Folder
 
 # The feed of a file, by how its path within the delivery folder begins.
@@ -19,6 +22,8 @@ FEED_PREFIXES = {
     "call_transcripts": "call_transcripts",
 }
 
+_CSV_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.{csv,csv.gz,CSV}"}
+
 
 def staged_records(staged_files: DataFrame) -> DataFrame:
     """The records of a table that holds one whole file per row."""
@@ -28,27 +33,34 @@ def staged_records(staged_files: DataFrame) -> DataFrame:
     )
 
 
-def folder_records(spark: SparkSession, folder: str, default_feed: str | None = None) -> DataFrame:
-    """The records of the `.csv` and `.csv.gz` files in a folder and its subfolders.
+def folder_records(spark: SparkSession, folder: str, feeds: Sequence[str]) -> DataFrame:
+    """The records of these feeds' `.csv` and `.csv.gz` files in a folder and its subfolders.
 
-    A file whose path names no feed belongs to `default_feed`, or is left out if there is none.
+    When only one feed is asked for, files whose path names no feed are taken to belong to it.
     """
-    source = spark.read.text(
-        folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.{csv,csv.gz,CSV}"
-    )
+    feed = _feed_of(F.col("file_name"), feeds[0] if len(feeds) == 1 else None)
+    source = spark.read.text(folder, lineSep="\n", **_CSV_FILES)
     lines = source.select(
         _relative_name(spark, folder, F.col("_metadata.file_path")).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_no"),
         F.col("value").alias("line"),
     )
-    feed = _feed_of(F.col("file_name"), default_feed)
     listing = spark.createDataFrame([(path,) for path in source.inputFiles()], "path string")
     files = listing.select(_relative_name(spark, folder, F.col("path")).alias("file_name"))
-    records = union_all([files, _join_lines(lines)])
-    return records.select("file_name", feed.alias("feed"), "record_no", "record").where(
-        F.col("feed").isNotNull()
-    )
+    wanted = feed.isin(*feeds)
+    records = union_all([files.where(wanted), _join_lines(lines.where(wanted))])
+    return records.select("file_name", feed.alias("feed"), "record_no", "record")
+
+
+def landing_files(spark: SparkSession, folder: str, files_per_batch: int | None) -> DataFrame:
+    """A stream of the CSV files that land in a folder, one whole file per row, as if staged.
+
+    A row holds at most 2 GB; load larger files in a batch, which splits them.
+    """
+    files = file_stream(spark, files_per_batch).text(folder, wholetext=True, **_CSV_FILES)
+    name = _relative_name(spark, folder, F.col("_metadata.file_path"))
+    staged = files.select(name, _feed_of(name, None), "value").toDF("file_name", "feed", "content")
+    return staged.dropna(subset="feed")
 
 
 def _join_lines(lines: DataFrame) -> DataFrame:
@@ -63,13 +75,18 @@ def _join_lines(lines: DataFrame) -> DataFrame:
         .orderBy("line_no")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    filled = ~F.col("line").isin("", "\r")
-    odd = F.col("odd_quotes_before")
+    filled, quotes, odd = F.col("filled"), F.col("quotes"), F.col("odd_quotes_before")
     counted = (
-        lines.withColumn("quotes", count_quotes(F.col("line")))
+        lines.withColumns(
+            {
+                "line_no": F.monotonically_increasing_id(),
+                "filled": ~F.col("line").isin("", "\r"),
+                "quotes": count_quotes(F.col("line")),
+            }
+        )
         .withColumns(
             {
-                "odd_quotes_before": (F.sum("quotes").over(within_block) - F.col("quotes")) % 2 == 1,
+                "odd_quotes_before": (F.sum(quotes).over(within_block) - quotes) % 2 == 1,
                 "line_in_block": F.row_number().over(within_block),
             }
         )
@@ -97,7 +114,7 @@ def _join_lines(lines: DataFrame) -> DataFrame:
             F.max("records_if_outside").alias("records_if_outside"),
             F.max("records_if_inside").alias("records_if_inside"),
         )
-        .withColumn("starts_inside", total_before(F.col("quotes")) % 2 == 1)
+        .withColumn("starts_inside", total_before(quotes) % 2 == 1)
         .select("file_name", "block", inside, total_before(records_so_far).alias("records_before"))
     )
     record = F.expr("listagg(line, chr(10)) WITHIN GROUP (ORDER BY block, line_in_block)")

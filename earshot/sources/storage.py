@@ -5,6 +5,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The writer option that has Spark put a `_SUCCESS` file into a folder once it is complete.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 _GLOB_CHARACTERS = "\\*?[]{}"
 
 

@@ -64,6 +64,8 @@ def invent_customers(spark: SparkSession, count: int, seed: int = 0) -> DataFram
     draws = Draws(seed, "customer_id")
     first = draws.choice("first name", phrasebook.FIRST_NAMES)
     last = draws.choice("last name", phrasebook.LAST_NAMES)
+    email = F.format_string("%s.%s%d@example.com", first, last, "customer_id")
+    signup = F.date_add(F.lit(FIRST_SIGNUP), draws.integer("day", *SIGNUP_DAYS))
     shares = [level.share for level in SATISFACTION.values()]
     tiers = {
         name: draws.weighted("tier", schemas.LOYALTY_TIERS, level.tiers)
@@ -76,11 +78,11 @@ def invent_customers(spark: SparkSession, count: int, seed: int = 0) -> DataFram
         .select(
             "customer_id",
             F.concat_ws(" ", first, last).alias("customer_name"),
-            F.lower(F.format_string("%s.%s%d@example.com", first, last, "customer_id")).alias("email"),
+            F.lower(email).alias("email"),
             draws.weighted("age", list(AGE_GROUPS), list(AGE_GROUPS.values())).alias("age_group"),
             draws.choice("region", schemas.REGIONS).alias("region"),
             by_value("_satisfaction", tiers).alias("loyalty_tier"),
-            F.date_add(F.lit(FIRST_SIGNUP), draws.integer("day", *SIGNUP_DAYS)).alias("signup_date"),
+            signup.alias("signup_date"),
             "_satisfaction",
         )
     )
@@ -90,7 +92,10 @@ def invent_purchases(customers: DataFrame, products: DataFrame, seed: int = 0) -
     """Purchases for invented customers: more for the satisfied, larger for the higher tiers."""
     draws = Draws(seed, "transaction_id")
     counts = {name: level.purchases for name, level in SATISFACTION.items()}
-    cents = {t: draws.integer("amount", 100 * low, 100 * high) for t, (low, high) in AMOUNTS.items()}
+    cents = {
+        tier: draws.integer("amount", 100 * low, 100 * high)
+        for tier, (low, high) in AMOUNTS.items()
+    }
     values = {
         "purchase_date": F.date_add("signup_date", draws.integer("day", *PURCHASE_DAYS)),
         "amount": (by_value("loyalty_tier", cents) * F.expr("0.01BD")).cast("decimal(10,2)"),
@@ -101,7 +106,7 @@ def invent_purchases(customers: DataFrame, products: DataFrame, seed: int = 0) -
 
 
 def invent_calls(customers: DataFrame, products: DataFrame, seed: int = 0) -> DataFrame:
-    """Four-turn calls for invented customers, with their hidden `_tone`, `_topic` and `_product`."""
+    """Four-turn calls for invented customers, with a hidden `_tone`, `_topic` and `_product`."""
     draws = Draws(seed, "call_id")
     counts = {name: level.calls for name, level in SATISFACTION.items()}
     tones = {name: _tone(level, draws) for name, level in SATISFACTION.items()}

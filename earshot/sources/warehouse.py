@@ -7,6 +7,7 @@ a write, and a stopped job is simply run again. One job at a time may write to a
 """
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from earshot.operators.joins import lookup_join, union_all
-from earshot.sources.storage import Folder, OwnFolder, scratch_folder
+from earshot.sources.csv_files import write_csv
+from earshot.sources.storage import MARK_SUCCESS, Folder, OwnFolder, scratch_folder
 
 RAW_CALLS = "raw.call_transcripts"
 RAW_CUSTOMERS = "raw.customers"
@@ -58,7 +60,8 @@ class Warehouse:
         self.root = Folder(spark, root)
         self._catalog_prefix = catalog_prefix
         self._max_batches = max_batches
-        self._written: dict[str, tuple[OwnFolder, StructType]] = {}
+        self._made: dict[str, OwnFolder] = {}
+        self._schemas: dict[str, StructType] = {}
 
     @classmethod
     def at(cls, spark: SparkSession, target: "Target") -> "Warehouse":
@@ -99,14 +102,9 @@ class Warehouse:
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole content of the table, and return them as stored."""
-        earlier = self._parts(table)
         snapshot = self._write(table, "snapshot", rows)
         self._publish(table, snapshot)
-        # The generation just replaced stays for readers still at work on it. Of older ones, only
-        # what this object wrote is removed; `superseded` lists the rest.
-        for part in earlier[: len(earlier) - len(_since_last_snapshot(earlier))]:
-            if part.path in self._written:
-                self._written.pop(part.path)[0].remove()
+        self._retire(table)
         return self.spark.read.schema(rows.schema).parquet(snapshot.path)
 
     def append(self, table: str, batch: str, rows: DataFrame) -> DataFrame:
@@ -128,6 +126,19 @@ class Warehouse:
         """Fold the table's batches into one snapshot."""
         return self.replace(table, self.read(table))
 
+    def export_csv(self, name: str, rows: DataFrame, columns: Sequence[str] | None = None) -> str:
+        """Replace the named CSV export, in the way that a table is replaced; return its folder."""
+        write_csv(rows, self._new_part(f"exports.{name}", "snapshot").path, columns)
+        self._retire(f"exports.{name}")
+        return self.export_path(name)
+
+    def export_path(self, name: str) -> str:
+        """The folder of the newest complete CSV export of this name."""
+        parts = self._parts(f"exports.{name}")
+        if not parts:
+            raise LookupError(f"The warehouse at {self.root.path} has no export {name}.")
+        return parts[-1].path
+
     def superseded(self, table: str) -> list[str]:
         """Folders of the table that are no longer read: old versions and unfinished writes."""
         folder = self._folder(table)
@@ -156,8 +167,7 @@ class Warehouse:
         return [_Part((folder / n[0]).path, int(n[1]), n[2], n[3]) for n in names if n]
 
     def _schema(self, path: str) -> StructType:
-        known = self._written.get(path)
-        schema = known[1] if known else self.spark.read.parquet(path).schema
+        schema = self._schemas.get(path) or self.spark.read.parquet(path).schema
         return StructType([field for field in schema if field.name != _REMOVED.name])
 
     def _rows(self, paths: list[str], schema: StructType, keyed: bool) -> DataFrame:
@@ -178,15 +188,28 @@ class Warehouse:
             path = self._write(table, kind, rows).path
         return self._rows([path], self._schema(path), keyed=bool(key))
 
-    def _write(self, table: str, kind: str, rows: DataFrame) -> Folder:
+    def _new_part(self, table: str, kind: str) -> Folder:
         folder = self._folder(table)
         self.create_namespace(table.partition(".")[0])
         part = OwnFolder(folder, f"{_next_number(folder)}-{kind}")
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(part.path, mode="append")
-        self._written[part.path] = (part, rows.schema)
+        self._made[part.path] = part
         return part
 
+    def _write(self, table: str, kind: str, rows: DataFrame) -> Folder:
+        part = self._new_part(table, kind)
+        rows.write.options(**MARK_SUCCESS).parquet(part.path, mode="append")
+        self._schemas[part.path] = rows.schema
+        return part
+
+    def _retire(self, table: str) -> None:
+        """Remove old versions that this object wrote. The previous one stays for its readers."""
+        parts = self._parts(table)
+        snapshots = [index for index, part in enumerate(parts) if part.batch is None]
+        for part in parts[: snapshots[-2]] if len(snapshots) > 1 else ():
+            if part.path in self._made:
+                self._made.pop(part.path).remove()
+                self._schemas.pop(part.path, None)
+
     def _publish(self, table: str, snapshot: Folder) -> None:
         if self._catalog_prefix is not None:
             name, location = self._catalog_prefix + table, snapshot.uri().replace("`", "``")

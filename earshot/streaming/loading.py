@@ -13,7 +13,7 @@ from earshot.streaming.batches import EVERY_MINUTE, Refresh, start
 def start_loading(
     staged_files: DataFrame, warehouse: Warehouse, refresh: Refresh = EVERY_MINUTE
 ) -> StreamingQuery:
-    """Judge each staged file once, note it in the load history and append it if it is clean."""
+    """Validate each staged file once, note it in the load history and append it if it is clean."""
 
     def load(files: DataFrame, batch: str) -> None:
         records = staged_records(files)

@@ -57,8 +57,8 @@ def start_customer_trend(
 
     def store(rows: DataFrame, batch: str) -> None:
         if warehouse.has_batch(CUSTOMER_TREND, batch):
-            # The rows of a replayed batch are stored, but Spark saves its state only on reading them.
-            rows.write.format("noop").mode("overwrite").save()
+            # A replayed batch is stored already, but Spark saves its state only when it is read.
+            rows.write.format("noop").mode("append").save()
         else:
             warehouse.upsert(CUSTOMER_TREND, batch, rows, "customer_id")
 

@@ -39,7 +39,7 @@ def test_every_frequent_phrase_is_found_and_no_rare_one(spark, medium_data):
 
 
 def test_a_phrase_at_the_threshold_survives_an_overflowing_sketch(spark):
-    word = "CASE WHEN id % 1000 = 0 THEN 'often' WHEN id % 2500 = 1 THEN 'seldom' ELSE string(id) END"
+    word = "if(id % 1000 = 0, 'often', if(id % 2500 = 1, 'seldom', string(id)))"
     rows = spark.range(400_000, numPartitions=4).selectExpr(f"array({word}) AS caller_words")
     ((phrase, estimate),) = frequent_phrases(rows, length=1).collect()
     assert phrase == "often" and 400 <= estimate <= 500

@@ -24,7 +24,10 @@ CUSTOMERS = [
     (4, "Cy Novak", "Southeast", "platinum"),
     (5, "Di Amari", "Southwest", "bronze"),
 ]
-LABELLED = "call_id bigint, customer_id bigint, call_date date, overall_sentiment string, call_category string"
+LABELLED = """
+    call_id bigint, customer_id bigint, call_date date,
+    overall_sentiment string, call_category string
+"""
 CALLS = [
     (101, 1, day("2024-01-05"), "negative", "Billing or Refund"),
     (102, 1, day("2024-02-10"), "positive", "Order Status"),
@@ -84,7 +87,8 @@ def test_every_caller_and_no_one_else_has_a_trend(insights):
 
 
 def test_spending_is_null_without_purchases_and_skips_null_amounts(insights):
-    spending = insights.select("customer_id", "total_transactions", "total_spend", "avg_spend_per_txn")
+    columns = ("total_transactions", "total_spend", "avg_spend_per_txn")
+    spending = insights.select("customer_id", *columns)
     assert bag(spending) == bag(
         [
             (1, 2, D("2.01"), D("1.01")),
@@ -108,7 +112,8 @@ def test_a_customer_listed_twice_has_their_calls_twice(spark):
 
 
 def test_each_metric_is_taken_at_its_own_grain(view):
-    assert bag(view.query(ALL_METRICS)) == bag([(12, D("-0.09"), 5, 4, 5, D("27.33"), D("1.67"), 4)])
+    expected = (12, D("-0.09"), 5, 4, 5, D("27.33"), D("1.67"), 4)
+    assert bag(view.query(ALL_METRICS)) == bag([expected])
 
 
 def test_a_shared_name_merges_people_but_an_id_does_not(view, enriched):

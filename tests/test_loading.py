@@ -4,10 +4,11 @@ import csv
 import gzip
 import io
 import random
+from pathlib import Path
 
 import pytest
-from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from earshot import schemas
 from earshot.plans import builds, loads
@@ -64,7 +65,8 @@ def test_running_the_setup_again_adds_no_rows(spark, small_data, tmp_path):
     builds.full_setup_run(spark, small_data, str(tmp_path))
     loads.load_customers(spark, small_data, str(tmp_path))
     warehouse = Warehouse(spark, tmp_path)
-    assert_matches_sql(warehouse.read(LOAD_HISTORY).drop("staged_records"), small_data, "load_history")
+    history = warehouse.read(LOAD_HISTORY).drop("staged_records")
+    assert_matches_sql(history, small_data, "load_history")
     again = builds.full_setup_run(spark, small_data, str(tmp_path))
     assert_matches_sql(again, small_data, "insights_of_loaded_files")
     assert_matches_sql(warehouse.read("raw.purchases"), small_data, "loaded_purchases")
@@ -79,9 +81,10 @@ def test_an_export_survives_both_readers(spark, tmp_path):
 
 def test_an_export_has_the_chosen_public_columns_and_replaces_the_last(spark, tmp_path):
     rows = frame(spark, [(1, "x\r\ny\rz", 2)], "a int, b string, _hidden int").coalesce(1)
-    write_csv(rows, str(tmp_path))
-    write_csv(rows, str(tmp_path), ["b", "_hidden", "a"])
-    assert [file.read_bytes() for file in tmp_path.glob("*.csv")] == [b'B,A\n"x\ny\nz",1\n']
+    Warehouse(spark, tmp_path).export_csv("things", rows)
+    Warehouse(spark, tmp_path).export_csv("things", rows, ["b", "_hidden", "a"])
+    files = Path(Warehouse(spark, tmp_path).export_path("things")).glob("*.csv")
+    assert [file.read_bytes() for file in files] == [b'B,A\n"x\ny\nz",1\n']
 
 
 def test_a_lone_null_field_is_still_a_record(spark, tmp_path):

@@ -9,12 +9,23 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from earshot.operators.changes import apply_changes
+from earshot.operators.enrichment import refresh_enriched
 from earshot.plans import builds, metrics, refreshes, streams
 from earshot.plans.tables import Tables
 from earshot.sources.warehouse import ENRICHED_CALLS, Warehouse
 from earshot.streaming.batches import Refresh
 from earshot.streaming.derived_tables import start_enriching
-from tests.support import add_files, assert_matches_sql, bag, day, minute, read_tables
+from tests.support import (
+    add_files,
+    assert_matches_sql,
+    bag,
+    day,
+    minute,
+    physical_plan,
+    read_tables,
+    setting,
+)
 
 GOOD, BAD = "Customer: a great refund", "Customer: a terrible courier"
 
@@ -36,7 +47,8 @@ def deliver(small_data, folder):
 
     def add(half: int, *names: str) -> str:
         tables = read_tables(small_data, *names)
-        return add_files(folder, **{n: t.take(list(range(half, len(t), 2))) for n, t in tables.items()})
+        halves = {name: t.take(list(range(half, len(t), 2))) for name, t in tables.items()}
+        return add_files(folder, **halves)
 
     return add
 
@@ -71,7 +83,7 @@ def profile(customer_id, tier):
         (streams.stream_customer_trend, "customer_trend"),
     ],
 )
-def test_a_call_stream_resumes_after_a_stop(spark, deliver, target, stop_after_write, job, statement):
+def test_a_stopped_call_stream_resumes(spark, deliver, target, stop_after_write, job, statement):
     data = deliver(0, "call_transcripts", "customers")
     stop_after_write(1)
     with pytest.raises(StreamingQueryException, match="stopped"):
@@ -89,11 +101,20 @@ def test_each_file_is_loaded_once(spark, deliver, target, stop_after_write):
         streams.stream_load_files(spark, data, target)
     deliver(1, "staged_files")
     assert_matches_sql(streams.stream_load_files(spark, data, target), data, "load_history")
-    for table, statement in {"customers": "loaded_customers", "purchases": "loaded_purchases"}.items():
-        assert_matches_sql(Warehouse(spark, target).read(f"raw.{table}"), data, statement)
+    for table in ("customers", "purchases"):
+        assert_matches_sql(Warehouse(spark, target).read(f"raw.{table}"), data, f"loaded_{table}")
+
+
+def test_files_that_land_in_a_folder_are_loaded(spark, folder, target):
+    for name, content in {"customers_1.csv": "h\n1,,,,,,\n", "customers_2.csv": "h\n2\n"}.items():
+        (folder / name).write_text(content)
+        history = streams.stream_load_files(spark, str(folder), target)
+    assert bag(history.select("file_name", "status", "loaded_rows")) == bag(
+        [("customers_1.csv", "loaded", 1), ("customers_2.csv", "rejected", 0)]
+    )
 
 
-def test_both_tables_follow_late_profiles_and_lone_purchases(spark, deliver, target, stop_after_write):
+def test_late_profiles_and_lone_purchases_take_effect(spark, deliver, target, stop_after_write):
     data = deliver(0, "call_transcripts", "customers", "purchases")
     streams.stream_keep_tables_fresh(spark, data, target)
     deliver(1, "call_transcripts", "customers")
@@ -156,6 +177,18 @@ def test_only_new_text_is_labelled(spark, folder, target, job):
     )
 
 
+def test_a_large_table_with_few_changes_carries_the_rest_over(spark, small_data):
+    tables = Tables(spark, small_data)
+    feeds = tables["call_changes"], tables["customer_changes"]
+    calls = apply_changes(tables.calls, feeds[0], "call_id")
+    customers = apply_changes(tables.customers, feeds[1], "customer_id")
+    previous = builds.enriched_calls(spark, tables)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "20000"):
+        refreshed = refresh_enriched(previous, calls, customers, *feeds, tables.rules)
+    assert "false AS text_is_new" in physical_plan(refreshed)
+    assert_matches_sql(refreshed, small_data, "refreshed_calls")
+
+
 def test_a_stopped_refresh_can_be_run_again(spark, small_data, target, stop_after_write):
     stop_after_write(4)
     with pytest.raises(RuntimeError, match="stopped"):

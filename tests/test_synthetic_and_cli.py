@@ -25,7 +25,8 @@ CUSTOMERS = 4_000
 
 @pytest.fixture(scope="module")
 def invented(spark):
-    customers, catalog = synthetic.invent_customers(spark, CUSTOMERS), synthetic.invent_catalog(spark)
+    customers = synthetic.invent_customers(spark, CUSTOMERS)
+    catalog = synthetic.invent_catalog(spark)
     purchases = synthetic.invent_purchases(customers, catalog)
     return customers, purchases, synthetic.invent_calls(customers, catalog)
 

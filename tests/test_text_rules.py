@@ -147,7 +147,8 @@ def test_empty_vocabularies_match_nothing(spark):
 
 
 def test_quotes_in_a_vocabulary_are_plain_text(spark):
-    lexicon = frame(spark, [(w, "positive", 1) for w in ("o'k", "a') OR (true", "\\", "${x}")], "lexicon")
+    words = ("o'k", "a') OR (true", "\\", "${x}")
+    lexicon = frame(spark, [(word, "positive", 1) for word in words], "lexicon")
     found = labels_of(spark, ["o'k a true x"], [SentimentRule(lexicon)], "positive_cues")
     assert found == {"o'k a true x": (1,)}
 

@@ -98,6 +98,6 @@ def test_a_cluster_never_gets_machine_local_scratch():
 def test_sources_are_checked_against_their_declared_columns(spark, tmp_path):
     tables = Tables(spark, add_files(tmp_path, customers=()))
     tables.require("customers", "lexicon")
-    spark.range(1).selectExpr("'1' AS call_id").write.parquet(f"{tmp_path}/call_transcripts.parquet")
+    spark.sql("SELECT '1' AS call_id").write.parquet(f"{tmp_path}/call_transcripts.parquet")
     with pytest.raises(SourceError, match="purchases is missing.*call_id should be bigint"):
         tables.require("purchases", "call_transcripts")
