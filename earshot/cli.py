@@ -15,7 +15,7 @@ from earshot import plans
 from earshot.plans.reports import answer_free_text_question
 from earshot.plans.samples import write_sample_feeds
 from earshot.plans.tables import Tables
-from earshot.semantic.model import VocabularyError
+from earshot.semantic.model import DIMENSIONS, METRICS, TABLES, VocabularyError
 from earshot.session import build_session
 from earshot.sources.dataset import SourceError
 from earshot.sources.synthetic import invent_catalog, invent_customers
@@ -44,6 +44,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, job in jobs().items():
             print(f"{name:34} {job.__doc__.splitlines()[0]}")
         return
+    if options.command == "vocabulary":
+        for term in (*TABLES, *METRICS, *DIMENSIONS):
+            synonyms = f" (also: {', '.join(term.synonyms)})" if term.synonyms else ""
+            print(f"{term.name:22} {term.description}{synonyms}")
+        return
 
     logging.basicConfig(format="%(levelname)s %(message)s")
     try:
@@ -115,6 +120,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="earshot", description="Support-call analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("jobs", help="list the jobs")
+    commands.add_parser("vocabulary", help="list the tables, metrics and dimensions")
 
     run = commands.add_parser("run", parents=[source, common], help="run a job")
     run.add_argument("job", choices=jobs(), metavar="JOB")

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.sources.sizes import fits_broadcast
+from earshot.cluster.sizes import fits_broadcast
 
 # Keys are counted in this many hash slots per shuffle partition, however many keys there are.
 _SLOTS_PER_PARTITION = 256
@@ -50,6 +50,16 @@ def lookup_join(
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def without_keys(aggregated: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of an aggregation that match no row of `keys`, on all the columns of `keys`.
+
+    Spark would move an anti join below the aggregation, where a hot key still has all its rows.
+    """
+    marked = keys.distinct().withColumn("_listed", F.lit(True))
+    unmatched = aggregated.join(marked, keys.columns, "left").where("_listed IS NULL")
+    return unmatched.select(*aggregated.columns)
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name. A column that a table lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from earshot.sources.storage import materialize
+from earshot.cluster.storage import materialize
 
 # Sorted rows are handled in blocks of 2 ** BLOCK_BITS neighbours.
 BLOCK_BITS = 16

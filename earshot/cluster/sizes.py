@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from earshot.sources.storage import materialize
+from earshot.cluster.storage import materialize
 
 # Compressed text below this size is read faster than another task is started.
 _MIN_BYTES_PER_TASK = 128 * 1024
@@ -23,6 +23,13 @@ def with_known_size(rows: DataFrame) -> DataFrame:
     return rows if fits_broadcast(rows) else materialize(rows)
 
 
+def bytes_per_task(rows: DataFrame) -> int:
+    """How much of the input Spark gives to one task when it splits the files of these rows."""
+    settings = _sql_settings(rows)
+    fair_share = estimated_bytes(rows) // rows.sparkSession.sparkContext.defaultParallelism
+    return min(settings.filesMaxPartitionBytes(), max(settings.filesOpenCostInBytes(), fair_share))
+
+
 def spread(rows: DataFrame, size: int | None = None) -> DataFrame:
     """Share a small input among the cores ahead of heavy work on each row.
 

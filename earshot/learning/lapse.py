@@ -9,9 +9,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from earshot.cluster.storage import materialize
 from earshot.functions.periods import day_literal
 from earshot.functions.scores import is_complaint, sentiment_score
-from earshot.sources.storage import materialize
 
 # A customer has lapsed if they buy nothing in this many days.
 HORIZON_DAYS = 180

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.sources.storage import materialize
+from earshot.cluster.storage import materialize
 
 # Counts and money are heavy-tailed, so they enter as logarithms.
 FEATURES = {

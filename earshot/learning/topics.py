@@ -10,11 +10,11 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from earshot.operators.joins import lookup_join
-from earshot.operators.ordering import top_ranked
+from earshot.cluster.joins import lookup_join
+from earshot.cluster.ordering import top_ranked
+from earshot.cluster.storage import materialize
 from earshot.operators.phrases import PhraseList
 from earshot.operators.terms import CONTENT_WORDS, each_content_word
-from earshot.sources.storage import materialize
 
 HASHED_FEATURES = 1 << 14
 SEED_WORDS = 1_000

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.operators.joins import lookup_join
+from earshot.cluster.joins import lookup_join
+from earshot.cluster.sizes import fits_broadcast
 from earshot.operators.labels import Labeller, label_calls
 from earshot.schemas import CALL_COLUMNS, ENRICHED_COLUMNS, LABEL_COLUMNS, PROFILE_COLUMNS
-from earshot.sources.sizes import fits_broadcast
 
 
 def attach_profile(

@@ -6,9 +6,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earshot.cluster.joins import lookup_join
 from earshot.functions import text
 from earshot.functions.scores import is_complaint
-from earshot.operators.joins import lookup_join
 from earshot.operators.labels import CALLER_WORDS
 
 # 2 ** 14 HyperLogLog registers give a standard error of 0.8%.

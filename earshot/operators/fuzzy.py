@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earshot.cluster.evaluation import compute_once
 from earshot.functions import text
 from earshot.operators.labels import CALLER_WORDS
-from earshot.operators.phrases import PhraseList, compute_once
+from earshot.operators.phrases import PhraseList
 
 
 class FuzzyProductRule:

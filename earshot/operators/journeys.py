@@ -9,10 +9,10 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from earshot.cluster.joins import lookup_join, union_all
+from earshot.cluster.ordering import with_next
 from earshot.functions.periods import day_literal
 from earshot.operators.insights import CALL_ORDER
-from earshot.operators.joins import lookup_join, union_all
-from earshot.operators.ordering import with_next
 from earshot.schemas import TOTAL
 
 

@@ -9,9 +9,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earshot.cluster.evaluation import compute_once
 from earshot.functions import text
 from earshot.functions.scores import rounded_ratio
-from earshot.operators.phrases import PhraseList, compute_once
+from earshot.operators.phrases import PhraseList
 
 CALLER_WORDS = "caller_words"
 CALLER_SPOKE = f"coalesce(exists({CALLER_WORDS}, word -> word <> '{text.LINE_END}'), false)"

@@ -6,16 +6,22 @@ declared columns of their feed, and a file with any bad record loads nothing.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructType
+from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType
 
+from earshot.cluster.joins import lookup_join
+from earshot.cluster.sizes import with_known_size
+from earshot.cluster.storage import materialize
 from earshot.functions.csv_text import has_form, parse_value, split_fields, unquote
-from earshot.operators.joins import lookup_join
 from earshot.schemas import FEEDS
-from earshot.sources.sizes import with_known_size
-from earshot.sources.storage import materialize
 
 # A type is inferred for a column when at least this many tenths of its values fit it.
 INFERENCE_TENTHS = 9
+_TYPES = {
+    "bigint": LongType(),
+    "decimal": DecimalType(38, 9),
+    "date": DateType(),
+    "string": StringType(),
+}
 
 
 def bad_records(records: DataFrame) -> DataFrame:
@@ -113,6 +119,12 @@ def infer_columns(records: DataFrame) -> DataFrame:
     )
 
 
+def inferred_schema(columns: DataFrame, feed: str) -> StructType:
+    """One feed's rows of `infer_columns` as a schema with which to read its files."""
+    described = columns.where(F.col("feed") == feed).orderBy("column_no").collect()
+    return StructType([StructField(c.column_name, _TYPES[c.inferred_type]) for c in described])
+
+
 def _with_fields(records: DataFrame) -> DataFrame:
     return records.withColumn("fields", F.transform(split_fields(F.col("record")), unquote))
 

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from earshot.operators.joins import lookup_join
-from earshot.sources.storage import materialize
+from earshot.cluster.joins import lookup_join
+from earshot.cluster.storage import materialize
 
 # A vocabulary within both bounds is built into the plan; a larger one is joined.
 INLINE_ENTRIES = 20_000
@@ -24,16 +24,6 @@ INLINE_CHARACTERS = 4_000_000
 _ENTRIES_PER_BUCKET = 8
 
 
-def compute_once(rows: DataFrame, **expressions: str) -> DataFrame:
-    """Add costly SQL expressions as columns that Spark evaluates once per row.
-
-    The optimizer copies a projected expression into every later filter that mentions it, once
-    for each mention. It cannot look through a generator, so the values come out of one.
-    """
-    fields = ", ".join(f"{expression} AS {name}" for name, expression in expressions.items())
-    return rows.selectExpr("*", f"inline(array(struct({fields})))")
-
-
 class PhraseList:
     """A table with a `phrase` column of lower-case words joined by spaces, and any other columns.
 

@@ -5,10 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from earshot.cluster.joins import lookup_join, union_all, without_keys
+from earshot.cluster.sizes import with_known_size
 from earshot.functions.scores import rounded_ratio
-from earshot.operators.joins import lookup_join, union_all
 from earshot.schemas import LOYALTY_TIERS, TOTAL
-from earshot.sources.sizes import with_known_size
 
 
 def stack(tables: Mapping[str, DataFrame], name_column: str) -> DataFrame:
@@ -52,7 +52,7 @@ def unaccepted_values(rows: DataFrame, column: str, accepted: DataFrame | Sequen
         .agg(F.count("*").alias("occurrences"))
     )
     if isinstance(accepted, DataFrame):
-        return counted.join(accepted.toDF("bad_value"), "bad_value", "left_anti")
+        return without_keys(counted, accepted.toDF("bad_value"))
     return counted.where(~F.col("bad_value").isin(list(accepted)))
 
 
@@ -97,9 +97,7 @@ def orphans(children: DataFrame, parents: DataFrame, key: str, day: str) -> Data
             F.max(day).alias("last_date"),
         )
     )
-    # Spark would move an anti join below the aggregation, where a hot key still has all its rows.
-    known = parents.select(key, F.lit(True).alias("_known")).distinct()
-    return per_key.join(known, key, "left").where(F.col("_known").isNull()).drop("_known")
+    return without_keys(per_key, parents.select(key))
 
 
 def low_activity(

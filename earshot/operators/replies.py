@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.operators.joins import lookup_join
-from earshot.operators.phrases import compute_once
+from earshot.cluster.evaluation import compute_once
+from earshot.cluster.joins import lookup_join
 
 # For each task: where its reply holds the label, and the call column that the label fills.
 LABEL_PATHS = {"sentiment": "categories[0].sentiment", "classify": "labels[0]"}

@@ -5,15 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earshot.cluster.evaluation import compute_once
+from earshot.cluster.joins import lookup_join
+from earshot.cluster.ordering import top_ranked
+from earshot.cluster.storage import materialize
 from earshot.functions import text
 from earshot.functions.scores import is_sentiment
-from earshot.operators.joins import lookup_join
 from earshot.operators.labels import CALLER_WORDS
-from earshot.operators.ordering import top_ranked
-from earshot.operators.phrases import compute_once
 from earshot.operators.terms import CONTENT_WORDS, ContentWords, each_content_word
 from earshot.schemas import SENTIMENTS
-from earshot.sources.storage import materialize
 
 # A sentence with fewer distinct content words says too little to stand for a group.
 MIN_SENTENCE_WORDS = 3

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from earshot.cluster.joins import union_all, without_keys
+from earshot.cluster.ordering import top_ranked
+from earshot.cluster.storage import materialize
 from earshot.functions import text
 from earshot.functions.scores import is_complaint
-from earshot.operators.joins import union_all
 from earshot.operators.labels import CALLER_WORDS, CategoryRule, with_caller_words
-from earshot.operators.ordering import top_ranked
 from earshot.operators.phrases import PhraseList
-from earshot.sources.storage import materialize
 
 CONTENT_WORDS = "content_words"
 MIN_CONTENT_LENGTH = 3
@@ -111,9 +111,9 @@ def grow_cues(
             .agg(F.count("*").alias("category_calls"))
             .withColumn("classified_calls", F.sum(own).over(Window.partitionBy("cue")))
             .where((own >= min_calls) & (100 * own >= min_percent * overall))
-            .join(cues.select(F.col("phrase").alias("cue")), "cue", "left_anti")
         )
-        best = top_ranked(qualified, [own.desc(), "cue"], per_category, within=["call_category"])
+        unknown = without_keys(qualified, cues.selectExpr("phrase AS cue"))
+        best = top_ranked(unknown, [own.desc(), "cue"], per_category, within=["call_category"])
         gained = best.select("cue", "call_category", F.lit(number).alias("round_no"), own, overall)
         gains.append(materialize(gained))
         new_cues = gains[-1].selectExpr("cue AS phrase", "call_category AS label")

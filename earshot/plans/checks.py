@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.cluster.storage import materialize
 from earshot.operators import quality
 from earshot.operators.enrichment import attach_profile
 from earshot.operators.replies import TASK_COLUMNS, distinct_replies
 from earshot.plans.tables import Data, Tables
 from earshot.schemas import FEED_KEYS, LOYALTY_TIERS, REGIONS, SENTIMENTS
-from earshot.sources.storage import materialize
 from earshot.sources.warehouse import Target, Warehouse
 
 

@@ -6,12 +6,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.cluster.ordering import latest_per_key
 from earshot.functions.periods import RECENT_DAYS, in_month, is_recent
 from earshot.functions.scores import is_complaint
 from earshot.operators.enrichment import attach_profile
 from earshot.operators.insights import CALL_ORDER, call_rollup, spend_rollup
 from earshot.operators.labels import label_calls
-from earshot.operators.ordering import latest_per_key
 from earshot.plans.tables import Data, Tables
 from earshot.schemas import CALL_COLUMNS, LABEL_COLUMNS
 from earshot.semantic.reports import latest_day

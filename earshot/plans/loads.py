@@ -10,13 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot import schemas
+from earshot.cluster.storage import materialize
 from earshot.operators.loading import accepted_rows, bad_records, file_verdicts, infer_columns
 from earshot.operators.quality import row_counts
 from earshot.plans.tables import Data, Tables
 from earshot.sources.csv_files import read_csv
 from earshot.sources.deliveries import folder_records, staged_records
-from earshot.sources.sizes import spread
-from earshot.sources.storage import materialize
 from earshot.sources.warehouse import LOAD_HISTORY, Target, Warehouse
 
 log = logging.getLogger(__name__)
@@ -102,7 +101,6 @@ def _load_one(spark: SparkSession, data: Data, target: Target, feed: str) -> Dat
 def _records(tables: Tables, feeds: Sequence[str]) -> DataFrame:
     dataset = tables.dataset
     if dataset.has("staged_files"):
-        files = dataset.table("staged_files").where(F.col("feed").isin(*feeds))
-        return staged_records(spread(files))
+        return staged_records(dataset.table("staged_files").where(F.col("feed").isin(*feeds)))
     # Putting lines together takes a shuffle, which the passes over the records should not repeat.
     return materialize(folder_records(dataset.spark, dataset.folder.path, feeds))

@@ -9,8 +9,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.cluster.ordering import preview
 from earshot.functions.periods import RECENT_DAYS, in_month, is_recent
-from earshot.operators.ordering import preview
 from earshot.plans.tables import Data, Tables
 from earshot.schemas import CALL_COLUMNS
 from earshot.semantic import questions, reports

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot import schemas
+from earshot.cluster.storage import Folder
 from earshot.operators.quality import row_counts
 from earshot.plans.tables import Data, Tables
 from earshot.sources.csv_files import read_csv, write_csv
-from earshot.sources.storage import Folder
 from earshot.sources.synthetic import invent_calls, invent_customers, invent_purchases
 
 

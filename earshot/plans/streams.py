@@ -7,6 +7,7 @@ minute, until it is stopped.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from earshot.cluster.sizes import estimated_bytes, spread
 from earshot.plans.tables import Data, Tables
 from earshot.sources.deliveries import landing_files
 from earshot.sources.warehouse import (
@@ -26,7 +27,7 @@ def stream_load_files(
     """Load each CSV file once as it is staged or lands in the folder; return the load history."""
     tables, warehouse = Tables.of(spark, data), Warehouse.at(spark, target)
     if tables.dataset.has("staged_files"):
-        files = tables.text_stream("staged_files", refresh.files_per_batch)
+        files = tables.dataset.stream("staged_files", refresh.files_per_batch)
     else:
         files = landing_files(spark, tables.dataset.folder.path, refresh.files_per_batch)
     loading.start_loading(files, warehouse, refresh).awaitTermination()
@@ -100,4 +101,6 @@ def stream_customer_trend(
 
 
 def _calls(tables: Tables, refresh: Refresh) -> DataFrame:
-    return tables.text_stream("call_transcripts", refresh.files_per_batch)
+    """The calls as a stream, shared among the cores while the table is small."""
+    size = estimated_bytes(tables.dataset.table("call_transcripts"))
+    return spread(tables.dataset.stream("call_transcripts", refresh.files_per_batch), size)

@@ -5,6 +5,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.cluster.sizes import spread
+from earshot.cluster.storage import materialize
 from earshot.operators.enrichment import enrich
 from earshot.operators.insights import customer_insights
 from earshot.operators.labels import (
@@ -21,8 +23,6 @@ from earshot.semantic.model import CALLS, CUSTOMERS
 from earshot.semantic.requests import Request
 from earshot.semantic.view import SemanticView
 from earshot.sources.dataset import Dataset, check_sources
-from earshot.sources.sizes import estimated_bytes, spread
-from earshot.sources.storage import materialize
 from earshot.sources.warehouse import CUSTOMER_INSIGHTS, ENRICHED_CALLS, Warehouse
 
 MAX_CATEGORY_NAMES = 1_000
@@ -165,11 +165,6 @@ class Tables:
         """The semantic view. Where nothing is stored, each request derives just what it reads."""
         return SemanticView(self._derive_for)
 
-    def text_stream(self, name: str, files_per_batch: int | None) -> DataFrame:
-        """A table of text as a stream, shared among the cores while the table is small."""
-        size = estimated_bytes(self.dataset.table(name))
-        return spread(self.dataset.stream(name, files_per_batch), size)
-
     def _derive_for(self, request: Request) -> dict[str, DataFrame]:
         topics = ("latest_call_category", "last_negative_category")
         category = request.touches("call_category", *topics)

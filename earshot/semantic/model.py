@@ -25,6 +25,7 @@ class Term:
 
     name: str
     table: str
+    description: str
     synonyms: tuple[str, ...] = ()
 
     @property
@@ -73,33 +74,68 @@ def _one_if(condition: Column) -> Column:
     return F.when(condition, 1)
 
 
-# The names and synonyms that requests may use. `customers` is the insights table: callers only.
-# Names are shared, so group by `customer_id` to tell people apart. `product_name` can be used
-# where the calls have been labelled with their product.
+# The names and synonyms that requests may use.
 TABLES = (
-    Term(CALLS, CALLS, ("calls", "call transcripts", "support calls", "interactions")),
-    Term(CUSTOMERS, CUSTOMERS, ("customer insights", "customer summary")),
+    Term(
+        CALLS,
+        CALLS,
+        "Every call with its labels and its customer's profile",
+        ("calls", "call transcripts", "support calls", "interactions"),
+    ),
+    Term(
+        CUSTOMERS,
+        CUSTOMERS,
+        "One row of insights for each customer who has called",
+        ("customer insights", "customer summary"),
+    ),
 )
 DIMENSIONS = (
-    Dimension("call_category", CALLS, ("category", "topic", "issue type", "complaint type")),
-    Dimension("overall_sentiment", CALLS, ("sentiment", "mood", "tone")),
-    Dimension("call_date", CALLS),
-    Dimension("customer_name", CALLS, ("customer", "caller", "client")),
-    Dimension("region", CALLS, ("area", "geography")),
-    Dimension("loyalty_tier", CALLS, ("tier", "membership level")),
-    Dimension("transcript", CALLS),
-    Dimension("customer_id", CALLS),
-    Dimension("product_name", CALLS, ("product",)),
-    Dimension("customer_name_insight", CUSTOMERS, ("customer", "client name"), "customer_name"),
-    Dimension("sentiment_trend", CUSTOMERS, ("trend", "direction")),
-    Dimension("latest_call_category", CUSTOMERS),
-    Dimension("latest_call_sentiment", CUSTOMERS),
-    Dimension("last_negative_category", CUSTOMERS, ("last complaint topic",)),
+    Dimension(
+        "call_category",
+        CALLS,
+        "What the call was about",
+        ("category", "topic", "issue type", "complaint type"),
+    ),
+    Dimension("overall_sentiment", CALLS, "How the caller felt", ("sentiment", "mood", "tone")),
+    Dimension("call_date", CALLS, "The day on which the call came in"),
+    Dimension(
+        "customer_name",
+        CALLS,
+        "Who called; people who share a name are merged",
+        ("customer", "caller", "client"),
+    ),
+    Dimension("region", CALLS, "Where the caller lives", ("area", "geography")),
+    Dimension("loyalty_tier", CALLS, "From bronze up to platinum", ("tier", "membership level")),
+    Dimension("transcript", CALLS, "Everything that was said"),
+    Dimension("customer_id", CALLS, "Who called, one person at a time"),
+    Dimension("product_name", CALLS, "The catalog product that the caller named", ("product",)),
+    Dimension(
+        "customer_name_insight",
+        CUSTOMERS,
+        "The name on the insights row",
+        ("customer", "client name"),
+        source="customer_name",
+    ),
+    Dimension(
+        "sentiment_trend",
+        CUSTOMERS,
+        "Latest call against own average",
+        ("trend", "direction"),
+    ),
+    Dimension("latest_call_category", CUSTOMERS, "What the customer last rang about"),
+    Dimension("latest_call_sentiment", CUSTOMERS, "How the customer felt when they last rang"),
+    Dimension(
+        "last_negative_category",
+        CUSTOMERS,
+        "What the customer last complained about",
+        ("last complaint topic",),
+    ),
 )
 METRICS = (
     Metric(
         "total_calls",
         CALLS,
+        "Calls that have an id",
         ("call count", "number of calls", "interactions"),
         kind="count",
         value=lambda: _one_if(F.col("call_id").isNotNull()),
@@ -107,6 +143,7 @@ METRICS = (
     Metric(
         "avg_sentiment",
         CALLS,
+        "Mean score from -1 to 1, each call weighing the same",
         ("average sentiment", "mean sentiment"),
         kind="mean",
         value=sentiment_score,
@@ -115,6 +152,7 @@ METRICS = (
     Metric(
         "negative_call_count",
         CALLS,
+        "Calls labelled negative",
         ("complaints", "negative interactions"),
         kind="count",
         value=lambda: _one_if(is_sentiment("negative")),
@@ -122,6 +160,7 @@ METRICS = (
     Metric(
         "positive_call_count",
         CALLS,
+        "Calls labelled positive",
         ("positive interactions",),
         kind="count",
         value=lambda: _one_if(is_sentiment("positive")),
@@ -129,19 +168,31 @@ METRICS = (
     Metric(
         "total_customers",
         CUSTOMERS,
+        "Customers who have called",
         kind="count",
         value=lambda: _one_if(F.col("customer_id").isNotNull()),
     ),
     Metric(
         "avg_total_spend",
         CUSTOMERS,
+        "Mean lifetime spend of the callers who have bought",
         ("average spend", "mean spend"),
         kind="mean",
         value=lambda: F.col("total_spend"),
     ),
-    Metric("avg_transactions", CUSTOMERS, kind="mean", value=lambda: F.col("total_transactions")),
     Metric(
-        "total_negative_calls", CUSTOMERS, kind="sum", value=lambda: F.col("negative_call_count")
+        "avg_transactions",
+        CUSTOMERS,
+        "Mean purchases of the callers who have bought",
+        kind="mean",
+        value=lambda: F.col("total_transactions"),
+    ),
+    Metric(
+        "total_negative_calls",
+        CUSTOMERS,
+        "All complaints ever made by these customers",
+        kind="sum",
+        value=lambda: F.col("negative_call_count"),
     ),
 )
 

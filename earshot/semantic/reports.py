@@ -9,14 +9,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earshot.cluster.ordering import rank_few, rank_within, top_ranked
+from earshot.cluster.storage import materialize
 from earshot.functions.periods import RECENT_DAYS, day_literal, in_month, is_recent
 from earshot.functions.scores import is_complaint, is_sentiment
 from earshot.operators.labels import label_calls
-from earshot.operators.ordering import rank_few, rank_within, top_ranked
 from earshot.operators.summaries import digests
 from earshot.operators.terms import ContentWords
 from earshot.semantic.model import CALL_METRICS, aggregates
-from earshot.sources.storage import materialize
 
 
 def latest_day(rows: DataFrame, column: str = "call_date") -> date | None:

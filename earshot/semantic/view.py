@@ -6,8 +6,8 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earshot.cluster.joins import lookup_join, union_all
 from earshot.functions.scores import sentiment_score
-from earshot.operators.joins import lookup_join, union_all
 from earshot.semantic.model import CALLS, CUSTOMERS, DIMENSIONS, VocabularyError
 from earshot.semantic.requests import Filters, Request
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from earshot.sources.storage import MARK_SUCCESS, Folder
+from earshot.cluster.storage import MARK_SUCCESS, Folder
 
 # One header record; quotes are doubled inside quoted fields; white space is part of a value.
 _FORMAT = {

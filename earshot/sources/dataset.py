@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from earshot import schemas
+from earshot.cluster.storage import Folder
 from earshot.sources.starter_vocabulary import starter_categories, starter_lexicon
-from earshot.sources.storage import Folder
 
 _STARTER_TABLES = {"lexicon": starter_lexicon, "call_categories": starter_categories}
 
@@ -29,9 +29,11 @@ class Dataset:
 
     def table(self, name: str) -> DataFrame:
         """A whole table. The starter vocabulary stands in for an absent lexicon or cue table."""
-        if name in _STARTER_TABLES and not self.has(name):
+        if self.has(name):
+            return self.spark.read.schema(schemas.TABLES[name]).parquet(self._location(name).path)
+        if name in _STARTER_TABLES:
             return _STARTER_TABLES[name](self.spark)
-        return self.spark.read.schema(schemas.TABLES[name]).parquet(self._location(name).path)
+        raise SourceError(f"There is no table {name} in {self.folder.path}.")
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream: the files that it has now, then each file that is added to it."""

@@ -9,10 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from earshot.cluster.joins import union_all
+from earshot.cluster.sizes import bytes_per_task, spread
+from earshot.cluster.storage import Folder
 from earshot.functions.csv_text import count_quotes, split_records
-from earshot.operators.joins import union_all
-from earshot.sources.dataset import file_stream
-from earshot.sources.storage import Folder
+from earshot.sources.dataset import SourceError, file_stream
 
 # The feed of a file, by how its path within the delivery folder begins.
 FEED_PREFIXES = {
@@ -26,11 +27,21 @@ _CSV_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.{csv,csv.gz,CSV}
 
 
 def staged_records(staged_files: DataFrame) -> DataFrame:
-    """The records of a table that holds one whole file per row."""
-    records = F.posexplode_outer(split_records(F.col("content"))).alias("record_no", "record")
-    return staged_files.select("file_name", "feed", records).withColumn(
-        "record_no", F.col("record_no").cast("bigint")
-    )
+    """The records of a table that holds one whole file per row.
+
+    The records of a file that is too large for one task are dealt out to many. No others move.
+    """
+
+    def records_of(files: DataFrame) -> DataFrame:
+        numbered = F.posexplode_outer(split_records(F.col("content"))).alias("place", "record")
+        records = files.select("file_name", "feed", numbered)
+        return records.selectExpr("file_name", "feed", "bigint(place) AS record_no", "record")
+
+    outsize = F.octet_length("content") > bytes_per_task(staged_files)
+    partitions = int(staged_files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    usual = records_of(spread(staged_files.where(~outsize)))
+    large = records_of(staged_files.where(outsize))
+    return usual.union(large.repartition(partitions, "file_name", "record_no"))
 
 
 def folder_records(spark: SparkSession, folder: str, feeds: Sequence[str]) -> DataFrame:
@@ -40,12 +51,15 @@ def folder_records(spark: SparkSession, folder: str, feeds: Sequence[str]) -> Da
     """
     feed = _feed_of(F.col("file_name"), feeds[0] if len(feeds) == 1 else None)
     source = spark.read.text(folder, lineSep="\n", **_CSV_FILES)
+    paths = [(path,) for path in source.inputFiles()]
+    if not paths:
+        raise SourceError(f"There are no CSV files in {folder}.")
     lines = source.select(
         _relative_name(spark, folder, F.col("_metadata.file_path")).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("line"),
     )
-    listing = spark.createDataFrame([(path,) for path in source.inputFiles()], "path string")
+    listing = spark.createDataFrame(paths, "path string")
     files = listing.select(_relative_name(spark, folder, F.col("path")).alias("file_name"))
     wanted = feed.isin(*feeds)
     records = union_all([files.where(wanted), _join_lines(lines.where(wanted))])

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot import schemas
+from earshot.cluster.joins import lookup_join
+from earshot.cluster.ordering import rank_within
 from earshot.functions.draws import Draws, by_value
-from earshot.operators.joins import lookup_join
-from earshot.operators.ordering import rank_within
 from earshot.sources import phrasebook
 
 TONES = ("positive", "neutral", "negative")

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from earshot.operators.joins import lookup_join, union_all
+from earshot.cluster.joins import lookup_join, union_all
+from earshot.cluster.storage import MARK_SUCCESS, Folder, OwnFolder, scratch_folder
 from earshot.sources.csv_files import write_csv
-from earshot.sources.storage import MARK_SUCCESS, Folder, OwnFolder, scratch_folder
 
 RAW_CALLS = "raw.call_transcripts"
 RAW_CUSTOMERS = "raw.customers"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from earshot.operators.joins import union_all
+from earshot.cluster.joins import union_all
 from earshot.sources.warehouse import Warehouse
 
 # Takes a micro-batch and a name for it that is the same when the batch is replayed.

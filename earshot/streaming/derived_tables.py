@@ -10,10 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from earshot.cluster.joins import lookup_join
 from earshot.operators.changes import not_superseded, upserted_rows
 from earshot.operators.enrichment import attach_profile, enrich, label_new_text
 from earshot.operators.insights import customer_insights
-from earshot.operators.joins import lookup_join
 from earshot.operators.labels import Labeller, label_calls
 from earshot.schemas import CALL_COLUMNS, ENRICHED_COLUMNS, LABEL_COLUMNS
 from earshot.sources.warehouse import (

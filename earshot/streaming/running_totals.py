@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from earshot.cluster.joins import lookup_join
+from earshot.cluster.sizes import with_known_size
 from earshot.operators.insights import customer_trend
-from earshot.operators.joins import lookup_join
 from earshot.operators.labels import Labeller, label_calls
 from earshot.semantic.model import CALL_METRICS, aggregates
-from earshot.sources.sizes import with_known_size
 from earshot.sources.warehouse import Warehouse
 from earshot.streaming.batches import EVERY_MINUTE, Refresh, start
 

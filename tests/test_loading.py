@@ -9,10 +9,14 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from earshot import schemas
+from earshot.operators.loading import file_verdicts, inferred_schema
 from earshot.plans import builds, loads
 from earshot.sources.csv_files import read_csv, write_csv
+from earshot.sources.dataset import SourceError
+from earshot.sources.deliveries import staged_records
 from earshot.sources.warehouse import LOAD_HISTORY, Warehouse
 from tests.support import assert_matches_sql, bag, day, frame, read_tables, run_sql, setting
 
@@ -61,6 +65,30 @@ def test_a_bad_record_rejects_its_own_file_only(spark, tmp_path):
     )
 
 
+def test_an_outsize_staged_file_is_dealt_out_to_several_tasks(spark):
+    content = "h\n" + "".join(f"{number},,,x\n" for number in range(400))
+    files = [(name, "call_transcripts", None, text) for name, text in [("a", content), ("b", "h")]]
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "500"):
+        records = staged_records(frame(spark, files, "staged_files"))
+    rows = records.where("file_name = 'a'").withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.record_no for row in rows) == list(range(401))
+    assert len({row.task for row in rows}) > 4
+    assert bag(file_verdicts(records).select("loaded_rows")) == bag([(400,), (0,)])
+
+
+def test_a_folder_without_csv_files_replaces_nothing(spark, tmp_path):
+    with pytest.raises(SourceError, match="no CSV files"):
+        loads.load_customers(spark, str(tmp_path))
+
+
+def test_files_of_an_unknown_layout_can_be_read_by_inference(spark, tmp_path):
+    (tmp_path / "customers.csv").write_text("ID,Paid,Day,Note\n1,2.5,2024-02-29,x\n2,3,,7\n")
+    schema = inferred_schema(loads.csv_infer_schema(spark, str(tmp_path)), "customers")
+    assert schema.simpleString() == "struct<id:bigint,paid:decimal(38,9),day:date,note:string>"
+    expected = [(1, 2.5, day("2024-02-29"), "x"), (2, 3, None, "7")]
+    assert bag(read_csv(spark, str(tmp_path), schema)) == bag(expected)
+
+
 def test_running_the_setup_again_adds_no_rows(spark, small_data, tmp_path):
     builds.full_setup_run(spark, small_data, str(tmp_path))
     loads.load_customers(spark, small_data, str(tmp_path))

@@ -4,12 +4,12 @@ import re
 
 import pytest
 
+from earshot.cluster.sizes import spread
 from earshot.functions.scores import is_complaint
 from earshot.operators.insights import customer_insights
 from earshot.operators.labels import label_calls
 from earshot.plans import analyses, builds, checks, metrics, reports, text
 from earshot.plans.tables import Tables
-from earshot.sources.sizes import spread
 from earshot.sources.warehouse import Warehouse
 from tests.support import physical_plan, setting
 

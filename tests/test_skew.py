@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from earshot.operators import ordering
-from earshot.operators.joins import lookup_join
+from earshot.cluster import ordering
+from earshot.cluster.joins import lookup_join
 from tests.support import bag, frame, setting
 
 

@@ -112,6 +112,8 @@ def test_sample_setup_and_question_from_the_command_line(spark, tmp_path, capsys
 def test_the_command_line_lists_jobs_and_refuses_unknown_settings(capsys):
     main(["jobs"])
     assert "at_risk_customers" in capsys.readouterr().out
+    main(["vocabulary"])
+    assert "membership level" in capsys.readouterr().out
     with pytest.raises(SystemExit):
         main(["run", "at_risk_customers", "--data", "unused", "--set", "k=2"])
     assert "not ['k']" in capsys.readouterr().err

@@ -6,9 +6,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
+from earshot.cluster.storage import materialize, scratch_folder
 from earshot.plans.tables import Tables
 from earshot.sources.dataset import SourceError
-from earshot.sources.storage import materialize, scratch_folder
 from earshot.sources.warehouse import Warehouse
 from tests.support import add_files, bag, frame
 
