@@ -51,6 +51,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
 
     logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("earshot").setLevel(logging.INFO)
     try:
         result = options.action(build_session(options.master), options)
     except (argparse.ArgumentError, SourceError, VocabularyError) as error:

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 # Closes every line in a word array, so that no phrase or negation reaches across lines.
 LINE_END = "\n"
 
+WORD_CHARACTER = r"[\p{L}\p{N}'’]"
+
 _PADDING = " \t\r"
 _AGENT_LINE_OR_CALLER_TAG = r"(?di:[ \t]*(?:agent:.*|customer:))"
 

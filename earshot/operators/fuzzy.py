@@ -12,8 +12,8 @@ from earshot.operators.phrases import PhraseList
 class FuzzyProductRule:
     """Adds the catalog's `product_name` and the `edits`, 0 or 1, by which the caller missed it.
 
-    A name is compared with runs of as many caller words. The earliest mention wins, then the one
-    with most words, then the closest, then the least name.
+    A name that spans some words is compared with runs of as many caller words. The earliest
+    mention wins, then the one with most words, then the closest, then the least name.
 
     Two filters that lose no match keep the comparisons few. One edit spoils only one word, so a
     run of several words has the name's first or second word intact. And one edit spoils only one
@@ -26,54 +26,59 @@ class FuzzyProductRule:
             .selectExpr("*", "size(words) AS span", "array_join(words, ' ') AS spelling")
             .where("span > 0")
         )
-        self._shortest, self._longest = names.agg(F.min("span"), F.max("span")).first()
-        anchors = names.where("span > 1").selectExpr(
-            "posexplode(slice(words, 1, 2)) AS (shift, phrase)", "span"
+        self._has_single_words = not names.where("span = 1").isEmpty()
+        self._anchors = PhraseList(
+            names.where("span > 1")
+            .selectExpr("span", "posexplode(slice(words, 1, 2)) AS (place, phrase)")
+            .groupBy("phrase")
+            .agg(
+                F.expr("collect_set(span) FILTER (WHERE place = 0) AS spans_as_first"),
+                F.expr("collect_set(span) FILTER (WHERE place = 1) AS spans_as_second"),
+            )
         )
-        self._anchors = PhraseList(anchors.distinct())
-        halves = names.selectExpr(
-            "*", "explode(sequence(length(spelling) - 1, length(spelling) + 1)) AS width"
-        ).selectExpr(
-            f"explode({_halves('spelling', 'width', 'span')}) AS phrase", "spelling", "product_name"
+        widths = "explode(sequence(length(spelling) - 1, length(spelling) + 1)) AS width"
+        keys = f"explode({_half_keys('spelling', 'width', 'span')}) AS phrase"
+        self._halves = PhraseList(
+            names.selectExpr("*", widths).selectExpr(keys, "spelling", "product_name")
         )
-        self._halves = PhraseList(halves)
 
     def __call__(self, rows: DataFrame) -> DataFrame:
-        rows = self._anchors.find(rows, CALLER_WORDS, "_runs")
-        rows = rows.withColumn("_runs", F.expr(self._runs_around("_runs")))
-        keys = _halves("run.spelling", "length(run.spelling)", "run.span")
+        keys = _half_keys("run.spelling", "length(run.spelling)", "run.span")
+        rows = self._with_runs(rows)
         rows = rows.withColumn("_keys", F.expr(f"flatten(transform(_runs, run -> {keys}))"))
-        rows = self._halves.find(rows, "_keys", "_near")
+        rows = self._halves.find(rows, "_keys", "_names")
 
-        run = "_runs[int(i div 2)]"
-        compared = f"""flatten(array_compact(transform(_near, (names, i) ->
-            transform(names, name -> struct(
-                {run}.position,
-                -{run}.span,
-                levenshtein({run}.spelling, name.spelling, 1) AS edits,
-                name.product_name AS product_name)))))"""
-        rows = compute_once(rows, _best=f"array_min(filter({compared}, pair -> pair.edits >= 0))")
-        return rows.selectExpr(
-            "* EXCEPT (_runs, _keys, _near, _best)", "_best.product_name", "_best.edits"
+        run = "_runs[int(key_no div 2)]"
+        comparison = f"""struct(
+            {run}.position,
+            -{run}.span,
+            levenshtein({run}.spelling, name.spelling, 1) AS edits,
+            name.product_name AS product_name)"""
+        compared = f"transform(_names, (names, key_no) -> transform(names, name -> {comparison}))"
+        # With a threshold, `levenshtein` gives -1 for texts that are further apart.
+        mentions = f"filter(flatten(array_compact({compared})), pair -> pair.edits >= 0)"
+        return compute_once(rows, _best=f"array_min({mentions})").selectExpr(
+            "* EXCEPT (_runs, _keys, _names, _best)", "_best.product_name", "_best.edits"
         )
 
-    def _runs_around(self, anchors: str) -> str:
-        """The distinct runs that the anchors suggest, and every word if a name has only one."""
-        base = (self._longest or 0) + 1
-        codes = f"""flatten(array_compact(transform({anchors}, (found, i) ->
-            transform(found, anchor -> (i + 1 - anchor.shift) * {base}L + anchor.span))))"""
-        if self._shortest == 1:
-            codes = f"concat({codes}, transform({CALLER_WORDS}, (w, i) -> (i + 1) * {base}L + 1))"
-        position, span = f"int(code div {base})", f"int(code % {base})"
-        within_text = f"filter(array_distinct({codes}), code -> code >= {base})"
-        runs = f"""transform({within_text}, code -> struct(
-            {position} AS position,
-            {span} AS span,
-            array_join(slice({CALLER_WORDS}, {position}, {span}), ' ') AS spelling))"""
-        return f"filter({runs}, run -> NOT contains(run.spelling, '{text.LINE_END}'))"
+    def _with_runs(self, rows: DataFrame) -> DataFrame:
+        """Add `_runs`: the `position`, `span` and `spelling` of each run that could be a name."""
+        here, following = "anchor[0].spans_as_first", "get(_anchors, i + 1)[0].spans_as_second"
+        spans = f"coalesce(array_union({here}, {following}), {here}, {following})"
+        if self._has_single_words:
+            spans = f"concat(array(1), coalesce({spans}, array()))"
+        run = f"""struct(
+            i AS position,
+            span AS span,
+            array_join(slice({CALLER_WORDS}, i + 1, span), ' ') AS spelling)"""
+        by_word = f"transform(_anchors, (anchor, i) -> transform({spans}, span -> {run}))"
+        in_one_line = f"NOT contains(run.spelling, '{text.LINE_END}')"
+        runs = f"filter(flatten(array_compact({by_word})), run -> {in_one_line}) AS _runs"
+        anchored = self._anchors.find(rows, CALLER_WORDS, "_anchors")
+        return anchored.selectExpr("* EXCEPT (_anchors)", runs)
 
 
-def _halves(spelling: str, width: str, span: str) -> str:
+def _half_keys(spelling: str, width: str, span: str) -> str:
     """Two one-word keys: the parts of `spelling` that line up with the halves of a run so wide."""
     head, tail = f"int({width} div 2)", f"int(({width} + 1) div 2)"
     parts = (f"left({spelling}, {head})", f"right({spelling}, {tail})")

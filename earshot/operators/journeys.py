@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from earshot.cluster.joins import lookup_join, union_all
 from earshot.cluster.ordering import with_next
 from earshot.functions.periods import day_literal
+from earshot.functions.scores import is_complaint
 from earshot.operators.insights import CALL_ORDER
 from earshot.schemas import TOTAL
 
@@ -106,6 +107,27 @@ def with_buying_context(calls: DataFrame, purchases: DataFrame) -> DataFrame:
     )
 
 
+def complaints_by_ownership(labelled: DataFrame, purchases: DataFrame) -> DataFrame:
+    """For each product named in complaints, how many came from someone who had bought it by then.
+
+    Owners' complaints point at the product; the others rather at its listing or its delivery.
+    """
+    keys = ["customer_id", "product_name"]
+    first_bought = purchases.groupBy(*keys).agg(F.min("purchase_date").alias("first_bought"))
+    return (
+        labelled.where(is_complaint())
+        .dropna(subset="product_name")
+        .groupBy(*keys, "call_date")
+        .agg(F.count("*").alias("complaints"))
+        .join(first_bought, keys, "left")
+        .groupBy("product_name")
+        .agg(
+            F.sum("complaints").alias("complaints"),
+            F.expr("sum(if(first_bought <= call_date, complaints, 0)) AS owner_complaints"),
+        )
+    )
+
+
 def spend_around_complaints(
     rollup: DataFrame, purchases: DataFrame, as_of: date | None, days: int = 90
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.functions.scores import is_complaint
-from earshot.operators import estimates, insights, journeys, trends
+from earshot.operators import estimates, insights, journeys, trends, within_calls
 from earshot.operators.labels import with_caller_words
 from earshot.plans.tables import Data, Tables
 from earshot.semantic.model import CALL_METRICS, aggregates
@@ -18,6 +18,25 @@ def product_scorecard(spark: SparkSession, data: Data) -> DataFrame:
     return trends.product_scorecard(labelled, tables.purchases, tables.products)
 
 
+def owner_complaints(spark: SparkSession, data: Data) -> DataFrame:
+    """Count each product's complaints, and those among them from callers who had bought it."""
+    tables = Tables.of(spark, data)
+    labelled = tables.labelled(tables.sentiment, tables.product)
+    return journeys.complaints_by_ownership(labelled, tables.purchases)
+
+
+def topic_sentence_sentiment(spark: SparkSession, data: Data) -> DataFrame:
+    """Rate each category by the sentences about it, which is fair to calls on several topics."""
+    tables = Tables.of(spark, data)
+    return within_calls.topic_sentiment(tables.transcripts, tables.category, tables.sentiment)
+
+
+def mood_shift_within_calls(spark: SparkSession, data: Data) -> DataFrame:
+    """Compare how callers open and close, to see on which topics a call turns them around."""
+    tables = Tables.of(spark, data)
+    return within_calls.mood_shifts(tables.transcripts, tables.category, tables.sentiment)
+
+
 def monthly_category_sentiment(spark: SparkSession, data: Data) -> DataFrame:
     """Track each category's call metrics by month, with the change in sentiment."""
     dated = Tables.of(spark, data).enriched(F.col("call_date").isNotNull())

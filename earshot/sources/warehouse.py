@@ -7,7 +7,7 @@ a write, and a stopped job is simply run again. One job at a time may write to a
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -205,7 +205,8 @@ class Warehouse:
         """Remove old versions that this object wrote. The previous one stays for its readers."""
         parts = self._parts(table)
         snapshots = [index for index, part in enumerate(parts) if part.batch is None]
-        for part in parts[: snapshots[-2]] if len(snapshots) > 1 else ():
+        first_kept = snapshots[-2] if len(snapshots) > 1 else 0
+        for part in parts[:first_kept]:
             if part.path in self._made:
                 self._made.pop(part.path).remove()
                 self._schemas.pop(part.path, None)
@@ -217,11 +218,16 @@ class Warehouse:
 
     def _reconciled(self, parts: list[_Part], schema: StructType) -> DataFrame:
         """Keep a row unless a later upsert names its key."""
+        folder = "substring_index(_metadata.file_path, '/', -2)"
+        number = F.expr(f"bigint(substring_index({folder}, '-', 1))")
         reader = self.spark.read.schema(StructType([*schema, _REMOVED]))
-        stored = {p: reader.parquet(p.path).withColumn("_part", F.lit(p.number)) for p in parts}
-        kept = rows = union_all(stored.values()).where(F.col(_REMOVED.name).isNull())
+
+        def numbered(chosen: Iterable[_Part]) -> DataFrame:
+            return reader.parquet(*(part.path for part in chosen)).withColumn("_part", number)
+
+        kept = rows = numbered(parts).where(F.col(_REMOVED.name).isNull())
         for key in sorted({part.key for part in parts[1:] if part.key}):
-            upserts = union_all(stored[part] for part in parts[1:] if part.key == key)
+            upserts = numbered(part for part in parts[1:] if part.key == key)
             newest = upserts.groupBy(key).agg(F.max("_part").alias("_newest"))
             kept = lookup_join(kept, newest, key, keys_like=rows)
             kept = kept.where("_newest IS NULL OR _part >= _newest").drop("_newest")

@@ -1,5 +1,7 @@
 """Starting streams whose micro-batches are written to a warehouse exactly once."""
 
+import logging
+import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -10,13 +12,18 @@ from pyspark.sql.streaming import StreamingQuery
 from earshot.cluster.joins import union_all
 from earshot.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 # Takes a micro-batch and a name for it that is the same when the batch is replayed.
 BatchHandler = Callable[[DataFrame, str], object]
 
 
 @dataclass(frozen=True)
 class Refresh:
-    """How a stream runs: at every `interval` until stopped, or until the input is drained."""
+    """How a stream runs: at every `interval` until stopped, or until the input is drained.
+
+    The interval is an aim: a batch that takes longer delays the next. Each duration is logged.
+    """
 
     interval: str = "1 minute"
     drain: bool = False
@@ -47,12 +54,18 @@ def start(
     checkpoint = warehouse.checkpoint(name)
     if not checkpoint.exists() and (taken := [table for table in fills if warehouse.has(table)]):
         raise FileExistsError(f"The stream {name} has no checkpoint, yet {taken[0]} exists.")
+
+    def timed(rows: DataFrame, number: int) -> None:
+        started = time.monotonic()
+        handle(rows, f"{name}_{number}")
+        log.info("Batch %d of %s took %.1f seconds.", number, name, time.monotonic() - started)
+
     trigger = {"availableNow": True} if refresh.drain else {"processingTime": refresh.interval}
     return (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint.path)
         .trigger(**trigger)
-        .foreachBatch(lambda rows, number: handle(rows, f"{name}_{number}"))
+        .foreachBatch(timed)
         .start()
     )
 
