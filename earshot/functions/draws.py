@@ -3,6 +3,7 @@
 Unlike `rand()`, they do not depend on partitioning and are the same when a task is retried.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
@@ -24,14 +25,14 @@ class Draws:
         bits = F.xxhash64(F.lit(f"{self._seed}:{self._key}:{name}"), self._key)
         return F.shiftrightunsigned(bits, 64 - _MANTISSA_BITS) / float(1 << _MANTISSA_BITS)
 
-    def integer(self, name: str, low: Column | int, high: Column | int) -> Column:
+    def integer(self, name: str, low: int, high: int) -> Column:
         """A whole number from `low` to `high`, both included."""
         return (F.floor(self.uniform(name) * (high - low + 1)) + low).cast("int")
 
-    def choice(self, name: str, options: Column | Sequence[str]) -> Column:
-        """One element of a list or an array column, all equally likely."""
-        array = options if isinstance(options, Column) else F.lit(list(options))
-        return F.element_at(array, self.integer(name, 1, F.array_size(array)))
+    def choice(self, name: str, options: Sequence[str]) -> Column:
+        """One of the options, all equally likely."""
+        listed = F.from_json(F.lit(json.dumps(options)), "array<string>")
+        return F.element_at(listed, self.integer(name, 1, len(options)))
 
     def weighted(self, name: str, options: Sequence[str], weights: Sequence[float]) -> Column:
         """One of the options, each as likely as its share of the weights."""

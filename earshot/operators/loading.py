@@ -26,14 +26,13 @@ _TYPES = {
 
 def bad_records(records: DataFrame) -> DataFrame:
     """Every data record that has the wrong number of fields or a value that does not fit."""
-    found = _with_problems(records.where("record_no > 0"), outer=False)
-    return found.select("file_name", "record_no", "feed", "reason", "column_name", "raw_value")
+    return _with_problems(records).dropna(subset="reason")
 
 
 def file_verdicts(records: DataFrame) -> DataFrame:
     """One row per file: its `status`, and its numbers of records, bad records and loaded rows."""
     counts = (
-        _with_problems(records, outer=True)
+        _with_problems(records)
         .groupBy("file_name", "feed")
         .agg(
             F.count_if(F.col("record_no") > 0).alias("staged_records"),
@@ -129,11 +128,12 @@ def _with_fields(records: DataFrame) -> DataFrame:
     return records.withColumn("fields", F.transform(split_fields(F.col("record")), unquote))
 
 
-def _with_problems(records: DataFrame, outer: bool) -> DataFrame:
+def _with_problems(records: DataFrame) -> DataFrame:
+    """Each record's `reason`, `column_name` and `raw_value`, all null if nothing is wrong."""
     by_feed = [F.when(F.col("feed") == feed, _problem(schema)) for feed, schema in FEEDS.items()]
-    problem = F.array_compact(F.array(F.when(F.col("record_no") > 0, F.coalesce(*by_feed))))
-    generate = F.inline_outer if outer else F.inline
-    return _with_fields(records).select("file_name", "feed", "record_no", generate(problem))
+    problem = F.when(F.col("record_no") > 0, F.coalesce(*by_feed))
+    described = F.inline(F.array(problem))
+    return _with_fields(records).select("file_name", "record_no", "feed", described)
 
 
 def _problem(schema: StructType) -> Column:

@@ -1,21 +1,23 @@
 """Reading a plain-English question as metrics, dimensions and filters, by its keywords.
 
 Complaints are negative calls, "recent" and "this month" count back from the latest call, and a
-question that names no period covers all the data.
+question that names no period covers all the data. A question with a word that is not understood
+is refused, since to pass over the word might answer another question.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.periods import in_month, is_recent
+from earshot.functions.periods import RECENT_DAYS, in_month, is_recent
 from earshot.schemas import LOYALTY_TIERS, REGIONS
 from earshot.semantic.model import CALL_METRICS, DIMENSIONS, METRICS, VocabularyError, resolve
-from earshot.semantic.requests import Filters, between
+from earshot.semantic.requests import Filters, mentions
 from earshot.semantic.view import SemanticView
 
 # Words that ask for a metric, beyond its declared synonyms.
@@ -25,86 +27,123 @@ METRIC_WORDS = {
     "negative_call_count": ("negative", "complain", "complained", "complaining"),
     "positive_call_count": ("positive",),
     "total_customers": ("how many customers", "how many callers", "number of customers"),
-    "avg_total_spend": ("spend", "spending", "spent"),
-    "avg_transactions": ("purchases", "transactions"),
+    "avg_total_spend": ("spend", "spending", "spent", "average spending"),
+    "avg_transactions": ("purchases per customer", "average purchases", "average transactions"),
 }
 ORDER_WORDS = {
     "ascending": ("lowest", "worst", "least", "fewest", "fewest calls", "bottom"),
     "descending": ("highest", "best", "most", "most calls", "top", "commonest"),
 }
-PERIOD_WORDS = {
-    "this month": ("this month",),
-    "last month": ("last month",),
-    "recent": ("recent", "recently", "lately"),
-}
-NUMBER_WORDS = "one two three four five six seven eight nine ten".split()
 SUMMARY_WORDS = ("summarize", "summarise", "summary")
-# Keywords cannot honour these, and to pass over them would answer another question.
-UNSUPPORTED_WORDS = (
-    "not no never without except excluding before after since until than share percent percentage "
-    "rate median day week month quarter year today yesterday"
+NUMBER_WORDS = "one two three four five six seven eight nine ten".split()
+MONTHS = (
+    "january february march april may june july august september october november december"
 ).split()
+# Words that change nothing about the answer.
+FILLER_WORDS = """
+    a about across all among an and are by calls common did do does during each for frequent from
+    get give had has have how in is list made make many me name of on our over overall people per
+    please s show tell the there to us was we were what where which with
+""".split()
+
+_MOOD_OF = {"negative_call_count": "negative", "positive_call_count": "positive"}
+_MENTION = re.compile(r'(?:that )?\bmention(?:s|ed|ing)? (?:an? |the )?(?:"([^"]+)"|(\w+))')
+_PERIOD = re.compile(
+    rf"""\b(?:
+        (?P<which>this|last)\s+month
+        | (?:last|past)\s+(?P<days>\d+)\s+days
+        | (?:(?P<month>{"|".join(MONTHS)})\s+)?(?P<year>(?:19|20)\d\d)
+        | recent | recently | lately
+    )\b""",
+    re.VERBOSE,
+)
+
+
+@dataclass(frozen=True)
+class Period:
+    """A year or a month of it; else the month `months_ago`; else the last `days` days."""
+
+    year: int | None = None
+    month: int | None = None
+    months_ago: int | None = None
+    days: int = RECENT_DAYS
+
+    def contains(self, day: Column, as_of: date | None) -> Column:
+        """Whether the day lies in the period, as seen on `as_of`."""
+        if self.year and self.month:
+            return in_month(day, date(self.year, self.month, 1))
+        if self.year:
+            return day.between(date(self.year, 1, 1), date(self.year, 12, 31))
+        if self.months_ago is None:
+            return is_recent(day, as_of, self.days)
+        for _ in range(self.months_ago):
+            as_of = as_of and as_of.replace(day=1) - timedelta(days=1)
+        return in_month(day, as_of)
 
 
 @dataclass(frozen=True)
 class Reading:
-    """What a question asks for. `period` is a key of `PERIOD_WORDS` or a year."""
+    """What a question asks for. `order` is a key of `ORDER_WORDS`, or None for no ranking."""
 
     metrics: Sequence[str] = CALL_METRICS
     by: Sequence[str] = ()
     values: Mapping[str, Sequence[str]] = field(default_factory=dict)
-    period: str | int | None = None
+    period: Period | None = None
+    mention: str | None = None
     order: str | None = None
     limit: int | None = None
     summarize: bool = False
 
     def filters(self, as_of: date | None) -> Filters:
-        """The named values and the period, as filters for the semantic view."""
-        if self.period is None:
-            return self.values
-        if isinstance(self.period, int):
-            test = between(date(self.period, 1, 1), date(self.period, 12, 31))
-            return {**self.values, "call_date": test}
-        if self.period == "last month" and as_of:
-            as_of = as_of.replace(day=1) - timedelta(days=1)
-        within = is_recent if self.period == "recent" else in_month
-        return {**self.values, "call_date": lambda day: within(day, as_of)}
+        """The named values, the period and the mention, as filters for the semantic view."""
+        filters: dict[str, object] = dict(self.values)
+        if self.period:
+            filters["call_date"] = lambda day: self.period.contains(day, as_of)
+        if self.mention:
+            filters["transcript"] = mentions(self.mention)
+        return filters
 
 
 def interpret(question: str, categories: Sequence[str]) -> Reading:
     """Read a question, or raise `VocabularyError` where keywords do not suffice."""
-    found: dict[str, list] = {}
-    for role, meaning in _meanings(question, _keywords(categories)):
-        if meaning not in found.setdefault(role, []):
+    found = defaultdict(list)
+    for role, meaning in _meanings(question.lower(), _keywords(categories)):
+        if meaning not in found[role]:
             found[role].append(meaning)
-    if "unsupported" in found:
-        raise VocabularyError(f"Cannot take {found['unsupported'][0]!r} into account: {question}")
-    if not found:
+    if unknown := found["unknown"] or (not found["order"] and found["number"]):
+        raise VocabularyError(f"Cannot take {unknown} into account: {question}")
+    if not any(found[role] for role in found if role != "filler"):
         raise VocabularyError(f"No metric, dimension or value is named in: {question}")
 
     def only(role: str):
-        if len(found.get(role, ())) > 1:
+        if len(found[role]) > 1:
             raise VocabularyError(f"Expected one {role}, not {found[role]}: {question}")
-        return found.get(role, [None])[0]
+        return next(iter(found[role]), None)
 
-    by, metrics, order = found.get("dimension", []), found.get("metric", []), only("order")
-    if "overall_sentiment" in by and not metrics:
+    by, metrics, order = found["dimension"], found["metric"], only("order")
+    if "overall_sentiment" in by and not metrics and (len(by) > 1 or order):
         # With nothing else to measure, "sentiment" is the measure rather than a grouping.
         by.remove("overall_sentiment")
         metrics = ["avg_sentiment"]
     if "customer_name" in by:
-        by = ["customer_id", *(name for name in by if name != "customer_id")]
-    values: dict[str, list[str]] = {}
-    for dimension, value in found.get("value", ()):
-        values.setdefault(dimension, []).append(value)
+        by = list(dict.fromkeys(["customer_id", *by]))
+    values = defaultdict(list)
+    for dimension, value in found["value"]:
+        values[dimension].append(value)
+    if found["summary"] or {"total_calls", "total_customers"} & set(metrics):
+        # In "how many customers complained" the mood says which calls are meant.
+        for metric in filter(_MOOD_OF.get, list(metrics)):
+            metrics.remove(metric)
+            values["overall_sentiment"].append(_MOOD_OF[metric])
     return Reading(
         metrics=metrics or (["avg_sentiment"] if order else CALL_METRICS),
         by=by or (["call_category"] if order else []),
-        values=values,
+        values=dict(values),
         period=only("period"),
+        mention=only("mention"),
         order=order,
-        limit=only("number") if order else None,
-        summarize="summary" in found,
+        limit=only("number"),
+        summarize=bool(found["summary"]),
     )
 
 
@@ -133,11 +172,11 @@ def _keywords(categories: Sequence[str]) -> dict[tuple[str, ...], dict[str, obje
     entries = [
         *(("metric", m.name, [*m.spellings, *METRIC_WORDS.get(m.name, ())]) for m in METRICS),
         *(("dimension", d.name, d.spellings) for d in DIMENSIONS),
+        ("dimension", "customer_name", ["who", "members"]),
         *(("order", order, words) for order, words in ORDER_WORDS.items()),
-        *(("period", period, words) for period, words in PERIOD_WORDS.items()),
-        *(("unsupported", word, [word]) for word in UNSUPPORTED_WORDS),
         *(("number", number, [word]) for number, word in enumerate(NUMBER_WORDS, start=1)),
         ("summary", True, SUMMARY_WORDS),
+        ("filler", True, FILLER_WORDS),
         *(
             ("value", (dimension, value), [value, *value.split(" or ")])
             for dimension, values in known_values.items()
@@ -147,28 +186,50 @@ def _keywords(categories: Sequence[str]) -> dict[tuple[str, ...], dict[str, obje
     keywords: dict[tuple[str, ...], dict[str, object]] = {}
     for role, meaning, phrases in entries:
         for phrase in phrases:
-            meanings = keywords.setdefault(_stems(phrase), {})
+            meanings = keywords.setdefault(tuple(map(_singular, _words(phrase))), {})
             if role != "value" or not meanings:
                 meanings.setdefault(role, meaning)
     return keywords
 
 
 def _meanings(question: str, keywords: Mapping) -> Iterator[tuple[str, object]]:
-    """The roles and meanings of the longest known phrases, from left to right."""
-    stems, start, before = _stems(question), 0, {}
+    """The mentions, the periods, and then the longest known phrases from left to right."""
+    yield from (("mention", match[1] or match[2]) for match in _MENTION.finditer(question))
+    question = _MENTION.sub(" ", question)
+    yield from (("period", _period(match)) for match in _PERIOD.finditer(question))
+
+    words = _words(_PERIOD.sub(" ", question))
+    known = {stem for phrase in keywords for stem in phrase}
+    stems = tuple(_corrected(_singular(word), known) for word in words)
+    start, before = 0, {}
     while start < len(stems):
         ends = (end for end in range(len(stems), start, -1) if stems[start:end] in keywords)
-        end = next(ends, start + 1)
-        meanings = keywords.get(stems[start:end], {})
-        if stems[start].isdecimal():
-            number = int(stems[start])
-            meanings = {"period" if 1900 <= number <= 2999 else "number": number}
+        end, word = next(ends, start + 1), words[start]
+        unlisted = {"number": int(word)} if word.isdecimal() else {"unknown": word}
+        meanings = keywords.get(stems[start:end], unlisted)
         # In "gold customers" the value says whom to count; it does not ask for one row each.
         if not ("value" in before and meanings.get("dimension") == "customer_name"):
             yield from meanings.items()
         start, before = end, meanings
 
 
-def _stems(phrase: str) -> tuple[str, ...]:
-    words = re.findall(r"[^\W_]+", phrase.lower().replace("n't", " not").replace(" per ", " by "))
-    return tuple(re.sub("ies$", "y", word).removesuffix("s") for word in words)
+def _period(match: re.Match) -> Period:
+    if match["year"]:
+        return Period(int(match["year"]), match["month"] and MONTHS.index(match["month"]) + 1)
+    if match["which"]:
+        return Period(months_ago=int(match["which"] == "last"))
+    return Period(days=int(match["days"] or RECENT_DAYS))
+
+
+def _words(phrase: str) -> list[str]:
+    return re.findall(r"[^\W_]+", phrase.lower())
+
+
+def _singular(word: str) -> str:
+    return re.sub("ies$", "y", word).removesuffix("s")
+
+
+def _corrected(stem: str, known: set[str]) -> str:
+    """Undo a swap of two neighbouring letters, the commonest slip, if that gives a known word."""
+    swaps = (stem[:i] + stem[i + 1] + stem[i] + stem[i + 2 :] for i in range(1, len(stem) - 1))
+    return next((spelling for spelling in (stem, *swaps) if spelling in known), stem)

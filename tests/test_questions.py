@@ -5,7 +5,7 @@ import pytest
 from earshot.plans import reports
 from earshot.plans.tables import Tables
 from earshot.semantic.model import CALL_METRICS, VocabularyError
-from earshot.semantic.questions import Reading, interpret
+from earshot.semantic.questions import Period, Reading, interpret
 from earshot.sources.starter_vocabulary import CATEGORY_CUES
 from tests.support import bag, day
 
@@ -22,7 +22,7 @@ READINGS = {
         ["avg_sentiment"], ["region"], order="descending", limit=5
     ),
     "How many calls by sentiment in 2024?": Reading(
-        ["total_calls"], ["overall_sentiment"], period=2024
+        ["total_calls"], ["overall_sentiment"], period=Period(2024)
     ),
     "Average spend of gold customers in the West per trend": Reading(
         ["avg_total_spend"], ["sentiment_trend"], {"loyalty_tier": ["gold"], "region": ["West"]}
@@ -34,10 +34,22 @@ READINGS = {
         ["negative_call_count"],
         ["loyalty_tier"],
         {"call_category": ["Shipping or Tracking"]},
-        period="last month",
+        period=Period(months_ago=1),
+    ),
+    "How many customers complained?": Reading(
+        ["total_customers"], [], {"overall_sentiment": ["negative"]}
+    ),
+    "Who complained most in March 2025?": Reading(
+        ["negative_call_count"],
+        ["customer_id", "customer_name"],
+        period=Period(2025, 3),
+        order="descending",
+    ),
+    'How many calls mention "sales tax" in the last 7 days, by reigon?': Reading(
+        ["total_calls"], ["region"], period=Period(days=7), mention="sales tax"
     ),
     "Give me a summary of recent refund calls": Reading(
-        CALL_METRICS, [], {"call_category": ["Billing or Refund"]}, period="recent", summarize=True
+        CALL_METRICS, [], {"call_category": ["Billing or Refund"]}, period=Period(), summarize=True
     ),
 }
 
@@ -54,7 +66,16 @@ def test_a_question_is_read_as_meant(question):
 
 @pytest.mark.parametrize(
     "question",
-    ["Will it rain?", "Complaints that aren't about billing", "Complaints in 2023 and 2024"],
+    [
+        "Will it rain?",
+        "What is there?",
+        "Complaints that aren't about billing",
+        "Customers with no complaints",
+        "Complaints in 2023 and 2024",
+        "Customers with 3 complaints",
+        "Average sentiment by age group",
+        "Total spend by region",
+    ],
 )
 def test_a_question_beyond_keywords_is_refused(question):
     with pytest.raises(VocabularyError):
@@ -85,7 +106,7 @@ def test_a_summary_agrees_with_its_report(spark, tables):
 
 
 def test_another_interpreter_can_be_plugged_in(spark, tables):
-    reading = Reading(["total_calls"], ["call_date"], period="last month")
+    reading = Reading(["total_calls"], ["call_date"], period=Period(months_ago=1))
     answer = reports.answer_free_text_question(
         spark, tables, "?", day("2025-03-31"), lambda question, categories: reading
     )
