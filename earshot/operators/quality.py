@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.cluster.joins import lookup_join, union_all, without_keys
@@ -159,18 +159,18 @@ def catalog_mismatches(purchases: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def failure_report(tests: Mapping[str, tuple[DataFrame, Column | None]]) -> DataFrame:
-    """One row per named test, from its offending rows and the failures that each stands for.
+def failure_report(tests: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per named test, from its offending rows.
 
-    Where that column is None, a row is one failure.
+    A row is one failure, unless it has a column `failures` that says how many it stands for.
     """
-    totals = {
-        name: offenders.agg(
-            F.coalesce(F.sum(F.lit(1) if weight is None else weight), F.lit(0)).alias("failures")
-        )
-        for name, (offenders, weight) in tests.items()
-    }
-    return stack(totals, "test_name").withColumn("passed", F.col("failures") == 0)
+
+    def total(offenders: DataFrame) -> DataFrame:
+        weight = "failures" if "failures" in offenders.columns else "1"
+        return offenders.selectExpr(f"coalesce(sum({weight}), 0) AS failures")
+
+    totals = stack({name: total(offenders) for name, offenders in tests.items()}, "test_name")
+    return totals.withColumn("passed", F.col("failures") == 0)
 
 
 def _with_count(customers: DataFrame, rows: DataFrame, output: str) -> DataFrame:

@@ -49,7 +49,7 @@ def calls_with_insights(
     columns: Sequence[str] = ("sentiment_trend", "last_negative_category", "total_spend"),
 ) -> DataFrame:
     """Give each enriched call the chosen columns of its customer's insights."""
-    return with_insights(*Tables.of(spark, data).both(), columns)
+    return with_insights(*Tables.of(spark, data).enriched_and_insights(), columns)
 
 
 def customer_sentiment(spark: SparkSession, data: Data) -> DataFrame:

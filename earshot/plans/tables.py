@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from earshot.cluster.sizes import spread
 from earshot.cluster.storage import materialize
 from earshot.operators.enrichment import enrich
-from earshot.operators.insights import customer_insights
+from earshot.operators.insights import call_rollup, customer_insights
 from earshot.operators.labels import (
     CategoryRule,
     Labeller,
@@ -146,20 +146,9 @@ class Tables:
             return stored
         return customer_insights(self.enriched(category=category), self.purchases)
 
-    def both(
-        self, category: bool = True, product: bool = False, text: bool = True
-    ) -> tuple[DataFrame, DataFrame]:
-        """The enriched calls and the insights, for which the calls are labelled only once.
-
-        Without `text` the transcripts may be left null, and with them which call is the latest.
-        """
-        enriched = self.enriched(category=category, product=product)
-        insights = self._stored(CUSTOMER_INSIGHTS)
-        if insights is None:
-            if self._stored(ENRICHED_CALLS) is None:
-                enriched = materialize(enriched if text else _without(enriched, "transcript"))
-            insights = customer_insights(enriched, self.purchases)
-        return enriched, insights
+    def enriched_and_insights(self) -> tuple[DataFrame, DataFrame]:
+        """Both derived tables, for which the calls are labelled only once."""
+        return self._with_insights(self.enriched())
 
     def view(self) -> SemanticView:
         """The semantic view. Where nothing is stored, each request derives just what it reads."""
@@ -173,8 +162,26 @@ class Tables:
             return {CUSTOMERS: self.insights(category)}
         if request.tables == {CALLS}:
             return {CALLS: self.enriched(request.condition(CALLS, CALL_COLUMNS), category, product)}
-        text = request.touches("transcript", "sentiment_trend", "latest_call_sentiment", *topics)
-        return dict(zip((CALLS, CUSTOMERS), self.both(category, product, text), strict=True))
+
+        enriched = self.enriched(category=category, product=product)
+        # Beyond being a dimension, the text only settles which call is a customer's latest.
+        if not request.touches("transcript", "sentiment_trend", "latest_call_sentiment", *topics):
+            enriched = _without(enriched, "transcript")
+        spending = any(m.name in ("avg_total_spend", "avg_transactions") for m in request.metrics)
+        enriched, insights = self._with_insights(enriched, spending)
+        return {CALLS: enriched, CUSTOMERS: insights}
+
+    def _with_insights(
+        self, enriched: DataFrame, spending: bool = True
+    ) -> tuple[DataFrame, DataFrame]:
+        insights = self._stored(CUSTOMER_INSIGHTS)
+        if insights is not None:
+            return enriched, insights
+        if self._stored(ENRICHED_CALLS) is None:
+            enriched = materialize(enriched)
+        if spending:
+            return enriched, customer_insights(enriched, self.purchases)
+        return enriched, call_rollup(enriched)
 
     def _stored(self, table: str) -> DataFrame | None:
         if self._warehouse is None or not self._warehouse.has(table):

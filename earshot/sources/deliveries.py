@@ -23,6 +23,7 @@ FEED_PREFIXES = {
     "call_transcripts": "call_transcripts",
 }
 
+_RECORDS_IN_BLOCK = "if(starts_inside, records_if_inside, records_if_outside)"
 _CSV_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.{csv,csv.gz,CSV}"}
 
 
@@ -84,59 +85,67 @@ def _join_lines(lines: DataFrame) -> DataFrame:
     many came before its own first line, so it counts its records for both cases, and a pass over
     one summary row per block then settles which case holds.
     """
-    within_block = (
+    counted = _count_within_blocks(lines)
+    begins = F.expr("filled AND odd_quotes_before = starts_inside")
+    # A quote that is never closed would gather the rest of the file into one record. That record
+    # is bad whatever follows, and its first line is enough to show it.
+    continues = F.expr("odd_quotes_before <> starts_inside AND NOT record_no <=> unclosed_record")
+    record = F.expr("listagg(line, chr(10)) WITHIN GROUP (ORDER BY block, line_in_block)")
+    return (
+        counted.join(_settle_blocks(counted), ["file_name", "block"])
+        .withColumn("record_no", F.expr(f"records_before + {_RECORDS_IN_BLOCK} - 1"))
+        .where(begins | continues)
+        .groupBy("file_name", "record_no")
+        .agg(F.regexp_replace(record, r"\r\z", "").alias("record"))
+    )
+
+
+def _count_within_blocks(lines: DataFrame) -> DataFrame:
+    """Give each line the records begun in its block so far, if that starts in quotes and if not."""
+    so_far = (
         Window.partitionBy("file_name", "block")
         .orderBy("line_no")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     filled, quotes, odd = F.col("filled"), F.col("quotes"), F.col("odd_quotes_before")
-    counted = (
-        lines.withColumns(
-            {
-                "line_no": F.monotonically_increasing_id(),
-                "filled": ~F.col("line").isin("", "\r"),
-                "quotes": count_quotes(F.col("line")),
-            }
-        )
-        .withColumns(
-            {
-                "odd_quotes_before": (F.sum(quotes).over(within_block) - quotes) % 2 == 1,
-                "line_in_block": F.row_number().over(within_block),
-            }
+    return (
+        lines.withColumn("line_no", F.monotonically_increasing_id())
+        .withColumn("filled", ~F.col("line").isin("", "\r"))
+        .withColumn("quotes", count_quotes(F.col("line")))
+        .select(
+            "*",
+            F.row_number().over(so_far).alias("line_in_block"),
+            ((F.sum(quotes).over(so_far) - quotes) % 2 == 1).alias("odd_quotes_before"),
         )
-        .withColumns(
-            {
-                "records_if_outside": F.count_if(filled & ~odd).over(within_block),
-                "records_if_inside": F.count_if(filled & odd).over(within_block),
-            }
+        .select(
+            "*",
+            F.count_if(filled & ~odd).over(so_far).alias("records_if_outside"),
+            F.count_if(filled & odd).over(so_far).alias("records_if_inside"),
         )
     )
 
-    earlier_blocks = (
-        Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    )
-
-    def total_before(value: Column) -> Column:
-        return F.coalesce(F.sum(value).over(earlier_blocks), F.lit(0))
 
-    inside = F.col("starts_inside")
-    records_so_far = F.expr("if(starts_inside, records_if_inside, records_if_outside)")
-    blocks = (
+def _settle_blocks(counted: DataFrame) -> DataFrame:
+    """For each block: whether it starts in quotes, the records before it, and any left unclosed."""
+    whole_file = Window.partitionBy("file_name")
+    so_far = whole_file.orderBy("block")
+    quotes, records = F.col("quotes"), F.expr(_RECORDS_IN_BLOCK)
+    ends_inside = F.sum(quotes).over(whole_file) % 2 == 1
+    return (
         counted.groupBy("file_name", "block")
         .agg(
-            F.sum("quotes").alias("quotes"),
+            F.sum(quotes).alias("quotes"),
             F.max("records_if_outside").alias("records_if_outside"),
             F.max("records_if_inside").alias("records_if_inside"),
         )
-        .withColumn("starts_inside", total_before(quotes) % 2 == 1)
-        .select("file_name", "block", inside, total_before(records_so_far).alias("records_before"))
-    )
-    record = F.expr("listagg(line, chr(10)) WITHIN GROUP (ORDER BY block, line_in_block)")
-    return (
-        counted.join(blocks, ["file_name", "block"])
-        .where(filled | (odd != inside))
-        .groupBy("file_name", (F.col("records_before") + records_so_far - 1).alias("record_no"))
-        .agg(F.regexp_replace(record, r"\r\z", "").alias("record"))
+        .withColumn("starts_inside", (F.sum(quotes).over(so_far) - quotes) % 2 == 1)
+        .select(
+            "file_name",
+            "block",
+            "starts_inside",
+            (F.sum(records).over(so_far) - records).alias("records_before"),
+            F.when(ends_inside, F.sum(records).over(whole_file) - 1).alias("unclosed_record"),
+        )
     )
 
 

@@ -16,7 +16,7 @@ from earshot.operators.loading import file_verdicts, inferred_schema
 from earshot.plans import builds, loads
 from earshot.sources.csv_files import read_csv, write_csv
 from earshot.sources.dataset import SourceError
-from earshot.sources.deliveries import staged_records
+from earshot.sources.deliveries import folder_records, staged_records
 from earshot.sources.warehouse import LOAD_HISTORY, Warehouse
 from tests.support import assert_matches_sql, bag, day, frame, read_tables, run_sql, setting
 
@@ -65,6 +65,14 @@ def test_a_bad_record_rejects_its_own_file_only(spark, tmp_path):
     )
 
 
+def test_an_unclosed_quote_does_not_gather_the_rest_of_its_file(spark, tmp_path):
+    (tmp_path / "customers.csv").write_text('h\n"a\nb"\n1,"stray\n' + "2,more\n" * 500)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "500"):
+        records = folder_records(spark, str(tmp_path), ["customers"]).dropna()
+        found = bag(records.select("record_no", "record"))
+    assert found == bag(enumerate(["h", '"a\nb"', '1,"stray']))
+
+
 def test_an_outsize_staged_file_is_dealt_out_to_several_tasks(spark):
     content = "h\n" + "".join(f"{number},,,x\n" for number in range(400))
     files = [(name, "call_transcripts", None, text) for name, text in [("a", content), ("b", "h")]]

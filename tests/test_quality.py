@@ -1,9 +1,7 @@
 """Each data test passes on clean rows and finds a planted fault."""
 
-from pyspark.sql import functions as F
-
 from earshot.operators import quality
-from earshot.operators.changes import diff
+from earshot.operators.changes import diff, fingerprints
 from tests.support import bag, day, frame
 
 LAYOUT = "id bigint, color string, seen date"
@@ -14,11 +12,11 @@ def test_clean_rows_pass(spark):
     rows = frame(spark, CLEAN, LAYOUT)
     report = quality.failure_report(
         {
-            "filled": (quality.null_rows(rows, "id"), None),
-            "unique": (quality.key_repeats(rows, "id"), None),
-            "listed": (quality.unaccepted_values(rows, "color", ["red"]), F.col("occurrences")),
-            "related": (quality.orphans(rows, rows, "id", "seen"), F.col("orphan_rows")),
-            "same": (diff(rows, rows.repartition(3)), F.col("copies")),
+            "filled": quality.null_rows(rows, "id"),
+            "unique": quality.key_repeats(rows, "id"),
+            "listed": quality.unaccepted_values(rows, "color", ["red"]),
+            "related": quality.orphans(rows, rows, "id", "seen"),
+            "same": diff(rows, rows.repartition(3)),
         }
     )
     assert bag(report.drop("test_name")) == bag([(0, True)] * 5)
@@ -52,3 +50,9 @@ def test_a_null_key_is_no_orphan(spark):
 def test_a_diff_counts_copies_on_either_side(spark):
     old, new = frame(spark, CLEAN, LAYOUT), frame(spark, [CLEAN[1]] * 3, LAYOUT)
     assert bag(diff(old, new)) == bag([(*CLEAN[0], "old", 1), (*CLEAN[1], "new", 2)])
+
+
+def test_fingerprints_tell_null_from_empty_and_failures_are_added_up(spark):
+    old, new = frame(spark, CLEAN, LAYOUT), frame(spark, [CLEAN[0], *[(2, "", None)] * 3], LAYOUT)
+    differing = diff(fingerprints(old), fingerprints(new)).withColumnRenamed("copies", "failures")
+    assert bag(quality.failure_report({"same": differing})) == bag([("same", 4, False)])

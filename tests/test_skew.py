@@ -49,6 +49,16 @@ def test_identical_rows_of_a_hot_key_are_shared_among_tasks(spark, hot_key):
     assert max(counts) < 6_000
 
 
+@pytest.mark.usefixtures("no_broadcast", "many_blocks")
+def test_a_salted_join_survives_the_loss_of_shuffle_output(spark, lopsided):
+    other = frame(spark, [("hot", 1), ("a", 2)], "owner string, value int")
+    partition_by_partition = lookup_join(lopsided.repartition(5), other, "owner").toLocalIterator()
+    first = next(partition_by_partition)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert bag([first, *partition_by_partition]) == bag(lopsided.join(other, "owner", "left"))
+
+
 @pytest.mark.usefixtures("many_blocks")
 def test_ranks_across_blocks_equal_a_window(lopsided):
     order = [F.desc("mood"), "step"]
