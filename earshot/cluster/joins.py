@@ -7,12 +7,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.cluster.sizes import fits_broadcast
+from earshot.cluster.storage import materialize
 
 # Keys are counted in this many hash slots per shuffle partition, however many keys there are.
 _SLOTS_PER_PARTITION = 256
 # A slot is cut into pieces of at most this part of an average partition.
 _PIECES_PER_PARTITION = 4
 
+# This many fixed-width keys take some tens of megabytes on the driver and on each executor.
+BROADCAST_KEYS = 1_000_000
+
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -45,9 +49,37 @@ def lookup_join(
     if salts is None:
         return rows.join(other, keys, how)
 
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    salt = unused_name("_salt", rows, other)
+    salted = rows.withColumn(salt, F.spark_partition_id() % salts)
+    copied = other.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied, [*keys, salt], how).drop(salt)
+
+
+def filter_by_keys(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The wide `rows` that match a row of fixed-width `keys`, or with "left_anti" the others.
+
+    The keys are counted first. Up to `BROADCAST_KEYS` of them are broadcast, unless broadcasts are
+    turned off, so that the rows stay where they are. Beyond that both sides are shuffled.
+    """
+    keys = materialize(keys.distinct())
+    if keys.count() <= BROADCAST_KEYS and fits_broadcast(keys.limit(0)):
+        matched = rows.join(F.broadcast(keys), keys.columns, how)
+    else:
+        matched = lookup_join(rows, keys, keys.columns, how)
+    return matched.select(*map(quoted, rows.columns))
+
+
+def quoted(name: str) -> str:
+    """A column name as Spark must be given it if it may hold dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def unused_name(name: str, *tables: DataFrame) -> str:
+    """A name for a working column that none of the tables has, in any case."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
 
 
 def without_keys(aggregated: DataFrame, keys: DataFrame) -> DataFrame:

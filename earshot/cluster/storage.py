@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,6 +77,7 @@ class OwnFolder(Folder):
         """Remove the folder and what it holds."""
         files, path = self._resolve(self.path)
         files.delete(path, True)
+        files.cancelDeleteOnExit(path)
 
     def remove_on_exit(self) -> None:
         """Have the folder removed when the application ends."""
@@ -90,12 +92,42 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     return folder
 
 
+class ScratchScope:
+    """A `with` block whose materialized rows are removed as soon as it ends."""
+
+    def __enter__(self) -> "ScratchScope":
+        self.folders: list[OwnFolder] = []
+        self._outer = _CURRENT_SCOPE.get()
+        _CURRENT_SCOPE.set(self)
+        return self
+
+    def __exit__(self, *error) -> None:
+        _CURRENT_SCOPE.set(self._outer)
+        for folder in self.folders:
+            folder.remove()
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Materialize a result so that it outlives this block."""
+        return _store(rows, self._outer)
+
+
+_CURRENT_SCOPE: ContextVar[ScratchScope | None] = ContextVar("scratch_scope", default=None)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into scratch Parquet and read them back.
 
-    Unlike a cache this survives the loss of an executor, and it tells Spark their true size.
+    Unlike a cache this survives the loss of an executor, and it tells Spark their true size. The
+    files last until the enclosing `ScratchScope` ends, or else until the application does.
     """
-    path = (scratch_folder(rows.sparkSession, "rows") / "data").path
+    return _store(rows, _CURRENT_SCOPE.get())
+
+
+def _store(rows: DataFrame, scope: ScratchScope | None) -> DataFrame:
+    folder = scratch_folder(rows.sparkSession, "rows")
+    if scope is not None:
+        scope.folders.append(folder)
+    path = (folder / "data").path
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
