@@ -12,7 +12,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot import plans
-from earshot.plans.reports import answer_free_text_question
+from earshot.plans.answers import answer_free_text_question
+from earshot.plans.learning import saved_labellers
 from earshot.plans.samples import write_sample_feeds
 from earshot.plans.tables import Tables
 from earshot.semantic.model import DIMENSIONS, METRICS, TABLES, VocabularyError
@@ -67,6 +68,10 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     tables, warehouse = _tables(spark, options)
     if options.every:
         settings["refresh"] = Refresh(options.every)
+    if options.saved_models:
+        if warehouse is None:
+            raise argparse.ArgumentError(None, "--saved-models needs the --warehouse that has them.")
+        settings["labellers"] = saved_labellers(warehouse)
     accepted = _parameters(job)[2:]
     if unknown := [name for name in settings if name not in accepted]:
         raise argparse.ArgumentError(None, f"{options.job} takes {accepted}, not {unknown}.")
@@ -87,7 +92,7 @@ def _sample(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _tables(spark: SparkSession, options: argparse.Namespace) -> tuple[Tables, Warehouse | None]:
     root = options.warehouse
     warehouse = Warehouse(spark, root, options.catalog_prefix) if root else None
-    return Tables(spark, options.data, warehouse), warehouse
+    return Tables(spark, options.data, warehouse, options.starter_vocabulary), warehouse
 
 
 def _parameters(job: Job) -> list[str]:
@@ -117,6 +122,11 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--data", required=True, help="folder of input tables or CSV files")
     source.add_argument("--warehouse", help="folder in which tables are stored and looked for")
     source.add_argument("--catalog-prefix", help="also publish tables to the Spark catalog")
+    source.add_argument(
+        "--starter-vocabulary",
+        action="store_true",
+        help="use small built-in English lists where the data has no lexicon or categories",
+    )
 
     parser = argparse.ArgumentParser(prog="earshot", description="Support-call analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -127,6 +137,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=jobs(), metavar="JOB")
     run.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=VALUE")
     run.add_argument("--every", metavar="INTERVAL", help="keep a stream running, e.g. '1 minute'")
+    run.add_argument(
+        "--saved-models", action="store_true", help="label with the warehouse's newest classifiers"
+    )
     run.set_defaults(action=_run)
 
     ask = commands.add_parser("ask", parents=[source, common], help="ask a question in English")

@@ -6,17 +6,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earshot.cluster.membership import may_match
 from earshot.cluster.sizes import fits_broadcast
-from earshot.cluster.storage import materialize
 
 # Keys are counted in this many hash slots per shuffle partition, however many keys there are.
 _SLOTS_PER_PARTITION = 256
 # A slot is cut into pieces of at most this part of an average partition.
 _PIECES_PER_PARTITION = 4
 
-# This many fixed-width keys take some tens of megabytes on the driver and on each executor.
-BROADCAST_KEYS = 1_000_000
-
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -35,17 +32,15 @@ def lookup_join(
     copied to each salt. Such a salt also separates identical rows, and a retried task gives
     each row the salt it had before.
 
-    `keys_like` is a cheaper table with the same hot keys as `rows`, to be searched in its place;
-    a stream cannot be searched, and is salted only if one is given. Filter `rows` before the
-    join, because Spark moves no filter across the salt.
+    `keys_like` is a cheaper table with the same hot keys as `rows`, to be searched in its place.
+    Filter `rows` before the join, because Spark moves no filter across the salt.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"Join type must be one of {_JOIN_TYPES}, not {how!r}.")
     keys = [on] if isinstance(on, str) else list(on)
-    searched = rows if keys_like is None else keys_like
-    if searched.isStreaming or fits_broadcast(other):
+    if fits_broadcast(other):
         return rows.join(other, keys, how)
-    salts = _salt_count(searched, keys)
+    salts = _salt_count(rows if keys_like is None else keys_like, keys)
     if salts is None:
         return rows.join(other, keys, how)
 
@@ -56,17 +51,20 @@ def lookup_join(
 
 
 def filter_by_keys(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
-    """The wide `rows` that match a row of fixed-width `keys`, or with "left_anti" the others.
+    """The rows that match a row of `keys`, or with "left_anti" the others. Null matches null.
 
-    The keys are counted first. Up to `BROADCAST_KEYS` of them are broadcast, unless broadcasts are
-    turned off, so that the rows stay where they are. Beyond that both sides are shuffled.
+    Meant for wide rows. Where the keys are too many to broadcast, only the rows that `may_match`
+    them are shuffled. The keys are then read twice, so they should be cheap to compute.
     """
-    keys = materialize(keys.distinct())
-    if keys.count() <= BROADCAST_KEYS and fits_broadcast(keys.limit(0)):
-        matched = rows.join(F.broadcast(keys), keys.columns, how)
-    else:
-        matched = lookup_join(rows, keys, keys.columns, how)
-    return matched.select(*map(quoted, rows.columns))
+    key = unused_name("_key", rows)
+    wanted = keys.select(*(keys[n].try_cast(rows.schema[n].dataType).alias(n) for n in keys.columns))
+    wanted = wanted.distinct().select(F.struct("*").alias(key))
+    keyed = rows.withColumn(key, F.struct(*keys.columns))
+    if fits_broadcast(wanted):
+        return keyed.join(wanted, key, how).drop(key)
+    suspect = may_match(rows, keys)
+    checked = lookup_join(keyed.where(suspect), wanted, key, how).drop(key)
+    return checked if how == "left_semi" else rows.where(~suspect).union(checked)
 
 
 def quoted(name: str) -> str:

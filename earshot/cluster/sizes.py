@@ -34,7 +34,7 @@ def spread(rows: DataFrame, size: int | None = None) -> DataFrame:
     """Share a small input among the cores ahead of heavy work on each row.
 
     An input large enough to give every core a split of its own is returned as it is, unshuffled.
-    A stream has no estimate, so its `size` must be given.
+    `size` stands in for Spark's estimate.
     """
     size = estimated_bytes(rows) if size is None else size
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from contextvars import ContextVar
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,11 @@ MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _GLOB_CHARACTERS = "\\*?[]{}"
 
 
+def literal_path(path: str) -> str:
+    """A glob pattern that matches just this path."""
+    return "".join(f"\\{c}" if c in _GLOB_CHARACTERS else c for c in path)
+
+
 class Folder:
     """A path on the file system that its scheme names: local, HDFS or an object store."""
 
@@ -32,6 +38,10 @@ class Folder:
         files, path = self._resolve(self.path)
         return files.makeQualified(path).toString()
 
+    def arrow_uri(self) -> str:
+        """The path as PyArrow takes it, for Python code that opens it inside a task."""
+        return quote(self.uri().replace("s3a://", "s3://", 1), safe=":/@")
+
     def exists(self) -> bool:
         """Whether a file or folder is at this path."""
         files, path = self._resolve(self.path)
@@ -49,8 +59,7 @@ class Folder:
 
     def pattern(self, pattern: str) -> str:
         """A glob pattern under this folder, in which the folder's own name is taken literally."""
-        escaped = "".join(f"\\{c}" if c in _GLOB_CHARACTERS else c for c in self.path)
-        return f"{escaped}/{pattern}"
+        return f"{literal_path(self.path)}/{pattern}"
 
     def glob(self, pattern: str) -> list[str]:
         """The paths under this folder that match the pattern, relative to it and sorted."""

@@ -18,8 +18,22 @@ def day_literal(day: date | None) -> Column:
 
 def in_month(day: Column, as_of: date | None) -> Column:
     """Whether `day` lies in the calendar month of `as_of`."""
-    anchor = day_literal(as_of)
-    return day.between(F.trunc(anchor, "month"), F.last_day(anchor))
+    return in_calendar_period(day, as_of, "month")
+
+
+def in_calendar_period(day: Column, as_of: date | None, unit: str, ago: int = 0) -> Column:
+    """Whether `day` lies in the week, month or year that is `ago` before that of `as_of`.
+
+    Weeks run from Monday to Sunday.
+    """
+    current = F.trunc(day_literal(as_of), unit)
+
+    def start(later: int) -> Column:
+        if unit == "week":
+            return F.date_add(current, 7 * later)
+        return F.add_months(current, {"month": 1, "year": 12}[unit] * later)
+
+    return (day >= start(-ago)) & (day < start(1 - ago))
 
 
 def is_recent(day: Column, as_of: date | None, days: int = RECENT_DAYS) -> Column:

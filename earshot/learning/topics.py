@@ -17,15 +17,17 @@ from earshot.operators.phrases import PhraseList
 from earshot.operators.terms import CONTENT_WORDS, each_content_word
 
 HASHED_FEATURES = 1 << 14
-SEED_WORDS = 1_000
 TERMS_PER_TOPIC = 5
 
 
-def assign_topics(labelled: DataFrame, topics: int = 10, passes: int = 3) -> DataFrame:
+def assign_topics(
+    labelled: DataFrame, topics: int = 10, passes: int = 3, seed_words: int = 1_000
+) -> DataFrame:
     """Give each `call_id` row a `topic_id` and that topic's `topic_terms`.
 
     `labelled` must carry `CONTENT_WORDS`; both results are null where there are none. Each pass
-    reads the distinct sets of words, weighted by their number of calls.
+    reads the distinct sets of words, weighted by their number of calls. A call starts in the
+    topic of its commonest word if that is among the `seed_words` commonest, else in a random one.
     """
     words = F.sort_array(F.coalesce(CONTENT_WORDS, F.array())).alias(CONTENT_WORDS)
     corpus = materialize(labelled.select("call_id", words))
@@ -37,7 +39,7 @@ def assign_topics(labelled: DataFrame, topics: int = 10, passes: int = 3) -> Dat
     hashing = HashingTF(inputCol=CONTENT_WORDS, outputCol="features", numFeatures=HASHED_FEATURES)
     # Every call has the same say, however many words it has.
     weighted = hashing.transform(word_sets).withColumn("weight", F.col("count") / size)
-    assigned = _starting_topics(weighted, topics)
+    assigned = _starting_topics(weighted, topics, seed_words)
     bayes = NaiveBayes(predictionCol="topic_id", weightCol="weight")
     for _ in range(passes):
         model = bayes.fit(assigned.selectExpr("features", "weight", "double(topic_id) AS label"))
@@ -63,11 +65,12 @@ def describe_topics(word_sets: DataFrame) -> DataFrame:
     return best.groupBy("topic_id").agg(terms)
 
 
-def _starting_topics(word_sets: DataFrame, topics: int) -> DataFrame:
+def _starting_topics(word_sets: DataFrame, topics: int, seed_words: int) -> DataFrame:
     """Deal the commonest words out to the topics, and let each call follow its commonest word."""
     words = each_content_word(word_sets, "count")
     counts = words.groupBy("word").agg(F.sum("count").alias("calls"))
-    commonest = top_ranked(counts, [F.desc("calls"), "word"], SEED_WORDS)
+    commonest = top_ranked(counts, [F.desc("calls"), "word"], seed_words)
     seeds = PhraseList(commonest.selectExpr("word AS phrase", "rank"))
-    best_rank = F.coalesce(F.array_min(F.flatten(F.array_compact("_seeds")))["rank"], F.lit(0))
-    return seeds.find(word_sets, CONTENT_WORDS, "_seeds").withColumn("topic_id", best_rank % topics)
+    best_rank = F.array_min(F.flatten(F.array_compact("_seeds")))["rank"]
+    topic = F.pmod(F.coalesce(best_rank, F.hash(CONTENT_WORDS)), F.lit(topics))
+    return seeds.find(word_sets, CONTENT_WORDS, "_seeds").withColumn("topic_id", topic)

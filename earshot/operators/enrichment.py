@@ -1,15 +1,30 @@
 """The enriched call table: every call with its customer's profile and its labels."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.cluster.joins import lookup_join
-from earshot.cluster.sizes import fits_broadcast
+from earshot.cluster.membership import may_match
+from earshot.cluster.sizes import spread
+from earshot.operators.changes import diff
 from earshot.operators.labels import Labeller, label_calls
 from earshot.schemas import CALL_COLUMNS, ENRICHED_COLUMNS, LABEL_COLUMNS, PROFILE_COLUMNS
 
+_DIGEST = "unhex(sha2(transcript, 256))"
+
+
+@dataclass(frozen=True)
+class Revision:
+    """How an enriched table must change. The new table is `carried` together with `rebuilt`."""
+
+    carried: DataFrame
+    # The rows that give way. `rebuilt` has all that is left of their call ids, and the new calls.
+    outdated: DataFrame
+    rebuilt: DataFrame
+
 
 def attach_profile(
     calls: DataFrame, customers: DataFrame, keys_like: DataFrame | None = None
@@ -39,7 +54,7 @@ def label_new_text(calls: DataFrame, known: DataFrame, labellers: Sequence[Label
     Adds `text_is_new`, which is false when `known` has a row with the same call id and the same
     transcript, null being equal to null. Only new text is passed to the labellers.
     """
-    identity = F.struct("call_id", F.unhex(F.sha2("transcript", 256)).alias("digest"))
+    identity = F.struct("call_id", F.expr(_DIGEST).alias("digest"))
     labels = F.max(F.struct(*LABEL_COLUMNS)).alias("_stored")
     stored = known.groupBy(identity.alias("_identity")).agg(labels)
     paired = lookup_join(calls.withColumn("_identity", identity), stored, "_identity")
@@ -50,37 +65,30 @@ def label_new_text(calls: DataFrame, known: DataFrame, labellers: Sequence[Label
     return labelled.selectExpr(*CALL_COLUMNS, *chosen, "text_is_new")
 
 
-def refresh_enriched(
-    previous: DataFrame,
-    calls: DataFrame,
-    customers: DataFrame,
-    changed_calls: DataFrame,
-    changed_customers: DataFrame,
-    labellers: Sequence[Labeller],
-) -> DataFrame:
-    """Bring an enriched table up to date with the changed `calls` and `customers`.
+def outlines(calls: DataFrame, customers: DataFrame | None = None) -> DataFrame:
+    """Enriched rows in brief: without labels, and with a digest in place of the transcript.
+
+    Takes enriched rows, or raw calls with the `customers` that give their profiles.
+    """
+    brief = calls.withColumn("transcript", F.expr(_DIGEST))
+    brief = brief if customers is None else attach_profile(brief, customers, keys_like=calls)
+    return brief.select(*CALL_COLUMNS, *PROFILE_COLUMNS)
+
+
+def revise_enriched(
+    previous: DataFrame, calls: DataFrame, customers: DataFrame, labellers: Sequence[Labeller]
+) -> Revision:
+    """Work out what makes an enriched table equal to a fresh build from `calls` and `customers`.
 
-    The result equals a fresh build, with `text_is_new` added, but only new text is labelled.
-    `changed_calls` and `changed_customers` list the ids that were touched. When these lists are
-    small and the table is not, all other rows are carried over from `previous` without a shuffle.
+    The changes are found by comparing outlines, so it does not matter how they came about. Text
+    moves only for the calls that differ, and is labelled only where `text_is_new`.
     """
-    call_ids = changed_calls.select("call_id")
-    customer_ids = changed_customers.select("customer_id")
-
-    def rebuilt(some_calls: DataFrame, known: DataFrame) -> DataFrame:
-        rows = attach_profile(label_new_text(some_calls, known, labellers), customers, some_calls)
-        return rows.select(*ENRICHED_COLUMNS, "text_is_new")
-
-    if fits_broadcast(previous) or not (fits_broadcast(call_ids) and fits_broadcast(customer_ids)):
-        return rebuilt(calls, previous)
-
-    def marked(rows: DataFrame) -> DataFrame:
-        for ids in (call_ids, customer_ids):
-            (key,) = ids.columns
-            rows = rows.join(ids.distinct().withColumn(f"_{key}", F.lit(True)), key, "left")
-        return rows
-
-    touched = F.expr("coalesce(_call_id, _customer_id, false)")
-    carried = marked(previous).where(~touched).selectExpr(*ENRICHED_COLUMNS, "false AS text_is_new")
-    touched_calls = marked(calls).where(touched).select(*CALL_COLUMNS)
-    return carried.union(rebuilt(touched_calls, marked(previous).where(touched)))
+    differing = diff(outlines(previous), outlines(calls, customers))
+    touched = may_match(calls, differing.select("call_id"))
+    outdated, current = previous.where(touched), calls.where(touched)
+    labelled = label_new_text(spread(current), outdated, labellers)
+    return Revision(
+        previous.where(~touched).selectExpr(*ENRICHED_COLUMNS, "false AS text_is_new"),
+        outdated,
+        attach_profile(labelled, customers, current).select(*ENRICHED_COLUMNS, "text_is_new"),
+    )

@@ -1,13 +1,16 @@
 """Per-customer rollups of calls and purchases.
 
 Everything here, the latest call included, is an aggregate that tasks can compute in part. So
-each table is read once and shuffled once, and a hot customer costs one row per task.
+each table is shuffled once, and a hot customer costs one row per task. Pass the calls through
+`drop_idle_text` first, so that the shuffle carries only the few transcripts that matter.
 """
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from earshot.cluster.membership import may_match
+from earshot.cluster.sizes import fits_broadcast
 from earshot.functions.scores import (
     is_complaint,
     rounded_mean,
@@ -21,6 +24,28 @@ from earshot.schemas import PROFILE_COLUMNS, TOTAL
 CALL_ORDER = ("call_date", "call_id", "transcript")
 
 
+def drop_idle_text(
+    calls: DataFrame, keep_latest: Column | None = None, keys_like: DataFrame | None = None
+) -> DataFrame:
+    """Set to null most transcripts that play no part in the order of a customer's calls.
+
+    A transcript stays if its row ties with another on customer, date and id, or is the customer's
+    latest among the calls that meet `keep_latest`. One pass over those few columns finds such rows;
+    `keys_like` is a cheaper table of the same calls to make it on. A table that is small enough to
+    broadcast is not worth the pass, and is returned as it is.
+    """
+    searched = calls if keys_like is None else keys_like
+    if fits_broadcast(searched):
+        return calls
+    key = ["customer_id", "call_date", "call_id"]
+    needed = searched.dropna(subset="customer_id").groupBy(*key).count().where("count > 1")
+    needed = needed.select(*key)
+    if keep_latest is not None:
+        latest = _by_customer(searched.where(keep_latest)).agg(F.max(F.struct(*key)).alias("key"))
+        needed = needed.union(latest.select("key.*"))
+    return calls.withColumn("transcript", F.when(may_match(calls, needed), F.col("transcript")))
+
+
 def latest_call(*columns: str, among: Column | None = None) -> Column:
     """Aggregate: a struct of `CALL_ORDER` and `columns` from the latest call that meets `among`."""
     call = F.struct(*CALL_ORDER, *columns)
@@ -44,7 +69,9 @@ def call_rollup(enriched: DataFrame) -> DataFrame:
     """
     rolled = _by_customer(enriched).agg(
         *(F.min(name).alias(name) for name in PROFILE_COLUMNS),
-        *_sentiment_totals(),
+        F.count("*").alias("total_calls"),
+        F.count_if(is_complaint()).alias("negative_call_count"),
+        rounded_mean(sentiment_score()).alias("avg_sentiment_score"),
         latest_call("overall_sentiment", "call_category").alias("latest"),
         latest_call("call_category", among=is_complaint()).alias("complaint"),
     )
@@ -90,20 +117,33 @@ def polarity_insights(enriched: DataFrame, purchases: DataFrame) -> DataFrame:
     ).join(spend_rollup(purchases), "customer_id", "left")
 
 
-def customer_trend(labelled: DataFrame) -> DataFrame:
-    """Each caller's counts, average sentiment and trend. Works on a stream as on a table."""
-    rolled = _by_customer(labelled).agg(
-        *_sentiment_totals(), latest_call("overall_sentiment").alias("latest")
+def trend_totals(labelled: DataFrame) -> DataFrame:
+    """Each caller's sums and latest call, to which those of later calls can be added."""
+    return _by_customer(labelled).agg(
+        F.count("*").alias("total_calls"),
+        F.count_if(is_complaint()).alias("negative_call_count"),
+        F.sum(sentiment_score()).alias("score_total"),
+        F.count(sentiment_score()).alias("scored_calls"),
+        latest_call("overall_sentiment").alias("latest"),
     )
-    return rolled.select(
+
+
+def add_trend_totals(totals: DataFrame) -> DataFrame:
+    """Merge the rows of `trend_totals` that belong to the same caller."""
+    sums = (F.sum(name).alias(name) for name in totals.drop("customer_id", "latest").columns)
+    return totals.groupBy("customer_id").agg(*sums, F.max("latest").alias("latest"))
+
+
+def trend_from_totals(totals: DataFrame) -> DataFrame:
+    """Each caller's counts, average sentiment and trend, from their row of `trend_totals`."""
+    return totals.select(
         "customer_id",
         "total_calls",
         "negative_call_count",
-        "avg_sentiment_score",
+        rounded_ratio(F.col("score_total"), F.col("scored_calls")).alias("avg_sentiment_score"),
         F.col("latest.call_date").alias("latest_call_date"),
         F.col("latest.overall_sentiment").alias("latest_call_sentiment"),
-        _sentiment_trend("latest.overall_sentiment"),
-    )
+    ).select("*", _sentiment_trend("latest_call_sentiment"))
 
 
 def trend_history(enriched: DataFrame) -> DataFrame:
@@ -141,14 +181,6 @@ def _by_customer(rows: DataFrame) -> GroupedData:
     return rows.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
 
 
-def _sentiment_totals() -> list[Column]:
-    return [
-        F.count("*").alias("total_calls"),
-        F.count_if(is_complaint()).alias("negative_call_count"),
-        rounded_mean(sentiment_score()).alias("avg_sentiment_score"),
-    ]
-
-
 def _sentiment_trend(latest_label: str) -> Column:
     direction = trend(sentiment_score(latest_label), F.col("avg_sentiment_score"))
     return direction.alias("sentiment_trend")

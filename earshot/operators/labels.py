@@ -25,6 +25,11 @@ DOMINANCE = 2
 Labeller = Callable[[DataFrame], DataFrame]
 
 
+def signature_of(labellers: Sequence[Labeller]) -> str:
+    """What tells one set of models from another: their `signature` attributes. Rules have none."""
+    return " ".join(filter(None, (getattr(labeller, "signature", "") for labeller in labellers)))
+
+
 def with_caller_words(calls: DataFrame, transcript: Column | None = None) -> DataFrame:
     """Add `CALLER_WORDS`, the word array of the caller's lines."""
     spoken = text.caller_words(F.col("transcript") if transcript is None else transcript)

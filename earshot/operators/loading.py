@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType
 
-from earshot.cluster.joins import lookup_join
-from earshot.cluster.sizes import with_known_size
+from earshot.cluster.joins import filter_by_keys
 from earshot.cluster.storage import materialize
 from earshot.functions.csv_text import has_form, parse_value, split_fields, unquote
 from earshot.schemas import FEEDS
 
+_ORIGIN = ("file_name", "record_no", "feed")
+
 # A type is inferred for a column when at least this many tenths of its values fit it.
 INFERENCE_TENTHS = 9
 _TYPES = {
@@ -24,44 +25,50 @@ _TYPES = {
 }
 
 
-def bad_records(records: DataFrame) -> DataFrame:
+def parse_records(records: DataFrame) -> DataFrame:
+    """Split and type every record once, into scratch space that the later steps all read.
+
+    A record's values go into a struct column named after its feed. `reason`, `column_name` and
+    `raw_value` describe the first thing wrong with it. Crowded records are set aside as they are
+    and then dealt out to many tasks; no others move.
+    """
+    parsed = materialize(_parsed(records))
+    set_aside = parsed.dropna(subset="record").select(*_ORIGIN, "record")
+    if not set_aside.isEmpty():
+        partitions = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        dealt = set_aside.repartition(partitions, "file_name", "record_no")
+        rest = materialize(_parsed(dealt.withColumn("crowded", F.lit(False))))
+        parsed = parsed.where("record IS NULL").union(rest)
+    return parsed.drop("record")
+
+
+def bad_records(parsed: DataFrame) -> DataFrame:
     """Every data record that has the wrong number of fields or a value that does not fit."""
-    return _with_problems(records).dropna(subset="reason")
+    return parsed.dropna(subset="reason").select(*_ORIGIN, "reason", "column_name", "raw_value")
 
 
-def file_verdicts(records: DataFrame) -> DataFrame:
+def file_verdicts(parsed: DataFrame) -> DataFrame:
     """One row per file: its `status`, and its numbers of records, bad records and loaded rows."""
-    counts = (
-        _with_problems(records)
-        .groupBy("file_name", "feed")
-        .agg(
-            F.count_if(F.col("record_no") > 0).alias("staged_records"),
-            F.count("reason").alias("bad_records"),
-        )
+    counts = parsed.groupBy("file_name", "feed").agg(
+        F.count_if(F.col("record_no") > 0).alias("staged_records"),
+        F.count("reason").alias("bad_records"),
     )
     return counts.selectExpr(
         "file_name",
         "feed",
-        "if(bad_records > 0, 'rejected', 'loaded') AS status",
+        "if(feed IS NULL, 'unassigned', if(bad_records > 0, 'rejected', 'loaded')) AS status",
         "staged_records",
         "bad_records",
         "if(bad_records > 0, 0, staged_records) AS loaded_rows",
     )
 
 
-def accepted_rows(records: DataFrame, verdicts: DataFrame, feed: str) -> DataFrame:
+def accepted_rows(parsed: DataFrame, verdicts: DataFrame, feed: str) -> DataFrame:
     """The typed rows of the feed's files that `verdicts` does not reject."""
     of_feed = F.col("feed") == feed
     rejected = verdicts.where(of_feed & (F.col("status") == "rejected")).select("file_name")
-    data = records.where(of_feed & (F.col("record_no") > 0))
-    values = []
-    for position, field in enumerate(FEEDS[feed]):
-        value = F.get("fields", position)
-        if field.dataType != StringType():
-            value = value.try_cast(field.dataType)
-        values.append(value.alias(field.name))
-    accepted = lookup_join(data, with_known_size(rejected), "file_name", "left_anti")
-    return _with_fields(accepted).select(*values)
+    data = parsed.where(of_feed & (F.col("record_no") > 0)).select("file_name", feed)
+    return filter_by_keys(data, rejected, "left_anti").select(f"{feed}.*")
 
 
 def infer_columns(records: DataFrame) -> DataFrame:
@@ -81,7 +88,7 @@ def infer_columns(records: DataFrame) -> DataFrame:
     # One pass over the text leaves a few rows per file, and the rest of the work is on those.
     header = F.expr("if(record_no = 0, coalesce(lower(value), ''), NULL) AS header")
     per_file = materialize(
-        _with_fields(records)
+        records.withColumn("fields", _fields(F.col("record")))
         .selectExpr("*", "size(fields) AS width", "posexplode_outer(fields) AS (position, value)")
         .dropna(subset="position")
         .groupBy("file_name", "feed", "width", "position", header)
@@ -124,19 +131,33 @@ def inferred_schema(columns: DataFrame, feed: str) -> StructType:
     return StructType([StructField(c.column_name, _TYPES[c.inferred_type]) for c in described])
 
 
-def _with_fields(records: DataFrame) -> DataFrame:
-    return records.withColumn("fields", F.transform(split_fields(F.col("record")), unquote))
+def _fields(record: Column) -> Column:
+    return F.transform(split_fields(record), unquote)
+
+
+def _parsed(records: DataFrame) -> DataFrame:
+    due = (F.col("record_no") > 0) & ~F.col("crowded")
+    typed = {feed: F.when(due & (F.col("feed") == feed), _values(feed)) for feed in FEEDS}
+    problem = F.coalesce(*(F.when(F.col(feed).isNotNull(), _problem(feed)) for feed in FEEDS))
+    set_aside = F.when(F.col("crowded"), F.col("record")).alias("record")
+    return (
+        records.withColumn("fields", F.when(due, _fields(F.col("record"))))
+        .withColumns(typed)
+        .select(*_ORIGIN, set_aside, *FEEDS, F.inline(F.array(problem)))
+    )
 
 
-def _with_problems(records: DataFrame) -> DataFrame:
-    """Each record's `reason`, `column_name` and `raw_value`, all null if nothing is wrong."""
-    by_feed = [F.when(F.col("feed") == feed, _problem(schema)) for feed, schema in FEEDS.items()]
-    problem = F.when(F.col("record_no") > 0, F.coalesce(*by_feed))
-    described = F.inline(F.array(problem))
-    return _with_fields(records).select("file_name", "record_no", "feed", described)
+def _values(feed: str) -> Column:
+    """The `fields` of a record as the feed's columns, null where one does not fit."""
+    values = []
+    for position, field in enumerate(FEEDS[feed]):
+        text = F.get("fields", position)
+        value = text if field.dataType == StringType() else parse_value(text, field.dataType)
+        values.append(value.alias(field.name))
+    return F.struct(*values)
 
 
-def _problem(schema: StructType) -> Column:
+def _problem(feed: str) -> Column:
     """The first thing wrong with the `fields` of a record, or null."""
 
     def describe(reason: str, column_name: str | None, raw_value: Column) -> Column:
@@ -146,11 +167,11 @@ def _problem(schema: StructType) -> Column:
             raw_value.cast("string").alias("raw_value"),
         )
 
-    wrong_width = F.array_size("fields") != len(schema)
+    wrong_width = F.array_size("fields") != len(FEEDS[feed])
     checks = [F.when(wrong_width, describe("field_count", None, F.lit(None)))]
-    for position, field in enumerate(schema):
+    for position, field in enumerate(FEEDS[feed]):
         if field.dataType != StringType():
             value = F.get("fields", position)
-            misfit = value.isNotNull() & parse_value(value, field.dataType).isNull()
+            misfit = value.isNotNull() & F.col(feed)[field.name].isNull()
             checks.append(F.when(misfit, describe("bad_value", field.name, value)))
     return F.coalesce(*checks)

@@ -65,7 +65,7 @@ def digests(
 
 
 def monthly_briefs(labelled: DataFrame, content: ContentWords, n: int = 3) -> DataFrame:
-    """For each category and month, the facts that a summary needs, as a JSON `brief`.
+    """For each category and month, the facts that a summary needs, as a struct `brief`.
 
     Every call shapes the counts and the choice of sentences, yet a brief stays small enough for
     one request to a language model.
@@ -86,4 +86,18 @@ def monthly_briefs(labelled: DataFrame, content: ContentWords, n: int = 3) -> Da
         F.coalesce(F.split("digest", "\n"), F.array()).alias("typical_sentences"),
     )
     briefed = counts.join(digests(calls, by, content, n), by, "left")
-    return briefed.select(*by, "calls", F.to_json(facts).alias("brief"))
+    return briefed.select(*by, "calls", facts.alias("brief"))
+
+
+def fill_template(briefs: DataFrame) -> DataFrame:
+    """Replace each `brief` by a `summary` in fixed sentences, for want of a language model."""
+    brief = F.col("brief")
+    names = ["month", "category", "calls", "negative", "positive", "neutral", "mixed"]
+    counts = F.format_string(
+        "In %s, %s drew %d call(s): %d negative, %d positive, %d neutral and %d mixed.",
+        *(brief[name] for name in names),
+    )
+    said = brief["typical_sentences"]
+    quotes = F.format_string("Callers typically said: “%s”", F.array_join(said, "” “"))
+    summary = F.concat_ws(" ", counts, F.when(F.size(said) > 0, quotes))
+    return briefs.withColumn("summary", summary).drop("brief")

@@ -1,9 +1,11 @@
 """How categories and products fare: month by month, day by day and against sales."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from earshot.functions.scores import is_complaint, rounded_ratio
+from earshot.functions.scores import is_complaint, rounded_ratio, sentiment_score
 from earshot.schemas import SCORE, TOTAL
 
 
@@ -15,6 +17,37 @@ def with_monthly_change(monthly: DataFrame) -> DataFrame:
     return monthly.withColumn("sentiment_change", change.cast(SCORE))
 
 
+def sentiment_effects(enriched: DataFrame, recent: Column, dimensions: Sequence[str]) -> DataFrame:
+    """Why the mean score of the `recent` calls differs from that of the others, by each dimension.
+
+    A group's `mix_effect` comes from the change in its share of the calls, and its `mood_effect`
+    from the change in its own mean (Kitagawa, "Components of a difference between two rates",
+    1955). Within a dimension they add up to the whole change. A group that is absent from one
+    period borrows its mean from the other. If either period has no scored call, there are no rows.
+    """
+    periods = {"earlier": ~F.col("recent"), "recent": F.col("recent")}
+    scored = enriched.select(*dimensions, recent.alias("recent"), sentiment_score().alias("score"))
+    groups = (
+        scored.dropna(subset="score")
+        .unpivot(["recent", "score"], list(dimensions), "dimension", "dimension_value")
+        .groupBy("dimension", "dimension_value")
+        .agg(
+            *(F.count_if(test).alias(f"{name}_calls") for name, test in periods.items()),
+            *(F.avg(F.when(test, F.col("score"))).alias(name) for name, test in periods.items()),
+        )
+    )
+    old_share, new_share = (
+        F.try_divide(f"{name}_calls", F.sum(f"{name}_calls").over(Window.partitionBy("dimension")))
+        for name in periods
+    )
+    old_mean, new_mean = F.coalesce("earlier", "recent"), F.coalesce("recent", "earlier")
+    return groups.select(
+        *groups.drop(*periods).columns,
+        ((new_share - old_share) * (old_mean + new_mean) / 2).alias("mix_effect"),
+        ((new_mean - old_mean) * (old_share + new_share) / 2).alias("mood_effect"),
+    ).dropna(subset="mix_effect")
+
+
 def complaint_spikes(
     labelled: DataFrame, baseline_days: int = 28, factor: int = 3, min_complaints: int = 5
 ) -> DataFrame:

@@ -4,16 +4,18 @@ A model is given as a loader: a function without arguments that returns the mode
 runs once in each task, so weights or clients are never pickled and never set up for each row.
 """
 
-import json
 import re
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from itertools import repeat
 
 import pandas as pd
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.operators.phrases import INLINE_ENTRIES
+from earshot.cluster.storage import scratch_folder
+from earshot.operators.labels import CALLER_WORDS
 
 # Maps texts, none of them null, to one (label, score) pair each.
 Scorer = Callable[[Sequence[str]], Sequence[tuple[str | None, float | None]]]
@@ -49,10 +51,28 @@ def score_with(
     )
 
 
+@dataclass(frozen=True)
+class ScorerLabeller:
+    """A user's scorer as a labeller of the enriched table, whose label goes to `output`.
+
+    Change the `signature` whenever the model changes, so that stored calls are labelled again.
+    """
+
+    load_scorer: Callable[[], Scorer]
+    output: str
+    signature: str
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        # A call that needs no label comes without its words.
+        due = rows.withColumn("_due", F.when(F.isnotnull(CALLER_WORDS), F.col("transcript")))
+        scored = score_with(due, self.load_scorer, "_due")
+        return scored.select(*rows.columns, F.col("model_label").alias(self.output))
+
+
 def write_with(
     briefs: DataFrame, load_writer: Callable[[], Writer], instruction: str = SUMMARY_INSTRUCTION
 ) -> DataFrame:
-    """Replace each `brief` by the model's `summary`. The brief is the last line of its prompt."""
+    """Replace each `brief` by the model's `summary`. Its prompt ends in a line of JSON."""
 
     def write(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         writer = load_writer()
@@ -60,18 +80,21 @@ def write_with(
             yield pd.Series(writer(prompts.tolist()), dtype=object)
 
     model = F.pandas_udf(write, "string").asNondeterministic()
-    prompt = F.concat(F.lit(instruction + "\n"), "brief")
+    prompt = F.concat(F.lit(instruction + "\n"), F.to_json("brief"))
     return briefs.withColumn("summary", model(prompt)).drop("brief")
 
 
 def word_strength_scorer(lexicon: DataFrame) -> Callable[[], Scorer]:
-    """The loader of a sample model that adds up the lexicon strengths of all words of a text."""
-    weighted = lexicon.where("strength <> 0").select("word", "strength").take(INLINE_ENTRIES + 1)
-    if len(weighted) > INLINE_ENTRIES:
-        raise ValueError(f"The sample model holds at most {INLINE_ENTRIES} words in each task.")
-    strengths = dict(weighted)
+    """The loader of a sample model that adds up the lexicon strengths of all words of a text.
+
+    Like the weights of a real model, the strengths lie in a shared file that each task reads.
+    """
+    weights = scratch_folder(lexicon.sparkSession, "model") / "strengths"
+    lexicon.where("strength <> 0").select("word", "strength").write.parquet(weights.path)
+    location = weights.arrow_uri()
 
     def load() -> Scorer:
+        strengths = dict(zip(*pq.read_table(location).to_pydict().values(), strict=True))
         find_words = re.compile(r"[\w']+").findall
 
         def score(text: str) -> tuple[str | None, int | None]:
@@ -84,21 +107,3 @@ def word_strength_scorer(lexicon: DataFrame) -> Callable[[], Scorer]:
         return lambda texts: [score(text) for text in texts]
 
     return load
-
-
-def template_writer() -> Callable[[], Writer]:
-    """The loader of a stand-in for a language model, which puts a brief into fixed sentences."""
-
-    def describe(prompt: str) -> str:
-        facts = json.loads(prompt.rpartition("\n")[2])
-        summary = (
-            "In {month}, {category} drew {calls} call(s): {negative} negative, "
-            "{positive} positive, {neutral} neutral and {mixed} mixed."
-        ).format(**facts)
-        quotes = " ".join(f"“{sentence}”" for sentence in facts["typical_sentences"])
-        return f"{summary} Callers typically said: {quotes}" if quotes else summary
-
-    def load() -> Writer:
-        return lambda prompts: [describe(prompt) for prompt in prompts]
-
-    return load

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.functions.periods import RECENT_DAYS, is_recent
 from earshot.functions.scores import is_complaint
-from earshot.operators import estimates, insights, journeys, trends, within_calls
+from earshot.operators import cohorts, estimates, insights, journeys, trends, within_calls
 from earshot.operators.labels import with_caller_words
 from earshot.plans.tables import Data, Tables
 from earshot.semantic.model import CALL_METRICS, aggregates
@@ -14,7 +15,7 @@ from earshot.semantic.reports import latest_day
 def product_scorecard(spark: SparkSession, data: Data) -> DataFrame:
     """Set each product's sales beside its mentions and complaints."""
     tables = Tables.of(spark, data)
-    labelled = tables.labelled(tables.product, *tables.rules)
+    labelled = tables.labelled(tables.product, *tables.labellers)
     return trends.product_scorecard(labelled, tables.purchases, tables.products)
 
 
@@ -45,21 +46,39 @@ def monthly_category_sentiment(spark: SparkSession, data: Data) -> DataFrame:
     return trends.with_monthly_change(monthly)
 
 
+def explain_sentiment_change(spark: SparkSession, data: Data, days: int = RECENT_DAYS) -> DataFrame:
+    """Split the recent change in average sentiment among categories, products, regions and tiers."""
+    tables = Tables.of(spark, data)
+    day, as_of = F.col("call_date"), tables.latest_call_day()
+    both_periods = tables.enriched(is_recent(day, as_of, 2 * days), product=True)
+    dimensions = ["call_category", "region", "loyalty_tier", "product_name"]
+    return trends.sentiment_effects(both_periods, is_recent(day, as_of, days), dimensions)
+
+
+def signup_cohort_health(spark: SparkSession, data: Data) -> DataFrame:
+    """Follow each signup month's customers: how many still buy, what they spend, who complains."""
+    tables = Tables.of(spark, data)
+    days = tables.calls.select("call_date").union(tables.purchases.select("purchase_date"))
+    labelled = tables.labelled(tables.sentiment)
+    return cohorts.cohort_health(tables.customers, tables.purchases, labelled, latest_day(days))
+
+
 def complaint_spikes(spark: SparkSession, data: Data) -> DataFrame:
     """Detect the days on which a category's complaints jumped far above their recent level."""
     tables = Tables.of(spark, data)
-    return trends.complaint_spikes(tables.labelled(*tables.rules))
+    return trends.complaint_spikes(tables.labelled(*tables.labellers))
 
 
 def customer_trend_history(spark: SparkSession, data: Data) -> DataFrame:
     """Backfill each customer's average sentiment and trend for every month in which they called."""
-    return insights.trend_history(Tables.of(spark, data).enriched(category=False))
+    return insights.trend_history(Tables.of(spark, data).enriched_for_rollup(category=False))
 
 
 def sentiment_transitions(spark: SparkSession, data: Data) -> DataFrame:
     """Count how a customer's mood moves from one call to the next, by topic of the first."""
     tables = Tables.of(spark, data)
-    return journeys.sentiment_transitions(tables.labelled(*tables.rules))
+    labelled = insights.drop_idle_text(tables.labelled(*tables.labellers), keys_like=tables.calls)
+    return journeys.sentiment_transitions(labelled)
 
 
 def repeat_contact_rate(spark: SparkSession, data: Data, within_days: int = 7) -> DataFrame:

@@ -10,11 +10,10 @@ from earshot.cluster.ordering import latest_per_key
 from earshot.functions.periods import RECENT_DAYS, in_month, is_recent
 from earshot.functions.scores import is_complaint
 from earshot.operators.enrichment import attach_profile
-from earshot.operators.insights import CALL_ORDER, call_rollup, spend_rollup
+from earshot.operators.insights import CALL_ORDER, drop_idle_text, spend_rollup
 from earshot.operators.labels import label_calls
 from earshot.plans.tables import Data, Tables
 from earshot.schemas import CALL_COLUMNS, LABEL_COLUMNS
-from earshot.semantic.reports import latest_day
 from earshot.semantic.view import with_insights
 
 
@@ -26,7 +25,7 @@ def negative_calls(spark: SparkSession, data: Data) -> DataFrame:
 def calls_in_month(spark: SparkSession, data: Data, as_of: date | None = None) -> DataFrame:
     """List the enriched calls of one calendar month, by default that of the latest call."""
     tables = Tables.of(spark, data)
-    return tables.enriched(in_month(F.col("call_date"), as_of or latest_day(tables.calls)))
+    return tables.enriched(in_month(F.col("call_date"), as_of or tables.latest_call_day()))
 
 
 def recent_calls(
@@ -34,7 +33,7 @@ def recent_calls(
 ) -> DataFrame:
     """List the enriched calls of the last `days` days, by default up to the latest call."""
     tables = Tables.of(spark, data)
-    return tables.enriched(is_recent(F.col("call_date"), as_of or latest_day(tables.calls), days))
+    return tables.enriched(is_recent(F.col("call_date"), as_of or tables.latest_call_day(), days))
 
 
 def calls_with_profile(spark: SparkSession, data: Data) -> DataFrame:
@@ -54,7 +53,8 @@ def calls_with_insights(
 
 def customer_sentiment(spark: SparkSession, data: Data) -> DataFrame:
     """Roll up each customer's calls: the insights table without the spending."""
-    return call_rollup(Tables.of(spark, data).enriched())
+    _, rollup = Tables.of(spark, data).enriched_and_insights(spending=False)
+    return rollup
 
 
 def spend_metrics(spark: SparkSession, data: Data) -> DataFrame:
@@ -65,8 +65,9 @@ def spend_metrics(spark: SparkSession, data: Data) -> DataFrame:
 def latest_call(spark: SparkSession, data: Data) -> DataFrame:
     """Give each customer's latest call with its labels. Only those calls are labelled."""
     tables = Tables.of(spark, data)
-    latest = latest_per_key(tables.calls.dropna(subset="customer_id"), ["customer_id"], CALL_ORDER)
-    return label_calls(latest, *tables.rules).select(*CALL_COLUMNS, *LABEL_COLUMNS)
+    calls = drop_idle_text(tables.calls.dropna(subset="customer_id"), keep_latest=F.lit(True))
+    latest = latest_per_key(calls, ["customer_id"], CALL_ORDER)
+    return label_calls(latest, *tables.labellers).select(*CALL_COLUMNS, *LABEL_COLUMNS)
 
 
 def latest_negative_call(spark: SparkSession, data: Data) -> DataFrame:

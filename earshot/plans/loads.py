@@ -10,11 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot import schemas
-from earshot.cluster.storage import materialize
-from earshot.operators.loading import accepted_rows, bad_records, file_verdicts, infer_columns
+from earshot.cluster.sizes import spread
+from earshot.cluster.storage import ScratchScope
+from earshot.operators.loading import (
+    accepted_rows,
+    bad_records,
+    file_verdicts,
+    infer_columns,
+    parse_records,
+)
 from earshot.operators.quality import row_counts
 from earshot.plans.tables import Data, Tables
 from earshot.sources.csv_files import read_csv
+from earshot.sources.dataset import SourceError
 from earshot.sources.deliveries import folder_records, staged_records
 from earshot.sources.warehouse import LOAD_HISTORY, Target, Warehouse
 
@@ -30,20 +38,26 @@ def load_feeds(
 ) -> tuple[dict[str, DataFrame], DataFrame]:
     """Replace the raw table of each feed. Returns the stored tables and the verdict on each file.
 
-    The verdicts are stored as the load history, and rejected files are logged.
+    The verdicts are stored as the load history. Files that are rejected or belong to no feed are
+    logged, and a folder with no file of these feeds is refused before anything is replaced.
     """
-    records = _records(tables, feeds)
-    verdicts, of_feeds = file_verdicts(records), F.col("feed").isin(*feeds)
-    other_feeds = warehouse.read(LOAD_HISTORY, default=verdicts.limit(0)).where(~of_feeds)
-    verdicts = warehouse.replace(LOAD_HISTORY, verdicts.unionByName(other_feeds)).where(of_feeds)
+    with ScratchScope():
+        parsed = parse_records(_records(tables, feeds))
+        if not tables.dataset.has("staged_files") and parsed.dropna(subset="feed").isEmpty():
+            folder = tables.dataset.folder.path
+            raise SourceError(f"No file or subfolder of {folder} is named after {' or '.join(feeds)}.")
 
-    rejected = verdicts.where("status = 'rejected'").select("file_name").orderBy("file_name")
-    names = [row.file_name for row in rejected.take(_NAMES_IN_WARNING)]
-    if names:
-        log.warning("Rejected files include %s; %s lists all.", ", ".join(names), LOAD_HISTORY)
+        verdicts, in_load = file_verdicts(parsed), F.col("feed").isin(*feeds) | F.isnull("feed")
+        others = warehouse.read(LOAD_HISTORY, default=verdicts.limit(0)).where(~in_load)
+        verdicts = warehouse.replace(LOAD_HISTORY, verdicts.unionByName(others)).where(in_load)
 
-    rows = {feed: accepted_rows(records, verdicts, feed) for feed in feeds}
-    return {feed: warehouse.replace(f"raw.{feed}", rows[feed]) for feed in feeds}, verdicts
+        left_out = verdicts.where("status <> 'loaded'").orderBy(F.desc("status"), "file_name")
+        names = [f"{row.file_name} ({row.status})" for row in left_out.take(_NAMES_IN_WARNING)]
+        if names:
+            log.warning("Files not loaded include %s; %s lists all.", ", ".join(names), LOAD_HISTORY)
+
+        rows = {feed: accepted_rows(parsed, verdicts, feed) for feed in feeds}
+        return {feed: warehouse.replace(f"raw.{feed}", rows[feed]) for feed in feeds}, verdicts
 
 
 def load_customers(spark: SparkSession, data: Data, target: Target = None) -> DataFrame:
@@ -77,8 +91,9 @@ def load_sanity_report(spark: SparkSession, data: Data, target: Target = None) -
 
 def csv_bad_records(spark: SparkSession, data: Data, target: Target = None) -> DataFrame:
     """Quarantine every record that makes its file fail, with the reason, so it can be mended."""
-    found = bad_records(_records(Tables.of(spark, data), _ALL_FEEDS))
-    return Warehouse.at(spark, target).replace(QUARANTINE, found)
+    with ScratchScope():
+        found = bad_records(parse_records(_records(Tables.of(spark, data), _ALL_FEEDS)))
+        return Warehouse.at(spark, target).replace(QUARANTINE, found)
 
 
 def csv_infer_schema(spark: SparkSession, data: Data) -> DataFrame:
@@ -101,6 +116,6 @@ def _load_one(spark: SparkSession, data: Data, target: Target, feed: str) -> Dat
 def _records(tables: Tables, feeds: Sequence[str]) -> DataFrame:
     dataset = tables.dataset
     if dataset.has("staged_files"):
-        return staged_records(dataset.table("staged_files").where(F.col("feed").isin(*feeds)))
-    # Putting lines together takes a shuffle, which the passes over the records should not repeat.
-    return materialize(folder_records(dataset.spark, dataset.folder.path, feeds))
+        files = dataset.table("staged_files").where(F.col("feed").isin(*feeds))
+        return staged_records(spread(files))
+    return folder_records(dataset.spark, dataset.folder.path, feeds)

@@ -5,13 +5,16 @@ from datetime import date
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from earshot.plans.tables import Data, Tables
-from earshot.semantic.model import CALL_METRICS, CUSTOMER_METRICS, CUSTOMERS, DIMENSIONS
+from earshot.semantic.model import CALL_METRICS, CUSTOMER_METRICS, CUSTOMERS, DIMENSIONS, GRAINS
 from earshot.semantic.requests import Filters, between, mentions
+from earshot.semantic.view import GROUPED_BY
 
 ALL_METRICS = CALL_METRICS + CUSTOMER_METRICS
 
+_PERIOD_METRICS = (*CALL_METRICS, "complaint_percent", "total_customers", "total_spend")
 _CALL_DIMENSIONS = (
     "call_category",
     "overall_sentiment",
@@ -90,6 +93,19 @@ def metrics_across_grains(
     return Tables.of(spark, data).view().query(ALL_METRICS, by)
 
 
+def metrics_by_period(
+    spark: SparkSession,
+    data: Data,
+    metrics: Sequence[str] = _PERIOD_METRICS,
+    where: Filters | None = None,
+) -> DataFrame:
+    """Report calls, the share of complaints and spend by week, month and year."""
+    groupings = {grain: [grain] for grain in GRAINS}
+    table = Tables.of(spark, data).view().breakdowns(metrics, groupings, where)
+    period = F.col(GROUPED_BY).alias("grain"), F.coalesce(*GRAINS).alias("period_start")
+    return table.select(*period, *table.drop(GROUPED_BY, *GRAINS).columns)
+
+
 def metrics_by_synonym(
     spark: SparkSession,
     data: Data,

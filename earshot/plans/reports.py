@@ -3,7 +3,6 @@
 `as_of` is the day that "this month" and "recent" refer to; by default, that of the latest call.
 """
 
-from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +11,7 @@ from pyspark.sql import functions as F
 from earshot.cluster.ordering import preview
 from earshot.functions.periods import RECENT_DAYS, in_month, is_recent
 from earshot.plans.tables import Data, Tables
-from earshot.schemas import CALL_COLUMNS
-from earshot.semantic import questions, reports
-from earshot.semantic.model import CALLS, VocabularyError
-from earshot.semantic.requests import Request
+from earshot.semantic import reports
 
 
 def lowest_sentiment_category(spark: SparkSession, data: Data) -> DataFrame:
@@ -39,7 +35,7 @@ def top_complaints_this_month(
 ) -> DataFrame:
     """Rank this month's complaints by category."""
     tables = Tables.of(spark, data)
-    as_of = as_of or reports.latest_day(tables.calls)
+    as_of = as_of or tables.latest_call_day()
     return reports.complaints_of_month(tables.enriched(in_month(F.col("call_date"), as_of)), as_of)
 
 
@@ -48,7 +44,7 @@ def recent_complaints(
 ) -> DataFrame:
     """List the recent negative calls with their text and profile, for follow-up."""
     tables = Tables.of(spark, data)
-    as_of = as_of or reports.latest_day(tables.calls)
+    as_of = as_of or tables.latest_call_day()
     recent = tables.enriched(is_recent(F.col("call_date"), as_of, days))
     return reports.complaints_to_follow_up(recent, as_of, days)
 
@@ -62,7 +58,7 @@ def recent_billing_summary(
 ) -> DataFrame:
     """Sum up the recent billing calls: how many, in what mood, and what callers typically said."""
     tables = Tables.of(spark, data)
-    as_of = as_of or reports.latest_day(tables.calls)
+    as_of = as_of or tables.latest_call_day()
     recent = tables.enriched(is_recent(F.col("call_date"), as_of, days))
     on_topic = recent.where(F.col("call_category") == category)
     return reports.recent_summary(on_topic, tables.content, as_of, days)
@@ -76,40 +72,19 @@ def at_risk_customers(spark: SparkSession, data: Data) -> DataFrame:
 def preview_rows(
     spark: SparkSession, data: Data, table: str = "enriched_calls", n: int = 5
 ) -> DataFrame:
-    """Show the first rows of any raw or derived table, the same ones every time."""
+    """Show the first rows of any raw or derived table, the same ones every time.
+
+    A stored table is shown as it is. The two main derived tables are computed if they are not.
+    """
     tables = Tables.of(spark, data)
-    if table == "customer_insights":
-        return preview(tables.insights(), n)
-    if table != "enriched_calls":
-        return preview(tables[table], n)
-    # Enriched rows sort by call id first, so a call after the first `n` ids need not be labelled.
+    stored, name = tables.stored(table), table.rpartition(".")[2]
+    if stored is not None:
+        return preview(stored, n)
+    if name == "customer_insights":
+        return preview(tables.insights(complaint_text=True), n)
+    if name != "enriched_calls":
+        return preview(tables[name], n)
+    # Every raw call gives a row and rows sort by call id first, so later calls need no labels.
     ids = [row.call_id for row in preview(tables.calls.select("call_id"), n).collect()]
     reach = F.col("call_id") <= ids[-1] if ids and None not in ids else None
     return preview(tables.enriched(reach), n)
-
-
-def answer_free_text_question(
-    spark: SparkSession,
-    data: Data,
-    question: str = "What are the most common complaints this month?",
-    as_of: date | None = None,
-    interpret: Callable[[str, Sequence[str]], questions.Reading] = questions.interpret,
-) -> DataFrame:
-    """Answer a plain-English question through the named metrics and dimensions.
-
-    `interpret` maps the question and the category names to a `Reading`. The built-in one knows
-    keywords only; a language model can take its place.
-    """
-    tables = Tables.of(spark, data)
-    reading = interpret(question, tables.category_names)
-    if reading.period and as_of is None:
-        as_of = reports.latest_day(tables.calls)
-    if not reading.summarize:
-        return questions.tabulate(reading, tables.view(), as_of)
-
-    request = Request.by_name(["total_calls"], where=reading.filters(as_of))
-    if request.tables != {CALLS}:
-        raise VocabularyError("Calls to summarize can be chosen by call dimensions only.")
-    product = request.touches("product_name")
-    calls = tables.enriched(request.condition(CALLS, CALL_COLUMNS), product=product)
-    return reports.summary(calls.where(request.condition(CALLS)), tables.content)

@@ -1,31 +1,12 @@
-"""Jobs that invent a stand-in for a dataset: as many customers, its catalog, no personal data."""
+"""Writing invented CSV feeds, for trying the library out."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from earshot import schemas
 from earshot.cluster.storage import Folder
 from earshot.operators.quality import row_counts
-from earshot.plans.tables import Data, Tables
 from earshot.sources.csv_files import read_csv, write_csv
-from earshot.sources.synthetic import invent_calls, invent_customers, invent_purchases
-
-
-def synth_customers(spark: SparkSession, data: Data, seed: int = 0) -> DataFrame:
-    """Invent one customer for each distinct customer id in the dataset."""
-    return _stand_ins(Tables.of(spark, data), seed).select(*schemas.CUSTOMERS.names)
-
-
-def synth_transactions(spark: SparkSession, data: Data, seed: int = 0) -> DataFrame:
-    """Invent the purchases of the stand-in customers, from the dataset's catalog."""
-    tables = Tables.of(spark, data)
-    return invent_purchases(_stand_ins(tables, seed), tables.products, seed)
-
-
-def synth_calls(spark: SparkSession, data: Data, seed: int = 0) -> DataFrame:
-    """Invent the calls of the stand-in customers, about the products of the dataset's catalog."""
-    tables = Tables.of(spark, data)
-    calls = invent_calls(_stand_ins(tables, seed), tables.products, seed)
-    return calls.select(*schemas.CALLS.names)
+from earshot.sources.synthetic import invent_calls, invent_purchases
 
 
 def write_sample_feeds(
@@ -44,8 +25,3 @@ def write_sample_feeds(
         write_csv(rows, path)
         written[feed] = read_csv(spark, path, schemas.FEEDS[feed])
     return row_counts(written)
-
-
-def _stand_ins(tables: Tables, seed: int) -> DataFrame:
-    count = tables.customers.select("customer_id").dropna().distinct().count()
-    return invent_customers(tables.dataset.spark, count, seed)

@@ -2,18 +2,24 @@
 
 By default a job drains what has arrived and returns the stored result; run again on the same
 `target`, it takes up only the files added since. With `refresh=Refresh()` it goes on, once a
-minute, until it is stopped.
+minute, until it is stopped. Started with other `labellers` than before, it labels all calls again.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from earshot.cluster.sizes import estimated_bytes, spread
-from earshot.plans.tables import Data, Tables
-from earshot.sources.deliveries import landing_files
+from earshot.plans.tables import Data, Labellers, Tables
+from earshot.semantic.reports import complaints_to_follow_up, latest_day
+from earshot.semantic.view import with_insights
+from earshot.sources.derived import relabel_if_changed, store_insights
 from earshot.sources.warehouse import (
     CUSTOMER_INSIGHTS,
     ENRICHED_CALLS,
     LOAD_HISTORY,
+    RAW_CALLS,
+    RAW_CUSTOMERS,
+    RAW_PURCHASES,
     Target,
     Warehouse,
 )
@@ -25,36 +31,44 @@ def stream_load_files(
     spark: SparkSession, data: Data, target: Target = None, refresh: Refresh = DRAIN
 ) -> DataFrame:
     """Load each CSV file once as it is staged or lands in the folder; return the load history."""
-    tables, warehouse = Tables.of(spark, data), Warehouse.at(spark, target)
-    if tables.dataset.has("staged_files"):
-        files = tables.dataset.stream("staged_files", refresh.files_per_batch)
+    dataset, warehouse = Tables.of(spark, data).dataset, Warehouse.at(spark, target)
+    if dataset.has("staged_files"):
+        files = dataset.stream("staged_files", refresh.files_per_batch)
+        loading.start_loading_staged(files, warehouse, refresh).awaitTermination()
     else:
-        files = landing_files(spark, tables.dataset.folder.path, refresh.files_per_batch)
-    loading.start_loading(files, warehouse, refresh).awaitTermination()
+        loading.start_loading_folder(dataset.folder.path, warehouse, refresh).awaitTermination()
     return warehouse.read(LOAD_HISTORY).drop("staged_records")
 
 
 def stream_enrich(
-    spark: SparkSession, data: Data, target: Target = None, refresh: Refresh = DRAIN
+    spark: SparkSession,
+    data: Data,
+    target: Target = None,
+    refresh: Refresh = DRAIN,
+    labellers: Labellers = None,
 ) -> DataFrame:
     """Label calls as they arrive and append each to the enriched table exactly once."""
-    tables, warehouse = Tables.of(spark, data), Warehouse.at(spark, target)
+    tables, warehouse = Tables.of(spark, data, labellers), Warehouse.at(spark, target)
     derived_tables.start_enriching(
-        _calls(tables, refresh), tables.customers, tables.rules, warehouse, refresh
+        _calls(tables, refresh), tables.customers, tables.labellers, warehouse, refresh
     ).awaitTermination()
     return warehouse.read(ENRICHED_CALLS)
 
 
 def stream_keep_tables_fresh(
-    spark: SparkSession, data: Data, target: Target = None, refresh: Refresh = DRAIN
+    spark: SparkSession,
+    data: Data,
+    target: Target = None,
+    refresh: Refresh = DRAIN,
+    labellers: Labellers = None,
 ) -> DataFrame:
     """Keep both derived tables fresh as all three inputs grow, and return the insights."""
-    tables, warehouse = Tables.of(spark, data), Warehouse.at(spark, target)
+    tables, warehouse = Tables.of(spark, data, labellers), Warehouse.at(spark, target)
     derived_tables.start_keeping_fresh(
         _calls(tables, refresh),
         tables.dataset.stream("customers", refresh.files_per_batch),
         tables.dataset.stream("purchases", refresh.files_per_batch),
-        tables.rules,
+        tables.labellers,
         warehouse,
         refresh,
     ).awaitTermination()
@@ -62,45 +76,100 @@ def stream_keep_tables_fresh(
 
 
 def stream_apply_changes(
-    spark: SparkSession, data: Data, target: Target = None, refresh: Refresh = DRAIN
+    spark: SparkSession,
+    data: Data,
+    target: Target = None,
+    refresh: Refresh = DRAIN,
+    labellers: Labellers = None,
 ) -> DataFrame:
-    """Keep the enriched table current from out-of-order streams of call and customer changes."""
-    tables, warehouse = Tables.of(spark, data), Warehouse.at(spark, target)
-    rules = tables.rules
-    derived_tables.prepare_for_changes(tables.transcripts, tables.customers, rules, warehouse)
-    derived_tables.start_applying_changes(
-        tables.dataset.stream("call_changes", refresh.files_per_batch),
-        tables.dataset.stream("customer_changes", refresh.files_per_batch),
-        rules,
-        warehouse,
-        refresh,
-    ).awaitTermination()
+    """Keep the enriched table current from out-of-order streams of call and customer changes.
+
+    The raw tables follow too, and so do the insights if the warehouse has them.
+    """
+    tables, warehouse = Tables.of(spark, data, labellers), Warehouse.at(spark, target)
+    _prepare_for_changes(tables, warehouse, insights=warehouse.has(CUSTOMER_INSIGHTS))
+    _follow_changes(tables, warehouse, refresh)
     return warehouse.read(ENRICHED_CALLS)
 
 
+def stream_publish_tables(
+    spark: SparkSession,
+    data: Data,
+    target: Target = None,
+    refresh: Refresh = DRAIN,
+    labellers: Labellers = None,
+) -> DataFrame:
+    """Keep all tables readable by name in SQL as changes stream in; list the current complaints.
+
+    The names are those of the warehouse, such as `analytics.enriched_calls`, behind its catalog
+    prefix if it has one. A scratch warehouse gets a prefix of its own.
+    """
+    prefix = f"scratch_{uuid.uuid4().hex[:8]}_" if target is None else ""
+    tables = Tables.of(spark, data, labellers)
+    warehouse = Warehouse.at(spark, target).in_catalog(prefix)
+    _prepare_for_changes(tables, warehouse, insights=True)
+    for table in (RAW_CALLS, RAW_CUSTOMERS, RAW_PURCHASES, ENRICHED_CALLS, CUSTOMER_INSIGHTS):
+        warehouse.publish(table)
+    _follow_changes(tables, warehouse, refresh)
+
+    enriched = spark.table(warehouse.sql_name(ENRICHED_CALLS))
+    return with_insights(
+        complaints_to_follow_up(enriched, latest_day(enriched)),
+        spark.table(warehouse.sql_name(CUSTOMER_INSIGHTS)),
+        ["sentiment_trend", "negative_call_count", "total_spend"],
+    )
+
+
 def stream_daily_call_metrics(
-    spark: SparkSession, data: Data, target: Target = None, refresh: Refresh = DRAIN
+    spark: SparkSession,
+    data: Data,
+    target: Target = None,
+    refresh: Refresh = DRAIN,
+    labellers: Labellers = None,
 ) -> DataFrame:
     """Keep the call metrics of each day and category current as calls arrive."""
-    tables, warehouse = Tables.of(spark, data), Warehouse.at(spark, target)
+    tables, warehouse = Tables.of(spark, data, labellers), Warehouse.at(spark, target)
     running_totals.start_daily_metrics(
-        _calls(tables, refresh), tables.customers, tables.rules, warehouse, refresh, tables.calls
+        _calls(tables, refresh), tables.customers, tables.labellers, warehouse, refresh
     ).awaitTermination()
     return warehouse.read(running_totals.DAILY_CALL_METRICS)
 
 
 def stream_customer_trend(
-    spark: SparkSession, data: Data, target: Target = None, refresh: Refresh = DRAIN
+    spark: SparkSession,
+    data: Data,
+    target: Target = None,
+    refresh: Refresh = DRAIN,
+    labellers: Labellers = None,
 ) -> DataFrame:
     """Keep each caller's average sentiment and trend current without rereading their history."""
-    tables, warehouse = Tables.of(spark, data), Warehouse.at(spark, target)
+    tables, warehouse = Tables.of(spark, data, labellers), Warehouse.at(spark, target)
     running_totals.start_customer_trend(
-        _calls(tables, refresh), tables.sentiment, warehouse, refresh
+        _calls(tables, refresh), tables.sentiment_labeller, warehouse, refresh
     ).awaitTermination()
     return warehouse.read(running_totals.CUSTOMER_TREND)
 
 
 def _calls(tables: Tables, refresh: Refresh) -> DataFrame:
-    """The calls as a stream, shared among the cores while the table is small."""
-    size = estimated_bytes(tables.dataset.table("call_transcripts"))
-    return spread(tables.dataset.stream("call_transcripts", refresh.files_per_batch), size)
+    return tables.dataset.stream("call_transcripts", refresh.files_per_batch)
+
+
+def _prepare_for_changes(tables: Tables, warehouse: Warehouse, insights: bool) -> None:
+    """Store whichever starting tables the warehouse lacks."""
+    for feed in ("call_transcripts", "customers", *(["purchases"] if insights else [])):
+        if not warehouse.has(f"raw.{feed}"):
+            warehouse.replace(f"raw.{feed}", tables[feed])
+    relabelled = relabel_if_changed(warehouse, tables.labellers)
+    derived_tables.prepare_for_changes(tables.labellers, warehouse)
+    if insights and (relabelled or not warehouse.has(CUSTOMER_INSIGHTS)):
+        store_insights(warehouse, warehouse.read(RAW_PURCHASES))
+
+
+def _follow_changes(tables: Tables, warehouse: Warehouse, refresh: Refresh) -> None:
+    derived_tables.start_applying_changes(
+        tables.dataset.stream("call_changes", refresh.files_per_batch),
+        tables.dataset.stream("customer_changes", refresh.files_per_batch),
+        tables.labellers,
+        warehouse,
+        refresh,
+    ).awaitTermination()

@@ -1,14 +1,17 @@
 """The raw tables, labellers and derived tables that the jobs start from."""
 
-from functools import cached_property
+import copy
+from datetime import date
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.cluster.sizes import spread
 from earshot.cluster.storage import materialize
+from earshot.functions.scores import is_complaint
 from earshot.operators.enrichment import enrich
-from earshot.operators.insights import call_rollup, customer_insights
+from earshot.operators.insights import call_rollup, customer_insights, drop_idle_text
 from earshot.operators.labels import (
     CategoryRule,
     Labeller,
@@ -19,13 +22,17 @@ from earshot.operators.labels import (
 )
 from earshot.operators.terms import ContentWords
 from earshot.schemas import CALL_COLUMNS, ENRICHED_COLUMNS
-from earshot.semantic.model import CALLS, CUSTOMERS
+from earshot.semantic.model import CALLS, CUSTOMERS, PURCHASES
+from earshot.semantic.reports import latest_day
 from earshot.semantic.requests import Request
 from earshot.semantic.view import SemanticView
 from earshot.sources.dataset import Dataset, check_sources
 from earshot.sources.warehouse import CUSTOMER_INSIGHTS, ENRICHED_CALLS, Warehouse
 
-MAX_CATEGORY_NAMES = 1_000
+# The labellers that give `overall_sentiment` and `call_category`; None stands for the cue rules.
+Labellers = tuple[Labeller, Labeller] | None
+
+_NAMESPACES = ("raw", "analytics", "audit")
 
 
 class Tables:
@@ -35,19 +42,40 @@ class Tables:
     it reads stored labels and no text at all.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, warehouse: Warehouse | None = None):
-        self.dataset = Dataset(spark, folder)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        warehouse: Warehouse | None = None,
+        starter_vocabulary: bool = False,
+    ):
+        self.dataset = Dataset(spark, folder, starter_vocabulary)
         self._warehouse = warehouse
+        self._labellers: Labellers = None
 
     @classmethod
-    def of(cls, spark: SparkSession, data: "Data") -> "Tables":
-        """The tables behind a job's `data` argument."""
-        return data if isinstance(data, Tables) else cls(spark, data)
+    def of(cls, spark: SparkSession, data: "Data", labellers: Labellers = None) -> "Tables":
+        """The tables behind a job's `data` argument, to be enriched by these labellers if given."""
+        tables = data if isinstance(data, Tables) else cls(spark, data)
+        if labellers is not None:
+            tables = copy.copy(tables)
+            tables._labellers = labellers
+        return tables
 
     def __getitem__(self, name: str) -> DataFrame:
         stored = self._stored(f"raw.{name}")
         return self.dataset.table(name) if stored is None else stored
 
+    def stored(self, name: str) -> DataFrame | None:
+        """The warehouse's table of this name, with or without its namespace, if there is one."""
+        names = [name] if "." in name else [f"{namespace}.{name}" for namespace in _NAMESPACES]
+        return next((rows for rows in map(self._stored, names) if rows is not None), None)
+
+    def latest_call_day(self) -> date | None:
+        """The day of the latest call among those that `enriched` gives."""
+        stored = self._stored(ENRICHED_CALLS)
+        return latest_day(self.calls if stored is None else stored)
+
     def require(self, *names: str) -> None:
         """Raise `SourceError` unless these input tables exist with their declared columns."""
         found = {name: self._stored(f"raw.{name}") for name in names}
@@ -87,9 +115,7 @@ class Tables:
     @cached_property
     def category_names(self) -> list[str]:
         """The categories in their listed order."""
-        rows = self["call_categories"].orderBy("category_id").take(MAX_CATEGORY_NAMES + 1)
-        if len(rows) > MAX_CATEGORY_NAMES:
-            raise ValueError(f"This job takes at most {MAX_CATEGORY_NAMES} categories.")
+        rows = self["call_categories"].orderBy("category_id").select("category").collect()
         return list(dict.fromkeys(row.category for row in rows))
 
     @cached_property
@@ -113,9 +139,14 @@ class Tables:
         return ContentWords(self["lexicon"], self.products)
 
     @property
-    def rules(self) -> list[Labeller]:
-        """The two labellers of the enriched table."""
-        return [self.sentiment, self.category]
+    def sentiment_labeller(self) -> Labeller:
+        """What gives the enriched table its sentiment."""
+        return self._labellers[0] if self._labellers else self.sentiment
+
+    @property
+    def labellers(self) -> tuple[Labeller, Labeller]:
+        """What gives the enriched table its sentiment and its category."""
+        return self._labellers or (self.sentiment, self.category)
 
     def labelled(self, *labellers: Labeller) -> DataFrame:
         """The raw calls with the columns of these labellers."""
@@ -135,20 +166,35 @@ class Tables:
         if stored is not None:
             rows = label_calls(calls, *extras.values())
         else:
-            rules = [self.sentiment, self.category if category else _no_category]
-            rows = enrich(calls, self.customers, [*rules, *extras.values()])
+            rows = self._enrich(calls, category, *extras.values())
+        return rows.select(*ENRICHED_COLUMNS, *extras)
+
+    def enriched_for_rollup(self, category: bool = True, product: bool = False) -> DataFrame:
+        """The enriched calls with only the text that settles which is a customer's latest call."""
+        if self._stored(ENRICHED_CALLS) is not None:
+            return drop_idle_text(self.enriched(product=product), keys_like=self.enriched())
+        extras = {"product_name": self.product} if product else {}
+        # Dropped along with the labelling, the text stays out of the join with the profiles too.
+        trim = partial(drop_idle_text, keys_like=self.calls)
+        rows = self._enrich(self.transcripts, category, *extras.values(), trim)
         return rows.select(*ENRICHED_COLUMNS, *extras)
 
-    def insights(self, category: bool = True) -> DataFrame:
-        """The customer insights. Without `category`, their two categories may be left null."""
+    def insights(self, category: bool = True, complaint_text: bool = False) -> DataFrame:
+        """The customer insights. Columns that the job does not ask for may be left null."""
         stored = self._stored(CUSTOMER_INSIGHTS)
         if stored is not None:
             return stored
-        return customer_insights(self.enriched(category=category), self.purchases)
+        if complaint_text:
+            return self.enriched_and_insights()[1]
+        return customer_insights(self.enriched_for_rollup(category), self.purchases)
 
-    def enriched_and_insights(self) -> tuple[DataFrame, DataFrame]:
+    def enriched_and_insights(self, spending: bool = True) -> tuple[DataFrame, DataFrame]:
         """Both derived tables, for which the calls are labelled only once."""
-        return self._with_insights(self.enriched())
+        enriched = self._settled(self.enriched())
+        insights = self._stored(CUSTOMER_INSIGHTS) if spending else None
+        if insights is None:
+            insights = self._roll_up(drop_idle_text(enriched, is_complaint()), spending)
+        return enriched, insights
 
     def view(self) -> SemanticView:
         """The semantic view. Where nothing is stored, each request derives just what it reads."""
@@ -163,25 +209,32 @@ class Tables:
         if request.tables == {CALLS}:
             return {CALLS: self.enriched(request.condition(CALLS, CALL_COLUMNS), category, product)}
 
-        enriched = self.enriched(category=category, product=product)
+        insights = self._stored(CUSTOMER_INSIGHTS)
         # Beyond being a dimension, the text only settles which call is a customer's latest.
-        if not request.touches("transcript", "sentiment_trend", "latest_call_sentiment", *topics):
-            enriched = _without(enriched, "transcript")
+        ordered = request.touches("sentiment_trend", "latest_call_sentiment", *topics)
+        if request.touches("transcript"):
+            enriched = self.enriched(category=category, product=product)
+        elif ordered and insights is None:
+            enriched = self.enriched_for_rollup(category, product)
+        else:
+            enriched = _without(self.enriched(category=category, product=product), "transcript")
+        found = {CALLS: self._settled(enriched)}
+        if PURCHASES in request.tables:
+            found[PURCHASES] = self.purchases
         spending = any(m.name in ("avg_total_spend", "avg_transactions") for m in request.metrics)
-        enriched, insights = self._with_insights(enriched, spending)
-        return {CALLS: enriched, CUSTOMERS: insights}
+        found[CUSTOMERS] = self._roll_up(found[CALLS], spending) if insights is None else insights
+        return found
 
-    def _with_insights(
-        self, enriched: DataFrame, spending: bool = True
-    ) -> tuple[DataFrame, DataFrame]:
-        insights = self._stored(CUSTOMER_INSIGHTS)
-        if insights is not None:
-            return enriched, insights
-        if self._stored(ENRICHED_CALLS) is None:
-            enriched = materialize(enriched)
-        if spending:
-            return enriched, customer_insights(enriched, self.purchases)
-        return enriched, call_rollup(enriched)
+    def _enrich(self, calls: DataFrame, category: bool, *others: Labeller) -> DataFrame:
+        labellers = self.labellers if category else (self.sentiment_labeller, _no_category)
+        return enrich(calls, self.customers, [*labellers, *others])
+
+    def _settled(self, enriched: DataFrame) -> DataFrame:
+        """Enriched rows that can be read again without being labelled again."""
+        return materialize(enriched) if self._stored(ENRICHED_CALLS) is None else enriched
+
+    def _roll_up(self, enriched: DataFrame, spending: bool) -> DataFrame:
+        return customer_insights(enriched, self.purchases) if spending else call_rollup(enriched)
 
     def _stored(self, table: str) -> DataFrame | None:
         if self._warehouse is None or not self._warehouse.has(table):

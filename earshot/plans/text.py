@@ -108,9 +108,12 @@ def write_call_summaries(
     tables = Tables.of(spark, data)
     labelled = tables.labelled(tables.category, tables.sentiment, tables.content)
     briefs = summaries.monthly_briefs(labelled, tables.content)
-    # The briefs are few and small, but a model is slow, so they are shared among the cores.
-    briefs = briefs.repartition(spark.sparkContext.defaultParallelism) if load_writer else briefs
-    written = user_models.write_with(briefs, load_writer or user_models.template_writer())
+    if load_writer is None:
+        written = summaries.fill_template(briefs)
+    else:
+        # The briefs are few and small, but a model is slow, so they are shared among the cores.
+        shared = briefs.repartition(spark.sparkContext.defaultParallelism)
+        written = user_models.write_with(shared, load_writer)
     return Warehouse.at(spark, target).replace(CALL_SUMMARIES, written)
 
 
@@ -142,6 +145,6 @@ def label_agreement(spark: SparkSession, data: Data) -> DataFrame:
     """Hold the rules' sentiment and category against the hand reviews, as confusion tables."""
     tables = Tables.of(spark, data)
     reviews = tables["call_reviews"]
-    labelled = label_calls(among_calls(tables.transcripts, reviews), *tables.rules)
+    labelled = label_calls(among_calls(tables.transcripts, reviews), *tables.labellers)
     columns = {"sentiment": "overall_sentiment", "category": "call_category"}
     return confusion(labelled, reviews, columns).withColumnRenamed("label", "rule_label")

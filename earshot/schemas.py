@@ -75,6 +75,7 @@ TABLES = {
     "products": _table(product_name=_TEXT, product_category=_TEXT),
     "call_categories": _table(category_id=_LONG, category=_TEXT, cues=ArrayType(_TEXT)),
     "lexicon": _table(word=_TEXT, kind=_TEXT, strength=IntegerType()),
+    "questions": _table(question_id=_LONG, question=_TEXT),
 }
 
 CALL_COLUMNS = tuple(CALLS.names)

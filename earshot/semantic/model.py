@@ -13,6 +13,11 @@ from earshot.schemas import SCORE, TOTAL
 
 CALLS = "enriched_calls"
 CUSTOMERS = "customers"
+PURCHASES = "purchases"
+
+# Calendar periods, each named by its first day. They date a call or a purchase by its own day.
+GRAINS = ("week", "month", "year")
+TIME_DIMENSIONS = ("call_date", *GRAINS)
 
 
 class VocabularyError(ValueError):
@@ -88,6 +93,7 @@ TABLES = (
         "One row of insights for each customer who has called",
         ("customer insights", "customer summary"),
     ),
+    Term(PURCHASES, PURCHASES, "Every purchase of the customers who have called"),
 )
 DIMENSIONS = (
     Dimension(
@@ -98,6 +104,7 @@ DIMENSIONS = (
     ),
     Dimension("overall_sentiment", CALLS, "How the caller felt", ("sentiment", "mood", "tone")),
     Dimension("call_date", CALLS, "The day on which the call came in"),
+    *(Dimension(g, CALLS, f"The {g} of the call or the purchase", (f"{g}ly",)) for g in GRAINS),
     Dimension(
         "customer_name",
         CALLS,
@@ -194,9 +201,27 @@ METRICS = (
         kind="sum",
         value=lambda: F.col("negative_call_count"),
     ),
+    Metric(
+        "complaint_percent",
+        CALLS,
+        "Negative calls in a hundred, counting unlabelled calls too",
+        ("complaint rate", "complaint share"),
+        kind="mean",
+        value=lambda: F.when(is_sentiment("negative"), 100).otherwise(0),
+        mean_type=DecimalType(5, 2),
+    ),
+    Metric(
+        "total_spend",
+        PURCHASES,
+        "What the callers paid, each counted once in a group; a period is that of the purchases",
+        ("revenue",),
+        kind="sum",
+        value=lambda: F.col("amount"),
+    ),
 )
 
-CALL_METRICS = tuple(metric.name for metric in METRICS if metric.table == CALLS)
+# The standard metrics of each derived table.
+CALL_METRICS = ("total_calls", "avg_sentiment", "negative_call_count", "positive_call_count")
 CUSTOMER_METRICS = tuple(metric.name for metric in METRICS if metric.table == CUSTOMERS)
 
 

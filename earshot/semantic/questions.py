@@ -1,89 +1,43 @@
 """Reading a plain-English question as metrics, dimensions and filters, by its keywords.
 
 Complaints are negative calls, "recent" and "this month" count back from the latest call, and a
-question that names no period covers all the data. A question with a word that is not understood
-is refused, since to pass over the word might answer another question.
+question that names no period covers all the data. A question with a word that is not understood,
+or that could be read in two ways, is refused: a guess might answer another question.
 """
 
-import re
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import date, timedelta
+from datetime import date
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.periods import RECENT_DAYS, in_month, is_recent
-from earshot.schemas import LOYALTY_TIERS, REGIONS
-from earshot.semantic.model import CALL_METRICS, DIMENSIONS, METRICS, VocabularyError, resolve
+from earshot.semantic.keywords import Keyword, keywords_of
+from earshot.semantic.model import (
+    CALL_METRICS,
+    CUSTOMER_METRICS,
+    METRICS,
+    TIME_DIMENSIONS,
+    VocabularyError,
+    resolve,
+)
 from earshot.semantic.requests import Filters, mentions
+from earshot.semantic.spoken_periods import Period
 from earshot.semantic.view import SemanticView
 
-# Words that ask for a metric, beyond its declared synonyms.
-METRIC_WORDS = {
-    "total_calls": ("how many calls", "most calls", "fewest calls", "call volume"),
-    "avg_sentiment": ("customer sentiment", "satisfaction"),
-    "negative_call_count": ("negative", "complain", "complained", "complaining"),
-    "positive_call_count": ("positive",),
-    "total_customers": ("how many customers", "how many callers", "number of customers"),
-    "avg_total_spend": ("spend", "spending", "spent", "average spending"),
-    "avg_transactions": ("purchases per customer", "average purchases", "average transactions"),
-}
-ORDER_WORDS = {
-    "ascending": ("lowest", "worst", "least", "fewest", "fewest calls", "bottom"),
-    "descending": ("highest", "best", "most", "most calls", "top", "commonest"),
-}
-SUMMARY_WORDS = ("summarize", "summarise", "summary")
-NUMBER_WORDS = "one two three four five six seven eight nine ten".split()
-MONTHS = (
-    "january february march april may june july august september october november december"
-).split()
-# Words that change nothing about the answer.
-FILLER_WORDS = """
-    a about across all among an and are by calls common did do does during each for frequent from
-    get give had has have how in is list made make many me name of on our over overall people per
-    please s show tell the there to us was we were what where which with
-""".split()
-
+_CUSTOMERS = Keyword("dimension", "customer_name")
+_UNCOUNTABLE = Keyword("unknown", "how many")
 _MOOD_OF = {"negative_call_count": "negative", "positive_call_count": "positive"}
-_MENTION = re.compile(r'(?:that )?\bmention(?:s|ed|ing)? (?:an? |the )?(?:"([^"]+)"|(\w+))')
-_PERIOD = re.compile(
-    rf"""\b(?:
-        (?P<which>this|last)\s+month
-        | (?:last|past)\s+(?P<days>\d+)\s+days
-        | (?:(?P<month>{"|".join(MONTHS)})\s+)?(?P<year>(?:19|20)\d\d)
-        | recent | recently | lately
-    )\b""",
-    re.VERBOSE,
-)
-
-
-@dataclass(frozen=True)
-class Period:
-    """A year or a month of it; else the month `months_ago`; else the last `days` days."""
-
-    year: int | None = None
-    month: int | None = None
-    months_ago: int | None = None
-    days: int = RECENT_DAYS
-
-    def contains(self, day: Column, as_of: date | None) -> Column:
-        """Whether the day lies in the period, as seen on `as_of`."""
-        if self.year and self.month:
-            return in_month(day, date(self.year, self.month, 1))
-        if self.year:
-            return day.between(date(self.year, 1, 1), date(self.year, 12, 31))
-        if self.months_ago is None:
-            return is_recent(day, as_of, self.days)
-        for _ in range(self.months_ago):
-            as_of = as_of and as_of.replace(day=1) - timedelta(days=1)
-        return in_month(day, as_of)
+_MORE_IS_WORSE = {"negative_call_count", "total_negative_calls", "complaint_percent"}
+# These describe a customer's whole history, so they cannot be given for a period.
+_LIFETIME_METRICS = set(CUSTOMER_METRICS) - {"total_customers"}
 
 
 @dataclass(frozen=True)
 class Reading:
-    """What a question asks for. `order` is a key of `ORDER_WORDS`, or None for no ranking."""
+    """What a question asks for. `order` is "ascending", "descending", or None for no ranking."""
 
     metrics: Sequence[str] = CALL_METRICS
     by: Sequence[str] = ()
@@ -103,43 +57,48 @@ class Reading:
             filters["transcript"] = mentions(self.mention)
         return filters
 
+    def ranking(self, answer: DataFrame) -> list[Column | str]:
+        """The order of the rows of a ranked answer: by its first metric, then by its groups."""
+        direction = F.asc_nulls_last if self.order == "ascending" else F.desc_nulls_last
+        return [direction(answer.columns[len(self.by)]), *answer.columns[: len(self.by)]]
+
 
 def interpret(question: str, categories: Sequence[str]) -> Reading:
     """Read a question, or raise `VocabularyError` where keywords do not suffice."""
+    spoken = _without_echoes(list(keywords_of(question, categories)))
+    keywords = list(_with_counts(each for each in spoken if each.role != "filler"))
     found = defaultdict(list)
-    for role, meaning in _meanings(question.lower(), _keywords(categories)):
-        if meaning not in found[role]:
-            found[role].append(meaning)
+    for role, meaning in dict.fromkeys(keywords):
+        found[role].append(meaning)
     if unknown := found["unknown"] or (not found["order"] and found["number"]):
-        raise VocabularyError(f"Cannot take {unknown} into account: {question}")
-    if not any(found[role] for role in found if role != "filler"):
-        raise VocabularyError(f"No metric, dimension or value is named in: {question}")
+        raise VocabularyError(f"Cannot take {unknown} into account.")
+    if not any(found[role] for role in ("metric", "calls", "dimension", "value", "summary")):
+        raise VocabularyError("No metric, dimension or value is named.")
 
     def only(role: str):
         if len(found[role]) > 1:
-            raise VocabularyError(f"Expected one {role}, not {found[role]}: {question}")
+            raise VocabularyError(f"Expected one {role}, not {found[role]}.")
         return next(iter(found[role]), None)
 
-    by, metrics, order = found["dimension"], found["metric"], only("order")
-    if "overall_sentiment" in by and not metrics and (len(by) > 1 or order):
+    by, order, period = found["dimension"], only("order"), only("period")
+    metrics, moods = _metrics_and_moods(keywords)
+    if "overall_sentiment" in by and not metrics and (len(by) > 1 or order and not found["calls"]):
         # With nothing else to measure, "sentiment" is the measure rather than a grouping.
         by.remove("overall_sentiment")
         metrics = ["avg_sentiment"]
-    if "customer_name" in by:
-        by = list(dict.fromkeys(["customer_id", *by]))
+    if order:
+        metrics, by, order = _ranking(found, metrics, by, order)
+    if _LIFETIME_METRICS & set(metrics) and (period or set(by) & set(TIME_DIMENSIONS)):
+        raise VocabularyError("Averages per customer cover all time; ask for the total instead.")
+
     values = defaultdict(list)
-    for dimension, value in found["value"]:
+    for dimension, value in [*found["value"], *(("overall_sentiment", mood) for mood in moods)]:
         values[dimension].append(value)
-    if found["summary"] or {"total_calls", "total_customers"} & set(metrics):
-        # In "how many customers complained" the mood says which calls are meant.
-        for metric in filter(_MOOD_OF.get, list(metrics)):
-            metrics.remove(metric)
-            values["overall_sentiment"].append(_MOOD_OF[metric])
     return Reading(
-        metrics=metrics or (["avg_sentiment"] if order else CALL_METRICS),
-        by=by or (["call_category"] if order else []),
+        metrics=metrics or CALL_METRICS,
+        by=list(dict.fromkeys(["customer_id", *by])) if "customer_name" in by else by,
         values=dict(values),
-        period=only("period"),
+        period=period,
         mention=only("mention"),
         order=order,
         limit=only("number"),
@@ -152,84 +111,95 @@ def tabulate(reading: Reading, view: SemanticView, as_of: date | None) -> DataFr
     result = view.query(reading.metrics, reading.by, reading.filters(as_of))
     if reading.order is None:
         return result
-    dimensions, measure = result.columns[: len(reading.by)], result.columns[len(reading.by)]
+    measure = result.columns[len(reading.by)]
     if reading.order == "descending" and resolve(measure, METRICS).kind == "count":
         result = result.where(F.col(measure) > 0)
-    direction = F.asc_nulls_last if reading.order == "ascending" else F.desc_nulls_last
-    ranked = result.dropna(subset=dimensions[:1]).orderBy(direction(measure), *dimensions)
+    ranked = result.dropna(subset=result.columns[:1]).orderBy(*reading.ranking(result))
     return ranked if reading.limit is None else ranked.limit(reading.limit)
 
 
-def _keywords(categories: Sequence[str]) -> dict[tuple[str, ...], dict[str, object]]:
-    """What each known phrase may mean, by role. A phrase is a value only if it is nothing else."""
-    known_values = {
-        "region": REGIONS,
-        "loyalty_tier": LOYALTY_TIERS,
-        "overall_sentiment": ("neutral", "mixed"),
-        "sentiment_trend": ("TRENDING UP", "TRENDING DOWN", "STABLE"),
-        "call_category": categories,
-    }
-    entries = [
-        *(("metric", m.name, [*m.spellings, *METRIC_WORDS.get(m.name, ())]) for m in METRICS),
-        *(("dimension", d.name, d.spellings) for d in DIMENSIONS),
-        ("dimension", "customer_name", ["who", "members"]),
-        *(("order", order, words) for order, words in ORDER_WORDS.items()),
-        *(("number", number, [word]) for number, word in enumerate(NUMBER_WORDS, start=1)),
-        ("summary", True, SUMMARY_WORDS),
-        ("filler", True, FILLER_WORDS),
-        *(
-            ("value", (dimension, value), [value, *value.split(" or ")])
-            for dimension, values in known_values.items()
-            for value in values
-        ),
-    ]
-    keywords: dict[tuple[str, ...], dict[str, object]] = {}
-    for role, meaning, phrases in entries:
-        for phrase in phrases:
-            meanings = keywords.setdefault(tuple(map(_singular, _words(phrase))), {})
-            if role != "value" or not meanings:
-                meanings.setdefault(role, meaning)
-    return keywords
-
-
-def _meanings(question: str, keywords: Mapping) -> Iterator[tuple[str, object]]:
-    """The mentions, the periods, and then the longest known phrases from left to right."""
-    yield from (("mention", match[1] or match[2]) for match in _MENTION.finditer(question))
-    question = _MENTION.sub(" ", question)
-    yield from (("period", _period(match)) for match in _PERIOD.finditer(question))
-
-    words = _words(_PERIOD.sub(" ", question))
-    known = {stem for phrase in keywords for stem in phrase}
-    stems = tuple(_corrected(_singular(word), known) for word in words)
-    start, before = 0, {}
-    while start < len(stems):
-        ends = (end for end in range(len(stems), start, -1) if stems[start:end] in keywords)
-        end, word = next(ends, start + 1), words[start]
-        unlisted = {"number": int(word)} if word.isdecimal() else {"unknown": word}
-        meanings = keywords.get(stems[start:end], unlisted)
-        # In "gold customers" the value says whom to count; it does not ask for one row each.
-        if not ("value" in before and meanings.get("dimension") == "customer_name"):
-            yield from meanings.items()
-        start, before = end, meanings
-
-
-def _period(match: re.Match) -> Period:
-    if match["year"]:
-        return Period(int(match["year"]), match["month"] and MONTHS.index(match["month"]) + 1)
-    if match["which"]:
-        return Period(months_ago=int(match["which"] == "last"))
-    return Period(days=int(match["days"] or RECENT_DAYS))
-
-
-def _words(phrase: str) -> list[str]:
-    return re.findall(r"[^\W_]+", phrase.lower())
-
-
-def _singular(word: str) -> str:
-    return re.sub("ies$", "y", word).removesuffix("s")
-
-
-def _corrected(stem: str, known: set[str]) -> str:
-    """Undo a swap of two neighbouring letters, the commonest slip, if that gives a known word."""
-    swaps = (stem[:i] + stem[i + 1] + stem[i] + stem[i + 2 :] for i in range(1, len(stem) - 1))
-    return next((spelling for spelling in (stem, *swaps) if spelling in known), stem)
+def _without_echoes(keywords: Sequence[Keyword]) -> Iterator[Keyword]:
+    """Drop the words that only go with a value, as in "gold or silver tier"."""
+
+    def dimension_at(place: int) -> str | None:
+        is_value = 0 <= place < len(keywords) and keywords[place].role == "value"
+        return keywords[place].meaning[0] if is_value else None
+
+    for place, keyword in enumerate(keywords):
+        before = dimension_at(place - 1)
+        if keyword.role in ("or", "and") and before and before == dimension_at(place + 1):
+            continue
+        if keyword.role == "or":
+            yield Keyword("unknown", "or")
+        elif before and keyword == _CUSTOMERS:
+            # "Gold customers" says whose calls are meant; it asks for a row each only if ranked.
+            yield Keyword("whose", True)
+        elif keyword != ("dimension", before):
+            yield keyword
+
+
+def _with_counts(keywords: Iterable[Keyword]) -> Iterator[Keyword]:
+    """Turn "how many" and the next thing that can be counted into a metric."""
+    counting = False
+    for keyword in keywords:
+        if keyword.role == "count":
+            counting = True
+        elif not counting or keyword.role == "value":
+            yield keyword
+        else:
+            counting = False
+            if keyword == _CUSTOMERS or keyword.role == "whose":
+                yield Keyword("metric", "total_customers")
+            elif keyword.role == "calls":
+                yield Keyword("metric", "total_calls")
+            else:
+                yield keyword if keyword.role in ("metric", "unknown") else _UNCOUNTABLE
+
+
+def _metrics_and_moods(keywords: Sequence[Keyword]) -> tuple[list[str], list[str]]:
+    """The metrics asked for, and the moods that choose calls instead of being counted.
+
+    "Calls and complaints" are two metrics. Within one clause, as in "how many customers
+    complained", the mood says which calls are meant.
+    """
+    metrics, moods = [], []
+    for _, group in groupby(keywords, key=lambda keyword: keyword.role == "and"):
+        clause = list(group)
+        roles = {keyword.role for keyword in clause}
+        named = list(dict.fromkeys(meaning for role, meaning in clause if role == "metric"))
+        felt = [name for name in named if name in _MOOD_OF]
+        others = [name for name in named if name not in (*felt, "total_calls")]
+        if "share" in roles:
+            if felt != ["negative_call_count"] or others or not _is_share_of_calls(clause):
+                raise VocabularyError("The only share on offer is that of calls that are complaints.")
+            metrics.append("complaint_percent")
+        elif felt and (others or "summary" in roles):
+            metrics += others
+            moods += map(_MOOD_OF.get, felt)
+        else:
+            metrics += felt or named
+    if moods and len(metrics) > 1:
+        raise VocabularyError(f"Cannot tell which of {metrics} the mood applies to.")
+    return list(dict.fromkeys(metrics)), moods
+
+
+def _is_share_of_calls(clause: Sequence[Keyword]) -> bool:
+    """Tell "what share of calls are complaints" from "what share of complaints are about..."."""
+    roles = [keyword.role for keyword in clause if keyword.role != "value"]
+    return roles[roles.index("share") + 1 :][:1] == ["calls"]
+
+
+def _ranking(
+    found: Mapping[str, list], metrics: list[str], by: list[str], order: str
+) -> tuple[list[str], list[str], str]:
+    """Fill in what a ranking leaves unsaid: its metric, what is ranked, and which end is bad."""
+    judged = order in ("worst", "best")
+    if not metrics and (judged or found["calls"]):
+        metrics = ["avg_sentiment" if judged else "total_calls"]
+    if not by and (found["whose"] or metrics == ["negative_call_count"]):
+        by = ["customer_name" if found["whose"] else "call_category"]
+    if not metrics or len(by) != 1 or found["summary"]:
+        raise VocabularyError("A ranking needs a metric and exactly one thing to rank.")
+    if judged:
+        order = "descending" if (order == "worst") == (metrics[0] in _MORE_IS_WORSE) else "ascending"
+    return metrics, by, order

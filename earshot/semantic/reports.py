@@ -4,6 +4,7 @@
 `latest_day` of the calls, so that a report on old data gives the same answer on any day.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -90,12 +91,18 @@ def recent_summary(
     return summary(recent, content).select(*period, "*")
 
 
-def summary(enriched: DataFrame, content: ContentWords) -> DataFrame:
-    """One row on all the given calls: their metrics, their moods and a `digest` of their words."""
-    calls = materialize(enriched.select("call_id", "overall_sentiment", "transcript"))
+def summary(enriched: DataFrame, content: ContentWords, by: Sequence[str] = ()) -> DataFrame:
+    """One row on the given calls, or on each group: metrics, moods and a `digest` of their words."""
+    # As a struct, a group joins with itself even where one of its values is null.
+    group = {"_group": F.struct(*by)} if by else {}
+    calls = enriched.withColumns(group).select(*group, "call_id", "overall_sentiment", "transcript")
+    calls = materialize(calls)
     moods = (F.count_if(is_sentiment(m)).alias(f"{m}_call_count") for m in ("neutral", "mixed"))
-    digest = digests(label_calls(calls, content), [], content).scalar()
-    return calls.agg(*aggregates(*CALL_METRICS), *moods).withColumn("digest", digest)
+    counts = calls.groupBy(*group).agg(*aggregates(*CALL_METRICS), *moods)
+    words = digests(label_calls(calls, content), list(group), content)
+    if not by:
+        return counts.withColumn("digest", words.scalar())
+    return counts.join(words, "_group", "left").selectExpr("_group.*", "* EXCEPT (_group)")
 
 
 def at_risk(insights: DataFrame) -> DataFrame:

@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 
 from earshot.cluster.joins import lookup_join, union_all
 from earshot.functions.scores import sentiment_score
-from earshot.semantic.model import CALLS, CUSTOMERS, DIMENSIONS, VocabularyError
+from earshot.schemas import TOTAL
+from earshot.semantic.model import (
+    CALLS,
+    CUSTOMERS,
+    DIMENSIONS,
+    GRAINS,
+    PURCHASES,
+    TIME_DIMENSIONS,
+    VocabularyError,
+)
 from earshot.semantic.requests import Filters, Request
 
 GROUPED_BY = "grouped_by"
@@ -18,19 +27,23 @@ TableSource = Callable[[Request], Mapping[str, DataFrame]]
 
 
 class SemanticView:
-    """The two derived tables, related many to one by `customer_id`.
+    """The two derived tables and the purchases, related by `customer_id`.
 
     Every metric is computed at the grain of its own table. When customer metrics are grouped or
     filtered by call dimensions, a customer counts once in each group in which they have a call.
+    So does their spend, except that a day or period picks purchases by their own date.
     """
 
     def __init__(self, source: TableSource):
         self._source = source
 
     @classmethod
-    def over(cls, enriched: DataFrame, insights: DataFrame) -> "SemanticView":
-        """A view of two tables that are at hand."""
-        return cls(lambda _: {CALLS: enriched, CUSTOMERS: insights})
+    def over(
+        cls, enriched: DataFrame, insights: DataFrame, purchases: DataFrame | None = None
+    ) -> "SemanticView":
+        """A view of tables that are at hand. Without `purchases` it has no total spend."""
+        tables = {CALLS: enriched, CUSTOMERS: insights, PURCHASES: purchases}
+        return cls(lambda _: {name: rows for name, rows in tables.items() if rows is not None})
 
     def query(
         self,
@@ -79,12 +92,22 @@ class SemanticView:
     def _answer(self, request: Request) -> DataFrame:
         if not request.groupings:
             raise VocabularyError("Ask for at least one grouping.")
-        tables = {name: _named(rows, name) for name, rows in self._source(request).items()}
-        if len(request.tables) > 1:
-            return _across_grains(request, tables[CALLS], tables[CUSTOMERS])
-        (table,) = request.tables
-        rows = tables[table].where(request.condition(table))
-        return _aggregate(rows, request, [metric.aggregate() for metric in request.metrics])
+        tables = {name: with_dimensions(rows, name) for name, rows in self._source(request).items()}
+        if missing := request.tables - set(tables):
+            raise VocabularyError(f"This view has no table {missing.pop()}.")
+        if PURCHASES not in request.tables:
+            return _of_calls_and_customers(request, tables)
+
+        parts = [_of_purchases(request, tables)]
+        if others := [metric for metric in request.metrics if metric.table != PURCHASES]:
+            parts.append(_of_calls_and_customers(replace(request, metrics=others), tables))
+        # A period may have purchases and no calls, or calls and no purchases.
+        values = (
+            F.coalesce(F.max(m.name), F.lit(0 if m.kind == "count" else None)).alias(m.name)
+            for m in request.metrics
+        )
+        names = (dimension.name for dimension in request.dimensions)
+        return union_all(parts).groupBy(GROUPED_BY, *names).agg(*values)
 
 
 def with_insights(calls: DataFrame, insights: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -93,11 +116,54 @@ def with_insights(calls: DataFrame, insights: DataFrame, columns: Sequence[str])
     return joined.select(*calls.columns, *columns)
 
 
-def _named(rows: DataFrame, table: str) -> DataFrame:
-    """The table with its columns under their dimension names."""
-    return rows.withColumnsRenamed(
-        {d.source: d.name for d in DIMENSIONS if d.table == table and d.source}
+def with_dimensions(rows: DataFrame, table: str) -> DataFrame:
+    """The table with a column for each of its dimensions, under the dimension's name."""
+    if table == CUSTOMERS:
+        return rows.withColumnsRenamed({d.source: d.name for d in DIMENSIONS if d.source})
+    dated = rows.withColumnRenamed("purchase_date", "call_date")
+    return dated.withColumns({grain: F.trunc("call_date", grain) for grain in GRAINS})
+
+
+def _of_calls_and_customers(request: Request, tables: Mapping[str, DataFrame]) -> DataFrame:
+    if len(request.tables) > 1:
+        return _across_grains(request, tables[CALLS], tables[CUSTOMERS])
+    (table,) = request.tables
+    rows = tables[table].where(request.condition(table))
+    return _aggregate(rows, request, [metric.aggregate() for metric in request.metrics])
+
+
+def _of_purchases(request: Request, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The total spend. Time picks purchases; every other dimension picks customers by their calls.
+
+    Both sides are reduced to one row per customer and group before they are joined.
+    """
+    periods = [d.name for d in request.dimensions if d.name in TIME_DIMENSIONS]
+    others = [d for d in request.touched if d.name not in TIME_DIMENSIONS]
+    groups = [d for d in others if d in request.dimensions]
+    members = (
+        tables[CALLS]
+        .where(request.condition(CALLS, [d.name for d in others]))
+        .select("customer_id", *(d.name for d in groups if d.table == CALLS))
+        .distinct()
+    )
+    if traits := [d.name for d in others if d.table == CUSTOMERS]:
+        customers = tables[CUSTOMERS].where(request.condition(CUSTOMERS))
+        members = members.join(customers.select("customer_id", *traits), "customer_id")
+    rows = (
+        tables[PURCHASES]
+        .where(request.condition(CALLS, TIME_DIMENSIONS))
+        .groupBy("customer_id", *periods)
+        .agg(F.sum("amount").alias("amount"))
+        .join(members, "customer_id")
     )
+    total = F.sum("amount").cast(TOTAL).alias("total_spend")
+    if len(request.groupings) == 1:
+        return _aggregate(rows, request, [total])
+
+    # In a coarser grouping the same purchases come with several of a customer's groups.
+    rows = rows.withColumn("_purchases", F.struct("customer_id", *periods))
+    once_per_group = _aggregate(rows, request, [F.max("amount").alias("amount")], ["_purchases"])
+    return _merge_groups(once_per_group, request, [total])
 
 
 def _across_grains(request: Request, calls: DataFrame, insights: DataFrame) -> DataFrame:
@@ -135,14 +201,19 @@ def _across_grains(request: Request, calls: DataFrame, insights: DataFrame) -> D
     merged += [F.max(name).alias(name) for name in values]
     rows = rows.withColumn("_customer", F.col("customer_id"))
     once_per_group = _aggregate(rows, request, merged, within=["_customer"])
+    return _merge_groups(once_per_group, request, finals)
+
+
+def _merge_groups(rows: DataFrame, request: Request, values: Sequence[Column]) -> DataFrame:
+    """Aggregate again, without the columns that `_aggregate` grouped `within`."""
     # A row without values makes a grand total appear even when there are no calls.
     blanks = (
-        calls.sparkSession.range(1, numPartitions=1).select(F.lit(label).alias(GROUPED_BY))
+        rows.sparkSession.range(1, numPartitions=1).select(F.lit(label).alias(GROUPED_BY))
         for label, members in request.groupings.items()
         if not members
     )
     names = [d.name for d in request.dimensions]
-    return union_all([once_per_group, *blanks]).groupBy(GROUPED_BY, *names).agg(*finals)
+    return union_all([rows, *blanks]).groupBy(GROUPED_BY, *names).agg(*values)
 
 
 def _aggregate(

@@ -17,23 +17,28 @@ class SourceError(ValueError):
 
 
 class Dataset:
-    """Reads input tables with their declared schemas, as batches or as streams."""
+    """Reads input tables with their declared schemas, as batches or as streams.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    With `starter_vocabulary`, small English lists stand in for an absent lexicon or cue table.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, starter_vocabulary: bool = False):
         self.spark = spark
         self.folder = Folder(spark, folder)
+        self._stand_ins = _STARTER_TABLES if starter_vocabulary else {}
 
     def has(self, name: str) -> bool:
         """Whether the folder holds this table."""
         return self._location(name).exists()
 
     def table(self, name: str) -> DataFrame:
-        """A whole table. The starter vocabulary stands in for an absent lexicon or cue table."""
+        """A whole table."""
         if self.has(name):
             return self.spark.read.schema(schemas.TABLES[name]).parquet(self._location(name).path)
-        if name in _STARTER_TABLES:
-            return _STARTER_TABLES[name](self.spark)
-        raise SourceError(f"There is no table {name} in {self.folder.path}.")
+        if name in self._stand_ins:
+            return self._stand_ins[name](self.spark)
+        advice = " Add it, or choose the starter vocabulary." if name in _STARTER_TABLES else ""
+        raise SourceError(f"There is no table {name} in {self.folder.path}.{advice}")
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream: the files that it has now, then each file that is added to it."""
@@ -48,7 +53,7 @@ class Dataset:
         """A table with the schema that its files really have; None if there is no such table."""
         if self.has(name):
             return self.spark.read.parquet(self._location(name).path)
-        return self.table(name) if name in _STARTER_TABLES else None
+        return self.table(name) if name in self._stand_ins else None
 
     def _location(self, name: str) -> Folder:
         return self.folder / f"{name}.parquet"

@@ -1,21 +1,23 @@
 """Delivered CSV files as one table of records, whether staged in a table or lying in a folder.
 
-The columns are `file_name`, `feed`, `record_no` and `record`. The header is record 0. Every file
-has a row, even an empty file; such a row has a null number and record.
+The columns are `file_name`, `feed`, `record_no`, `record` and `crowded`. The header is record 0.
+Every file has a row, even an empty file or one of no feed; such a row has a null number and
+record. `crowded` marks the records of a file that is too large for the one task that holds them.
 """
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from earshot.cluster.joins import union_all
-from earshot.cluster.sizes import bytes_per_task, spread
-from earshot.cluster.storage import Folder
+from earshot.cluster.sizes import bytes_per_task
+from earshot.cluster.storage import Folder, literal_path
 from earshot.functions.csv_text import count_quotes, split_records
 from earshot.sources.dataset import SourceError, file_stream
 
-# The feed of a file, by how its path within the delivery folder begins.
+# The feed of a file, by how its own name begins, or else that of the nearest folder above it.
 FEED_PREFIXES = {
     "customers": "customers",
     "purchases": "purchases",
@@ -23,59 +25,56 @@ FEED_PREFIXES = {
     "call_transcripts": "call_transcripts",
 }
 
+# A batch of a stream takes at most this many landed files; the rest wait for the next one.
+_PATHS_PER_BATCH = 10_000
+
 _RECORDS_IN_BLOCK = "if(starts_inside, records_if_inside, records_if_outside)"
 _CSV_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.{csv,csv.gz,CSV}"}
 
 
 def staged_records(staged_files: DataFrame) -> DataFrame:
-    """The records of a table that holds one whole file per row.
-
-    The records of a file that is too large for one task are dealt out to many. No others move.
-    """
-
-    def records_of(files: DataFrame) -> DataFrame:
-        numbered = F.posexplode_outer(split_records(F.col("content"))).alias("place", "record")
-        records = files.select("file_name", "feed", numbered)
-        return records.selectExpr("file_name", "feed", "bigint(place) AS record_no", "record")
-
-    outsize = F.octet_length("content") > bytes_per_task(staged_files)
-    partitions = int(staged_files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    usual = records_of(spread(staged_files.where(~outsize)))
-    large = records_of(staged_files.where(outsize))
-    return usual.union(large.repartition(partitions, "file_name", "record_no"))
+    """The records of a table that holds one whole file per row, from a single scan."""
+    crowded = (F.octet_length("content") > bytes_per_task(staged_files)).alias("crowded")
+    files = staged_files.select("file_name", "feed", "content", crowded)
+    numbered = F.posexplode_outer(split_records(F.col("content"))).alias("place", "record")
+    return files.select("file_name", "feed", "crowded", numbered).selectExpr(
+        "file_name", "feed", "bigint(place) AS record_no", "record", "crowded"
+    )
 
 
-def folder_records(spark: SparkSession, folder: str, feeds: Sequence[str]) -> DataFrame:
+def folder_records(
+    spark: SparkSession, folder: str, feeds: Sequence[str], paths: Sequence[str] | None = None
+) -> DataFrame:
     """The records of these feeds' `.csv` and `.csv.gz` files in a folder and its subfolders.
 
-    When only one feed is asked for, files whose path names no feed are taken to belong to it.
+    `paths` names the files to read, if not all. When only one feed is asked for, files whose path
+    names no feed are taken to belong to it. Otherwise they are listed with a null feed.
     """
     feed = _feed_of(F.col("file_name"), feeds[0] if len(feeds) == 1 else None)
-    source = spark.read.text(folder, lineSep="\n", **_CSV_FILES)
-    paths = [(path,) for path in source.inputFiles()]
-    if not paths:
+    locations = [literal_path(path) for path in ([folder] if paths is None else paths)]
+    source = spark.read.text(locations, lineSep="\n", **_CSV_FILES)
+    found = pa.array(source.inputFiles(), pa.string())
+    if paths is None and not len(found):
         raise SourceError(f"There are no CSV files in {folder}.")
     lines = source.select(
         _relative_name(spark, folder, F.col("_metadata.file_path")).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("line"),
     )
-    listing = spark.createDataFrame(paths, "path string")
+    listing = spark.createDataFrame(pa.table({"path": found}))
     files = listing.select(_relative_name(spark, folder, F.col("path")).alias("file_name"))
     wanted = feed.isin(*feeds)
-    records = union_all([files.where(wanted), _join_lines(lines.where(wanted))])
-    return records.select("file_name", feed.alias("feed"), "record_no", "record")
-
+    records = union_all([files.where(wanted | feed.isNull()), _join_lines(lines.where(wanted))])
+    return records.select(
+        "file_name", feed.alias("feed"), "record_no", "record", F.lit(False).alias("crowded")
+    )
 
-def landing_files(spark: SparkSession, folder: str, files_per_batch: int | None) -> DataFrame:
-    """A stream of the CSV files that land in a folder, one whole file per row, as if staged.
 
-    A row holds at most 2 GB; load larger files in a batch, which splits them.
-    """
-    files = file_stream(spark, files_per_batch).text(folder, wholetext=True, **_CSV_FILES)
-    name = _relative_name(spark, folder, F.col("_metadata.file_path"))
-    staged = files.select(name, _feed_of(name, None), "value").toDF("file_name", "feed", "content")
-    return staged.dropna(subset="feed")
+def landing_paths(spark: SparkSession, folder: str, files_per_batch: int | None) -> DataFrame:
+    """A stream with the `path` of each CSV file that lands in a folder. No file is opened."""
+    reader = file_stream(spark, files_per_batch or _PATHS_PER_BATCH).options(**_CSV_FILES)
+    layout = "path string, modificationTime timestamp, length long, content binary"
+    return reader.load(literal_path(folder), "binaryFile", layout).select("path")
 
 
 def _join_lines(lines: DataFrame) -> DataFrame:
@@ -160,5 +159,6 @@ def _relative_name(spark: SparkSession, folder: str, uri: Column) -> Column:
 
 
 def _feed_of(file_name: Column, default_feed: str | None) -> Column:
-    named = [F.when(F.lower(file_name).startswith(p), feed) for p, feed in FEED_PREFIXES.items()]
-    return F.coalesce(*named, F.lit(default_feed))
+    prefix = F.regexp_extract(F.lower(file_name), rf"\A(?:.*/)?({'|'.join(FEED_PREFIXES)})", 1)
+    feeds = F.create_map(*(F.lit(name) for pair in FEED_PREFIXES.items() for name in pair))
+    return F.coalesce(F.try_element_at(feeds, prefix), F.lit(default_feed))

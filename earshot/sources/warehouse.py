@@ -2,19 +2,23 @@
 
 Every write goes to a new numbered folder, `<root>/<namespace>/<table>/<number>-<kind>`, and
 counts only once Spark has marked it complete. A table is its newest snapshot with the batches
-that streams have added since. So a job may read the table it replaces, readers never see half
+that have been added since. So a job may read the table it replaces, readers never see half
 a write, and a stopped job is simply run again. One job at a time may write to a table.
 """
 
 import re
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from earshot.cluster.joins import lookup_join, union_all
+from earshot.cluster.joins import lookup_join, quoted, union_all
+from earshot.cluster.membership import may_match
+from earshot.cluster.sizes import fits_broadcast
 from earshot.cluster.storage import MARK_SUCCESS, Folder, OwnFolder, scratch_folder
 from earshot.sources.csv_files import write_csv
 
@@ -30,6 +34,9 @@ _TABLE_NAME = re.compile(r"([a-z]\w*)\.([a-z]\w*)")
 _PART_NAME = re.compile(r"(\d+)-(?:snapshot|batch-(\w+)(?:-by-(\w+))?)")
 _REMOVED = StructField("_removed", BooleanType())
 
+# The folders that this run has written, by path. No others are ever removed.
+_WRITTEN: dict[str, OwnFolder] = {}
+
 
 @dataclass(frozen=True)
 class _Part:
@@ -45,7 +52,7 @@ class Warehouse:
     """The tables, models and stream checkpoints under one root folder.
 
     With a `catalog_prefix`, each namespace is also a database of the session catalog, named
-    `<prefix><namespace>`, with a view of each table's newest snapshot. A table that has gathered
+    `<prefix><namespace>`, with a view of each table's current rows. A table that has gathered
     `max_batches` batches is folded into a new snapshot before it takes another.
     """
 
@@ -60,7 +67,6 @@ class Warehouse:
         self.root = Folder(spark, root)
         self._catalog_prefix = catalog_prefix
         self._max_batches = max_batches
-        self._made: dict[str, OwnFolder] = {}
         self._schemas: dict[str, StructType] = {}
 
     @classmethod
@@ -70,6 +76,27 @@ class Warehouse:
             return target
         return cls(spark, target or scratch_folder(spark, "warehouse").path)
 
+    def in_catalog(self, prefix: str) -> "Warehouse":
+        """This warehouse with views in the catalog: under its own prefix, or else under this one."""
+        if self._catalog_prefix is not None:
+            return self
+        return Warehouse(self.spark, self.root.path, prefix, self._max_batches)
+
+    def sql_name(self, table: str) -> str:
+        """The name of the table's view."""
+        if self._catalog_prefix is None:
+            raise LookupError(f"The warehouse at {self.root.path} has no views in the catalog.")
+        return self._catalog_prefix + table
+
+    def publish(self, table: str) -> None:
+        """Point the table's view, if the warehouse has views, at its current rows."""
+        if self._catalog_prefix is not None:
+            self.create_namespace(table.partition(".")[0])
+            parts = _since_last_snapshot(self._parts(table))
+            located = [replace(part, path=Folder(self.spark, part.path).uri()) for part in parts]
+            rows = _current_rows_sql(located, [self._layout(part.path) for part in parts])
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name(table)} AS {rows}")
+
     def create_namespace(self, namespace: str) -> None:
         """Create the namespace if it is absent."""
         folder = self.root / namespace
@@ -84,10 +111,6 @@ class Warehouse:
         """Whether any write to the table has completed."""
         return bool(self._parts(table))
 
-    def has_batch(self, table: str, batch: str) -> bool:
-        """Whether the named batch has been added to the table."""
-        return any(part.batch == batch for part in self._parts(table))
-
     def read(self, table: str, default: DataFrame | None = None) -> DataFrame:
         """The current rows of `<namespace>.<table>`, or `default` if it has never been written."""
         parts = _since_last_snapshot(self._parts(table))
@@ -103,7 +126,7 @@ class Warehouse:
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole content of the table, and return them as stored."""
         snapshot = self._write(table, "snapshot", rows)
-        self._publish(table, snapshot)
+        self.publish(table)
         self._retire(table)
         return self.spark.read.schema(rows.schema).parquet(snapshot.path)
 
@@ -129,7 +152,7 @@ class Warehouse:
     def export_csv(self, name: str, rows: DataFrame, columns: Sequence[str] | None = None) -> str:
         """Replace the named CSV export, in the way that a table is replaced; return its folder."""
         write_csv(rows, self._new_part(f"exports.{name}", "snapshot").path, columns)
-        self._retire(f"exports.{name}")
+        self._retire(f"exports.{name}", versions=1)
         return self.export_path(name)
 
     def export_path(self, name: str) -> str:
@@ -155,6 +178,14 @@ class Warehouse:
         folder = self.root / "models" / model
         return (folder / _next_number(folder)).path
 
+    def model_path(self, model: str) -> str:
+        """The folder of the newest version of a trained model."""
+        folder = self.root / "models" / model
+        versions = folder.glob("[0-9]*")
+        if not versions:
+            raise LookupError(f"The warehouse at {self.root.path} has no model {model}.")
+        return (folder / versions[-1]).path
+
     def _folder(self, table: str) -> Folder:
         name = _TABLE_NAME.fullmatch(table)
         if not name:
@@ -166,9 +197,13 @@ class Warehouse:
         names = (_PART_NAME.fullmatch(mark.split("/")[0]) for mark in folder.glob("*/_SUCCESS"))
         return [_Part((folder / n[0]).path, int(n[1]), n[2], n[3]) for n in names if n]
 
+    def _layout(self, path: str) -> StructType:
+        if path not in self._schemas:
+            self._schemas[path] = self.spark.read.parquet(path).schema
+        return self._schemas[path]
+
     def _schema(self, path: str) -> StructType:
-        schema = self._schemas.get(path) or self.spark.read.parquet(path).schema
-        return StructType([field for field in schema if field.name != _REMOVED.name])
+        return StructType([field for field in self._layout(path) if field.name != _REMOVED.name])
 
     def _rows(self, paths: list[str], schema: StructType, keyed: bool) -> DataFrame:
         if not keyed:
@@ -186,13 +221,14 @@ class Warehouse:
                 self.compact(table)
             kind = f"batch-{batch}-by-{key}" if key else f"batch-{batch}"
             path = self._write(table, kind, rows).path
+        self.publish(table)
         return self._rows([path], self._schema(path), keyed=bool(key))
 
     def _new_part(self, table: str, kind: str) -> Folder:
         folder = self._folder(table)
         self.create_namespace(table.partition(".")[0])
         part = OwnFolder(folder, f"{_next_number(folder)}-{kind}")
-        self._made[part.path] = part
+        _WRITTEN[part.path] = part
         return part
 
     def _write(self, table: str, kind: str, rows: DataFrame) -> Folder:
@@ -201,21 +237,16 @@ class Warehouse:
         self._schemas[part.path] = rows.schema
         return part
 
-    def _retire(self, table: str) -> None:
-        """Remove old versions that this object wrote. The previous one stays for its readers."""
+    def _retire(self, table: str, versions: int = 2) -> None:
+        """Remove old versions that this run wrote. By default the previous stays for its readers."""
         parts = self._parts(table)
         snapshots = [index for index, part in enumerate(parts) if part.batch is None]
-        first_kept = snapshots[-2] if len(snapshots) > 1 else 0
+        first_kept = snapshots[-versions] if len(snapshots) >= versions else 0
         for part in parts[:first_kept]:
-            if part.path in self._made:
-                self._made.pop(part.path).remove()
+            if part.path in _WRITTEN:
+                _WRITTEN.pop(part.path).remove()
                 self._schemas.pop(part.path, None)
 
-    def _publish(self, table: str, snapshot: Folder) -> None:
-        if self._catalog_prefix is not None:
-            name, location = self._catalog_prefix + table, snapshot.uri().replace("`", "``")
-            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{location}`")
-
     def _reconciled(self, parts: list[_Part], schema: StructType) -> DataFrame:
         """Keep a row unless a later upsert names its key."""
         folder = "substring_index(_metadata.file_path, '/', -2)"
@@ -225,13 +256,20 @@ class Warehouse:
         def numbered(chosen: Iterable[_Part]) -> DataFrame:
             return reader.parquet(*(part.path for part in chosen)).withColumn("_part", number)
 
-        kept = rows = numbered(parts).where(F.col(_REMOVED.name).isNull())
-        for key in sorted({part.key for part in parts[1:] if part.key}):
-            upserts = numbered(part for part in parts[1:] if part.key == key)
-            newest = upserts.groupBy(key).agg(F.max("_part").alias("_newest"))
-            kept = lookup_join(kept, newest, key, keys_like=rows)
+        kept = numbered(parts).where(F.col(_REMOVED.name).isNull())
+        keys = sorted({part.key for part in parts[1:] if part.key})
+        upserts = {key: numbered(part for part in parts[1:] if part.key == key) for key in keys}
+        settled = []
+        if not all(fits_broadcast(upserts[key].select(key)) for key in keys):
+            suspect = reduce(or_, (may_match(kept, upserts[key].select(key)) for key in keys))
+            kept, settled = kept.where(suspect), [kept.where(~suspect)]
+        for key in keys:
+            newest = upserts[key].groupBy(key).agg(F.max("_part").alias("_newest"))
+            # Structs are equal where their fields are both null, so null is a key like any other.
+            newest = newest.select(F.struct(key).alias("_key"), "_newest")
+            kept = lookup_join(kept.withColumn("_key", F.struct(key)), newest, "_key")
             kept = kept.where("_newest IS NULL OR _part >= _newest").drop("_newest")
-        return kept.select(*schema.names)
+        return union_all(rows.select(*schema.names) for rows in (*settled, kept))
 
 
 Target = str | Warehouse | None
@@ -242,6 +280,29 @@ def _since_last_snapshot(parts: list[_Part]) -> list[_Part]:
     return parts[snapshots[-1] :] if snapshots else parts
 
 
+def _current_rows_sql(parts: list[_Part], layouts: list[StructType]) -> str:
+    """What `Warehouse.read` does, as a query that any session can run."""
+    names = [name for name in layouts[0].names if name != _REMOVED.name]
+
+    def select(part: _Part, layout: StructType) -> str:
+        values = (
+            quoted(name) if name in layout.names else f"NULL AS {quoted(name)}"
+            for name in (*names, _REMOVED.name)
+        )
+        return f"SELECT {', '.join(values)}, {part.number} AS _part FROM parquet.{quoted(part.path)}"
+
+    stored = " UNION ALL ".join(map(select, parts, layouts))
+    conditions = [f"{_REMOVED.name} IS NULL"]
+    for key in sorted({part.key for part in parts[1:] if part.key}):
+        numbers = ", ".join(str(part.number) for part in parts[1:] if part.key == key)
+        conditions.append(
+            f"NOT EXISTS (SELECT 1 FROM stored AS later WHERE later._part IN ({numbers})"
+            f" AND later._part > own._part AND later.{key} <=> own.{key})"
+        )
+    columns, current = ", ".join(map(quoted, names)), " AND ".join(conditions)
+    return f"WITH stored AS ({stored}) SELECT {columns} FROM stored AS own WHERE {current}"
+
+
 def _next_number(folder: Folder) -> str:
     """A number above all that are in use, so that a failed write's folder is never reused."""
     taken = (int(number[0]) for name in folder.glob("*") if (number := re.match(r"\d+", name)))

@@ -2,7 +2,8 @@
 
 import logging
 import time
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from earshot.cluster.joins import union_all
+from earshot.cluster.sizes import spread
+from earshot.cluster.storage import ScratchScope
 from earshot.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -41,29 +44,33 @@ def start(
     warehouse: Warehouse,
     refresh: Refresh,
     fills: Sequence[str] = (),
-    output_mode: str = "append",
+    on_resume: Callable[[], object] | None = None,
 ) -> StreamingQuery:
     """Start or resume the named stream, whose checkpoint lies in the warehouse.
 
     After a failure Spark replays the last batch with the same rows. The warehouse ignores a batch
     name that it already has, so a handler may write to several tables and stop between any two.
+    Each batch is shared among the cores by its own size, and its scratch space is freed after it.
 
     `fills` names the tables that the stream builds up from nothing. A first start refuses to add
-    to one that exists, since the stream would deliver rows that it already holds.
+    to one that exists, since the stream would deliver rows that it already holds. `on_resume`
+    is called ahead of any later start.
     """
     checkpoint = warehouse.checkpoint(name)
     if not checkpoint.exists() and (taken := [table for table in fills if warehouse.has(table)]):
         raise FileExistsError(f"The stream {name} has no checkpoint, yet {taken[0]} exists.")
+    if checkpoint.exists() and on_resume:
+        on_resume()
 
     def timed(rows: DataFrame, number: int) -> None:
         started = time.monotonic()
-        handle(rows, f"{name}_{number}")
+        with ScratchScope():
+            handle(spread(rows), f"{name}_{number}")
         log.info("Batch %d of %s took %.1f seconds.", number, name, time.monotonic() - started)
 
     trigger = {"availableNow": True} if refresh.drain else {"processingTime": refresh.interval}
     return (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", checkpoint.path)
+        stream.writeStream.option("checkpointLocation", checkpoint.path)
         .trigger(**trigger)
         .foreachBatch(timed)
         .start()
@@ -78,8 +85,16 @@ def interleave(streams: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.struct("*").alias(name)) for name, rows in streams.items())
 
 
-def separate(batch: DataFrame) -> tuple[dict[str, DataFrame], set[str]]:
-    """Undo `interleave`: each stream's rows, and the names of the streams that have any."""
-    counts = batch.agg(*(F.count(name).alias(name) for name in batch.columns)).first()
-    parts = {name: batch.dropna(subset=name).select(f"{name}.*") for name in batch.columns}
-    return parts, {name for name in parts if counts[name]}
+@contextmanager
+def separated(batch: DataFrame) -> Iterator[tuple[dict[str, DataFrame], set[str]]]:
+    """Undo `interleave`: each stream's rows, and the names of the streams that have any.
+
+    The batch is cached meanwhile, so that its files are read once.
+    """
+    batch.persist()
+    try:
+        counts = batch.agg(*(F.count(name).alias(name) for name in batch.columns)).first()
+        parts = {name: batch.dropna(subset=name).select(f"{name}.*") for name in batch.columns}
+        yield parts, {name for name in parts if counts[name]}
+    finally:
+        batch.unpersist()

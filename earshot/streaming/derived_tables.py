@@ -6,29 +6,37 @@ only the enriched rows that it affects.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from earshot.cluster.joins import lookup_join
+from earshot.cluster.joins import filter_by_keys
+from earshot.cluster.sizes import spread
 from earshot.operators.changes import not_superseded, upserted_rows
 from earshot.operators.enrichment import attach_profile, enrich, label_new_text
-from earshot.operators.insights import customer_insights
 from earshot.operators.labels import Labeller, label_calls
 from earshot.schemas import CALL_COLUMNS, ENRICHED_COLUMNS, LABEL_COLUMNS
+from earshot.sources.derived import relabel_if_changed, signed, store_insights
 from earshot.sources.warehouse import (
     CUSTOMER_INSIGHTS,
     ENRICHED_CALLS,
     LABELLED_CALLS,
+    RAW_CALLS,
     RAW_CUSTOMERS,
     RAW_PURCHASES,
     Warehouse,
 )
-from earshot.streaming.batches import EVERY_MINUTE, Refresh, interleave, separate, start
+from earshot.streaming.batches import EVERY_MINUTE, Refresh, interleave, separated, start
 
 CALL_LOG = "raw.applied_call_changes"
 CUSTOMER_LOG = "raw.applied_customer_changes"
 
+# For each stream of changes: its raw table, its log and its key.
+_CHANGED = {
+    "calls": (RAW_CALLS, CALL_LOG, "call_id"),
+    "customers": (RAW_CUSTOMERS, CUSTOMER_LOG, "customer_id"),
+}
 _LABELLED_COLUMNS = CALL_COLUMNS + LABEL_COLUMNS
 
 
@@ -43,9 +51,10 @@ def start_enriching(
 
     def append(rows: DataFrame, batch: str) -> None:
         enriched = enrich(rows, customers, labellers).select(*ENRICHED_COLUMNS)
-        warehouse.append(ENRICHED_CALLS, batch, enriched)
+        warehouse.append(ENRICHED_CALLS, batch, signed(enriched, labellers))
 
-    return start(calls, "enrich", append, warehouse, refresh, [ENRICHED_CALLS])
+    relabel = partial(relabel_if_changed, warehouse, labellers)
+    return start(calls, "enrich", append, warehouse, refresh, [ENRICHED_CALLS], relabel)
 
 
 def start_keeping_fresh(
@@ -62,48 +71,52 @@ def start_keeping_fresh(
     batch build whatever the order of arrival was.
     """
 
-    def update(rows: DataFrame, batch: str) -> None:
-        new, arrived = separate(rows)
+    def take_in(new: dict[str, DataFrame], arrived: set[str], batch: str) -> None:
+        if not warehouse.has(ENRICHED_CALLS):
+            # The first batch creates every table, even one that gets no rows yet.
+            arrived = set(new)
         if "purchases" in arrived:
             warehouse.append(RAW_PURCHASES, batch, new["purchases"])
         if "customers" in arrived:
             new["customers"] = warehouse.append(RAW_CUSTOMERS, batch, new["customers"])
-        profiles = warehouse.read(RAW_CUSTOMERS, default=new["customers"].limit(0))
-        newcomers = new["customers"].select("customer_id").distinct()
+        newcomers = new["customers"].select("customer_id").dropna()
 
-        if "calls" in arrived or not warehouse.has(ENRICHED_CALLS):
+        if "calls" in arrived:
             labelled = label_calls(new["calls"], *labellers).select(*_LABELLED_COLUMNS)
-            labelled = warehouse.append(LABELLED_CALLS, batch, labelled)
+            labelled = warehouse.append(LABELLED_CALLS, batch, signed(labelled, labellers))
             if "customers" in arrived:
-                labelled = lookup_join(labelled, newcomers, "customer_id", "left_anti")
-            warehouse.append(ENRICHED_CALLS, batch, _enriched(labelled, profiles))
+                labelled = filter_by_keys(labelled, newcomers, "left_anti")
+            enriched = _enriched(labelled, warehouse.read(RAW_CUSTOMERS))
+            warehouse.append(ENRICHED_CALLS, batch, signed(enriched, labellers))
         if "customers" in arrived:
             _revise_profiles(warehouse, batch, newcomers)
 
-        bought = warehouse.read(RAW_PURCHASES, default=new["purchases"].limit(0))
-        insights = customer_insights(warehouse.read(ENRICHED_CALLS), bought)
-        warehouse.replace(CUSTOMER_INSIGHTS, insights)
+    def update(rows: DataFrame, batch: str) -> None:
+        with separated(rows) as (new, arrived):
+            take_in(new, arrived, batch)
+        store_insights(warehouse, warehouse.read(RAW_PURCHASES))
+
+    def relabel() -> None:
+        if relabel_if_changed(warehouse, labellers) and warehouse.has(ENRICHED_CALLS):
+            store_insights(warehouse, warehouse.read(RAW_PURCHASES))
 
     inputs = interleave({"calls": calls, "customers": customers, "purchases": purchases})
     fills = [RAW_CUSTOMERS, RAW_PURCHASES, LABELLED_CALLS, ENRICHED_CALLS]
-    return start(inputs, "keep_fresh", update, warehouse, refresh, fills)
+    return start(inputs, "keep_fresh", update, warehouse, refresh, fills, relabel)
 
 
-def prepare_for_changes(
-    calls: DataFrame, customers: DataFrame, labellers: Sequence[Labeller], warehouse: Warehouse
-) -> None:
-    """Store whichever starting tables `start_applying_changes` lacks, reusing stored labels."""
-    if not warehouse.has(RAW_CUSTOMERS):
-        warehouse.replace(RAW_CUSTOMERS, customers)
+def prepare_for_changes(labellers: Sequence[Labeller], warehouse: Warehouse) -> None:
+    """Derive from the raw tables what `start_applying_changes` lacks, reusing stored labels."""
     if not warehouse.has(LABELLED_CALLS):
+        calls = spread(warehouse.read(RAW_CALLS))
         if warehouse.has(ENRICHED_CALLS):
             labelled = label_new_text(calls, warehouse.read(ENRICHED_CALLS), labellers)
         else:
             labelled = label_calls(calls, *labellers)
-        warehouse.replace(LABELLED_CALLS, labelled.select(*_LABELLED_COLUMNS))
+        warehouse.replace(LABELLED_CALLS, signed(labelled.select(*_LABELLED_COLUMNS), labellers))
     if not warehouse.has(ENRICHED_CALLS):
         enriched = _enriched(warehouse.read(LABELLED_CALLS), warehouse.read(RAW_CUSTOMERS))
-        warehouse.replace(ENRICHED_CALLS, enriched)
+        warehouse.replace(ENRICHED_CALLS, signed(enriched, labellers))
 
 
 def start_applying_changes(
@@ -113,37 +126,36 @@ def start_applying_changes(
     warehouse: Warehouse,
     refresh: Refresh = EVERY_MINUTE,
 ) -> StreamingQuery:
-    """Apply streams of upserts and deletes, which may come late or twice, to the enriched table.
+    """Apply streams of upserts and deletes, which may come late or twice, to the stored tables.
 
+    A batch updates the raw tables, then the enriched table, then the insights if there are any.
     Every change that took effect is logged, deletes too, so an older change that arrives in a
     later batch is recognized and ignored.
     """
 
-    def log_winners(changes: DataFrame, log: str, key: str, batch: str) -> DataFrame:
+    def merge(changes: DataFrame, batch: str, table: str, log: str, key: str) -> DataFrame:
         seen = warehouse.read(log, default=changes.limit(0))
-        return warehouse.append(log, batch, not_superseded(changes, seen, key))
+        winners = warehouse.append(log, batch, not_superseded(changes, seen, key))
+        warehouse.upsert(table, batch, upserted_rows(winners), key, removed=winners)
+        return winners
 
-    def change_customers(changes: DataFrame, batch: str) -> None:
-        winners = log_winners(changes, CUSTOMER_LOG, "customer_id", batch)
-        ids = winners.select("customer_id")
-        warehouse.upsert(RAW_CUSTOMERS, batch, upserted_rows(winners), "customer_id", ids)
-        _revise_profiles(warehouse, batch, ids)
-
-    def change_calls(changes: DataFrame, batch: str) -> None:
-        winners = log_winners(changes, CALL_LOG, "call_id", batch)
+    def revise_calls(winners: DataFrame, batch: str) -> None:
         ids = winners.select("call_id")
-        known = lookup_join(warehouse.read(LABELLED_CALLS), ids, "call_id", "left_semi")
+        known = filter_by_keys(warehouse.read(LABELLED_CALLS), ids)
         labelled = label_new_text(upserted_rows(winners), known, labellers).drop("text_is_new")
         labelled = warehouse.upsert(LABELLED_CALLS, batch, labelled, "call_id", ids)
         enriched = _enriched(labelled, warehouse.read(RAW_CUSTOMERS))
         warehouse.upsert(ENRICHED_CALLS, batch, enriched, "call_id", ids)
 
     def apply(rows: DataFrame, batch: str) -> None:
-        new, arrived = separate(rows)
-        if "customers" in arrived:
-            change_customers(new["customers"], batch)
-        if "calls" in arrived:
-            change_calls(new["calls"], batch)
+        with separated(rows) as (new, arrived):
+            winners = {name: merge(new[name], batch, *_CHANGED[name]) for name in sorted(arrived)}
+        if "customers" in winners:
+            _revise_profiles(warehouse, batch, winners["customers"].select("customer_id"))
+        if "calls" in winners:
+            revise_calls(winners["calls"], batch)
+        if warehouse.has(CUSTOMER_INSIGHTS):
+            store_insights(warehouse, warehouse.read(RAW_PURCHASES))
 
     inputs = interleave({"calls": call_changes, "customers": customer_changes})
     return start(inputs, "apply_changes", apply, warehouse, refresh, [CALL_LOG, CUSTOMER_LOG])
@@ -152,7 +164,7 @@ def start_applying_changes(
 def _revise_profiles(warehouse: Warehouse, batch: str, customer_ids: DataFrame) -> None:
     """Rewrite the enriched rows of these customers from their stored labels and profiles."""
     calls, profiles = (
-        lookup_join(warehouse.read(table), customer_ids, "customer_id", "left_semi")
+        filter_by_keys(warehouse.read(table), customer_ids)
         for table in (LABELLED_CALLS, RAW_CUSTOMERS)
     )
     warehouse.upsert(ENRICHED_CALLS, f"{batch}_profiles", _enriched(calls, profiles), "customer_id")

@@ -1,25 +1,51 @@
-"""Loading CSV files into the raw tables as they land."""
+"""Loading CSV files into the raw tables as they land.
+
+Each file is validated once, noted in the load history, and appended if it is clean.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from earshot.operators.loading import accepted_rows, file_verdicts
+from earshot.operators.loading import accepted_rows, file_verdicts, parse_records
 from earshot.schemas import FEEDS
-from earshot.sources.deliveries import staged_records
+from earshot.sources.deliveries import folder_records, landing_paths, staged_records
 from earshot.sources.warehouse import LOAD_HISTORY, Warehouse
 from earshot.streaming.batches import EVERY_MINUTE, Refresh, start
 
 
-def start_loading(
+def start_loading_staged(
     staged_files: DataFrame, warehouse: Warehouse, refresh: Refresh = EVERY_MINUTE
 ) -> StreamingQuery:
-    """Validate each staged file once, note it in the load history and append it if it is clean."""
+    """Load a stream that holds one whole file per row."""
+    return _start(staged_files, staged_records, warehouse, refresh)
+
+
+def start_loading_folder(
+    folder: str, warehouse: Warehouse, refresh: Refresh = EVERY_MINUTE
+) -> StreamingQuery:
+    """Load the files that land in a folder. A file of any size is split among tasks."""
+    spark = warehouse.spark
 
-    def load(files: DataFrame, batch: str) -> None:
-        records = staged_records(files)
-        verdicts = warehouse.append(LOAD_HISTORY, batch, file_verdicts(records))
+    def records_of(landed: DataFrame) -> DataFrame:
+        return folder_records(spark, folder, list(FEEDS), [row.path for row in landed.collect()])
+
+    paths = landing_paths(spark, folder, refresh.files_per_batch)
+    return _start(paths, records_of, warehouse, refresh)
+
+
+def _start(
+    files: DataFrame,
+    records_of: Callable[[DataFrame], DataFrame],
+    warehouse: Warehouse,
+    refresh: Refresh,
+) -> StreamingQuery:
+    def load(arrived: DataFrame, batch: str) -> None:
+        parsed = parse_records(records_of(arrived))
+        verdicts = warehouse.append(LOAD_HISTORY, batch, file_verdicts(parsed))
         for feed in FEEDS:
-            warehouse.append(f"raw.{feed}", batch, accepted_rows(records, verdicts, feed))
+            warehouse.append(f"raw.{feed}", batch, accepted_rows(parsed, verdicts, feed))
 
     fills = [LOAD_HISTORY, *(f"raw.{feed}" for feed in FEEDS)]
-    return start(staged_files, "load_files", load, warehouse, refresh, fills)
+    return start(files, "load_files", load, warehouse, refresh, fills)

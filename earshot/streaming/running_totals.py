@@ -1,19 +1,22 @@
-"""Aggregates kept in Spark's state store, so that a batch never rereads earlier calls.
+"""Aggregates that each batch adds to, so that it never rereads earlier calls.
 
-Neither stream has a watermark: a call of any age still updates its day and its customer.
+A batch is labelled and reduced to sums like any table, and these are merged into stored sums once
+for each batch name. There is no watermark: a call of any age still updates its day and customer.
 """
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from earshot.cluster.joins import lookup_join
+from earshot.cluster.joins import filter_by_keys, lookup_join
 from earshot.cluster.sizes import with_known_size
-from earshot.operators.insights import customer_trend
-from earshot.operators.labels import Labeller, label_calls
-from earshot.semantic.model import CALL_METRICS, aggregates
+from earshot.cluster.storage import materialize
+from earshot.operators.insights import add_trend_totals, trend_from_totals, trend_totals
+from earshot.operators.labels import Labeller, label_calls, signature_of
+from earshot.semantic.model import CALL_METRICS, METRICS, resolve
 from earshot.sources.warehouse import Warehouse
 from earshot.streaming.batches import EVERY_MINUTE, Refresh, start
 
@@ -27,40 +30,65 @@ def start_daily_metrics(
     labellers: Sequence[Labeller],
     warehouse: Warehouse,
     refresh: Refresh = EVERY_MINUTE,
-    past_calls: DataFrame | None = None,
 ) -> StreamingQuery:
     """Keep the call metrics of every day and category stored, equal to those of the enriched table.
 
     The profiles matter only in that a customer listed twice counts twice, so just the repeated
-    ids are joined. Should there be too many to broadcast, `past_calls` shows which are hot.
+    ids are joined.
     """
+    name, by = _stream_name("daily_metrics", labellers), ["call_date", "call_category"]
+    metrics = [resolve(metric, METRICS) for metric in CALL_METRICS]
+    partials = {column: value for metric in metrics for column, value in metric.partials().items()}
     listings = customers.groupBy("customer_id").agg(F.count("*").alias("_listings"))
     repeated = with_known_size(listings.where("customer_id IS NOT NULL AND _listings > 1"))
-    labelled = label_calls(calls, *labellers)
-    metrics = (
-        lookup_join(labelled, repeated, "customer_id", keys_like=past_calls)
-        .withColumn("_listing", F.expr("explode(sequence(1, coalesce(_listings, 1)))"))
-        .groupBy("call_date", "call_category")
-        .agg(*aggregates(*CALL_METRICS))
-    )
 
-    def store(rows: DataFrame, _: str) -> None:
-        warehouse.replace(DAILY_CALL_METRICS, rows)
+    def add_up(sums: DataFrame) -> DataFrame:
+        return sums.groupBy(*by).agg(*(F.sum(column).alias(column) for column in partials))
 
-    return start(metrics, "daily_metrics", store, warehouse, refresh, output_mode="complete")
+    def update(rows: DataFrame, batch: str) -> None:
+        sums = (
+            lookup_join(label_calls(rows, *labellers), repeated, "customer_id", keys_like=rows)
+            .withColumn("_listing", F.expr("explode(sequence(1, coalesce(_listings, 1)))"))
+            .groupBy(*by)
+            .agg(*(value.alias(column) for column, value in partials.items()))
+        )
+        _accumulate(warehouse, name, batch, sums, "call_date", add_up)
+        days = warehouse.read(f"state.{name}").groupBy(*by)
+        warehouse.replace(DAILY_CALL_METRICS, days.agg(*(m.from_partials() for m in metrics)))
+
+    return start(calls, name, update, warehouse, refresh, [f"state.{name}"])
 
 
 def start_customer_trend(
     calls: DataFrame, sentiment: Labeller, warehouse: Warehouse, refresh: Refresh = EVERY_MINUTE
 ) -> StreamingQuery:
     """Keep each caller's totals and trend stored. A batch writes only the customers who called."""
+    name = _stream_name("customer_trend", [sentiment])
+
+    def update(rows: DataFrame, batch: str) -> None:
+        sums = trend_totals(label_calls(rows, sentiment))
+        totals = _accumulate(warehouse, name, batch, sums, "customer_id", add_trend_totals)
+        warehouse.upsert(CUSTOMER_TREND, batch, trend_from_totals(totals), "customer_id")
+
+    return start(calls, name, update, warehouse, refresh, [f"state.{name}"])
+
+
+def _accumulate(
+    warehouse: Warehouse,
+    stream: str,
+    batch: str,
+    sums: DataFrame,
+    key: str,
+    add_up: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Add a batch's sums to the stored ones of the same keys, and return those keys' new totals."""
+    sums, table = materialize(sums), f"state.{stream}"
+    if warehouse.has(table):
+        sums = add_up(sums.union(filter_by_keys(warehouse.read(table), sums.select(key))))
+    return warehouse.upsert(table, batch, sums, key)
 
-    def store(rows: DataFrame, batch: str) -> None:
-        if warehouse.has_batch(CUSTOMER_TREND, batch):
-            # A replayed batch is stored already, but Spark saves its state only when it is read.
-            rows.write.format("noop").mode("append").save()
-        else:
-            warehouse.upsert(CUSTOMER_TREND, batch, rows, "customer_id")
 
-    trends = customer_trend(label_calls(calls, sentiment))
-    return start(trends, "customer_trend", store, warehouse, refresh, [CUSTOMER_TREND], "update")
+def _stream_name(purpose: str, labellers: Sequence[Labeller]) -> str:
+    """Sums cannot be labelled again, so each set of models has a stream and sums of its own."""
+    signature = signature_of(labellers)
+    return f"{purpose}_{hashlib.sha256(signature.encode()).hexdigest()[:8]}"

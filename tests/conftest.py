@@ -27,12 +27,12 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _sample("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture
@@ -40,3 +40,9 @@ def no_broadcast(spark):
     """Make every table too large to broadcast, as it would be in production."""
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         yield
+
+
+def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)

@@ -12,7 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from earshot import schemas
-from earshot.operators.loading import file_verdicts, inferred_schema
+from earshot.operators.loading import file_verdicts, inferred_schema, parse_records
 from earshot.plans import builds, loads
 from earshot.sources.csv_files import read_csv, write_csv
 from earshot.sources.dataset import SourceError
@@ -77,8 +77,8 @@ def test_an_outsize_staged_file_is_dealt_out_to_several_tasks(spark):
     content = "h\n" + "".join(f"{number},,,x\n" for number in range(400))
     files = [(name, "call_transcripts", None, text) for name, text in [("a", content), ("b", "h")]]
     with setting(spark, "spark.sql.files.maxPartitionBytes", "500"):
-        records = staged_records(frame(spark, files, "staged_files"))
-    rows = records.where("file_name = 'a'").withColumn("task", F.spark_partition_id()).collect()
+        records = parse_records(staged_records(frame(spark, files, "staged_files")))
+        rows = records.where("file_name = 'a'").withColumn("task", F.spark_partition_id()).collect()
     assert sorted(row.record_no for row in rows) == list(range(401))
     assert len({row.task for row in rows}) > 4
     assert bag(file_verdicts(records).select("loaded_rows")) == bag([(400,), (0,)])
@@ -89,6 +89,22 @@ def test_a_folder_without_csv_files_replaces_nothing(spark, tmp_path):
         loads.load_customers(spark, str(tmp_path))
 
 
+def test_dated_folders_load_and_stray_files_are_reported(spark, tmp_path, caplog):
+    names = ["2025-11-01/customers.csv", "purchases/2025/customers_eu/part.csv", "notes/todo.csv"]
+    for name in names:
+        (tmp_path / "in" / name).parent.mkdir(parents=True)
+        (tmp_path / "in" / name).write_text("h\n1,,,,,,\n")
+    warehouse = Warehouse(spark, tmp_path / "out")
+    loads.load_sanity_report(spark, str(tmp_path / "in"), warehouse)
+    history = warehouse.read(LOAD_HISTORY).select("file_name", "status")
+    assert bag(history) == bag(zip(names, ["loaded", "loaded", "unassigned"], strict=True))
+    assert "notes/todo.csv (unassigned)" in caplog.text
+
+    with pytest.raises(SourceError, match="No file or subfolder"):
+        loads.load_sanity_report(spark, str(tmp_path / "in" / "notes"), warehouse)
+    assert warehouse.read("raw.customers").count() == 2
+
+
 def test_files_of_an_unknown_layout_can_be_read_by_inference(spark, tmp_path):
     (tmp_path / "customers.csv").write_text("ID,Paid,Day,Note\n1,2.5,2024-02-29,x\n2,3,,7\n")
     schema = inferred_schema(loads.csv_infer_schema(spark, str(tmp_path)), "customers")
@@ -119,7 +135,8 @@ def test_an_export_has_the_chosen_public_columns_and_replaces_the_last(spark, tm
     rows = frame(spark, [(1, "x\r\ny\rz", 2)], "a int, b string, _hidden int").coalesce(1)
     Warehouse(spark, tmp_path).export_csv("things", rows)
     Warehouse(spark, tmp_path).export_csv("things", rows, ["b", "_hidden", "a"])
-    files = Path(Warehouse(spark, tmp_path).export_path("things")).glob("*.csv")
+    files = list(tmp_path.rglob("*.csv"))
+    assert files[0].parent == Path(Warehouse(spark, tmp_path).export_path("things"))
     assert [file.read_bytes() for file in files] == [b'B,A\n"x\ny\nz",1\n']
 
 

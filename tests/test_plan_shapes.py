@@ -3,13 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from earshot.cluster.membership import may_match
 from earshot.cluster.sizes import spread
 from earshot.functions.scores import is_complaint
-from earshot.operators.insights import customer_insights
+from earshot.operators.enrichment import revise_enriched
+from earshot.operators.insights import customer_insights, drop_idle_text
 from earshot.operators.labels import label_calls
 from earshot.plans import analyses, builds, checks, metrics, reports, text
 from earshot.plans.tables import Tables
+from earshot.sources.deliveries import staged_records
 from earshot.sources.warehouse import Warehouse
 from tests.support import physical_plan, setting
 
@@ -36,7 +40,7 @@ def whole_plans(spark):
 
 
 def test_labelling_is_one_pass_without_shuffle_or_python(tables):
-    labelled = label_calls(tables.calls, *tables.rules, tables.product)
+    labelled = label_calls(tables.calls, *tables.labellers, tables.product)
     plan = physical_plan(labelled.where(is_complaint()).dropna(subset="call_category"))
     assert plan.count(WORD_SPLIT) == 1
     assert not re.search(r"\+- Exchange|Python", plan)
@@ -85,6 +89,38 @@ def test_reports_on_a_built_warehouse_read_no_text(spark, built, job):
     assert "transcript:string" not in physical_plan(job(spark, built))
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_rollup_keeps_only_tied_and_returned_text(built):
+    enriched = built.enriched()
+    same_place = enriched.groupBy("customer_id", "call_date", "call_id").count()
+    tied = same_place.where("count > 1").agg(F.sum("count")).first()[0]
+    returned = built.insights().dropna(subset="last_negative_transcript").count()
+    for keep_latest, needed in ((None, tied), (is_complaint(), tied + returned)):
+        kept = drop_idle_text(enriched, keep_latest).dropna(subset="transcript").count()
+        assert kept <= needed + 0.04 * enriched.count()
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_refresh_moves_only_the_text_of_changed_calls(built):
+    edit = F.expr("if(call_id <= 20, 'Customer: edited', transcript)")
+    calls = built.calls.withColumn("transcript", edit)
+    revision = revise_enriched(built.enriched(), calls, built.customers, built.labellers)
+    assert "Exchange" not in physical_plan(revision.carried)
+    assert revision.rebuilt.where("NOT text_is_new").count() <= 0.04 * revision.carried.count()
+
+
+def test_a_key_bitmap_passes_every_key_and_few_others(spark):
+    rows = spark.range(200_000).selectExpr("nullif(id, 0) AS id")
+    keys = spark.range(10_000).selectExpr("int(nullif(id, 0)) AS id")
+    passed = rows.where(may_match(rows, keys))
+    assert passed.where("id < 10000 OR id IS NULL").count() == 10_000
+    assert passed.count() <= 10_000 + 0.02 * 190_000
+
+
+def test_staged_files_are_scanned_once(tables):
+    assert physical_plan(staged_records(tables["staged_files"])).count("FileScan") == 1
+
+
 def test_only_small_inputs_are_spread(spark):
     rows = spark.range(10)
     assert spread(rows, size=10**12) is rows

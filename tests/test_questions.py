@@ -1,12 +1,16 @@
 """Plain-English questions, held against the reports that answer the same thing."""
 
+from decimal import Decimal
+
 import pytest
 
-from earshot.plans import reports
+from earshot.plans import answers, reports
 from earshot.plans.tables import Tables
 from earshot.semantic.model import CALL_METRICS, VocabularyError
-from earshot.semantic.questions import Period, Reading, interpret
+from earshot.semantic.questions import Reading, interpret
+from earshot.semantic.spoken_periods import Calendar, Dates, LastDays
 from earshot.sources.starter_vocabulary import CATEGORY_CUES
+from tests.shop import CALLS, CUSTOMERS, PURCHASES, shop
 from tests.support import bag, day
 
 CATEGORIES = list(CATEGORY_CUES)
@@ -22,7 +26,7 @@ READINGS = {
         ["avg_sentiment"], ["region"], order="descending", limit=5
     ),
     "How many calls by sentiment in 2024?": Reading(
-        ["total_calls"], ["overall_sentiment"], period=Period(2024)
+        ["total_calls"], ["overall_sentiment"], period=Dates(day("2024-01-01"), day("2024-12-31"))
     ),
     "Average spend of gold customers in the West per trend": Reading(
         ["avg_total_spend"], ["sentiment_trend"], {"loyalty_tier": ["gold"], "region": ["West"]}
@@ -34,7 +38,7 @@ READINGS = {
         ["negative_call_count"],
         ["loyalty_tier"],
         {"call_category": ["Shipping or Tracking"]},
-        period=Period(months_ago=1),
+        period=Calendar("month", ago=1),
     ),
     "How many customers complained?": Reading(
         ["total_customers"], [], {"overall_sentiment": ["negative"]}
@@ -42,14 +46,14 @@ READINGS = {
     "Who complained most in March 2025?": Reading(
         ["negative_call_count"],
         ["customer_id", "customer_name"],
-        period=Period(2025, 3),
+        period=Dates(day("2025-03-01"), day("2025-03-31")),
         order="descending",
     ),
     'How many calls mention "sales tax" in the last 7 days, by reigon?': Reading(
-        ["total_calls"], ["region"], period=Period(days=7), mention="sales tax"
+        ["total_calls"], ["region"], period=LastDays(7), mention="sales tax"
     ),
     "Give me a summary of recent refund calls": Reading(
-        CALL_METRICS, [], {"call_category": ["Billing or Refund"]}, period=Period(), summarize=True
+        CALL_METRICS, [], {"call_category": ["Billing or Refund"]}, LastDays(), summarize=True
     ),
 }
 
@@ -74,7 +78,14 @@ def test_a_question_is_read_as_meant(question):
         "Complaints in 2023 and 2024",
         "Customers with 3 complaints",
         "Average sentiment by age group",
-        "Total spend by region",
+        "Average spend in 2024",
+        "What share of complaints are about billing?",
+        "What share of calls are positive?",
+        "Complaints from gold customers or the West",
+        "How many regions are there?",
+        "Complaints per call",
+        "Which region has the most?",
+        "Calls on 2025-02-30",
     ],
 )
 def test_a_question_beyond_keywords_is_refused(question):
@@ -92,7 +103,7 @@ def test_a_question_beyond_keywords_is_refused(question):
     ],
 )
 def test_a_ranking_agrees_with_its_report(spark, tables, question, report):
-    answer = reports.answer_free_text_question(spark, tables, question)
+    answer = answers.answer_free_text_question(spark, tables, question)
     subject, measure = answer.columns[0], answer.columns[-1]
     ranked = report(spark, tables).withColumnRenamed("complaints", "negative_call_count")
     expected = ranked.dropna(subset=subject).orderBy("rank").collect()
@@ -100,14 +111,61 @@ def test_a_ranking_agrees_with_its_report(spark, tables, question, report):
 
 
 def test_a_summary_agrees_with_its_report(spark, tables):
-    answer = reports.answer_free_text_question(spark, tables, "Summarise billing calls lately")
+    answer = answers.answer_free_text_question(spark, tables, "Summarise billing calls lately")
     expected = reports.recent_billing_summary(spark, tables).select(*answer.columns)
     assert bag(answer) == bag(expected)
 
 
+ANSWERS = {
+    "Which gold customers have the most complaints?": [(2, "Bob", 2), (1, "Ann", 1)],
+    "Which region is worst for complaints?": [("West", 3), ("Midwest", 1)],
+    "Which tier makes the fewest calls?": [("silver", 2), ("gold", 4)],
+    "Which customers spent the most in 2024?": [(2, "Bob", 50), (1, "Ann", 10)],
+    "How many calls and complaints by region?": {("West", 4, 3), ("Midwest", 2, 1), (None, 0, 0)},
+    "Complaints by month": {(day("2024-12-01"), 1), (day("2025-03-01"), 3), (None, 0)},
+    "Total spend by region": {("West", 960), ("Midwest", -5)},
+    "How many calls last week?": [(2,)],
+    "How many calls this year?": [(5,)],
+    "Number of calls from 2025-03-02 to 2025-03-10": [(4,)],
+    "What share of calls are negative?": [(Decimal("57.14"),)],
+    "How much do gold customers spend?": [(960,)],
+    "How many gold or silver customers complained about shipping?": [(1,)],
+}
+
+
+@pytest.fixture(scope="module")
+def small_shop(spark, tmp_path_factory):
+    asked = enumerate(["Which region is worst for complaints?", "Calls by shoe size", None, "Spend"])
+    folder = shop(tmp_path_factory.mktemp("shop"), CALLS, CUSTOMERS, PURCHASES, questions=asked)
+    return Tables(spark, folder)
+
+
+@pytest.mark.parametrize(("question", "expected"), ANSWERS.items())
+def test_an_answer_worked_out_by_hand(spark, small_shop, question, expected):
+    rows = answers.answer_free_text_question(spark, small_shop, question).collect()
+    assert type(expected)(map(tuple, rows)) == expected
+
+
+def test_a_summary_is_grouped_as_asked(spark, small_shop):
+    answer = answers.answer_free_text_question(spark, small_shop, "Summarize complaints by topic")
+    assert bag(answer.select(answer.columns[:2])) == bag([("Billing", 2), ("Shipping", 1), (None, 1)])
+
+
+def test_every_question_of_the_table_is_answered_or_refused(spark, small_shop):
+    replies = answers.answer_staff_questions(spark, small_shop).drop("question")
+    assert bag(replies.where("refusal IS NULL").drop("refusal")) == bag(
+        [
+            (0, 1, "West", "negative_call_count", 3),
+            (0, 2, "Midwest", "negative_call_count", 1),
+            (3, None, None, "total_spend", 955),
+        ]
+    )
+    assert bag(replies.dropna(subset="refusal").select("question_id")) == bag([(1,), (2,)])
+
+
 def test_another_interpreter_can_be_plugged_in(spark, tables):
-    reading = Reading(["total_calls"], ["call_date"], period=Period(months_ago=1))
-    answer = reports.answer_free_text_question(
+    reading = Reading(["total_calls"], ["call_date"], period=Calendar("month", ago=1))
+    answer = answers.answer_free_text_question(
         spark, tables, "?", day("2025-03-31"), lambda question, categories: reading
     )
     assert {row.call_date.strftime("%Y-%m") for row in answer.collect()} == {"2025-02"}

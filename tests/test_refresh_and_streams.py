@@ -9,11 +9,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from earshot.operators.changes import apply_changes
-from earshot.operators.enrichment import refresh_enriched
 from earshot.plans import builds, metrics, refreshes, streams
 from earshot.plans.tables import Tables
-from earshot.sources.warehouse import ENRICHED_CALLS, Warehouse
+from earshot.sources.warehouse import ENRICHED_CALLS, RAW_CALLS, RAW_CUSTOMERS, Warehouse
 from earshot.streaming.batches import Refresh
 from earshot.streaming.derived_tables import start_enriching
 from tests.support import (
@@ -21,8 +19,8 @@ from tests.support import (
     assert_matches_sql,
     bag,
     day,
+    frame,
     minute,
-    physical_plan,
     read_tables,
     setting,
 )
@@ -177,16 +175,27 @@ def test_only_new_text_is_labelled(spark, folder, target, job):
     )
 
 
-def test_a_large_table_with_few_changes_carries_the_rest_over(spark, small_data):
-    tables = Tables(spark, small_data)
-    feeds = tables["call_changes"], tables["customer_changes"]
-    calls = apply_changes(tables.calls, feeds[0], "call_id")
-    customers = apply_changes(tables.customers, feeds[1], "customer_id")
-    previous = builds.enriched_calls(spark, tables)
-    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "20000"):
-        refreshed = refresh_enriched(previous, calls, customers, *feeds, tables.rules)
-    assert "false AS text_is_new" in physical_plan(refreshed)
-    assert_matches_sql(refreshed, small_data, "refreshed_calls")
+@pytest.mark.parametrize("threshold", ["-1", "20000", "10MB"])
+def test_a_refresh_takes_in_raw_rows_that_no_feed_names(spark, small_data, target, threshold):
+    warehouse = Warehouse(spark, target)
+    builds.enriched_calls(spark, small_data, warehouse)
+    raw = Tables(spark, small_data)
+    late = frame(spark, [(None, 7, None, BAD), *[(-1, -1, None, GOOD)] * 2], "call_transcripts")
+    warehouse.replace(RAW_CALLS, raw.calls.where("NOT call_id <=> 5").union(late))
+    newcomers = frame(spark, [profile(-1, "gold"), profile(7, "gold")], "customers")
+    warehouse.replace(RAW_CUSTOMERS, raw.customers.union(newcomers))
+
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", threshold):
+        refreshed = bag(refreshes.refresh_changed_rows(spark, small_data, target).drop("text_is_new"))
+        assert bag(warehouse.read(ENRICHED_CALLS)) == refreshed
+    assert refreshed == bag(builds.enriched_calls(spark, Tables(spark, small_data, warehouse)))
+
+
+def test_a_refresh_with_nothing_new_writes_no_enriched_row(spark, small_data, target):
+    first = bag(refreshes.refresh_changed_rows(spark, small_data, target).drop("text_is_new"))
+    again = refreshes.refresh_changed_rows(spark, small_data, target)
+    assert bag(again.where("NOT text_is_new").drop("text_is_new")) == first
+    assert spark.read.parquet(f"{target}/analytics/enriched_calls/00000003-*").isEmpty()
 
 
 def test_a_stopped_refresh_can_be_run_again(spark, small_data, target, stop_after_write):
@@ -209,7 +218,7 @@ def test_a_running_stream_picks_up_new_files(spark, folder, target):
     tables = Tables(spark, add_files(folder, call_transcripts=[(1, 1, None, GOOD)], customers=[]))
     warehouse = Warehouse(spark, target)
     calls = tables.dataset.stream("call_transcripts")
-    query = start_enriching(calls, tables.customers, tables.rules, warehouse, Refresh("1 second"))
+    query = start_enriching(calls, tables.customers, tables.labellers, warehouse, Refresh("1 second"))
     try:
         query.processAllAvailable()
         add_files(folder, call_transcripts=[(2, 1, None, BAD)])

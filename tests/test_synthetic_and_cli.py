@@ -15,10 +15,9 @@ from earshot.operators.labels import (
     category_cues,
     label_calls,
 )
-from earshot.plans import samples
 from earshot.sources import synthetic
 from earshot.sources.starter_vocabulary import starter_categories, starter_lexicon
-from tests.support import bag, read_tables
+from tests.support import bag
 
 CUSTOMERS = 4_000
 
@@ -84,18 +83,14 @@ def test_rows_depend_on_the_seed_and_not_on_partitioning(spark):
     assert bag(synthetic.invent_calls(customers, catalog, seed=1)) != calls
 
 
-def test_a_stand_in_has_the_size_and_layout_of_its_dataset(spark, small_data):
-    ids = read_tables(small_data, "customers")["customers"]["customer_id"].drop_null().unique()
-    jobs = (samples.synth_customers, samples.synth_transactions, samples.synth_calls)
-    for job, layout in zip(jobs, schemas.FEEDS.values(), strict=True):
-        rows = job(spark, small_data)
-        assert rows.schema.simpleString() == layout.simpleString()
-        assert rows.dropna().select("customer_id").distinct().count() == len(ids)
-
-
 def test_sample_setup_and_question_from_the_command_line(spark, tmp_path, capsys):
     places = ["--data", f"{tmp_path}/feeds", "--warehouse", f"{tmp_path}/warehouse"]
     main(["sample", f"{tmp_path}/feeds", "--customers", "60"])
+    with pytest.raises(SystemExit):
+        main(["run", "full_setup_run", *places])
+    assert "choose the starter vocabulary" in capsys.readouterr().err
+
+    places.append("--starter-vocabulary")
     main(["run", "full_setup_run", *places, "--output", f"{tmp_path}/insights"])
     assert spark.read.parquet(f"{tmp_path}/insights").dropna(subset="total_spend").count() == 60
 

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from earshot.cluster.storage import materialize, scratch_folder
+from earshot.cluster.storage import Folder, ScratchScope, materialize, scratch_folder
 from earshot.plans.tables import Tables
 from earshot.sources.dataset import SourceError
 from earshot.sources.warehouse import Warehouse
@@ -51,7 +51,7 @@ def test_a_replayed_batch_counts_once(warehouse, things):
 
 @pytest.mark.parametrize("max_batches", [1, 100])
 def test_upserts_by_different_keys_apply_in_order(spark, tmp_path, things, max_batches):
-    warehouse = Warehouse(spark, tmp_path, max_batches=max_batches)
+    warehouse = Warehouse(spark, tmp_path, "upserts_", max_batches)
     warehouse.replace(TABLE, things((1, "a"), (1, "b"), (2, "b"), (3, "c"), (None, "c")))
     warehouse.upsert(TABLE, "one", things((1, "x")), "id", removed=things((3, None)))
     warehouse.upsert(TABLE, "two", things((7, "x"), (8, "x")), "owner")
@@ -59,13 +59,23 @@ def test_upserts_by_different_keys_apply_in_order(spark, tmp_path, things, max_b
     warehouse.upsert(TABLE, "two", things((7, "x"), (8, "x")), "owner")
     expected = bag([(2, "b"), (None, "c"), (7, "x"), (8, "x"), (3, "x")])
     assert bag(Warehouse(spark, tmp_path).read(TABLE)) == expected
+    assert bag(spark.table("upserts_raw.things")) == expected
     assert bag(warehouse.compact(TABLE)) == expected
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_null_is_a_key_of_upserts_like_any_other(spark, tmp_path, things):
+    warehouse = Warehouse(spark, tmp_path, "null_keys_")
+    warehouse.replace(TABLE, things((None, "a"), (1, "b")))
+    warehouse.upsert(TABLE, "one", things((None, "x")), "id")
+    for rows in (warehouse.read(TABLE), spark.table("null_keys_raw.things")):
+        assert bag(rows) == bag([(None, "x"), (1, "b")])
+
+
 def test_only_its_own_old_versions_are_removed(spark, warehouse, things, tmp_path):
-    Warehouse(spark, tmp_path).replace(TABLE, things((0, "earlier run")))
+    things((0, "earlier run")).write.parquet(f"{tmp_path}/raw/things/00000001-snapshot")
     for number in (1, 2, 3):
-        warehouse.replace(TABLE, things((number, "this run")))
+        Warehouse(spark, tmp_path).replace(TABLE, things((number, "this run")))
     left = [Path(path).name for path in warehouse.superseded(TABLE)]
     assert left == ["00000001-snapshot", "00000003-snapshot"]
 
@@ -89,6 +99,13 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_scope_frees_its_scratch_but_for_what_it_keeps(spark):
+    with ScratchScope() as scope:
+        passing = materialize(spark.range(3))
+        files, kept = passing.inputFiles(), scope.keep(passing)
+    assert kept.count() == 3 and not any(Folder(spark, file).exists() for file in files)
+
+
 def test_a_cluster_never_gets_machine_local_scratch():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -97,7 +114,9 @@ def test_a_cluster_never_gets_machine_local_scratch():
 
 def test_sources_are_checked_against_their_declared_columns(spark, tmp_path):
     tables = Tables(spark, add_files(tmp_path, customers=()))
-    tables.require("customers", "lexicon")
+    with pytest.raises(SourceError, match="^table lexicon is missing$"):
+        tables.require("customers", "lexicon")
+    Tables(spark, tmp_path, starter_vocabulary=True).require("customers", "lexicon")
     spark.sql("SELECT '1' AS call_id").write.parquet(f"{tmp_path}/call_transcripts.parquet")
     with pytest.raises(SourceError, match="purchases is missing.*call_id should be bigint"):
         tables.require("purchases", "call_transcripts")
