@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from earshot.cluster.joins import filter_by_keys, lookup_join, quoted
+from earshot.cluster.membership import may_match
 from earshot.cluster.storage import ScratchScope, materialize
 from earshot.llm.batches import Batches, from_rows, make_importable, map_batches, text_slices
 from earshot.llm.components import connected_components
@@ -119,9 +120,9 @@ def _components(
     copies = lookup_join(linkable.select("doc_id", "digest"), originals, "digest", "inner")
 
     members = materialize(_bucket_members(distinct_sets, likeness))
-    suspects = members.select("doc_id")
-    texts = materialize(filter_by_keys(texts, suspects))
-    sketches = filter_by_keys(linkable.select("doc_id", "sketch"), suspects)
+    suspect = may_match(texts, members.select("doc_id"))
+    texts = materialize(texts.where(suspect))
+    sketches = linkable.where(suspect).select("doc_id", "sketch")
     stars = members.where("doc_id <> peer").select("doc_id", "peer").distinct()
     links = _confirmed(materialize(_plausible(stars, sketches, likeness, members)), texts, likeness)
     components = connected_components(links.union(copies.select("doc_id", "peer")))
@@ -138,7 +139,8 @@ def _bucket_members(distinct_sets: DataFrame, likeness: Likeness) -> DataFrame:
     entries = varied.select(F.explode("buckets").alias("bucket"), "doc_id", "size")
     buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("peer"), F.count("*").alias("n"))
     shared = materialize(buckets.where("n > 1").drop("n"))
-    return lookup_join(filter_by_keys(entries, shared.select("bucket")), shared, "bucket", "inner")
+    entries = entries.where(may_match(entries, shared.select("bucket")))
+    return lookup_join(entries, shared, "bucket", "inner")
 
 
 def _with_both(pairs: DataFrame, values: DataFrame, keys_like: DataFrame) -> DataFrame:

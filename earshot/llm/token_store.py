@@ -18,7 +18,6 @@ import math
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from itertools import groupby
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -86,11 +85,11 @@ class _Files:
     uri: str
 
     def create(self, name: str) -> pa.NativeFile:
-        files, root = self._locate()
+        files, root = FileSystem.from_uri(self.uri)
         return files.open_output_stream(f"{root}/{name}", compression=None)
 
     def open(self, name: str) -> pa.NativeFile:
-        files, root = self._locate()
+        files, root = FileSystem.from_uri(self.uri)
         return files.open_input_file(f"{root}/{name}")
 
     def write(self, name: str, content: bytes) -> None:
@@ -101,9 +100,6 @@ class _Files:
         with self.open(name) as file:
             return file.read()
 
-    def _locate(self) -> tuple[FileSystem, str]:
-        return FileSystem.from_uri(quote(self.uri.replace("s3a://", "s3://", 1), safe=":/@"))
-
 
 def write_token_store(
     documents: DataFrame,
@@ -130,7 +126,7 @@ def write_token_store(
     if folder.exists():
         raise FileExistsError(path)
     (folder / "data").create()
-    files = _Files(folder.uri())
+    files = _Files(folder.arrow_uri())
 
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     total = texts.count()
@@ -159,7 +155,7 @@ def read_token_store(spark: SparkSession, path: str, doc_ids: list[int] | None =
     does not match its checksum, fails the read.
     """
     folder = Folder(spark, path)
-    files = _Files(folder.uri())
+    files = _Files(folder.arrow_uri())
     manifest = Manifest(**json.loads(files.read("manifest.json")))
     dictionary = files.read("dictionary")
     if hashlib.sha256(dictionary).hexdigest() != manifest.dictionary_sha256:
