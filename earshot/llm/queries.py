@@ -15,7 +15,7 @@ from earshot.llm.near_duplicates import near_duplicate_groups
 from earshot.llm.packing import pack_documents
 from earshot.llm.quality_rules import fit_references, judge_quality
 from earshot.llm.rule_ensemble import RuleEnsemble, fit_rule_ensemble, score_quality
-from earshot.llm.token_counts import count_tokens, paragraph_sections
+from earshot.llm.token_counts import count_tokens, lead_body_closing
 from earshot.llm.token_store import read_token_store, write_token_store
 from earshot.llm.tokenizing import ID_TYPE, vocabulary_path
 from earshot.llm.vector_search import quantize, top_inner_products
@@ -48,10 +48,10 @@ def pack_for_training(documents: DataFrame, tokenizers: str | None = None) -> Da
 def section_token_counts(
     spark: SparkSession, folder: str, tokenizers: str | None = None
 ) -> DataFrame:
-    """How many of each document's tokens are spent on its lead line, body and closing line."""
+    """How many of each document's tokens are spent on its first sentence, its body and its last."""
     documents = spread(read_table(spark, folder, "documents"))
     vocabulary = vocabulary_path(BYTE_VOCABULARY, tokenizers)
-    return count_tokens(documents, paragraph_sections(F.col("text")), vocabulary)
+    return count_tokens(documents, lead_body_closing(F.col("text")), vocabulary)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -53,7 +53,7 @@ def count_tokens(
     """Share out each document's tokens among its sections.
 
     `sections` is an array of (name, start, end) in code points from 0, the end excluded; see
-    `paragraph_sections` and `join_fields`. `vocabulary` is a `tokenizers` file or a `.tiktoken`
+    `lead_body_closing` and `join_fields`. `vocabulary` is a `tokenizers` file or a `.tiktoken`
     rank file that every executor has. `rule` is one of `RULES`.
 
     Returns a row per section: `doc_id`, `document_tokens`, the `section`'s place in the array, its
@@ -81,21 +81,27 @@ def count_tokens(
     return map_batches(prepared, count, SECTION_COUNTS)
 
 
-def paragraph_sections(text: Column) -> Column:
-    """A text's `lead` line, `body` and `closing` line, each with the line break that ends it.
+def lead_body_closing(text: Column) -> Column:
+    """A text's sections `lead` (its first sentence), `body` and `closing` (its last sentence).
 
-    A text of one line has only a lead, and one of two lines has an empty body.
+    A sentence takes with it the line break, or the space after its full stop, that ends it. Body
+    and closing are empty where a text has too few sentences for them.
     """
+    text = F.coalesce(text, F.lit(""))
+    length = F.length(text)
+    first_break = F.regexp_instr(text, F.lit(r"(?<=[.!?]) |\n"))
+    last_break = F.regexp_instr(F.reverse(text), F.lit(r"(?<=\S)(?: (?=[.!?])|\n)"))
+
+    def sections(found: Column) -> Column:
+        lead_end = F.when(found[0] > 0, found[0]).otherwise(length)
+        body_end = F.greatest(F.when(found[1] > 0, length - found[1] + 1), lead_end)
+        return F.array(
+            _section("lead", F.lit(0), lead_end),
+            _section("body", lead_end, body_end),
+            _section("closing", body_end, length),
+        )
 
-    def sections(lines: Column) -> Column:
-        length = F.length(text)
-        lead_end = F.least(F.length(lines[0]) + 1, length)
-        body_end = length - F.length(F.element_at(lines, -1))
-        lead = _section("lead", F.lit(0), lead_end)
-        rest = _section("body", lead_end, body_end), _section("closing", body_end, length)
-        return F.when(F.size(lines) > 1, F.array(lead, *rest)).otherwise(F.array(lead))
-
-    return let(F.split(text, "\n"), sections)
+    return let(F.array(first_break, last_break), sections)
 
 
 def join_fields(rows: DataFrame, fields: Sequence[str], separator: str = "\n") -> DataFrame:
