@@ -21,6 +21,7 @@ SLACK = 1e-9
 # Where points are all about equally far apart, children would hold fewer points each than this,
 # and bounding them would cost more than scoring. The node then stays a leaf.
 _MIN_ROWS_PER_CHILD = 8
+_FIRST_ROWS_PER_MATCH = 8
 _SCORES_AT_ONCE = 1 << 19
 
 
@@ -147,12 +148,16 @@ class DualSearch:
         """Open whichever is wider, the query node or the data nodes that it has not ruled out."""
         queries = self._queries
         width = 0 if queries.is_leaf[group] else queries.radii[group]
+        quota = _FIRST_ROWS_PER_MATCH * self._k
         while len(nodes := self._promising(group, data, nodes)):
             wider = ~data.is_leaf[nodes] & (data.radii[nodes] >= width)
             if wider.any():
                 nodes = np.append(nodes[~wider], _expand(data.children[nodes[wider]]))
             elif queries.is_leaf[group]:
-                nodes = self._score_some(group, data, nodes)
+                # The likeliest few leaves raise the kth scores, which may rule out all the others.
+                taken = np.searchsorted(np.cumsum(np.diff(data.rows[nodes])), quota) + 1
+                self._score(group, data, _expand(data.rows[nodes[:taken]]))
+                nodes, quota = nodes[taken:], 4 * quota
             else:
                 for child in range(*queries.children[group]):
                     self._descend(child, data, nodes)
@@ -168,11 +173,9 @@ class DualSearch:
         alive = bounds >= self.floors[slice(*queries.rows[group])].min()
         return nodes[alive][np.argsort(-products[alive], kind="stable")]
 
-    def _score_some(self, group: int, data: CoverTree, leaves: np.ndarray) -> np.ndarray:
-        """Score the first half of the leaves, which may rule out the others; returns those."""
+    def _score(self, group: int, data: CoverTree, rows: np.ndarray) -> None:
+        """Score every query of a leaf against these rows of the data."""
         own = slice(*self._queries.rows[group])
-        half = (len(leaves) + 1) // 2
-        rows = _expand(data.rows[leaves[:half]])
         # Doubles multiply much faster, and are exact while no sum can pass 2 ** 53.
         reach = (self._queries.norms[0] + self._queries.radii[0]) * (data.norms[0] + data.radii[0])
         kind = np.float64 if reach < 2.0**52 else np.int64
@@ -185,7 +188,6 @@ class DualSearch:
             if self._skip_own_id:
                 scores[self._queries.ids[own, None] == data.ids[some]] = NO_SCORE
             self._merge(own, data.ids[some], scores)
-        return leaves[half:]
 
     def _merge(self, own: slice, ids: np.ndarray, scores: np.ndarray) -> None:
         count, k = len(scores), self._k
