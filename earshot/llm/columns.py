@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from earshot.cluster.joins import quoted
 
-# A word is a run of anything but ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
+# A word is a run of anything but ASCII white space, which is all that Java's patterns call space.
+WORD = r"\S+"
 
 
 def words_of(text: Column) -> Column:

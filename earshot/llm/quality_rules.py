@@ -14,7 +14,7 @@ from earshot.cluster.joins import lookup_join, quoted, unused_name
 from earshot.cluster.ordering import top_ranked
 from earshot.cluster.storage import materialize
 from earshot.llm.columns import annotate, array_sum, let, record, share, words_of
-from earshot.llm.text_statistics import CHARACTER_CLASSES, Text, measure
+from earshot.llm.text_statistics import Text, class_shares, count_characters, measure
 
 _ALL_LETTERS = r"\A[\p{L}\p{M}]+\z"
 
@@ -70,23 +70,21 @@ def fit_references(
     and a language with fewer than `min_documents` others gets no reference. The null language
     gets class shares but no words. Equally common words are taken in alphabetical order.
     """
-    shares = measure(F.col("text"), lambda text: F.when(text.n_words > 0, _class_shares(text)))
-    measured = annotate(documents.select("lang", "text"), record(shares=shares))
+    counts = F.col("counts")
     # Rounding leaves an exact median 1,001 distinct values to keep count of.
-    medians = [F.median(F.round(F.col("shares")[i], 3)) for i in range(len(CHARACTER_CLASSES))]
+    medians = [F.median(F.round(each, 3)) for each in class_shares(counts)]
     characters = (
-        measured.where("shares IS NOT NULL")
+        annotate(documents.select("lang", "text"), record(counts=count_characters(F.col("text"))))
+        .where(counts["space"] < counts["all"])
         .groupBy("lang")
         .agg(F.count("*").alias("documents"), F.array(*medians).alias("medians"))
         .where(F.col("documents") >= min_documents)
     )
     total = array_sum(F.col("medians"), "double")
-    class_shares = F.transform("medians", lambda median: F.try_divide(median, total))
+    shares = F.transform("medians", lambda median: F.try_divide(median, total))
     references = characters.join(_common_words(documents, common_words), "lang", "left")
     return materialize(
-        references.select(
-            "lang", "documents", class_shares.alias("class_shares"), "words", "word_shares"
-        )
+        references.select("lang", "documents", shares.alias("class_shares"), "words", "word_shares")
     )
 
 
@@ -174,12 +172,13 @@ def _verdict(
         distances = F.array(own, *(_word_distance(text, *other) for other in alternatives))
         return F.when(own > limits.words.distance, F.array_min(distances)).otherwise(own)
 
-    by_characters = jensen_shannon(_class_shares(text), reference["class_shares"])
+    classes = F.array(*class_shares(text.characters))
+    by_characters = jensen_shannon(classes, reference["class_shares"])
     by_words = _word_distance(text, reference["words"], reference["word_shares"])
     counts = {
         "n_words": text.n_words,
         "word_chars": text.word_chars,
-        "n_symbols": text.markup_symbols(),
+        "n_symbols": text.characters["markup"],
         "n_dup_lines": text.duplicate_lines(),
         "n_repeat_words": text.repeated_words(),
     }
@@ -201,10 +200,6 @@ def _verdict(
     return let(measures, decide)
 
 
-def _class_shares(text: Text) -> Column:
-    return F.transform(text.class_counts(), lambda count: share(count, text.n_chars))
-
-
 def _word_distance(text: Text, common: Column, common_shares: Column) -> Column:
     def shares(hits: Column) -> Column:
         def uses(word: Column) -> Column:

@@ -18,10 +18,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.cluster.joins import filter_by_keys, unused_name
+from earshot.cluster.joins import unused_name
+from earshot.cluster.membership import may_match
 from earshot.cluster.storage import ScratchScope, materialize
 from earshot.llm.columns import annotate, array_sum, let, record, share
-from earshot.llm.text_statistics import CHARACTER_CLASSES, Text, measure
+from earshot.llm.text_statistics import CHARACTER_CLASSES, Text, class_shares, measure
 
 # Words of up to this many characters are mostly function words, which lists and spam lack.
 _SHORT_WORD = 3
@@ -92,12 +93,13 @@ class RuleEnsemble:
 def text_statistics(text: Column) -> Column:
     """A struct of the statistics that rules may test. All are 0 for a null or empty text."""
 
-    def statistics(text: Text, class_counts: Column) -> Column:
+    def statistics(text: Text) -> Column:
         def word_share(chosen: Column) -> Column:
             return share(F.size(chosen), text.n_words)
 
         short = F.filter(text.words, lambda word: F.length(word) <= _SHORT_WORD)
         echoes = F.filter(text.words, lambda word, place: word == F.get(text.words, place - 1))
+        classes = zip(CHARACTER_CLASSES, class_shares(text.characters), strict=True)
         return record(
             n_words=text.n_words.cast("double"),
             mean_word_length=share(text.word_chars, text.n_words),
@@ -106,13 +108,10 @@ def text_statistics(text: Column) -> Column:
             distinct_word_share=word_share(F.array_distinct(text.words)),
             short_word_share=word_share(short),
             echoed_word_share=word_share(echoes),
-            **{
-                f"{name}_share": share(class_counts[place], text.n_chars)
-                for place, name in enumerate(CHARACTER_CLASSES)
-            },
+            **{f"{name}_share": value for name, value in classes},
         )
 
-    return measure(text, lambda t: let(t.class_counts(), lambda counts: statistics(t, counts)))
+    return measure(text, statistics)
 
 
 def fit_rule_ensemble(
@@ -171,7 +170,7 @@ def _examples(documents: DataFrame, labels: DataFrame, most: int, seed: int) ->
         documents.select("doc_id").distinct(), "doc_id"
     )
     chosen = materialize(present.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(most))
-    texts = filter_by_keys(documents.select("doc_id", "text"), chosen.select("doc_id"))
+    texts = documents.select("doc_id", "text").where(may_match(documents, chosen.select("doc_id")))
     measured = annotate(texts, record(statistics=text_statistics(F.col("text"))))
     once = measured.groupBy("doc_id").agg(F.min("statistics").alias("statistics"))
     return once.join(chosen, "doc_id")

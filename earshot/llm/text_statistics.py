@@ -3,101 +3,127 @@
 Each is computed within the document's own row, so none needs a shuffle.
 """
 
+import string
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from earshot.llm.columns import WORD, array_sum, let, record, words_of
+from earshot.llm.columns import WORD, array_sum, let, record, share, words_of
 
 # Every character is in one of these. `lower` includes marks and the letters of caseless scripts.
 CHARACTER_CLASSES = ("lower", "space", "upper", "digit", "punctuation", "symbol")
 
 REPEAT_WINDOW = 5
 
-_LOWER_OR_SPACE = r"[a-z\x20\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}]"
-_UPPER = r"[\p{Lu}\p{Lt}]"
-_DIGIT = r"\p{N}"
-_PUNCTUATION = r"[\p{P}&&[^#*%&@/\\_]]"
-_MARKUP = r"[#*$%&|<>]"
+# Java tests characters that are listed one by one with a table lookup, unlike a range.
+_LOWER_OR_BLANK = rf"[[{string.ascii_lowercase} ][\p{{Ll}}\p{{Lo}}\p{{Lm}}\p{{M}}]]"
+_RARE_CHARACTERS = {
+    "space": r"\s",
+    "upper": r"[\p{Lu}\p{Lt}]",
+    "digit": r"\p{N}",
+    "punctuation": r"[\p{P}&&[^#*%&@/\\_]]",
+    "markup": r"[#*$%&|<>]",
+}
+
+
+def count_characters(text: Column) -> Column:
+    """A struct that counts `all` characters, each class of them, and the `markup` signs #*$%&|<>."""
+    text = F.coalesce(text, F.lit(""))
+
+    def count_rare(rare: Column) -> Column:
+        counts = {
+            name: F.length(rare) - F.length(F.regexp_replace(rare, f"{pattern}+", ""))
+            for name, pattern in _RARE_CHARACTERS.items()
+        }
+        blank = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+        return record(all=F.length(text), blank=blank, rare=F.length(rare), **counts)
+
+    def complete(n: Column) -> Column:
+        return record(
+            all=n["all"],
+            lower=n["all"] - n["blank"] - n["rare"],
+            space=n["blank"] + n["space"],
+            symbol=n["rare"] - n["space"] - n["upper"] - n["digit"] - n["punctuation"],
+            **{name: n[name] for name in ("upper", "digit", "punctuation", "markup")},
+        )
+
+    # In prose this leaves a few characters in a hundred, which are quick to classify.
+    return let(let(F.regexp_replace(text, f"{_LOWER_OR_BLANK}+", ""), count_rare), complete)
+
+
+def class_shares(characters: Column) -> list[Column]:
+    """The share of each of the `CHARACTER_CLASSES`, from the result of `count_characters`."""
+    return [share(characters[name], characters["all"]) for name in CHARACTER_CLASSES]
 
 
 class Text:
-    """A text together with the scans of it that several measures need."""
+    """A text as the scans of it that several measures need."""
 
     def __init__(self, scanned: Column):
         self.words = scanned["words"]
         self.n_words = F.size(self.words)
-        self.n_chars = scanned["n_chars"]
-        self.word_chars = scanned["word_chars"]
+        self.characters = scanned["characters"]
+        self.n_chars = self.characters["all"]
+        self.word_chars = self.n_chars - self.characters["space"]
         self._lines = scanned["lines"]
         self.n_lines = F.size(self._lines)
-        self._marked = scanned["marked"]
-
-    def class_counts(self) -> Column:
-        """An array with the number of characters in each of the `CHARACTER_CLASSES`."""
-        marked = F.length(self._marked)
-        named = F.array(*(self._count(pattern) for pattern in (_UPPER, _DIGIT, _PUNCTUATION)))
-        plain = F.array(self.word_chars - marked, self.n_chars - self.word_chars)
-        return let(named, lambda n: F.concat(plain, n, F.array(marked - array_sum(n, "int"))))
-
-    def markup_symbols(self) -> Column:
-        """The number of the characters # * $ % & | < and >."""
-        return self._count(_MARKUP)
 
     def duplicate_lines(self) -> Column:
         """The number of lines that have a word and are equal to an earlier line."""
         return self.n_lines - F.size(F.array_distinct(self._lines))
 
     def repeated_words(self) -> Column:
-        """The number of words inside a window of `REPEAT_WINDOW` words that occurs twice or more.
+        """The number of words in a window of `REPEAT_WINDOW` words that occurs twice or more."""
+        return F.when(self.n_words > REPEAT_WINDOW, let(self.words, _repeated_words)).otherwise(0)
 
-        Most texts have no such window, which distinct hashes prove without any sorting.
-        """
 
-        def window(start: Column) -> list[Column]:
-            return [self.words[start + step] for step in range(REPEAT_WINDOW)]
+def measure(text: Column, measures: Callable[[Text], Column]) -> Column:
+    """Scan a text once and compute `measures` of it. A null text counts as empty."""
+    lines = F.split(F.coalesce(text, F.lit("")), "\n")
+    scans = record(
+        words=words_of(text),
+        characters=count_characters(text),
+        lines=F.filter(lines, lambda line: line.rlike(WORD)),
+    )
+    return let(scans, lambda scanned: measures(Text(scanned)))
 
-        n_windows = self.n_words - (REPEAT_WINDOW - 1)
-        starts = F.sequence(F.lit(0), n_windows - 1)
-        hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
-        windows = F.transform(
-            starts, lambda start: record(text=F.concat_ws(" ", *window(start)), start=start)
-        )
-        return (
-            F.when(n_windows < 2, 0)
-            .when(F.size(F.array_distinct(hashes)) == n_windows, 0)
-            .otherwise(let(let(F.sort_array(windows), _starts_of_repeats), _words_covered))
-        )
 
-    def _count(self, character: str) -> Column:
-        rest = F.regexp_replace(self._marked, f"{character}+", "")
-        return F.length(self._marked) - F.length(rest)
+def _repeated_words(words: Column) -> Column:
+    """Hashes rule out most texts, and most windows of the rest; only what is left is spelled out."""
 
+    def window(start: Column) -> list[Column]:
+        return [words[start], *(words[start + step] for step in range(1, REPEAT_WINDOW))]
 
-def measure(text: Column, measures: Callable[[Text], Column]) -> Column:
-    """Scan a text once and compute `measures` of it. A null text counts as empty."""
-    text = F.coalesce(text, F.lit(""))
+    def tag(hashed: Column, start: Column) -> Column:
+        return F.shiftleft(hashed, 32) + start
 
-    def scan(words: Column) -> Column:
-        return record(
-            words=words,
-            n_chars=F.length(text),
-            word_chars=F.length(F.concat_ws("", words)),
-            lines=F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
-            # In prose this leaves a few characters in a hundred, which are quick to classify.
-            marked=F.regexp_replace(text, f"{_LOWER_OR_SPACE}+", ""),
+    def spell(tagged: Column) -> Column:
+        return let(
+            tagged.bitwiseAND(2**32 - 1).cast("int"),
+            lambda start: record(text=F.concat_ws(" ", *window(start)), start=start),
         )
 
-    return let(let(words_of(text), scan), lambda scanned: measures(Text(scanned)))
+    def count(hashes: Column) -> Column:
+        suspects = _with_twins(F.transform(hashes, tag), lambda tagged: F.shiftright(tagged, 32))
+        repeats = _with_twins(F.transform(suspects, spell), lambda spelled: spelled["text"])
+        covered = let(F.sort_array(repeats["start"]), _words_covered)
+        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(covered)
+
+    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
+    return let(F.transform(starts, lambda start: F.xxhash64(*window(start))), count)
+
+
+def _with_twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that share their key with another. Values must sort by their keys first."""
 
+    def among(ordered: Column) -> Column:
+        def has_twin(value: Column, place: Column) -> Column:
+            return key(value).isin(key(F.get(ordered, place - 1)), key(F.get(ordered, place + 1)))
 
-def _starts_of_repeats(in_order: Column) -> Column:
-    def has_twin(window: Column, place: Column) -> Column:
-        before, after = F.get(in_order, place - 1), F.get(in_order, place + 1)
-        return (window["text"] == before["text"]) | (window["text"] == after["text"])
+        return F.filter(ordered, has_twin)
 
-    return F.sort_array(F.filter(in_order, has_twin)["start"])
+    return let(F.sort_array(values), among)
 
 
 def _words_covered(starts: Column) -> Column:
