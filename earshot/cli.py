@@ -70,7 +70,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         settings["refresh"] = Refresh(options.every)
     if options.saved_models:
         if warehouse is None:
-            raise argparse.ArgumentError(None, "--saved-models needs the --warehouse that has them.")
+            raise argparse.ArgumentError(None, "--saved-models needs a --warehouse.")
         settings["labellers"] = saved_labellers(warehouse)
     accepted = _parameters(job)[2:]
     if unknown := [name for name in settings if name not in accepted]:

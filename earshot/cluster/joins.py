@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.cluster.membership import may_match
+from earshot.cluster.membership import may_match, typed_like
 from earshot.cluster.sizes import fits_broadcast
 
 # Keys are counted in this many hash slots per shuffle partition, however many keys there are.
@@ -57,8 +57,7 @@ def filter_by_keys(rows: DataFrame, keys: DataFrame, how: str = "left_semi") ->
     them are shuffled. The keys are then read twice, so they should be cheap to compute.
     """
     key = unused_name("_key", rows)
-    wanted = keys.select(*(keys[n].try_cast(rows.schema[n].dataType).alias(n) for n in keys.columns))
-    wanted = wanted.distinct().select(F.struct("*").alias(key))
+    wanted = typed_like(keys, rows).distinct().select(F.struct("*").alias(key))
     keyed = rows.withColumn(key, F.struct(*keys.columns))
     if fits_broadcast(wanted):
         return keyed.join(wanted, key, how).drop(key)

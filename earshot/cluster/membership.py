@@ -16,11 +16,10 @@ def may_match(rows: DataFrame, keys: DataFrame) -> Column:
     well while there are up to four million keys, and a third with a hundred million. So the test
     only decides which rows get a closer look, never what the result is.
     """
-    typed = keys.select(*(keys[name].try_cast(rows.schema[name].dataType) for name in keys.columns))
     spot = F.xxhash64(*keys.columns)
     word, bit = F.shiftrightunsigned(spot, 6), spot.bitwiseAND(63).cast("int")
     bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits")
-    marks = typed.toDF(*keys.columns).groupBy((word % _MAX_WORDS).alias("word")).agg(bits).toArrow()
+    marks = typed_like(keys, rows).groupBy((word % _MAX_WORDS).alias("word")).agg(bits).toArrow()
     if not len(marks):
         return F.lit(False)
 
@@ -28,3 +27,9 @@ def may_match(rows: DataFrame, keys: DataFrame) -> Column:
     np.bitwise_or.at(words, marks["word"].to_numpy() % len(words), marks["bits"].to_numpy())
     bitmap = rows.sparkSession.createDataFrame(pa.table({"words": [words]})).scalar()
     return F.getbit(F.get(bitmap, (word % len(words)).cast("int")), bit) == 1
+
+
+def typed_like(keys: DataFrame, rows: DataFrame) -> DataFrame:
+    """The keys in the types that their columns have in `rows`, so that equal values hash alike."""
+    cast = (keys[name].try_cast(rows.schema[name].dataType).alias(name) for name in keys.columns)
+    return keys.select(*cast)

@@ -14,7 +14,7 @@ from earshot.schemas import TOTAL
 def cohort_health(
     customers: DataFrame, purchases: DataFrame, labelled: DataFrame, as_of: date | None
 ) -> DataFrame:
-    """For each cohort and each month from its own to that of `as_of`: who bought, called, complained.
+    """Who of each cohort bought, called and complained, in each month up to that of `as_of`.
 
     A customer belongs to the month of their earliest signup. Quiet months have a row of zeros, and
     activity before the cohort's month is left out. Activity is reduced to one row per customer and

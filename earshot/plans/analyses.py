@@ -47,7 +47,7 @@ def monthly_category_sentiment(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def explain_sentiment_change(spark: SparkSession, data: Data, days: int = RECENT_DAYS) -> DataFrame:
-    """Split the recent change in average sentiment among categories, products, regions and tiers."""
+    """Split the recent change in sentiment among categories, products, regions and tiers."""
     tables = Tables.of(spark, data)
     day, as_of = F.col("call_date"), tables.latest_call_day()
     both_periods = tables.enriched(is_recent(day, as_of, 2 * days), product=True)

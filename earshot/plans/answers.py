@@ -46,7 +46,7 @@ def answer_free_text_question(
 
     request = Request.by_name(["total_calls"], {"all": reading.by}, reading.filters(as_of))
     if request.tables != {CALLS}:
-        raise VocabularyError("Calls to summarize can be chosen and grouped by call dimensions only.")
+        raise VocabularyError("A summary can filter and group by call dimensions only.")
     product = request.touches("product_name")
     calls = tables.enriched(request.condition(CALLS, CALL_COLUMNS), product=product)
     chosen = with_dimensions(calls, CALLS).where(request.condition(CALLS))
@@ -62,7 +62,7 @@ def answer_staff_questions(
     """Answer every row of the `questions` table with figures, or say why it cannot be answered.
 
     An answer has a row for each `subject` (a group, or null for the whole) and `metric`, with its
-    `value` and, in a ranking, its `rank`. A question that is refused has one row with the `refusal`.
+    `value` and, in a ranking, its `rank`. A refused question has one row with the `refusal`.
     The calls are labelled once for all questions.
     """
     tables = Tables.of(spark, data)
@@ -95,7 +95,8 @@ def _figures(reading: questions.Reading, view: SemanticView, as_of: date | None)
     if reading.order is None:
         ranked = table.withColumn("rank", F.lit(None))
     elif reading.limit is None and "customer_id" in groups:
-        ranked = rank_within(table.withColumn("all", F.lit(0)), "all", reading.ranking(table), "rank")
+        one_group = table.withColumn("all", F.lit(0))
+        ranked = rank_within(one_group, "all", reading.ranking(table), "rank")
     else:
         ranked = rank_few(table, reading.ranking(table))
     names = (F.coalesce(F.col(name).cast("string"), F.lit("unknown")) for name in groups)

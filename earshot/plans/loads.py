@@ -44,8 +44,8 @@ def load_feeds(
     with ScratchScope():
         parsed = parse_records(_records(tables, feeds))
         if not tables.dataset.has("staged_files") and parsed.dropna(subset="feed").isEmpty():
-            folder = tables.dataset.folder.path
-            raise SourceError(f"No file or subfolder of {folder} is named after {' or '.join(feeds)}.")
+            folder, wanted = tables.dataset.folder.path, " or ".join(feeds)
+            raise SourceError(f"No file or subfolder of {folder} is named after {wanted}.")
 
         verdicts, in_load = file_verdicts(parsed), F.col("feed").isin(*feeds) | F.isnull("feed")
         others = warehouse.read(LOAD_HISTORY, default=verdicts.limit(0)).where(~in_load)
@@ -54,7 +54,7 @@ def load_feeds(
         left_out = verdicts.where("status <> 'loaded'").orderBy(F.desc("status"), "file_name")
         names = [f"{row.file_name} ({row.status})" for row in left_out.take(_NAMES_IN_WARNING)]
         if names:
-            log.warning("Files not loaded include %s; %s lists all.", ", ".join(names), LOAD_HISTORY)
+            log.warning("Not loaded: %s; %s lists all such.", ", ".join(names), LOAD_HISTORY)
 
         rows = {feed: accepted_rows(parsed, verdicts, feed) for feed in feeds}
         return {feed: warehouse.replace(f"raw.{feed}", rows[feed]) for feed in feeds}, verdicts

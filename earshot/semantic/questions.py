@@ -171,7 +171,7 @@ def _metrics_and_moods(keywords: Sequence[Keyword]) -> tuple[list[str], list[str
         others = [name for name in named if name not in (*felt, "total_calls")]
         if "share" in roles:
             if felt != ["negative_call_count"] or others or not _is_share_of_calls(clause):
-                raise VocabularyError("The only share on offer is that of calls that are complaints.")
+                raise VocabularyError("The only share on offer is that of complaints among calls.")
             metrics.append("complaint_percent")
         elif felt and (others or "summary" in roles):
             metrics += others
@@ -201,5 +201,6 @@ def _ranking(
     if not metrics or len(by) != 1 or found["summary"]:
         raise VocabularyError("A ranking needs a metric and exactly one thing to rank.")
     if judged:
-        order = "descending" if (order == "worst") == (metrics[0] in _MORE_IS_WORSE) else "ascending"
+        high_first = (order == "worst") == (metrics[0] in _MORE_IS_WORSE)
+        order = "descending" if high_first else "ascending"
     return metrics, by, order

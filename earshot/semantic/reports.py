@@ -92,7 +92,7 @@ def recent_summary(
 
 
 def summary(enriched: DataFrame, content: ContentWords, by: Sequence[str] = ()) -> DataFrame:
-    """One row on the given calls, or on each group: metrics, moods and a `digest` of their words."""
+    """One row on all the calls or on each group: metrics, moods and a `digest` of their words."""
     # As a struct, a group joins with itself even where one of its values is null.
     group = {"_group": F.struct(*by)} if by else {}
     calls = enriched.withColumns(group).select(*group, "call_id", "overall_sentiment", "transcript")

@@ -77,7 +77,7 @@ class Warehouse:
         return cls(spark, target or scratch_folder(spark, "warehouse").path)
 
     def in_catalog(self, prefix: str) -> "Warehouse":
-        """This warehouse with views in the catalog: under its own prefix, or else under this one."""
+        """This warehouse with views in the catalog, under its own prefix or else this one."""
         if self._catalog_prefix is not None:
             return self
         return Warehouse(self.spark, self.root.path, prefix, self._max_batches)
@@ -238,7 +238,7 @@ class Warehouse:
         return part
 
     def _retire(self, table: str, versions: int = 2) -> None:
-        """Remove old versions that this run wrote. By default the previous stays for its readers."""
+        """Remove old versions that this run wrote. By default one stays for its readers."""
         parts = self._parts(table)
         snapshots = [index for index, part in enumerate(parts) if part.batch is None]
         first_kept = snapshots[-versions] if len(snapshots) >= versions else 0
@@ -289,7 +289,8 @@ def _current_rows_sql(parts: list[_Part], layouts: list[StructType]) -> str:
             quoted(name) if name in layout.names else f"NULL AS {quoted(name)}"
             for name in (*names, _REMOVED.name)
         )
-        return f"SELECT {', '.join(values)}, {part.number} AS _part FROM parquet.{quoted(part.path)}"
+        files = f"parquet.{quoted(part.path)}"
+        return f"SELECT {', '.join(values)}, {part.number} AS _part FROM {files}"
 
     stored = " UNION ALL ".join(map(select, parts, layouts))
     conditions = [f"{_REMOVED.name} IS NULL"]

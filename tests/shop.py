@@ -23,7 +23,7 @@ def customer(customer_id: int, name="Al", region="West", tier="gold", since=None
     return customer_id, name, None, None, region, tier, since and day(since)
 
 
-def purchase(customer_id: int, when: str | None, amount: int | None, product=None, number=1) -> tuple:
+def purchase(customer_id: int, when: str | None, amount, product=None, number=1) -> tuple:
     paid = None if amount is None else Decimal(amount)
     return number, customer_id, when and day(when), None, product, paid, 1
 

@@ -135,7 +135,7 @@ ANSWERS = {
 
 @pytest.fixture(scope="module")
 def small_shop(spark, tmp_path_factory):
-    asked = enumerate(["Which region is worst for complaints?", "Calls by shoe size", None, "Spend"])
+    asked = enumerate(["Which region is worst for complaints?", "By shoe size", None, "Spend"])
     folder = shop(tmp_path_factory.mktemp("shop"), CALLS, CUSTOMERS, PURCHASES, questions=asked)
     return Tables(spark, folder)
 
@@ -148,7 +148,7 @@ def test_an_answer_worked_out_by_hand(spark, small_shop, question, expected):
 
 def test_a_summary_is_grouped_as_asked(spark, small_shop):
     answer = answers.answer_free_text_question(spark, small_shop, "Summarize complaints by topic")
-    assert bag(answer.select(answer.columns[:2])) == bag([("Billing", 2), ("Shipping", 1), (None, 1)])
+    assert dict(row[:2] for row in answer.collect()) == {"Billing": 2, "Shipping": 1, None: 1}
 
 
 def test_every_question_of_the_table_is_answered_or_refused(spark, small_shop):

@@ -186,7 +186,8 @@ def test_a_refresh_takes_in_raw_rows_that_no_feed_names(spark, small_data, targe
     warehouse.replace(RAW_CUSTOMERS, raw.customers.union(newcomers))
 
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", threshold):
-        refreshed = bag(refreshes.refresh_changed_rows(spark, small_data, target).drop("text_is_new"))
+        result = refreshes.refresh_changed_rows(spark, small_data, target)
+        refreshed = bag(result.drop("text_is_new"))
         assert bag(warehouse.read(ENRICHED_CALLS)) == refreshed
     assert refreshed == bag(builds.enriched_calls(spark, Tables(spark, small_data, warehouse)))
 
@@ -217,8 +218,8 @@ def test_a_new_stream_refuses_a_table_that_a_batch_built(spark, small_data, targ
 def test_a_running_stream_picks_up_new_files(spark, folder, target):
     tables = Tables(spark, add_files(folder, call_transcripts=[(1, 1, None, GOOD)], customers=[]))
     warehouse = Warehouse(spark, target)
-    calls = tables.dataset.stream("call_transcripts")
-    query = start_enriching(calls, tables.customers, tables.labellers, warehouse, Refresh("1 second"))
+    calls, often = tables.dataset.stream("call_transcripts"), Refresh("1 second")
+    query = start_enriching(calls, tables.customers, tables.labellers, warehouse, often)
     try:
         query.processAllAvailable()
         add_files(folder, call_transcripts=[(2, 1, None, BAD)])

@@ -1,5 +1,6 @@
 """Jobs run again on a warehouse that holds earlier work. The calls are made up for the tests."""
 
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -55,7 +56,8 @@ def test_the_insights_follow_stored_labels_and_leave_them_alone(spark, data, war
     assert bag(insights.select("negative_call_count", "latest_call_sentiment")) == bag(
         [(2, "negative"), (0, "Negative")]
     )
-    assert bag(warehouse.read(ENRICHED_CALLS)) == stored and not warehouse.superseded(ENRICHED_CALLS)
+    assert bag(warehouse.read(ENRICHED_CALLS)) == stored
+    assert not warehouse.superseded(ENRICHED_CALLS)
 
 
 def test_any_stored_table_can_be_previewed(spark, data, warehouse):
@@ -98,7 +100,7 @@ def test_views_and_reports_are_current_after_each_batch(spark, data, tmp_path):
 def test_a_model_scores_only_new_text_until_it_is_replaced(spark, data, warehouse, job):
     def labels_after(label: str, signature: str) -> dict:
         result = job(spark, data, warehouse, labellers=constant_labellers(label, signature))
-        return dict(result.dropna(subset="transcript").groupBy("overall_sentiment").count().collect())
+        return Counter(row.overall_sentiment for row in result.collect() if row.transcript)
 
     builds.enriched_calls(spark, data, warehouse, constant_labellers("old", "v1"))
     edits = [call(1, 2, None, CALLS[0][3]), call(2, 1, None, "other words")]
@@ -116,7 +118,7 @@ def test_a_model_scores_only_new_text_until_it_is_replaced(spark, data, warehous
         (streams.stream_daily_call_metrics, "call_category"),
     ],
 )
-def test_a_stream_restarted_with_a_model_labels_all_calls_again(spark, data, warehouse, job, column):
+def test_a_stream_restarted_with_a_model_relabels_all(spark, data, warehouse, job, column):
     job(spark, data, warehouse)
     result = job(spark, data, warehouse, labellers=constant_labellers("model", "v1"))
     assert bag(result.select(column).dropna().distinct()) == bag([("model",)])
@@ -135,7 +137,8 @@ def test_saved_classifiers_reach_the_insights_and_metrics(spark, medium_data, wa
 
 
 @pytest.mark.parametrize(
-    "job", [streams.stream_daily_call_metrics, streams.stream_customer_trend, text.text_model_scoring]
+    "job",
+    [streams.stream_daily_call_metrics, streams.stream_customer_trend, text.text_model_scoring],
 )
 def test_a_lexicon_of_any_size_gives_the_same_result(spark, data, tmp_path, job):
     words = [(f"word{number}", "positive", 1) for number in range(25_000)]

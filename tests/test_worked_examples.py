@@ -65,8 +65,8 @@ def test_recent_means_thirty_days_with_the_last(spark, tmp_path):
 
 
 def test_only_a_complainer_who_trends_down_is_at_risk(spark, tables):
-    flagged = reports.at_risk_customers(spark, tables)
-    assert bag(flagged) == bag([(3, "Cy", "Midwest", "silver", 0, 1, day("2025-03-12"), None, -5, 1)])
+    (flagged,) = reports.at_risk_customers(spark, tables).collect()
+    assert flagged == (3, "Cy", "Midwest", "silver", 0, 1, day("2025-03-12"), None, -5, 1)
 
 
 def test_calls_and_purchases_count_in_their_own_periods(spark, tables):
@@ -116,7 +116,9 @@ def test_mix_and_mood_effects_add_up_to_the_change(spark, tmp_path):
             ("call_category", "Billing", 1, 3, 0.0, -1.25),
             ("call_category", "Shipping", 1, 0, -0.5, 0.0),
             ("call_category", None, 0, 1, 0.0, 0.0),
-            *((name, None, 2, 4, 0.0, -1.75) for name in ("region", "loyalty_tier", "product_name")),
+            ("region", None, 2, 4, 0.0, -1.75),
+            ("loyalty_tier", None, 2, 4, 0.0, -1.75),
+            ("product_name", None, 2, 4, 0.0, -1.75),
         ],
     )
     assert analyses.explain_sentiment_change(spark, shop(tmp_path / "one", calls[3:])).isEmpty()
@@ -125,7 +127,8 @@ def test_mix_and_mood_effects_add_up_to_the_change(spark, tmp_path):
 def test_a_cohort_has_a_row_for_every_month(spark, tmp_path):
     members = [customer(1, since="2025-01-31"), customer(2, since="2025-01-01")]
     others = [customer(1, since="2025-02-01"), customer(3), customer(4, since="2025-04-01")]
-    bought = [(1, "2024-12-31", 99), (1, "2025-01-02", 5), (1, "2025-01-03", 6), (2, "2025-03-01", None)]
+    bought = [(1, "2024-12-31", 99), (1, "2025-01-02", 5), (1, "2025-01-03", 6)]
+    bought += [(2, "2025-03-01", None)]
     calls = [call(1, 1, "2025-03-05", "awful"), call(2, 1, "2025-03-06", "awful")]
     calls += [call(3, 2, "2025-03-07", None), call(4, 3, "2025-03-08", "awful")]
     data = shop(tmp_path, calls, members + others, [purchase(*each) for each in bought])
@@ -241,7 +244,10 @@ def test_a_purchase_on_the_day_of_a_call_comes_before_it(spark, tmp_path):
     assert bag(context) == bag([(1, 0, None, None, None), (2, 2, 10, day("2025-01-02"), 8)])
     assert bag(analyses.owner_complaints(spark, data)) == bag([("Lamp", 2, 1)])
     assert bag(analyses.product_scorecard(spark, data)) == bag(
-        [("Lamp", "Home", 2, 10, 2, 2, 1000, "Billing"), ("Kettle", "Kitchen", 0, None, 0, 0, None, None)]
+        [
+            ("Lamp", "Home", 2, 10, 2, 2, 1000, "Billing"),
+            ("Kettle", "Kitchen", 0, None, 0, 0, None, None),
+        ]
     )
 
 
