@@ -164,12 +164,11 @@ class DualSearch:
                 return
 
     def _promising(self, group: int, data: CoverTree, nodes: np.ndarray) -> np.ndarray:
-        """The data nodes that may reach the worst kth score in a query node, the likeliest first."""
+        """The data nodes that may reach a query node's worst kth score, the likeliest first."""
         queries = self._queries
         products = data.centres[nodes] @ queries.centres[group]
-        bounds = score_bound(
-            products, queries.norms[group], queries.radii[group], data.norms[nodes], data.radii[nodes]
-        )
+        query_ball = queries.norms[group], queries.radii[group]
+        bounds = score_bound(products, *query_ball, data.norms[nodes], data.radii[nodes])
         alive = bounds >= self.floors[slice(*queries.rows[group])].min()
         return nodes[alive][np.argsort(-products[alive], kind="stable")]
 

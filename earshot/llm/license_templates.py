@@ -28,7 +28,7 @@ _CREATIVE_COMMONS = {
     "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
-_CREATIVE_COMMONS_FORMS = (
+_COMMONS_FORMS = (
     "Licensed under CC {code} 4.0.",
     "This work is licensed under a Creative Commons {name} 4.0 International License.",
 )
@@ -60,10 +60,10 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
         'software and associated documentation files (the "Software"), to deal in the Software '
         "without restriction, including without limitation the rights to use, copy, modify, merge, "
-        "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons "
-        "to whom the Software is furnished to do so, subject to the following conditions: The above "
-        "copyright notice and this permission notice shall be included in all copies or substantial "
-        "portions of the Software.",
+        "publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
+        "persons to whom the Software is furnished to do so, subject to the following conditions: "
+        "The above copyright notice and this permission notice shall be included in all copies or "
+        "substantial portions of the Software.",
     ),
     "BSD-2-Clause": ("Licensed under the BSD 2-Clause License.", _BSD_GRANT),
     "BSD-3-Clause": (
@@ -90,7 +90,7 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
         for license_id, (name, version) in _GNU.items()
     },
     **{
-        f"CC-{code}-4.0": tuple(form.format(code=code, name=name) for form in _CREATIVE_COMMONS_FORMS)
+        f"CC-{code}-4.0": tuple(form.format(code=code, name=name) for form in _COMMONS_FORMS)
         for code, name in _CREATIVE_COMMONS.items()
     },
     RESERVED: ("All rights reserved.", "Copyright (c). All rights reserved."),

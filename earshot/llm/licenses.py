@@ -2,7 +2,7 @@
 
 Passages of legal wording are compared with templates by the cosine of sparse TF-IDF vectors over
 words and word pairs. Files without a licence of their own then inherit one through joins on their
-directories' ancestors. Everything is a built-in Spark expression, and no text is shuffled.
+directories' ancestors. Everything is a built-in Spark expression, and only those passages move.
 """
 
 from collections.abc import Mapping, Sequence
@@ -86,7 +86,7 @@ def _term_frequencies(passages: DataFrame, *keys: str) -> DataFrame:
     """One row for each word and word pair of each `passage`, with its damped `frequency`."""
 
     def with_pairs(words: Column) -> Column:
-        pairs = F.transform(words, lambda word, at: F.concat(F.get(words, at - 1), F.lit(" "), word))
+        pairs = F.transform(words, lambda word, i: F.concat(F.get(words, i - 1), F.lit(" "), word))
         return F.concat(words, F.array_compact(pairs))
 
     plain = F.replace(F.lower("passage"), F.lit("licence"), F.lit("license"))
@@ -139,13 +139,15 @@ def _best_matches(
         .join(lengths, keys)
         .withColumn("similarity", F.round(F.col("product") / F.col("length"), 6))
     )
-    best = F.min_by(F.struct("license", "similarity"), _preference(F.col("license"), F.col("similarity")))
+    match = F.struct("license", "similarity")
+    best = F.min_by(match, _preference(match))
     matches = cosines.where(F.col("similarity") >= min_similarity)
     return matches.groupBy("notice").agg(best.alias("best")).select("notice", "best.*")
 
 
-def _preference(license_id: Column, similarity: Column) -> Column:
+def _preference(match: Column) -> Column:
     """Sorts the match that should win first."""
+    license_id, similarity = match["license"], match["similarity"]
     return F.struct(similarity.isNull(), license_id == RESERVED, -similarity, license_id)
 
 
@@ -155,7 +157,7 @@ def _inherit(files: DataFrame, paths: DataFrame) -> DataFrame:
     directory = let(names, lambda n: F.slice(n, 1, F.greatest(F.size(n) - 1, F.lit(0))))
     files, paths = (rows.withColumn("directory", directory) for rows in (files, paths))
 
-    preference = F.struct(_preference(F.col("own.license"), F.col("own.similarity")), "path")
+    preference = F.struct(_preference(F.col("own")), "path")
     licensed = materialize(
         files.where("is_license_file")
         .groupBy(F.col("directory").alias("ancestor"))

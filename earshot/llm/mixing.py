@@ -153,7 +153,7 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
 
 
 def _halves(seed: int) -> Column:
-    """The two children of the node that holds `ranges` of blocks for `width` shards from `shard`."""
+    """The children of the node that holds `ranges` of blocks for `width` shards from `shard`."""
     shard, width, ranges = F.col("shard"), F.col("width"), F.col("ranges")
     left_width = F.shiftright(width, 1)
     left_blocks = F.call_function("div", array_sum(ranges["count"]) * left_width, width)
@@ -207,9 +207,8 @@ def _source_targets(
         left_of(F.sum("weight").over(everything), "weight"),
     )
     target = F.least(F.max("level").over(everything) * F.col("weight"), F.col("cap").cast("double"))
-    return sources.withColumn("level", level).select(
-        "source", "place", "documents", "source_size", F.coalesce(target, F.lit(0.0)).alias("target")
-    )
+    levelled = sources.withColumn("level", level).withColumn("target", F.nvl(target, F.lit(0.0)))
+    return levelled.select("source", "place", "documents", "source_size", "target")
 
 
 def _uses(documents: DataFrame, max_epochs: int, block_words: int, seed: int) -> DataFrame:

@@ -78,7 +78,8 @@ def audit_conversations(formatted: DataFrame) -> DataFrame:
             yield from_rows(some, _DIGESTS)
 
     needed = ["conv_id", "text", "loss_spans", "rewritten_at"]
-    cut = formatted.where("NOT whole").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    cut = formatted.where("NOT whole").repartition("conv_id")
+    cut = cut.sortWithinPartitions("conv_id", "part")
     short, long = (
         map_batches(rows.select(*needed), digest, _DIGESTS)
         for rows in (formatted.where("whole"), cut)

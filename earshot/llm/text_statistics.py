@@ -28,7 +28,7 @@ _RARE_CHARACTERS = {
 
 
 def count_characters(text: Column) -> Column:
-    """A struct that counts `all` characters, each class of them, and the `markup` signs #*$%&|<>."""
+    """A struct that counts `all` characters, each class, and the `markup` signs #*$%&|<>."""
     text = F.coalesce(text, F.lit(""))
 
     def count_rare(rare: Column) -> Column:
@@ -90,7 +90,7 @@ def measure(text: Column, measures: Callable[[Text], Column]) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Hashes rule out most texts, and most windows of the rest; only what is left is spelled out."""
+    """Hashes rule out most texts, and most windows of the rest. The others are spelled out."""
 
     def window(start: Column) -> list[Column]:
         return [words[start], *(words[start + step] for step in range(1, REPEAT_WINDOW))]

@@ -267,8 +267,8 @@ def _append_frames(parts: Batches, file: pa.NativeFile, name: str) -> Batches:
         starts = tokens_before + np.cumsum(tokens) - tokens
         file.write(b"".join(frames))
         tokens_before += tokens.sum()
-        place = [[name] * len(frames), offsets, sizes]
-        yield pa.record_batch([part["doc_id"], part["shard"], tokens, starts, *place], schema=_INDEX)
+        place = [starts, [name] * len(frames), offsets, sizes]
+        yield pa.record_batch([part["doc_id"], part["shard"], tokens, *place], schema=_INDEX)
 
 
 def _index(folder: Folder) -> DataFrame:

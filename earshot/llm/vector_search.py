@@ -74,7 +74,7 @@ def top_inner_products(
     leaf_rows: int = 256,
     sample_rows: int = 8192,
 ) -> DataFrame:
-    """Each query's `k` best rows of the data, or all if fewer: `query_id`, `rank`, `vec_id`, `score`.
+    """Each query's `k` best matches, or all if fewer: `query_id`, `rank`, `vec_id`, `score`.
 
     Both tables have a `vec_id` and an integer `vector`; other columns are ignored. Ties go to the
     smaller id. With `skip_own_id` a query does not match rows of its own id. The centres of the
@@ -183,7 +183,8 @@ def _block_pairs(queries: DataFrame, data: DataFrame) -> DataFrame:
     """For each query block and data block, the `product` of their centres and their `bound`."""
     last = data.agg(F.max("block")).first()[0] or 0
     numbers = F.explode(F.sequence(F.lit(0), F.lit(last)).cast("array<long>"))
-    paired = queries.drop("query_tree").withColumn("block", numbers).join(data.drop("tree"), "block")
+    paired = queries.drop("query_tree").withColumn("block", numbers)
+    paired = paired.join(data.drop("tree"), "block")
     product = array_sum(F.zip_with("query_centre", "centre", lambda q, d: q * d), "double")
     bound = score_bound(*map(F.col, ("product", "query_norm", "query_radius", "norm", "radius")))
     first = F.expr("row_number() OVER (PARTITION BY query_block ORDER BY product DESC, block) = 1")
