@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is a function of the session, the documents that the stage before it kept, and the data
-folder. All but the last return documents with the columns that they were given.
+folder. All but the last return documents with the columns that they were given, whatever
+those are called. No stage cuts a text, and no documents give no rows at every stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,11 @@ from earshot.llm.rule_ensemble import keep_predicted
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, too repetitive or unlike their language."""
+    """Drop documents that are too short, too repetitive or unlike their language.
+
+    Null and empty texts go. A null language is judged by its characters only, and repeated rows
+    share one verdict.
+    """
     docs = spread(docs)
     return keep_natural(docs, fit_references(docs))
 
@@ -25,24 +30,33 @@ def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """Drop documents that the learned rules score low.
 
     The model learns from the folder's raw documents, because the filtered ones hold too little
-    junk to learn from.
+    junk to learn from. A score on the threshold stays, and a null text scores as an empty one.
     """
     model = queries.quality_model(spark, sf_dir)
     return keep_predicted(docs, model, queries.MIN_QUALITY_SCORE)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that is linked by 80% of their 5-word shingles."""
+    """Keep one document of each group that is linked by 80% of their 5-word shingles.
+
+    The least id stays, once. Documents with a null id or without words are in no group and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its share, and shuffle them."""
+    """Repeat or leave out documents until each source has its share, and shuffle them.
+
+    Null is a source of its own, documents without words go, and a repeat keeps its id.
+    """
     return mixed_documents(docs, plan_mix(docs, queries.SOURCE_WEIGHTS))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the mix and place every piece in a sequence of 2,048 tokens."""
+    """Tokenize the mix and place every piece in a sequence of 2,048 tokens.
+
+    Repeated rows are packed once each, and a null text is the end id alone.
+    """
     return queries.pack_for_training(docs)
 
 
