@@ -74,10 +74,11 @@ def plan_mix(
 
     The sources share `budget` times the corpus's words by weight. None is asked for more than
     `max_epochs` times its size; what it cannot give is shared among the rest, again by weight. A
-    document is used whole, in the block that holds its middle, so a source misses its target by
-    at most half a document. There are at least `min_shards` shards, of at most `shard_blocks`
-    blocks. The plan depends on the seed and the rows, never on their order or partitioning. A
-    source may be of any size; the list of sources should be some thousands long at most.
+    document is used whole, in the block that holds its middle. A source's last one is chosen to fit
+    what is left of its target, which is thus missed by a few words, and by half a document at most.
+    There are at least `min_shards` shards, of at most `shard_blocks` blocks. The plan depends on
+    the seed and the rows, never on their order or partitioning. A source may be of any size; the
+    list of sources should be some thousands long at most.
 
     Null is a source, and an id, like any other. Rows that share id and source are one document
     whose size is their sum. Null and empty texts have size 0 and are never drawn, nor are sources
@@ -101,7 +102,7 @@ def plan_mix(
         "name",
         "inner",
     )
-    uses = _uses(described.where("size > 0"), max_epochs, block_words, seed)
+    uses = _uses(_with_epochs(_lined_up(described.where("size > 0"), seed)), block_words, seed)
     slots = split_quotas(sources.select("place", "quota"), shards, seed).selectExpr(
         "shard", "place", "explode(sequence(first, first + count - 1)) AS slot"
     )
@@ -211,8 +212,8 @@ def _source_targets(
     return levelled.select("source", "place", "documents", "source_size", "target")
 
 
-def _uses(documents: DataFrame, max_epochs: int, block_words: int, seed: int) -> DataFrame:
-    """Every use of a document within its source's target, with its `block` and permuted `slot`."""
+def _lined_up(documents: DataFrame, seed: int) -> DataFrame:
+    """Put each source in a random order, and give each document the `start` of its words there."""
     luck = F.xxhash64("key", F.lit(seed))
     stripe = F.pmod(luck, F.ceil(F.col("documents") / _STRIPE_DOCUMENTS))
     striped = documents.withColumn("stripe", stripe)
@@ -223,18 +224,38 @@ def _uses(documents: DataFrame, max_epochs: int, block_words: int, seed: int) ->
 
     in_source = words_before(Window.partitionBy("place").orderBy("stripe"))
     in_stripe = words_before(Window.partitionBy("place", "stripe").orderBy(luck, "key"))
-    lined_up = striped.join(
+    return striped.join(
         stripes.select("place", "stripe", in_source.alias("stripe_start")), ["place", "stripe"]
     ).withColumn("start", F.col("stripe_start") + in_stripe)
 
+
+def _with_epochs(lined_up: DataFrame) -> DataFrame:
+    """Add the number of `epochs` that use each document.
+
+    The last, partial epoch takes the documents that end within the target. The gap that they leave
+    goes to whichever other document of that stripe comes closest to filling it.
+    """
+    start, size, gap = F.col("start"), F.col("size"), F.col("gap")
+    whole = F.floor(F.try_divide("target", "source_size"))
+    rest = F.col("target") - whole * F.col("source_size")
+    within, misfit = start + size <= rest, F.abs(size - gap)
+    stripe = Window.partitionBy("place", "stripe")
+    closest = F.min(F.when(~within & (misfit < gap), F.struct(misfit, start))).over(stripe)
+    return lined_up.withColumn(
+        "gap", F.max(F.when(~within & (start <= rest), rest - start)).over(stripe)
+    ).withColumn("epochs", whole + (within | start.eqNullSafe(closest["start"])).cast("int"))
+
+
+def _uses(documents: DataFrame, block_words: int, seed: int) -> DataFrame:
+    """Every use of a document, with its `block` and that block's permuted `slot`."""
     middle = F.col("epoch") * F.col("source_size") + F.col("start") + F.col("size") / 2
     stride = F.pmod(F.lit(_PRIME), "quota").cast("decimal(18, 0)")
     shift = F.pmod(F.xxhash64("place", F.lit(seed)), "quota")
     slot = (F.col("block").cast("decimal(18, 0)") * stride + shift) % F.col("quota")
     return (
-        lined_up.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
-        .where(middle < F.col("target"))
-        .withColumn("block", F.floor(middle / block_words))
+        documents.where("epochs > 0")
+        .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("epochs") - 1)))
+        .withColumn("block", F.least(F.floor(middle / block_words), F.col("quota") - 1))
         .withColumn("slot", F.when(F.col("quota") > 0, slot).cast("long"))
         .select("key", "size", "epoch", "block", "place", "slot")
     )

@@ -137,6 +137,7 @@ def test_nothing_is_drawn_where_there_are_no_words(spark, rows):
     assert bag(words_taken(mix)) == bag((row[0], 0, 0, 0.0, 0, row[2]) for row in rows)
 
 
-def test_the_mix_of_the_corpus_is_about_as_large_as_the_corpus(spark, medium_data):
-    size, taken = queries.source_mix(spark, medium_data).groupBy().sum("size", "taken").first()
-    assert taken == pytest.approx(size, rel=0.02)
+def test_small_sources_of_the_corpus_come_close_to_their_targets(spark, medium_data):
+    sources = queries.source_mix(spark, medium_data).groupBy("source", "target").sum("taken")
+    misses = [abs(taken / target - 1) for _, target, taken in sources.collect()]
+    assert len(misses) == 20 and statistics.median(misses) < 0.002
