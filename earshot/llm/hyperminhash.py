@@ -50,24 +50,27 @@ class Likeness:
         missed = (1 - (self.percent / 100) ** widths) ** (BUCKETS // widths)
         return int(widths[missed <= self.miss_rate].max(initial=1))
 
+    def reached(self, shared, left_size, right_size):
+        """Whether sets of these sizes are alike if they share so many shingles."""
+        return 100 * shared >= self.percent * (left_size + right_size - shared)
+
     def confirms(self, left: np.ndarray, right: np.ndarray) -> bool:
-        """Whether two full shingle sets are alike enough. Empty sets are like nothing."""
+        """Whether two full shingle sets are alike. Empty sets are like nothing."""
         shared = len(np.intersect1d(left, right, assume_unique=True))
-        return shared > 0 and 100 * shared >= self.percent * (len(left) + len(right) - shared)
+        return shared > 0 and self.reached(shared, len(left), len(right))
 
     def plausible(self, left: "Sketches", right: "Sketches") -> np.ndarray:
         """For pairs of sketches, whether the full sets are worth comparing."""
         similarity, buckets = estimate_jaccard(left, right)
         threshold = self.percent / 100
         error = np.sqrt(threshold * (1 - threshold) / buckets)
-        small, large = np.minimum(left.sizes, right.sizes), np.maximum(left.sizes, right.sizes)
         close = similarity >= threshold - _STANDARD_ERRORS * error - 1 / buckets
-        return close & (100 * small >= self.percent * large)
+        return close & self.reached(np.minimum(left.sizes, right.sizes), left.sizes, right.sizes)
 
 
 @dataclass(frozen=True)
 class Sketches:
-    """The `registers` of some sets, one row of `BUCKETS` each, and the exact `sizes` of the sets."""
+    """The `registers` of some sets, one row of `BUCKETS` each, and their exact `sizes`."""
 
     registers: np.ndarray
     sizes: np.ndarray
@@ -131,7 +134,7 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
 
 
 def band_keys(sketches: Sketches, width: int) -> np.ndarray:
-    """One key for each band of `width` registers of each sketch. `band_of` gives a key's band."""
+    """A key for each band of `width` registers. Modulo `BUCKETS` it is the number of its band."""
     bands = BUCKETS // width
     values = _densified(sketches.registers)[:, : bands * width].reshape(-1, bands, width)
     keys = np.zeros(values.shape[:2], np.uint64)
@@ -140,11 +143,6 @@ def band_keys(sketches: Sketches, width: int) -> np.ndarray:
     return (keys << np.uint64(BUCKET_BITS)).view(np.int64) + np.arange(bands)
 
 
-def band_of(key: int) -> int:
-    """The number of the band that a key was made for."""
-    return key % BUCKETS
-
-
 def estimate_jaccard(left: Sketches, right: Sketches) -> tuple[np.ndarray, np.ndarray]:
     """The estimated similarity of pairs of sets, and the number of buckets that it rests on.
 

@@ -12,28 +12,18 @@
 No bucket is capped, and no step lists all the pairs of a bucket or gives a large one to one task.
 """
 
-from itertools import starmap
-
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from earshot.cluster.joins import filter_by_keys, lookup_join, quoted
 from earshot.cluster.membership import may_match
 from earshot.cluster.storage import ScratchScope, materialize
-from earshot.llm.batches import Batches, from_rows, make_importable, map_batches, text_slices
+from earshot.llm.batches import Batches, map_batches, text_slices
 from earshot.llm.components import connected_components
-from earshot.llm.hyperminhash import (
-    SKETCH_TYPE,
-    Likeness,
-    Sketches,
-    band_keys,
-    band_of,
-    shingle_sets,
-)
+from earshot.llm.hyperminhash import SKETCH_TYPE, Likeness, Sketches, band_keys, shingle_sets
+from earshot.llm.tiles import LINKS, bridges
 
 _SKETCHED = pa.schema(
     {
@@ -43,10 +33,6 @@ _SKETCHED = pa.schema(
         "buckets": pa.list_(pa.int64()),
     }
 )
-_LINKS = pa.schema({"doc_id": pa.int64(), "peer": pa.int64()})
-
-# However short a document is, it weighs this many shingles in a tile, which bounds a tile's pairs.
-_MIN_WEIGHT = 1000
 
 
 def near_duplicate_groups(
@@ -127,13 +113,16 @@ def _components(
     links = _confirmed(materialize(_plausible(stars, sketches, likeness, members)), texts, likeness)
     components = connected_components(links.union(copies.select("doc_id", "peer")))
 
-    tiles = materialize(_tiles(_unsettled(members, components), block_shingles))
-    bridges = materialize(_bridges(tiles, texts, likeness))
-    return components if bridges.isEmpty() else connected_components(components.union(bridges))
+    # The lowest member of a bucket has met all the others, and is left out from here on.
+    roots = components.withColumnRenamed("peer", "root")
+    others = members.where("doc_id <> peer").join(roots, "doc_id", "left")
+    others = others.selectExpr(*members.columns, "coalesce(root, doc_id) AS component")
+    missing = materialize(bridges(materialize(others), texts, likeness, block_shingles))
+    return components if missing.isEmpty() else connected_components(components.union(missing))
 
 
 def _bucket_members(distinct_sets: DataFrame, likeness: Likeness) -> DataFrame:
-    """The members of every bucket that has several: `bucket`, `doc_id`, `size`, and lowest `peer`."""
+    """The members of each bucket with several: `bucket`, `doc_id`, `size`, and lowest `peer`."""
     # A set this small is alike only to its own copies, even if the other has but one shingle more.
     varied = distinct_sets.where(100 * F.col("size") >= likeness.percent * (F.col("size") + 1))
     entries = varied.select(F.explode("buckets").alias("bucket"), "doc_id", "size")
@@ -155,90 +144,18 @@ def _plausible(
     def estimate(batches: Batches) -> Batches:
         for batch in batches:
             own, other = Sketches.from_arrow(batch["own"]), Sketches.from_arrow(batch["other"])
-            yield batch.select(_LINKS.names).filter(likeness.plausible(own, other))
+            yield batch.select(LINKS.names).filter(likeness.plausible(own, other))
 
-    return map_batches(_with_both(pairs, sketches, keys_like), estimate, _LINKS)
+    return map_batches(_with_both(pairs, sketches, keys_like), estimate, LINKS)
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     def confirm(batches: Batches) -> Batches:
         for batch in text_slices(batches, "own", "other"):
-            own = shingle_sets(batch["own"], likeness.shingle_words)
-            other = shingle_sets(batch["other"], likeness.shingle_words)
-            alike = list(starmap(likeness.confirms, zip(own, other, strict=True)))
-            yield batch.select(_LINKS.names).filter(alike)
-
-    return map_batches(_with_both(pairs, texts, pairs), confirm, _LINKS)
-
-
-def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of buckets, without the lowest, which has met them all, and their `component`."""
-    roots = components.withColumnRenamed("peer", "root")
-    labelled = members.where("doc_id <> peer").join(roots, "doc_id", "left")
-    weight = F.greatest("size", F.lit(_MIN_WEIGHT)).alias("weight")
-    component = F.coalesce("root", "doc_id").alias("component")
-    return materialize(labelled.select("bucket", "doc_id", component, weight))
-
-
-def _tiles(members: DataFrame, block_shingles: int) -> DataFrame:
-    """Deal the members of buckets with several components into blocks, and blocks into tiles.
-
-    A tile is a pair of blocks, `low` and `high`. A bucket that fits one block is one tile. In a
-    larger one the heaviest component gets blocks of its own, which need not meet each other.
-    """
-    weights = members.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
-    heaviest = F.max(F.struct("weight", "component")).alias("heaviest")
-    buckets = weights.groupBy("bucket").agg(F.sum("weight").alias("total"), heaviest)
-    main = F.when(F.col("total") > block_shingles, F.col("heaviest"))
-    main_weight = F.coalesce(main["weight"], F.lit(0))
-    layouts = buckets.where("total > heaviest.weight").select(
-        "bucket",
-        main["component"].alias("main"),
-        F.ceil(main_weight / block_shingles).alias("main_blocks"),
-        F.ceil((F.col("total") - main_weight) / block_shingles).alias("mixed_blocks"),
-    )
-    in_main, luck = F.col("component") == F.col("main"), F.xxhash64("doc_id")
-    mixed_blocks = F.col("mixed_blocks")
-    block = F.when(in_main, mixed_blocks + F.pmod(luck, "main_blocks"))
-    partners = F.when(in_main, mixed_blocks).otherwise(mixed_blocks + F.col("main_blocks"))
-    return (
-        lookup_join(members, layouts, "bucket", "inner")
-        .withColumn("block", block.otherwise(F.pmod(luck, mixed_blocks)))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .select("bucket", "low", "high", "block", "doc_id", "component")
-    )
-
+            both = pa.concat_arrays([batch["own"], batch["other"]]).dictionary_encode()
+            sets = shingle_sets(both.dictionary, likeness.shingle_words)
+            numbers = both.indices.to_numpy().reshape(2, -1).T
+            alike = [likeness.confirms(sets[own], sets[other]) for own, other in numbers]
+            yield batch.select(LINKS.names).filter(alike)
 
-def _bridges(tiles: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    def search(tile: pa.Table) -> pa.Table:
-        in_order = tile.sort_by([("block", "ascending"), ("doc_id", "ascending")])
-        return pa.Table.from_batches([from_rows(_bridges_in_tile(in_order, likeness), _LINKS)])
-
-    make_importable(tiles.sparkSession)
-    grouped = tiles.join(texts, "doc_id").groupBy("bucket", "low", "high")
-    return grouped.applyInArrow(search, from_arrow_schema(_LINKS))
-
-
-def _bridges_in_tile(tile: pa.Table, likeness: Likeness) -> list[tuple[int, int]]:
-    """Pairs of components that a confirmed link joins, and no more than it takes to join them."""
-    slices = text_slices(tile.to_batches(), "text")
-    sets = [each for part in slices for each in shingle_sets(part["text"], likeness.shingle_words)]
-    sketches = Sketches.of(sets)
-    # A pair that shares several buckets is left to the one of its first band.
-    earlier = band_keys(sketches, likeness.band_width)[:, : band_of(tile["bucket"][0].as_py())]
-    components, blocks = tile["component"].to_numpy().copy(), tile["block"].to_numpy()
-    high = np.flatnonzero(blocks == tile["high"][0].as_py())
-
-    bridges = []
-    for row in np.flatnonzero(blocks == tile["low"][0].as_py()):
-        others = high[(high > row) & (components[high] != components[row])]
-        others = others[(earlier[others] != earlier[row]).all(axis=1)]
-        if not len(others):
-            continue
-        for other in others[likeness.plausible(sketches[[row]], sketches[others])]:
-            mine, theirs = components[row], components[other]
-            if mine != theirs and likeness.confirms(sets[row], sets[other]):
-                bridges.append((mine, theirs))
-                components[components == theirs] = mine
-    return bridges
+    return map_batches(_with_both(pairs, texts, pairs), confirm, LINKS)
