@@ -8,6 +8,7 @@ from earshot.llm.columns import array_sum, let, record
 # By Hoeffding's inequality, outcomes further than this many square roots of the smallest margin
 # from the mean have a probability below 1e-21 together.
 _REACH = 5
+_BUNDLE = 512
 
 
 def hypergeometric(population: Column, marked: Column, draws: Column, seed: Column) -> Column:
@@ -39,9 +40,27 @@ def hypergeometric(population: Column, marked: Column, draws: Column, seed: Colu
 def multivariate_hypergeometric(counts: Column, draws: Column, seed: Column) -> Column:
     """How many items of each kind turn up among `draws` items, given an array of their `counts`.
 
-    Each kind is drawn in turn from what the earlier ones left, so the result adds up exactly.
+    The draws are first shared among bundles of kinds and then within each bundle. That gives the
+    same distribution as one pass, and keeps short the arrays that are copied for every kind.
     """
 
+    def in_bundles(kinds: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(kinds), F.lit(1)), F.lit(_BUNDLE))
+        return F.transform(starts, lambda start: F.slice(kinds, start, _BUNDLE))
+
+    def share_out(bundles: Column) -> Column:
+        def within(own_draws: Column, number: Column) -> Column:
+            return _in_turn(bundles[number], own_draws, F.xxhash64(number, seed))
+
+        totals = F.transform(bundles, lambda own: array_sum(own))
+        return F.flatten(F.transform(_in_turn(totals, draws, seed), within))
+
+    return let(let(counts, in_bundles), share_out)
+
+
+def _in_turn(counts: Column, draws: Column, seed: Column) -> Column:
+    """Draw each kind from what the earlier ones left, so that the result adds up exactly."""
+
     def next_kind(state: Column, count: Column) -> Column:
         own_seed = F.xxhash64(seed, F.size(state["drawn"]))
         return let(

@@ -77,8 +77,8 @@ def plan_mix(
     document is used whole, in the block that holds its middle. A source's last one is chosen to fit
     what is left of its target, which is thus missed by a few words, and by half a document at most.
     There are at least `min_shards` shards, of at most `shard_blocks` blocks. The plan depends on
-    the seed and the rows, never on their order or partitioning. A source may be of any size; the
-    list of sources should be some thousands long at most.
+    the seed and the rows, never on their order or partitioning. A source may be of any size. The
+    root of the tree holds three numbers for each source, which suits up to about a million.
 
     Null is a source, and an id, like any other. Rows that share id and source are one document
     whose size is their sum. Null and empty texts have size 0 and are never drawn, nor are sources

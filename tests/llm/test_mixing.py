@@ -106,6 +106,14 @@ def test_the_tree_splits_every_quota_exactly(spark, shards):
         assert variance == pytest.approx(1_250_000 / 300 * 0.2 * 0.8, rel=0.25)
 
 
+def test_very_many_small_sources_are_split_evenly(spark):
+    quotas = spark.range(30_000).selectExpr("int(id) AS place", "1 + id % 3 AS quota")
+    ranges = split_quotas(quotas, shards=4, seed=1)
+    assert bag(ranges.groupBy("place").sum("count")) == bag(quotas)
+    for _, blocks, middle in ranges.groupBy("shard").agg(F.sum("count"), F.avg("place")).collect():
+        assert (blocks, middle) == (15_000, pytest.approx(15_000, rel=0.02))
+
+
 def test_draws_follow_the_multivariate_hypergeometric_distribution(spark):
     counts, samples = (5, 3, 2), 30_000
     drawn = multivariate_hypergeometric(F.lit(list(counts)), F.lit(4), F.col("id"))
