@@ -88,7 +88,7 @@ def fit_references(
     )
 
 
-def judge_quality(
+def assess_quality(
     documents: DataFrame,
     references: DataFrame,
     limits: QualityLimits = QualityLimits(),
@@ -103,11 +103,11 @@ def judge_quality(
 
     A distance is null, and its test passed, if the text is too short for it or its language has
     no reference. A null or empty text has no words and fails the base rule. Texts of any length
-    are measured whole, a distance equal to its limit passes, and repeated rows are judged alike.
+    are measured whole, a distance equal to its limit passes, and repeated rows fare alike.
     """
     verdict = unused_name("verdict", documents)
-    judged = _with_verdict(documents, references, limits, other_languages, verdict)
-    return annotate(judged, F.col(verdict)).drop(verdict)
+    assessed = _with_verdict(documents, references, limits, other_languages, verdict)
+    return annotate(assessed, F.col(verdict)).drop(verdict)
 
 
 def keep_natural(
@@ -116,10 +116,10 @@ def keep_natural(
     limits: QualityLimits = QualityLimits(),
     other_languages: int = 8,
 ) -> DataFrame:
-    """The documents that `judge_quality` keeps, with their own columns unchanged."""
+    """The documents that `assess_quality` keeps, with their own columns unchanged."""
     verdict = unused_name("verdict", documents)
-    judged = _with_verdict(documents, references, limits, other_languages, verdict)
-    return judged.where(F.col(verdict)["kept"]).drop(verdict)
+    assessed = _with_verdict(documents, references, limits, other_languages, verdict)
+    return assessed.where(F.col(verdict)["kept"]).drop(verdict)
 
 
 def jensen_shannon(left: Column, right: Column) -> Column:

@@ -13,7 +13,7 @@ from earshot.llm.hyperminhash import Likeness
 from earshot.llm.mixing import cycled_weights, plan_mix, words_taken
 from earshot.llm.near_duplicates import near_duplicate_groups
 from earshot.llm.packing import pack_documents
-from earshot.llm.quality_rules import fit_references, judge_quality
+from earshot.llm.quality_rules import fit_references, assess_quality
 from earshot.llm.rule_ensemble import RuleEnsemble, fit_rule_ensemble, score_quality
 from earshot.llm.token_counts import count_tokens, lead_body_closing
 from earshot.llm.token_store import read_token_store, write_token_store
@@ -115,7 +115,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts, its distances from its language, and whether the rules keep it."""
     documents = spread(read_table(spark, folder, "documents"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judge_quality(documents, fit_references(documents)).select(
+    return assess_quality(documents, fit_references(documents)).select(
         "doc_id", *counts, "base_failed", "kept", "character_distance", "word_distance"
     )
 

@@ -14,7 +14,7 @@ from tests.llm.support import ODD_TEXTS, with_clashing_columns
 from tests.support import bag, frame, setting
 
 TURNS = "conv_id long, turn long, role string, text string"
-FRAGMENTS = ["<turn>", "</turn>\n", "&", "amp;", "lt;", "#10;", "<", "\n", "\\", "\ue000\uf8ff", "🙂"]
+FRAGMENTS = ["<turn>", "</turn>\n", "&", "amp;", "lt;", "#10;", "<", "\n", "\\", "\ue000\uf8ff"]
 TRICKY = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join)
 
 

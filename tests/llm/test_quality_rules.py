@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from earshot.llm import queries
-from earshot.llm.quality_rules import fit_references, jensen_shannon, judge_quality, keep_natural
+from earshot.llm.quality_rules import fit_references, jensen_shannon, assess_quality, keep_natural
 from earshot.llm.text_statistics import CHARACTER_CLASSES, count_characters
 from tests.llm.support import ODD_TEXTS, documents_of, invented_words, with_clashing_columns, words
 from tests.support import bag, frame, physical_plan
@@ -67,8 +67,8 @@ def test_the_counts_of_odd_texts(spark):
     long = " ".join(invented_words(100_000, seed=8))
     texts = [*ODD_TEXTS, *stutters, *on_and_over_the_limit, f"{phrase}{long} {phrase}", "one"]
     documents = with_clashing_columns(frame(spark, [(None, t, None) for t in texts], DOCUMENTS))
-    judged = judge_quality(documents, fit_references(documents))
-    assert bag(judged.select(COUNTS)) == bag(map(counts_by_hand, texts))
+    assessed = assess_quality(documents, fit_references(documents))
+    assert bag(assessed.select(COUNTS)) == bag(map(counts_by_hand, texts))
 
 
 def test_every_character_is_in_one_class(spark):
@@ -137,4 +137,4 @@ def test_filtering_scans_each_text_once_without_python_or_a_shuffle(spark, mediu
 
 def test_no_documents_give_no_rows(spark):
     documents = frame(spark, [], DOCUMENTS)
-    assert judge_quality(documents, fit_references(documents)).isEmpty()
+    assert assess_quality(documents, fit_references(documents)).isEmpty()
