@@ -19,7 +19,7 @@ from earshot.llm.rule_ensemble import keep_predicted
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short, too repetitive or unlike their language.
 
-    Null and empty texts go. A null language is judged by its characters only, and repeated rows
+    Null and empty texts go. A null language is tested by its characters only, and repeated rows
     share one verdict.
     """
     docs = spread(docs)
