@@ -9,13 +9,12 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.cluster.joins import union_all
 from earshot.cluster.ordering import rank_few, rank_within
 from earshot.cluster.storage import materialize
-from earshot.operators.labels import label_calls
 from earshot.plans.tables import Data, Tables
 from earshot.schemas import CALL_COLUMNS, TOTAL
 from earshot.semantic import questions, reports
@@ -63,33 +62,36 @@ def answer_staff_questions(
 
     An answer has a row for each `subject` (a group, or null for the whole) and `metric`, with its
     `value` and, in a ranking, its `rank`. A refused question has one row with the `refusal`.
-    The calls are labelled once for all questions.
+    The calls are labelled once, but each question is a query of its own.
     """
     tables = Tables.of(spark, data)
     as_of, categories = as_of or tables.latest_call_day(), tables.category_names
-    enriched, insights = tables.enriched_and_insights()
-    calls = materialize(label_calls(enriched, tables.product))
-    view = SemanticView.over(calls, materialize(insights), tables.purchases)
-    refusals = []
-
-    def answer(asked: Row) -> DataFrame | None:
+    readings, refusals = {}, []
+    for question_id, question in tables["questions"].toLocalIterator():
         try:
-            figures = _figures(interpret(asked.question or "", categories), view, as_of)
+            readings[question_id] = _for_figures(interpret(question or "", categories))
         except VocabularyError as error:
-            refusals.append((asked.question_id, str(error)))
-            return None
-        return materialize(figures.withColumn("question_id", F.lit(asked.question_id)))
+            refusals.append((question_id, str(error)))
+    view = tables.shared_view(any(reading.reads_text for reading in readings.values()))
+
+    def answer(question_id: int) -> DataFrame:
+        figures = _figures(readings[question_id], view, as_of)
+        return materialize(figures.withColumn("question_id", F.lit(question_id)))
 
     with ThreadPoolExecutor(_QUESTIONS_AT_ONCE) as pool:
-        answers = [rows for rows in pool.map(answer, tables["questions"].collect()) if rows]
+        answers = list(pool.map(answer, readings))
     refused = spark.createDataFrame(refusals, "question_id bigint, refusal string")
     replies = union_all([spark.createDataFrame([], _ANSWERS), *answers, refused])
     return tables["questions"].join(replies, "question_id", "left")
 
 
-def _figures(reading: questions.Reading, view: SemanticView, as_of: date | None) -> DataFrame:
+def _for_figures(reading: questions.Reading) -> questions.Reading:
     if reading.summarize:
         raise VocabularyError("A summary is text, not figures; ask for it on its own.")
+    return reading
+
+
+def _figures(reading: questions.Reading, view: SemanticView, as_of: date | None) -> DataFrame:
     table = questions.tabulate(reading, view, as_of)
     groups, metrics = table.columns[: len(reading.by)], table.columns[len(reading.by) :]
     if reading.order is None:

@@ -10,7 +10,7 @@ from earshot.cluster.ordering import latest_per_key
 from earshot.functions.periods import RECENT_DAYS, in_month, is_recent
 from earshot.functions.scores import is_complaint
 from earshot.operators.enrichment import attach_profile
-from earshot.operators.insights import CALL_ORDER, drop_idle_text, spend_rollup
+from earshot.operators.insights import CALL_ORDER, call_rollup, drop_idle_text, spend_rollup
 from earshot.operators.labels import label_calls
 from earshot.plans.tables import Data, Tables
 from earshot.schemas import CALL_COLUMNS, LABEL_COLUMNS
@@ -53,8 +53,7 @@ def calls_with_insights(
 
 def customer_sentiment(spark: SparkSession, data: Data) -> DataFrame:
     """Roll up each customer's calls: the insights table without the spending."""
-    _, rollup = Tables.of(spark, data).enriched_and_insights(spending=False)
-    return rollup
+    return call_rollup(Tables.of(spark, data).enriched_for_rollup(complaint_text=True))
 
 
 def spend_metrics(spark: SparkSession, data: Data) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import copy
 from datetime import date
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -169,13 +169,27 @@ class Tables:
             rows = self._enrich(calls, category, *extras.values())
         return rows.select(*ENRICHED_COLUMNS, *extras)
 
-    def enriched_for_rollup(self, category: bool = True, product: bool = False) -> DataFrame:
-        """The enriched calls with only the text that settles which is a customer's latest call."""
+    def enriched_for_rollup(
+        self, category: bool = True, product: bool = False, complaint_text: bool = False
+    ) -> DataFrame:
+        """The enriched calls with only the text that settles which is a customer's latest call.
+
+        With `complaint_text`, that of each customer's last complaint is there too.
+        """
         if self._stored(ENRICHED_CALLS) is not None:
-            return drop_idle_text(self.enriched(product=product), keys_like=self.enriched())
+            complaints = is_complaint() if complaint_text else None
+            return drop_idle_text(self.enriched(product=product), complaints, self.enriched())
+
+        def trim(labelled: DataFrame) -> DataFrame:
+            """Drop text along with the labelling, to keep it out of the join with the profiles.
+
+            Which complaint is the last is not known before all are labelled, so they all keep it.
+            """
+            complaint = F.when(is_complaint() & F.lit(complaint_text), F.col("transcript"))
+            rows = drop_idle_text(labelled.withColumn("_said", complaint), keys_like=self.calls)
+            return rows.withColumn("transcript", F.coalesce("transcript", "_said"))
+
         extras = {"product_name": self.product} if product else {}
-        # Dropped along with the labelling, the text stays out of the join with the profiles too.
-        trim = partial(drop_idle_text, keys_like=self.calls)
         rows = self._enrich(self.transcripts, category, *extras.values(), trim)
         return rows.select(*ENRICHED_COLUMNS, *extras)
 
@@ -184,22 +198,31 @@ class Tables:
         stored = self._stored(CUSTOMER_INSIGHTS)
         if stored is not None:
             return stored
-        if complaint_text:
-            return self.enriched_and_insights()[1]
-        return customer_insights(self.enriched_for_rollup(category), self.purchases)
+        enriched = self.enriched_for_rollup(category, complaint_text=complaint_text)
+        return customer_insights(enriched, self.purchases)
 
-    def enriched_and_insights(self, spending: bool = True) -> tuple[DataFrame, DataFrame]:
+    def enriched_and_insights(self) -> tuple[DataFrame, DataFrame]:
         """Both derived tables, for which the calls are labelled only once."""
-        enriched = self._settled(self.enriched())
-        insights = self._stored(CUSTOMER_INSIGHTS) if spending else None
+        enriched, insights = self._settled(self.enriched()), self._stored(CUSTOMER_INSIGHTS)
         if insights is None:
-            insights = self._roll_up(drop_idle_text(enriched, is_complaint()), spending)
+            insights = customer_insights(drop_idle_text(enriched, is_complaint()), self.purchases)
         return enriched, insights
 
     def view(self) -> SemanticView:
         """The semantic view. Where nothing is stored, each request derives just what it reads."""
         return SemanticView(self._derive_for)
 
+    def shared_view(self, transcripts: bool = False) -> SemanticView:
+        """A semantic view for many requests, for which the calls are labelled once in all.
+
+        Without `transcripts`, no request may group or filter by them.
+        """
+        source = self.enriched if transcripts else self.enriched_for_rollup
+        enriched, insights = materialize(source(product=True)), self._stored(CUSTOMER_INSIGHTS)
+        if insights is None:
+            insights = materialize(customer_insights(enriched, self.purchases))
+        return SemanticView.over(enriched, insights, self.purchases)
+
     def _derive_for(self, request: Request) -> dict[str, DataFrame]:
         topics = ("latest_call_category", "last_negative_category")
         category = request.touches("call_category", *topics)

@@ -48,6 +48,11 @@ class Reading:
     limit: int | None = None
     summarize: bool = False
 
+    @property
+    def reads_text(self) -> bool:
+        """Whether the answer depends on the transcripts beyond their labels."""
+        return self.summarize or self.mention is not None or "transcript" in self.by
+
     def filters(self, as_of: date | None) -> Filters:
         """The named values, the period and the mention, as filters for the semantic view."""
         filters: dict[str, object] = dict(self.values)
@@ -193,14 +198,14 @@ def _ranking(
     found: Mapping[str, list], metrics: list[str], by: list[str], order: str
 ) -> tuple[list[str], list[str], str]:
     """Fill in what a ranking leaves unsaid: its metric, what is ranked, and which end is bad."""
-    judged = order in ("worst", "best")
-    if not metrics and (judged or found["calls"]):
-        metrics = ["avg_sentiment" if judged else "total_calls"]
+    by_merit = order in ("worst", "best")
+    if not metrics and (by_merit or found["calls"]):
+        metrics = ["avg_sentiment" if by_merit else "total_calls"]
     if not by and (found["whose"] or metrics == ["negative_call_count"]):
         by = ["customer_name" if found["whose"] else "call_category"]
     if not metrics or len(by) != 1 or found["summary"]:
         raise VocabularyError("A ranking needs a metric and exactly one thing to rank.")
-    if judged:
+    if by_merit:
         high_first = (order == "worst") == (metrics[0] in _MORE_IS_WORSE)
         order = "descending" if high_first else "ascending"
     return metrics, by, order

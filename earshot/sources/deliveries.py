@@ -28,6 +28,7 @@ FEED_PREFIXES = {
 # A batch of a stream takes at most this many landed files; the rest wait for the next one.
 _PATHS_PER_BATCH = 10_000
 
+_BLOCK_LINE_BITS = 20
 _RECORDS_IN_BLOCK = "if(starts_inside, records_if_inside, records_if_outside)"
 _CSV_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.{csv,csv.gz,CSV}"}
 
@@ -56,9 +57,11 @@ def folder_records(
     found = pa.array(source.inputFiles(), pa.string())
     if paths is None and not len(found):
         raise SourceError(f"There are no CSV files in {folder}.")
+    # A compressed file is read whole by one task, so its lines are cut into blocks by number.
+    stretch = F.shiftright(F.monotonically_increasing_id(), _BLOCK_LINE_BITS)
     lines = source.select(
         _relative_name(spark, folder, F.col("_metadata.file_path")).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
+        F.struct("_metadata.file_block_start", stretch).alias("block"),
         F.col("value").alias("line"),
     )
     listing = spark.createDataFrame(pa.table({"path": found}))

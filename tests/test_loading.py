@@ -52,6 +52,14 @@ def test_one_large_file_is_split_among_tasks_inside_its_quotes(spark, tmp_path):
         assert bag(loads.load_call_transcripts(spark, str(tmp_path))) == bag(rows)
 
 
+def test_a_compressed_file_is_cut_into_blocks_of_lines(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("earshot.sources.deliveries._BLOCK_LINE_BITS", 2)
+    content = "h\n" + "".join(f'{number},,,"a\nb\nc"\n' for number in range(50))
+    (tmp_path / "calls.csv.gz").write_bytes(gzip.compress(content.encode()))
+    loaded = loads.load_call_transcripts(spark, str(tmp_path))
+    assert bag(loaded) == bag((number, None, None, "a\nb\nc") for number in range(50))
+
+
 def test_a_bad_record_rejects_its_own_file_only(spark, tmp_path):
     feed = tmp_path / "in" / "transactions"
     feed.mkdir(parents=True)
