@@ -17,7 +17,8 @@ ID_TYPE = np.dtype("<u4")
 # The most that one Python worker spends on remembering words and their ids.
 REMEMBERED_BYTES = 24 * 1024 * 1024
 
-_WORDS_PER_CALL = 1000
+_WORDS_PER_CALL = 500
+_SEPARATOR = "~"
 _SPACING_PROBE = "  It's one\ttwo,  3 4\n\nÉ \u0301x .\r\n\x0b\x0c( new york ) "
 
 
@@ -75,21 +76,30 @@ class Encoder:
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words. Common words turn up early, so those are the ones kept."""
-        places = pc.index_in(words, value_set=self._known_words)
-        unknown = places.is_null()
-        new_words = words.filter(unknown)
-        ids = pa.concat_arrays([self._known_ids, *self._encode_words(new_words)])
-        new_places = pa.array(np.arange(len(self._known_ids), len(ids)), places.type)
+        # Hashing the batch's words and probing with the known ones keeps the hash table small.
+        matches = pc.index_in(self._known_words, value_set=words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+        new_words = words.filter(places < 0)
+        starts = range(0, len(new_words), _WORDS_PER_CALL)
+        encoded = (self._encode_words(new_words.slice(at, _WORDS_PER_CALL)) for at in starts)
+        ids = pa.concat_arrays([self._known_ids, *encoded])
+        places[places < 0] = np.arange(len(self._known_ids), len(ids))
         if self._known_words.nbytes + new_words.nbytes + ids.nbytes <= REMEMBERED_BYTES:
             self._known_words = pa.concat_arrays([self._known_words, new_words])
             self._known_ids = ids
-        return ids.take(pc.replace_with_mask(places, unknown, new_places))
-
-    def _encode_words(self, words: pa.Array) -> list[pa.ListArray]:
-        encoded = []
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words.slice(first, _WORDS_PER_CALL).to_pylist()
-            tokens = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            edges = np.searchsorted(tokens.word_ids, np.arange(len(some) + 1)).astype(np.int32)
-            encoded.append(pa.ListArray.from_arrays(edges, pa.array(tokens.ids, pa.uint32())))
-        return encoded
+        return ids.take(places)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Encode words as one text, with a separator before and after each.
+
+        Should a word give the separator's id as well, they are encoded one by one instead.
+        """
+        text = f" {_SEPARATOR} ".join(["", *words.to_pylist(), ""])
+        (tokens,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        ids, separator = np.array(tokens.ids, np.uint32), self._ids(_SEPARATOR)
+        cuts = np.flatnonzero(np.isin(ids, separator))
+        if len(separator) != 1 or len(cuts) != len(words) + 1:
+            return pa.array(map(self._ids, words.to_pylist()), self._known_ids.type)
+        edges = (cuts - np.arange(len(cuts))).astype(np.int32)
+        return pa.ListArray.from_arrays(edges, np.delete(ids, cuts))
