@@ -3,8 +3,12 @@
 Each stage is a function of the session, the documents that the stage before it kept, and the data
 folder. All but the last return documents with the columns that they were given, whatever
 those are called. No stage cuts a text, and no documents give no rows at every stage.
+
+    spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.cluster.sizes import spread
@@ -12,8 +16,10 @@ from earshot.cluster.storage import ScratchScope
 from earshot.llm import queries
 from earshot.llm.mixing import mixed_documents, plan_mix
 from earshot.llm.near_duplicates import drop_near_duplicates
+from earshot.llm.packing import assemble_sequences
 from earshot.llm.quality_rules import fit_references, keep_natural
 from earshot.llm.rule_ensemble import keep_predicted
+from earshot.session import build_session
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,3 +82,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with ScratchScope() as scope:
             docs = scope.keep(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run the pipeline and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description="Turn documents into training sequences.")
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    options = parser.parse_args(arguments)
+    assemble_sequences(run(build_session(), options.data)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
