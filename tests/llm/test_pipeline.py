@@ -1,6 +1,6 @@
 """Each stage's decisions reach the end. The planted documents are made up for the test."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -72,8 +72,13 @@ def test_every_token_of_the_mix_is_packed(outputs, ids_of):
     assert packed == expected
 
 
-def test_a_whole_run_gives_what_the_stages_give(spark, folder, outputs):
-    assert bag(corpus_pipeline.run(spark, folder)) == bag(outputs["best_fit_packing"])
+def test_a_whole_run_gives_what_the_stages_give(spark, folder, outputs, tmp_path):
+    corpus_pipeline.main([folder, f"{tmp_path}/sequences"])
+    expected = defaultdict(bytes)
+    for piece in sorted(outputs["best_fit_packing"], key=lambda piece: piece.offset):
+        expected[piece.sequence_id] += piece.ids
+    written = spark.read.parquet(f"{tmp_path}/sequences").select("sequence_id", "ids")
+    assert dict(written.collect()) == expected
 
 
 def test_no_documents_give_no_pieces(spark, medium_data, tmp_path):
