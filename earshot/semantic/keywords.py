@@ -43,13 +43,15 @@ ROLE_WORDS = {
     ("filler", True): (
         *"""
         a about across all altogether among an are by called came come common did different do does
-        during each fell for frequent from get give had has have how in is list made make me much
-        name of on our over overall per please s show take tell the there to total under us was we
-        were what where which with
+        during each for frequent from get give had has have how in is list made make me much name of
+        on our overall per please s show take tell the there to total us was we were what where
+        which with
         """.split(),
         "break down",
         "did people",
         "do people",
+        "fell under",
+        "over the",
         "taken together",
     ),
 }

@@ -214,7 +214,6 @@ METRICS = (
         "total_spend",
         PURCHASES,
         "What the callers paid, each counted once in a group; a period is that of the purchases",
-        ("revenue",),
         kind="sum",
         value=lambda: F.col("amount"),
     ),

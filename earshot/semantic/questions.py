@@ -5,6 +5,7 @@ question that names no period covers all the data. A question with a word that i
 or that could be read in two ways, is refused: a guess might answer another question.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -29,6 +30,7 @@ from earshot.semantic.view import SemanticView
 
 _CUSTOMERS = Keyword("dimension", "customer_name")
 _UNCOUNTABLE = Keyword("unknown", "how many")
+_MEASURE_OF = {"overall_sentiment": "avg_sentiment", "customer_name": "total_customers"}
 _MOOD_OF = {"negative_call_count": "negative", "positive_call_count": "positive"}
 _MORE_IS_WORSE = {"negative_call_count", "total_negative_calls", "complaint_percent"}
 # These describe a customer's whole history, so they cannot be given for a period.
@@ -87,14 +89,14 @@ def interpret(question: str, categories: Sequence[str]) -> Reading:
 
     by, order, period = found["dimension"], only("order"), only("period")
     metrics, moods = _metrics_and_moods(keywords)
-    if "overall_sentiment" in by and not metrics and (len(by) > 1 or order and not found["calls"]):
-        # With nothing else to measure, "sentiment" is the measure rather than a grouping.
-        by.remove("overall_sentiment")
-        metrics = ["avg_sentiment"]
+    if not metrics:
+        metrics, by = _implied_metrics(keywords, by, ranked=bool(order))
     if order:
         metrics, by, order = _ranking(found, metrics, by, order)
     if _LIFETIME_METRICS & set(metrics) and (period or set(by) & set(TIME_DIMENSIONS)):
         raise VocabularyError("Averages per customer cover all time; ask for the total instead.")
+    if "total_spend" in metrics and {"product_name", "call_category"} & set(by):
+        raise VocabularyError("Spend is known by customer, not by the product or category bought.")
 
     values = defaultdict(list)
     for dimension, value in [*found["value"], *(("overall_sentiment", mood) for mood in moods)]:
@@ -139,26 +141,51 @@ def _without_echoes(keywords: Sequence[Keyword]) -> Iterator[Keyword]:
         elif before and keyword == _CUSTOMERS:
             # "Gold customers" says whose calls are meant; it asks for a row each only if ranked.
             yield Keyword("whose", True)
-        elif keyword != ("dimension", before):
+        elif before and keyword.meaning in _MOOD_OF and ("share", True) in keywords:
+            # In "what share are billing complaints" the value does not narrow the whole.
+            yield Keyword("unknown", "share")
+        elif keyword != ("dimension", before) and not _is_one_mood(keywords[place - 1 : place + 1]):
             yield keyword
 
 
+def _is_one_mood(pair: Sequence[Keyword]) -> bool:
+    """Whether two keywords are one thing, as in "negative sentiment"."""
+    return len(pair) == 2 and pair[0].meaning in _MOOD_OF and pair[1].meaning == "overall_sentiment"
+
+
 def _with_counts(keywords: Iterable[Keyword]) -> Iterator[Keyword]:
-    """Turn "how many" and the next thing that can be counted into a metric."""
-    counting = False
+    """Turn what follows "how many" into a metric, and likewise what is joined to that by "and"."""
+    counting = counted = False
     for keyword in keywords:
         if keyword.role == "count":
             counting = True
         elif not counting or keyword.role == "value":
+            counting, counted = counting or (counted and keyword.role == "and"), False
             yield keyword
         else:
-            counting = False
+            counting, counted = False, True
             if keyword == _CUSTOMERS or keyword.role == "whose":
                 yield Keyword("metric", "total_customers")
             elif keyword.role == "calls":
                 yield Keyword("metric", "total_calls")
             else:
-                yield keyword if keyword.role in ("metric", "unknown") else _UNCOUNTABLE
+                yield keyword if keyword.role in ("metric", "share", "unknown") else _UNCOUNTABLE
+    if counting:
+        yield _UNCOUNTABLE
+
+
+def _implied_metrics(
+    keywords: Sequence[Keyword], by: list[str], ranked: bool
+) -> tuple[list[str], list[str]]:
+    """With no metric named, a dimension may be the measure, as in "sentiment by region"."""
+    nouns = [meaning for role, meaning in keywords if role in ("calls", "dimension")]
+    if ranked:
+        measured = "overall_sentiment" if len(nouns) == len(by) else None
+    else:
+        measured = nouns[0] if len(by) > 1 else None
+    if measured not in by or measured not in _MEASURE_OF:
+        return [], by
+    return [_MEASURE_OF[measured]], [name for name in by if name != measured]
 
 
 def _metrics_and_moods(keywords: Sequence[Keyword]) -> tuple[list[str], list[str]]:
@@ -168,6 +195,9 @@ def _metrics_and_moods(keywords: Sequence[Keyword]) -> tuple[list[str], list[str
     complained", the mood says which calls are meant.
     """
     metrics, moods = [], []
+    outline = " ".join(role for role, _ in keywords if role in ("metric", "value", "and"))
+    if re.search("value.*metric.*and.*metric|metric.*(value.*and|and.*value).*metric", outline):
+        raise VocabularyError("Cannot tell which of the metrics a value applies to.")
     for _, group in groupby(keywords, key=lambda keyword: keyword.role == "and"):
         clause = list(group)
         roles = {keyword.role for keyword in clause}
@@ -181,6 +211,8 @@ def _metrics_and_moods(keywords: Sequence[Keyword]) -> tuple[list[str], list[str
         elif felt and (others or "summary" in roles):
             metrics += others
             moods += map(_MOOD_OF.get, felt)
+        elif "metric" in outline and not named and "calls" in roles:
+            metrics.append("total_calls")
         else:
             metrics += felt or named
     if moods and len(metrics) > 1:

@@ -23,7 +23,7 @@ PERIOD_WORDS = re.compile(
         | (?P<which>this|last)\s(?P<unit>week|month|year)
         | (?:last|past)\s(?P<days>\d{{1,5}})\sdays
         | (?:(?P<month>{"|".join(MONTHS)})\s)?(?P<year>(?:19|20)\d\d)
-        | recent | recently | lately
+        | (?<!most\s)recent(?:ly)? | lately
     )\b""",
     re.VERBOSE,
 )

@@ -14,7 +14,12 @@ from pyspark.sql.streaming import StreamingQuery
 from earshot.cluster.joins import filter_by_keys, lookup_join
 from earshot.cluster.sizes import with_known_size
 from earshot.cluster.storage import materialize
-from earshot.operators.insights import add_trend_totals, trend_from_totals, trend_totals
+from earshot.operators.insights import (
+    add_trend_totals,
+    drop_idle_text,
+    trend_from_totals,
+    trend_totals,
+)
 from earshot.operators.labels import Labeller, label_calls, signature_of
 from earshot.semantic.model import CALL_METRICS, METRICS, resolve
 from earshot.sources.warehouse import Warehouse
@@ -66,7 +71,8 @@ def start_customer_trend(
     name = _stream_name("customer_trend", [sentiment])
 
     def update(rows: DataFrame, batch: str) -> None:
-        sums = trend_totals(label_calls(rows, sentiment))
+        # The latest call's text is kept, since a call of a later batch may tie with it.
+        sums = trend_totals(drop_idle_text(label_calls(rows, sentiment), F.lit(True), rows))
         totals = _accumulate(warehouse, name, batch, sums, "customer_id", add_trend_totals)
         warehouse.upsert(CUSTOMER_TREND, batch, trend_from_totals(totals), "customer_id")
 

@@ -52,6 +52,16 @@ READINGS = {
     'How many calls mention "sales tax" in the last 7 days, by reigon?': Reading(
         ["total_calls"], ["region"], period=LastDays(7), mention="sales tax"
     ),
+    "Calls and complaints by tier": Reading(
+        ["total_calls", "negative_call_count"], ["loyalty_tier"]
+    ),
+    "How many calls and customers over the last 9 days?": Reading(
+        ["total_calls", "total_customers"], [], period=LastDays(9)
+    ),
+    "Calls by sentiment and region": Reading(CALL_METRICS, ["overall_sentiment", "region"]),
+    "Sentiment of calls by region": Reading(["avg_sentiment"], ["region"]),
+    "Negative sentiment by region": Reading(["negative_call_count"], ["region"]),
+    "Customers by region": Reading(["total_customers"], ["region"]),
     "Give me a summary of recent refund calls": Reading(
         CALL_METRICS, [], {"call_category": ["Billing or Refund"]}, LastDays(), summarize=True
     ),
@@ -86,6 +96,12 @@ def test_a_question_is_read_as_meant(question):
         "Complaints per call",
         "Which region has the most?",
         "Calls on 2025-02-30",
+        "Top customers who spent over 2000",
+        "The most recent complaints",
+        "Total spend by product",
+        "How many complaints and mixed calls?",
+        "How many calls in the West and how many in the Midwest?",
+        "What share of calls are billing complaints?",
     ],
 )
 def test_a_question_beyond_keywords_is_refused(question):

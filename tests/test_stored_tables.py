@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from earshot.cli import main
 from earshot.operators.user_models import ScorerLabeller
 from earshot.plans import builds, learning, metrics, refreshes, reports, streams, text
 from earshot.plans.tables import Tables
@@ -135,6 +136,10 @@ def test_saved_classifiers_reach_the_insights_and_metrics(spark, medium_data, wa
     overall = metrics.metrics_overall(spark, Tables(spark, medium_data, warehouse)).first()
     assert overall.negative_call_count == complaints
 
+    places = ["--data", medium_data, "--warehouse", warehouse.root.path]
+    main(["run", "enriched_calls", *places, "--saved-models"])
+    assert bag(warehouse.read(ENRICHED_CALLS)) == bag(row[:9] for row in result)
+
 
 @pytest.mark.parametrize(
     "job",
