@@ -201,14 +201,23 @@ def _verdict(
 
 
 def _word_distance(text: Text, common: Column, common_shares: Column) -> Column:
+    """One pattern picks the common words out of the text, and each is then counted among those."""
+
     def shares(hits: Column) -> Column:
-        def uses(word: Column) -> Column:
-            return F.size(hits) - F.size(F.array_remove(hits, word))
+        def uses(spaced: Column) -> Column:
+            removed = F.octet_length(hits) - F.octet_length(F.replace(hits, spaced))
+            return removed / F.octet_length(spaced)
 
-        return F.transform(common, lambda word: share(uses(word), text.n_words))
+        return F.transform(common, lambda word: share(uses(_spaced(word)), text.n_words))
 
     def with_rest(listed: Column) -> Column:
         return F.array_append(listed, F.abs(1 - array_sum(listed, "double")))
 
-    own = let(F.filter(text.words, lambda word: F.array_contains(common, word)), shares)
+    pattern = F.concat(F.lit(r"\s(\Q"), F.array_join(common, r"\E|\Q"), F.lit(r"\E)(?=\s)"))
+    hits = F.regexp_extract_all(_spaced(text.content), pattern, 1)
+    own = let(_spaced(F.array_join(hits, "  ")), shares)
     return jensen_shannon(let(own, with_rest), with_rest(common_shares))
+
+
+def _spaced(text: Column) -> Column:
+    return F.concat(F.lit(" "), text, F.lit(" "))

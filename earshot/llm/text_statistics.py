@@ -58,9 +58,10 @@ def class_shares(characters: Column) -> list[Column]:
 
 
 class Text:
-    """A text as the scans of it that several measures need."""
+    """A text with the scans of it that several measures need."""
 
-    def __init__(self, scanned: Column):
+    def __init__(self, content: Column, scanned: Column):
+        self.content = content
         self.words = scanned["words"]
         self.n_words = F.size(self.words)
         self.characters = scanned["characters"]
@@ -80,13 +81,13 @@ class Text:
 
 def measure(text: Column, measures: Callable[[Text], Column]) -> Column:
     """Scan a text once and compute `measures` of it. A null text counts as empty."""
-    lines = F.split(F.coalesce(text, F.lit("")), "\n")
+    text = F.coalesce(text, F.lit(""))
     scans = record(
         words=words_of(text),
         characters=count_characters(text),
-        lines=F.filter(lines, lambda line: line.rlike(WORD)),
+        lines=F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
     )
-    return let(scans, lambda scanned: measures(Text(scanned)))
+    return let(scans, lambda scanned: measures(Text(text, scanned)))
 
 
 def _repeated_words(words: Column) -> Column:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from earshot.llm import queries
+from earshot.llm.columns import WORD
 from earshot.llm.quality_rules import fit_references, jensen_shannon, assess_quality, keep_natural
 from earshot.llm.text_statistics import CHARACTER_CLASSES, count_characters
 from tests.llm.support import ODD_TEXTS, documents_of, invented_words, with_clashing_columns, words
@@ -128,10 +129,10 @@ def test_each_histogram_rejects_on_its_own_and_guards_spare_the_rest(spark, refe
     assert bag(kept) == bag(documents.where("doc_id < 5"))
 
 
-def test_filtering_scans_each_text_once_without_python_or_a_shuffle(spark, medium_data, references):
+def test_filtering_splits_each_text_once_without_python_or_shuffle(spark, medium_data, references):
     documents = queries.read_table(spark, medium_data, "documents")
     plan = physical_plan(keep_natural(documents, references))
-    assert plan.count("regexp_extract_all") == 1
+    assert plan.count(f", {WORD}, 0)") == 1
     assert not re.search(r"\+- Exchange|Python|Arrow", plan)
 
 
