@@ -7,14 +7,15 @@ that drop the reasoning of earlier answers, and is reported instead of being mas
 """
 
 from collections.abc import Callable, Collection, Iterator, Sequence
-from itertools import count, groupby, islice, pairwise
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.cluster.joins import lookup_join
+from earshot.cluster.ordering import rank_within
 from earshot.cluster.storage import materialize
 from earshot.llm.batches import SLICE_BYTES, Batches, from_rows, map_batches, text_slices
 
@@ -68,8 +69,8 @@ def format_conversations(
     `rewritten_at` is the first turn, from 0, that changed the text before it. Where there is one,
     `turn_spans` is null and the loss spans are located in the final text.
 
-    A conversation of more than `max_turns` turns is not `whole`: it is cut into parts of at most
-    that many, which different tasks render. Their `part` numbers rise but may leave gaps.
+    A conversation of more than `max_turns` turns is not `whole`: it is cut into parts of that many
+    and a rest, numbered from 0, which different tasks render however the turns are numbered.
 
     Turns are ordered by `turn`, nulls last, then by role and text; repeated rows all stay. A null
     role or text is empty, and no text is cut. Rows with a null `conv_id` belong to no conversation
@@ -83,7 +84,7 @@ def format_conversations(
 
     def render_parts(batches: Batches) -> Batches:
         rows, size = [], 0
-        for conv_id, part, messages in _parts(batches, max_turns):
+        for conv_id, part, messages in _parts(batches):
             rendering = render(template, messages, loss_roles)
             rows.append((conv_id, part, len(messages), *rendering))
             size += len(rendering.text)
@@ -93,13 +94,12 @@ def format_conversations(
         yield from_rows(rows, _FORMATTED)
 
     def formatted(rows: DataFrame, whole: bool) -> DataFrame:
-        in_order = rows.repartition("conv_id", "stretch").sortWithinPartitions(
-            "conv_id", "stretch", F.asc_nulls_last("turn"), "role", "text"
-        )
-        needed = in_order.select("conv_id", "stretch", "role", "text")
+        keys = ["conv_id", "part"]
+        in_order = rows.repartition(*keys).sortWithinPartitions(*keys, *_turn_order())
+        needed = in_order.select(*keys, "role", "text")
         return map_batches(needed, render_parts, _FORMATTED).withColumn("whole", F.lit(whole))
 
-    short, long = _stretches(turns, max_turns)
+    short, long = _in_parts(turns, max_turns)
     return formatted(short, whole=True).union(formatted(long, whole=False))
 
 
@@ -140,30 +140,24 @@ def _content_span(
     return Span(len(before), len(text) - len(after)) if found and framed else None
 
 
-def _stretches(turns: DataFrame, max_turns: int) -> tuple[DataFrame, DataFrame]:
-    """The turns of short and of long conversations, the latter in even ranges of turn numbers."""
-    number = F.col("turn").cast("double")
-    extents = turns.groupBy("conv_id").agg(
-        F.ceil(F.count("*") / max_turns).alias("stretches"),
-        F.min(number).alias("first"),
-        (F.max(number) - F.min(number) + 1).alias("numbers"),
-    )
-    long = materialize(extents.where("stretches > 1"))
-    stretch = F.floor((number - F.col("first")) / F.col("numbers") * F.col("stretches"))
-    return (
-        lookup_join(turns, long, "conv_id", "left_anti").withColumn("stretch", F.lit(0)),
-        lookup_join(turns, long, "conv_id", "inner").withColumn(
-            "stretch", F.coalesce(stretch, "stretches")
-        ),
-    )
+def _turn_order() -> list[Column]:
+    return [F.asc_nulls_last("turn"), F.asc("role"), F.asc("text")]
+
+
+def _in_parts(turns: DataFrame, max_turns: int) -> tuple[DataFrame, DataFrame]:
+    """The turns of short and of long conversations, each with the number of its `part`."""
+    lengths = turns.groupBy("conv_id").count()
+    long_ids = materialize(lengths.where(F.col("count") > max_turns).select("conv_id"))
+    short = lookup_join(turns, long_ids, "conv_id", "left_anti")
+    long = lookup_join(turns, long_ids, "conv_id", "left_semi")
+    ranked = rank_within(long, "conv_id", _turn_order(), "place")
+    part = F.call_function("div", F.col("place") - 1, F.lit(max_turns))
+    return short.withColumn("part", F.lit(0)), ranked.withColumn("part", part)
 
 
-def _parts(batches: Batches, max_turns: int) -> Iterator[tuple[int, int, list[Message]]]:
+def _parts(batches: Batches) -> Iterator[tuple[int, int, list[Message]]]:
     """Gather sorted rows into parts, holding no more than one part at a time."""
     slices = (batch.to_pydict().values() for batch in text_slices(batches, "text"))
     rows = (row for columns in slices for row in zip(*columns, strict=True))
-    for (conv_id, stretch), own in groupby(rows, key=lambda row: row[:2]):
-        messages = ({"role": role, "content": text} for _, _, role, text in own)
-        numbers = count(stretch << 32)
-        while some := list(islice(messages, max_turns)):
-            yield conv_id, next(numbers), some
+    for (conv_id, part), own in groupby(rows, key=lambda row: row[:2]):
+        yield conv_id, part, [{"role": role, "content": text} for _, _, role, text in own]

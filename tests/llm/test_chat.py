@@ -92,12 +92,14 @@ def test_odd_rows_are_read_back_in_their_stated_order(spark):
 
 
 @pytest.mark.usefixtures("no_broadcast")
-def test_an_endless_conversation_is_rendered_by_many_tasks(spark):
-    turns = spark.range(3_000).selectExpr("1 conv_id", "10 * id turn", "'user' role", "'hi' text")
+@pytest.mark.parametrize("turn", ["10 * id", "if(id = 0, 1000000000000, id)", "7", "int(NULL)"])
+def test_an_endless_conversation_is_rendered_by_many_tasks(spark, turn):
+    turns = spark.range(3_000).selectExpr("1 conv_id", f"{turn} turn", "'user' role", "'hi' text")
     with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         formatted = format_conversations(turns, tagged_template, max_turns=50)
         parts = formatted.withColumn("task", F.spark_partition_id()).collect()
     assert [(part.n_turns, part.whole) for part in parts] == [(50, False)] * 60
+    assert sorted(part.part for part in parts) == list(range(60))
     assert len({part.task for part in parts}) > 4
 
 
