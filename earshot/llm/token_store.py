@@ -109,13 +109,15 @@ def write_token_store(
     shard_documents: int = 20_000,
     sample_documents: int = 2_000,
     dictionary_bytes: int = 64 * 1024,
+    max_shards: int = 100_000,
 ) -> None:
     """Encode every whole text, append `end_id`, and store the ids in a new shared folder.
 
     The dictionary is trained on at most `sample_documents` documents, and is empty if they are
     too few to learn from. Texts are encoded where they lie and only compressed frames are
-    shuffled, into shards of about `shard_documents`. Each attempt of a task writes files of its
-    own name, and only the attempt that Spark commits gets into the index.
+    shuffled, into shards of about `shard_documents`. Beyond `max_shards` the shards grow instead
+    of their number, which bounds the sample that their boundaries come from. Each attempt of a task
+    writes files of its own name, and only the attempt that Spark commits gets into the index.
 
     A null or empty text is the end id alone. Null ids come first. Rows with the same id are all
     stored, ordered by their frames. Other columns are ignored, and no documents give an empty
@@ -136,7 +138,8 @@ def write_token_store(
     manifest = Manifest(hashlib.sha256(dictionary).hexdigest(), id_type, end_id)
     files.write("dictionary", dictionary)
 
-    boundaries = _shard_boundaries(texts, total, shard_documents)
+    shards = min(math.ceil(total / shard_documents), max_shards)
+    boundaries = _shard_boundaries(texts, total, shards)
     frames = _compress(texts, serializer, dictionary, boundaries)
     by_shard = frames.repartitionById(len(boundaries) + 1, "shard")
     _write_shards(by_shard, files, manifest).write.parquet((folder / "index").path)
@@ -214,9 +217,8 @@ def _train(sample: DataFrame, serialize: _Serializer, most_bytes: int) -> bytes:
     return zstandard.train_dictionary(size, samples, k=128, d=8, split_point=1.0).as_bytes()
 
 
-def _shard_boundaries(texts: DataFrame, total: int, shard_documents: int) -> np.ndarray:
+def _shard_boundaries(texts: DataFrame, total: int, shards: int) -> np.ndarray:
     """The first ids of all shards but the first. A range shuffle would encode all texts twice."""
-    shards = math.ceil(total / shard_documents)
     if shards < 2:
         return np.empty(0, np.int64)
     sample = _sample(texts.select("doc_id").dropna(), total, shards * _IDS_PER_BOUNDARY)

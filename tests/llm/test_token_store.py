@@ -46,6 +46,14 @@ def test_odd_documents_come_back_in_id_order_across_shards(
     assert len(list(path.glob("data/*.bin"))) == 5
 
 
+def test_shards_grow_once_their_number_is_at_its_limit(spark, tmp_path, vocabulary, ids_of):
+    texts, path = invented_words(200, seed=5), tmp_path / "store"
+    documents = documents_of(spark, texts)
+    write_token_store(documents, str(path), vocabulary, 2, shard_documents=2, max_shards=3)
+    assert [ids for _, _, ids in stored(spark, path)] == [[*ids_of(text), 2] for text in texts]
+    assert len(list(path.glob("data/*.bin"))) == 3
+
+
 def test_the_dictionary_makes_short_documents_smaller(spark, tmp_path, vocabulary, corpus):
     documents = documents_of(spark, [row["text"][:300] for row in corpus])
     sizes = []
