@@ -11,13 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.cluster.joins import lookup_join, quoted, unused_name
-from earshot.cluster.ordering import top_ranked
-from earshot.cluster.storage import materialize
-from earshot.llm.columns import annotate, array_sum, let, record, share, words_of
+from earshot.cluster.storage import ScratchScope, materialize
+from earshot.llm.columns import annotate, array_sum, let, record, share
+from earshot.llm.common_words import most_common_words
 from earshot.llm.text_statistics import Text, class_shares, count_characters, measure
 
-_ALL_LETTERS = r"\A[\p{L}\p{M}]+\z"
-
 
 @dataclass(frozen=True)
 class DistanceLimit:
@@ -82,10 +80,10 @@ def fit_references(
     )
     total = array_sum(F.col("medians"), "double")
     shares = F.transform("medians", lambda median: F.try_divide(median, total))
-    references = characters.join(_common_words(documents, common_words), "lang", "left")
-    return materialize(
-        references.select("lang", "documents", shares.alias("class_shares"), "words", "word_shares")
-    )
+    references = characters.select("lang", "documents", shares.alias("class_shares"))
+    with ScratchScope() as scope:
+        words = most_common_words(documents, common_words)
+        return scope.keep(references.join(words, "lang", "left"))
 
 
 def assess_quality(
@@ -132,25 +130,6 @@ def jensen_shannon(left: Column, right: Column) -> Column:
     return F.sqrt(F.abs(array_sum(terms, "double")))
 
 
-def _common_words(documents: DataFrame, count: int) -> DataFrame:
-    """Each language's most common `words` and their `word_shares` of all its words."""
-    tagged = documents.where("lang IS NOT NULL")
-    uses = tagged.select("lang", F.explode(words_of(F.col("text"))).alias("word"))
-    counts = uses.groupBy("lang", "word").agg(F.count("*").alias("uses"))
-    totals = counts.groupBy("lang").agg(F.sum("uses").alias("all_uses"))
-    # Ranking the others last, where a filter would do, lets both branches share one count.
-    ranked = counts.withColumn("uses", F.when(F.col("word").rlike(_ALL_LETTERS), F.col("uses")))
-    common = top_ranked(ranked, [F.desc_nulls_last("uses"), "word"], count, ["lang"])
-    entry = F.struct("rank", "word", (F.col("uses") / F.col("all_uses")).alias("share"))
-    return (
-        common.where("uses IS NOT NULL")
-        .join(totals, "lang")
-        .groupBy("lang")
-        .agg(F.sort_array(F.collect_list(entry)).alias("common"))
-        .selectExpr("lang", "common.word AS words", "common.share AS word_shares")
-    )
-
-
 def _with_verdict(
     documents: DataFrame, references: DataFrame, limits: QualityLimits, others: int, output: str
 ) -> DataFrame:

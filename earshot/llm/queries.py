@@ -13,7 +13,7 @@ from earshot.llm.hyperminhash import Likeness
 from earshot.llm.mixing import cycled_weights, plan_mix, words_taken
 from earshot.llm.near_duplicates import near_duplicate_groups
 from earshot.llm.packing import pack_documents
-from earshot.llm.quality_rules import fit_references, assess_quality
+from earshot.llm.quality_rules import assess_quality, fit_references
 from earshot.llm.rule_ensemble import RuleEnsemble, fit_rule_ensemble, score_quality
 from earshot.llm.token_counts import count_tokens, lead_body_closing
 from earshot.llm.token_store import read_token_store, write_token_store

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from earshot.llm import queries
 from earshot.llm.columns import WORD
-from earshot.llm.quality_rules import fit_references, jensen_shannon, assess_quality, keep_natural
+from earshot.llm.quality_rules import assess_quality, fit_references, jensen_shannon, keep_natural
 from earshot.llm.text_statistics import CHARACTER_CLASSES, count_characters
 from tests.llm.support import ODD_TEXTS, documents_of, invented_words, with_clashing_columns, words
 from tests.support import bag, frame, physical_plan
