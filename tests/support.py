@@ -83,6 +83,17 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def measured(rows: DataFrame, operator: str, metric: str) -> list[int]:
+    """Run the query with a fixed plan, and give one metric of each operator of this name."""
+    with setting(rows.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        rows = rows.select("*")
+        rows.collect()
+    nodes = [rows._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        nodes.extend(node.children().apply(i) for i in range(node.children().size()))
+    return [node.metrics().apply(metric).value() for node in nodes if node.nodeName() == operator]
+
+
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str):
     before = spark.conf.get(name)
