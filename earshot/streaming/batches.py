@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from earshot.cluster.joins import union_all
 from earshot.cluster.sizes import spread
-from earshot.cluster.storage import ScratchScope
+from earshot.cluster.storage import ScratchScope, materialize
 from earshot.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -89,12 +89,11 @@ def interleave(streams: Mapping[str, DataFrame]) -> DataFrame:
 def separated(batch: DataFrame) -> Iterator[tuple[dict[str, DataFrame], set[str]]]:
     """Undo `interleave`: each stream's rows, and the names of the streams that have any.
 
-    The batch is cached meanwhile, so that its files are read once.
+    The batch lies in scratch Parquet meanwhile, so that its sources are read once. A cache would
+    hold the structs uncompressed, and make each task read all of them whichever stream it wants.
     """
-    batch.persist()
-    try:
+    with ScratchScope():
+        batch = materialize(batch)
         counts = batch.agg(*(F.count(name).alias(name) for name in batch.columns)).first()
         parts = {name: batch.dropna(subset=name).select(f"{name}.*") for name in batch.columns}
         yield parts, {name for name in parts if counts[name]}
-    finally:
-        batch.unpersist()

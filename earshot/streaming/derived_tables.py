@@ -72,24 +72,22 @@ def start_keeping_fresh(
     """
 
     def take_in(new: dict[str, DataFrame], arrived: set[str], batch: str) -> None:
-        if not warehouse.has(ENRICHED_CALLS):
+        first = not warehouse.has(ENRICHED_CALLS)
+        if first:
             # The first batch creates every table, even one that gets no rows yet.
             arrived = set(new)
         if "purchases" in arrived:
             warehouse.append(RAW_PURCHASES, batch, new["purchases"])
         if "customers" in arrived:
-            new["customers"] = warehouse.append(RAW_CUSTOMERS, batch, new["customers"])
-        newcomers = new["customers"].select("customer_id").dropna()
-
+            profiles = warehouse.append(RAW_CUSTOMERS, batch, new["customers"])
+            # Earlier calls are revised before this batch's are stored, so those are joined once.
+            if not first:
+                _revise_profiles(warehouse, batch, profiles.select("customer_id").dropna())
         if "calls" in arrived:
             labelled = label_calls(new["calls"], *labellers).select(*_LABELLED_COLUMNS)
             labelled = warehouse.append(LABELLED_CALLS, batch, signed(labelled, labellers))
-            if "customers" in arrived:
-                labelled = filter_by_keys(labelled, newcomers, "left_anti")
             enriched = _enriched(labelled, warehouse.read(RAW_CUSTOMERS))
             warehouse.append(ENRICHED_CALLS, batch, signed(enriched, labellers))
-        if "customers" in arrived:
-            _revise_profiles(warehouse, batch, newcomers)
 
     def update(rows: DataFrame, batch: str) -> None:
         with separated(rows) as (new, arrived):
