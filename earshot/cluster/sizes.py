@@ -43,5 +43,17 @@ def spread(rows: DataFrame, size: int | None = None) -> DataFrame:
     return rows.repartition(tasks) if tasks >= 2 * splits else rows
 
 
+def partition_for_growth(rows: DataFrame, key: str, grown_bytes: int) -> DataFrame:
+    """Shuffle by `key` for a step that needs about `grown_bytes` of memory over all its tasks.
+
+    Left alone, Spark merges partitions by their compressed size, blind to what becomes of them.
+    There are at most `spark.sql.shuffle.partitions`, since an estimate may be far too high.
+    """
+    settings = _sql_settings(rows)
+    wanted = grown_bytes // settings.filesMaxPartitionBytes() + 1
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(min(max(wanted, cores), settings.numShufflePartitions()), key)
+
+
 def _sql_settings(rows: DataFrame):
     return rows.sparkSession._jsparkSession.sessionState().conf()

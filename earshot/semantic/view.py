@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.cluster.joins import lookup_join, union_all
+from earshot.cluster.sizes import estimated_bytes, partition_for_growth
 from earshot.functions.scores import sentiment_score
 from earshot.schemas import TOTAL
 from earshot.semantic.model import (
@@ -22,6 +23,9 @@ from earshot.semantic.requests import Filters, Request
 
 GROUPED_BY = "grouped_by"
 
+# A row of sums in an aggregation's memory is about this many times a stored call without its text.
+_GROWTH_IN_MEMORY = 32
+
 # Gives, by table name, at least the tables and columns that a request reads.
 TableSource = Callable[[Request], Mapping[str, DataFrame]]
 
@@ -92,6 +96,8 @@ class SemanticView:
     def _answer(self, request: Request) -> DataFrame:
         if not request.groupings:
             raise VocabularyError("Ask for at least one grouping.")
+        if len(set(map(frozenset, request.groupings.values()))) < len(request.groupings):
+            raise VocabularyError("Two groupings have the same dimensions.")
         tables = {name: with_dimensions(rows, name) for name, rows in self._source(request).items()}
         if missing := request.tables - set(tables):
             raise VocabularyError(f"This view has no table {missing.pop()}.")
@@ -135,7 +141,8 @@ def _of_calls_and_customers(request: Request, tables: Mapping[str, DataFrame]) -
 def _of_purchases(request: Request, tables: Mapping[str, DataFrame]) -> DataFrame:
     """The total spend. Time picks purchases; every other dimension picks customers by their calls.
 
-    Both sides are reduced to one row per customer and group before they are joined.
+    Each customer is listed once per group before the join, so what follows it holds only one sum
+    per group. Where a customer can be in many groups, their purchases are added up first.
     """
     periods = [d.name for d in request.dimensions if d.name in TIME_DIMENSIONS]
     others = [d for d in request.touched if d.name not in TIME_DIMENSIONS]
@@ -149,21 +156,28 @@ def _of_purchases(request: Request, tables: Mapping[str, DataFrame]) -> DataFram
     if traits := [d.name for d in others if d.table == CUSTOMERS]:
         customers = tables[CUSTOMERS].where(request.condition(CUSTOMERS))
         members = members.join(customers.select("customer_id", *traits), "customer_id")
-    rows = (
-        tables[PURCHASES]
-        .where(request.condition(CALLS, TIME_DIMENSIONS))
-        .groupBy("customer_id", *periods)
-        .agg(F.sum("amount").alias("amount"))
-        .join(members, "customer_id")
-    )
+    customer = F.col("customer_id").alias("_customer")
+    grouping = F.explode(F.lit(list(request.groupings))).alias(GROUPED_BY)
+    purchases = tables[PURCHASES].where(request.condition(CALLS, TIME_DIMENSIONS))
+    purchases = purchases.select(customer, *periods, "amount")
+    if groups:
+        names = [d.name for d in groups]
+        members = _without_ungrouped(members.select(customer, grouping, *names), request, names)
+        spent = purchases.groupBy("_customer", *periods).agg(F.sum("amount").alias("amount"))
+        rows = spent.join(members.distinct(), "_customer")
+    else:
+        rows = lookup_join(purchases, members.select(customer), "_customer", "left_semi")
+        rows = rows.select("*", grouping)
     total = F.sum("amount").cast(TOTAL).alias("total_spend")
-    if len(request.groupings) == 1:
-        return _aggregate(rows, request, [total])
+    return _merge_groups(_without_ungrouped(rows, request, periods), request, [total])
+
 
-    # In a coarser grouping the same purchases come with several of a customer's groups.
-    rows = rows.withColumn("_purchases", F.struct("customer_id", *periods))
-    once_per_group = _aggregate(rows, request, [F.max("amount").alias("amount")], ["_purchases"])
-    return _merge_groups(once_per_group, request, [total])
+def _without_ungrouped(rows: DataFrame, request: Request, names: Sequence[str]) -> DataFrame:
+    """Set each of these dimensions to null in the rows of the groupings that do not have it."""
+    for name in names:
+        labels = [label for label, by in request.groupings.items() if name in (d.name for d in by)]
+        rows = rows.withColumn(name, F.when(F.col(GROUPED_BY).isin(labels), F.col(name)))
+    return rows
 
 
 def _across_grains(request: Request, calls: DataFrame, insights: DataFrame) -> DataFrame:
@@ -191,6 +205,9 @@ def _across_grains(request: Request, calls: DataFrame, insights: DataFrame) -> D
     if any(d.name == "transcript" for d in request.dimensions):
         rows = lookup_join(reduced, customers, "customer_id", keys_like=calls)
     else:
+        if len(request.groupings) > 1 and values:
+            grown = estimated_bytes(calls) * _GROWTH_IN_MEMORY * len(request.groupings)
+            reduced = partition_for_growth(reduced, "customer_id", grown)
         rows = reduced.join(customers, "customer_id", "left")
     rows = rows.where(request.condition(CUSTOMERS))
     if len(request.groupings) == 1 or not values:
@@ -230,8 +247,6 @@ def _aggregate(
         return sum(1 << bit for bit, column in enumerate(reversed(columns)) if column not in names)
 
     labels = {grouping_id(names): label for label, names in sets.items()}
-    if len(labels) < len(sets):
-        raise VocabularyError("Two groupings have the same dimensions.")
     label = F.coalesce(*(F.when(F.grouping_id() == code, name) for code, name in labels.items()))
     grouped = rows.groupingSets([[*within, *names] for names in sets.values()], *within, *columns)
     return grouped.agg(label.alias(GROUPED_BY), *values).selectExpr(
