@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.cluster.joins import lookup_join
@@ -66,13 +66,14 @@ def label_new_text(calls: DataFrame, known: DataFrame, labellers: Sequence[Label
 
 
 def outlines(calls: DataFrame, customers: DataFrame | None = None) -> DataFrame:
-    """Enriched rows in brief: without labels, and with a digest in place of the transcript.
+    """Enriched rows in brief: the call id and one `digest` of all else but the labels.
 
     Takes enriched rows, or raw calls with the `customers` that give their profiles.
     """
-    brief = calls.withColumn("transcript", F.expr(_DIGEST))
+    brief = calls.withColumn("_call", _digest_of("customer_id", "call_date", "transcript"))
+    brief = brief.drop("call_date", "transcript")
     brief = brief if customers is None else attach_profile(brief, customers, keys_like=calls)
-    return brief.select(*CALL_COLUMNS, *PROFILE_COLUMNS)
+    return brief.select("call_id", _digest_of("hex(_call)", *PROFILE_COLUMNS).alias("digest"))
 
 
 def revise_enriched(
@@ -92,3 +93,10 @@ def revise_enriched(
         outdated,
         attach_profile(labelled, customers, current).select(*ENRICHED_COLUMNS, "text_is_new"),
     )
+
+
+def _digest_of(*expressions: str) -> Column:
+    """128 bits of the SHA-256 of some values. Each follows its length, so no two run together."""
+    values = (F.expr(expression).cast("string") for expression in expressions)
+    framed = (F.concat_ws(":", F.octet_length(value).cast("string"), value) for value in values)
+    return F.unhex(F.substring(F.sha2(F.concat_ws(",", *framed), 256), 1, 32))
